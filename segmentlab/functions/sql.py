@@ -4,6 +4,7 @@ Operators that build an expression per column write it as text, which takes one
 JVM where the Column API takes several for every node.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ def quoted(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Spark would read an unescaped ``${...}`` in it as a variable."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
 
 
 def number(value: float | None) -> str:
