@@ -31,6 +31,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def all_present(names: Iterable[str]) -> str:
+    """A condition that no named column is null. Unlike ``dropna``, it can reach a file scan."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+
+
 def aggregate(df: DataFrame, by: Sequence[str], /, **figures: str) -> DataFrame:
     """Group by the ``by`` columns and compute each named aggregate expression."""
     columns = [F.expr(f"{figure} AS {quoted(name)}") for name, figure in figures.items()]

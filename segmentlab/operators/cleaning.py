@@ -133,7 +133,8 @@ def keep_complete_enough(
     table and a report with one row per original column.
     """
     width = len(df.columns)
-    complete = f"{count_missing(df)} <= {width - round(width * row_share)}"
+    values_needed = round(width * row_share)
+    complete = f"{count_missing(df)} <= {width - values_needed}"
     counts = {f"n{i}": f"count({value})" for i, value in enumerate(value_expressions(df).values())}
     sides = aggregate(extend(df, _kept=complete), ["_kept"], n="count(*)", **counts).collect()
 
@@ -145,4 +146,4 @@ def keep_complete_enough(
         "column_name string, non_null bigint, required bigint, kept boolean, rows_kept bigint",
     )
     too_sparse = [name for name, n in zip(df.columns, present) if n < required]
-    return drop_columns(df.where(complete), too_sparse), report
+    return drop_columns(df.dropna(thresh=values_needed), too_sparse), report

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType
 
-from segmentlab.functions.sql import quoted
+from segmentlab.functions.sql import all_present, quoted
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table") -> None:
@@ -54,7 +54,8 @@ def as_number(name: str) -> str:
 
 def grouped_values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The ``by`` columns and ``column`` as the double ``value``, for rows that have them all."""
-    return df.selectExpr(*map(quoted, by), f"{as_number(column)} AS value").dropna()
+    values = df.selectExpr(*map(quoted, by), f"{as_number(column)} AS value")
+    return values.where(all_present([*by, "value"]))
 
 
 def stack_numbers(

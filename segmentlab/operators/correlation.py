@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, array, extend, quoted, text
 from segmentlab.operators.columns import as_number
+from segmentlab.operators.groups import with_blank_row
 
 MOMENTS_SCHEMA = "n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
 
@@ -36,8 +37,7 @@ def pair_moments(
     stack = f"stack({len(pairs)}, {', '.join(cases)}) AS (pair, x, y)"
     points = df.selectExpr(*map(quoted, by), stack).dropna()
     if not by:
-        blanks = df.sparkSession.range(0, len(pairs), numPartitions=1)
-        points = points.union(blanks.selectExpr("int(id)", "NULL", "NULL"))
+        points = points.union(with_blank_row(df.limit(0)).selectExpr(stack))
     moments = aggregate(
         points,
         [*by, "pair"],
@@ -80,7 +80,7 @@ def correlate_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbers = df.selectExpr(*(f"{as_number(name)} AS c{i}" for i, name in enumerate(columns)))
     schema = f"x string, y string, {MOMENTS_SCHEMA}"
-    parts = numbers.mapInArrow(partial(_partition_moments, list(columns)), schema)
+    parts = with_blank_row(numbers).mapInArrow(partial(_partition_moments, list(columns)), schema)
     orders = "array_distinct(array(struct(x, y), struct(y AS x, x AS y)))"
     return merge_moments(parts, ["x", "y"]).selectExpr(
         f"inline({orders}) AS (column_a, column_b)", "n", f"{PEARSON_R} AS r"

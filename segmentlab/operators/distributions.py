@@ -14,7 +14,7 @@ from segmentlab.functions.sql import aggregate, array, extend, number, quoted, t
 from segmentlab.operators.columns import as_number, grouped_values
 from segmentlab.operators.groups import GroupFigures
 from segmentlab.operators.outliers import STANDARD_FACTOR
-from segmentlab.operators.quantiles import summarise_values
+from segmentlab.operators.quantiles import OUTER_QUARTILES, summarise_values
 from segmentlab.operators.scaling import column_extremes
 
 _FREEDMAN_DIACONIS_BINS = "ceil(try_divide(max - min, 2 * (q3 - q1) / pow(n, 1 / 3)))"
@@ -38,14 +38,14 @@ def density_histogram(
     column: str,
     by: Sequence[str] = (),
     max_bins: int = 50,
-    accuracy: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """A histogram whose area is 1, with empty bins included.
 
     The number of bins follows the Freedman-Diaconis rule, or the square root of the count if the
     quartiles are equal. A constant group is given a range of 1 around its value.
     """
-    summary = summarise_values(df, column, by, {"q1": 0.25, "q3": 0.75}, accuracy)
+    summary = summarise_values(df, column, by, OUTER_QUARTILES, approximate)
     layout = summary.selectExpr(
         *map(quoted, by),
         "n AS total",
@@ -64,13 +64,13 @@ def density_histogram(
 
 
 def count_histogram(
-    df: DataFrame, column: str, by: Sequence[str] = (), accuracy: int | None = None
+    df: DataFrame, column: str, by: Sequence[str] = (), approximate: bool = False
 ) -> DataFrame:
     """Counts in the finer of the Sturges and Freedman-Diaconis bins of each group.
 
     Long tails can make that a great many bins, so only those with values are returned.
     """
-    summary = summarise_values(df, column, by, {"q1": 0.25, "q3": 0.75}, accuracy)
+    summary = summarise_values(df, column, by, OUTER_QUARTILES, approximate)
     layout = summary.selectExpr(
         *map(quoted, by),
         "min AS low",
@@ -154,15 +154,15 @@ def density_curve(
 class BoxPlot:
     """Quartiles per group, with fences 1.5 interquartile ranges beyond them.
 
-    Quartiles are exact unless ``accuracy`` allows a rank error of n / accuracy. Whiskers and the
-    rows beyond them are always exact for the quartiles found.
+    Even if the quartiles are ``approximate``, the whiskers and the rows beyond them are exact for
+    the quartiles found.
     """
 
     def __init__(
-        self, df: DataFrame, column: str, by: Sequence[str] = (), accuracy: int | None = None
+        self, df: DataFrame, column: str, by: Sequence[str] = (), approximate: bool = False
     ):
         self._df, self._column, self._by = df, column, list(by)
-        boxes = summarise_values(df, column, by, accuracy=accuracy).selectExpr(
+        boxes = summarise_values(df, column, by, approximate=approximate).selectExpr(
             *map(quoted, by),
             "array(q1, median, q3) AS _quartiles",
             f"q1 - {number(STANDARD_FACTOR)} * (q3 - q1) AS _lower",
@@ -213,18 +213,19 @@ def grid_counts(
     ``mean_<shade>`` is their mean in the ``shade`` column. All panels share two scans.
     """
     axes = list(dict.fromkeys(name for panel in panels for name in panel[:2]))
-    indices = {
-        f"_bin{i}": f"int({bin_index(as_number(name), number(low), number(high), bins)})"
-        for i, (name, (low, high)) in enumerate(column_extremes(df, axes).items())
-    }
-    cells = array(f"_bin{axes.index(x)} * {bins} + _bin{axes.index(y)}" for x, y, _ in panels)
-    placed = extend(df, **indices).selectExpr("*", f"posexplode({cells}) AS (_panel, _cell)")
+    xs, ys, hues = zip(*panels)
+    indices = array(
+        f"int({bin_index(as_number(name), number(low), number(high), bins)})"
+        for name, (low, high) in column_extremes(df, axes).items()
+    )
+    x_bin, y_bin = (f"_bins[{array(str(axes.index(name)) for name in side)}[_panel]]" for side in (xs, ys))
+    repeated = extend(extend(df, _bins=indices), _panel=f"explode(sequence(0, {len(panels) - 1}))")
+    placed = extend(repeated, _cell=f"coalesce({x_bin} * {bins} + {y_bin}, -1)")
 
     def per_panel(names: Sequence[str | None]) -> str:
         return f"{array(text(name) if name else 'NULL' for name in names)}[_panel]"
 
-    xs, ys, hues = zip(*panels)
-    keys, figures = ["_panel", "_cell"], {"n": "count(*)"}
+    keys, figures = ["_panel", "_cell"], {"n": "count_if(_cell >= 0)"}
     columns = [f"{per_panel(xs)} AS x", f"{per_panel(ys)} AS y"]
     columns += [f"int(_cell div {bins}) AS x_bin", f"_cell % {bins} AS y_bin"]
     if any(hues):
@@ -234,8 +235,7 @@ def grid_counts(
         columns += [f"{per_panel(hues)} AS hue", "_label AS label"]
     if shade:
         figures[f"mean_{shade}"] = f"avg({as_number(shade)})"
-    counts = aggregate(placed.where("_cell IS NOT NULL"), keys, **figures)
-    return counts.selectExpr(*columns, *map(quoted, figures))
+    return aggregate(placed, keys, **figures).where("n > 0").selectExpr(*columns, *map(quoted, figures))
 
 
 def pair_plot(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:

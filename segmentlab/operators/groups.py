@@ -22,6 +22,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Append a row of nulls, so that a summary that skips nulls has its rows even without data."""
+    blank = df.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
 def with_every(df: DataFrame, key: str, names: Iterable[str], zero: Sequence[str]) -> DataFrame:
     """Give a summary a row for each name, with 0 in the ``zero`` columns where it had none."""
     wanted = local_table(df.sparkSession, [(name,) for name in names], f"{key} string")

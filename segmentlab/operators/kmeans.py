@@ -7,7 +7,6 @@ then run until the centres have settled, which from such a start takes one or tw
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
@@ -16,13 +15,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import aggregate, array, number
+from segmentlab.functions.sql import array, number
 from segmentlab.operators.columns import as_number
+from segmentlab.operators.points import (
+    Features,
+    Grid,
+    PointGroups,
+    group_by_cell,
+    group_by_centre,
+    with_nearest,
+)
+from segmentlab.operators.scaling import column_extremes
 from segmentlab.operators.seeding import choose_centres
 from segmentlab.operators.splitting import SEED
 
 Name = TypeVar("Name", bound=Hashable)
-Features = tuple[str, ...]
 
 MAX_ITERATIONS = 300
 
@@ -32,8 +39,8 @@ TOLERANCE = 2e-4
 # A grid has at most MAX_CELLS occupied cells. While there is room, it is refined if the spread
 # hidden inside its cells exceeds MAX_HIDDEN_SHARE of the inertia found on it.
 MAX_CELLS = 8_192
-MAX_HIDDEN_SHARE = 0.05
-MAX_CELLS_PER_AXIS = 2.0**52
+MAX_HIDDEN_SHARE = 0.02
+MAX_CUTS = 2.0**52
 
 
 class Spec(NamedTuple):
@@ -65,42 +72,31 @@ class Clustering:
         if not self.centres:
             return "int(NULL)"
         inputs = inputs or [as_number(name) for name in self.features]
-        distances = array(_squared_distance(inputs, map(number, centre)) for centre in self.centres)
+        distances = array(
+            " + ".join(f"pow({x} - {number(c)}, 2)" for x, c in zip(inputs, centre))
+            for centre in self.centres
+        )
         return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-class _Groups(NamedTuple):
-    """The occupied cells of one grid or clusters of one fit, a row each, ordered by key."""
-
-    keys: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-    inertias: np.ndarray
-
-    def stable_means(self) -> np.ndarray:
-        """The means, less the last digits, which depend on the order of summation."""
-        spans = self.highs - self.lows
-        places = (self.means - self.lows) / np.where(spans > 0, spans, 1)
-        return self.lows + places.round(9) * spans
-
-
 def fit_kmeans(
-    df: DataFrame, specs: Mapping[Name, Spec], seed: int = SEED
+    df: DataFrame, specs: Mapping[Name, Spec], seed: int = SEED, scaled: bool = False
 ) -> dict[Name, Clustering]:
     """Fit every spec on the rows that have all of its inputs. ``df`` is read several times.
 
     Clusters are numbered by ascending centre and none is empty, so fewer than k distinct points
-    give one cluster each. The result depends on the rows and the seed alone.
+    give one cluster each. The result depends on the rows and the seed alone. Saying that all
+    inputs are ``scaled`` to lie between 0 and 1 saves the scan for their extremes.
     """
-    centres = _starting_centres(df, list(dict.fromkeys(specs.values())), seed)
+    inputs = sorted({name for spec in specs.values() for name in spec.features})
+    bounds = dict.fromkeys(inputs, (0, 1)) if scaled else column_extremes(df, inputs)
+    centres = _starting_centres(df, list(dict.fromkeys(specs.values())), bounds, seed)
     fitted = {spec: Clustering(spec.features) for spec in specs.values()}
     for iteration in range(1, MAX_ITERATIONS + 1):
         if not centres:
             break
         active = [(spec, np.unique(start, axis=0)) for spec, start in centres.items()]
-        members = _assign(df, [(spec.features, current) for spec, current in active])
+        members = group_by_centre(df, [(spec.features, current) for spec, current in active])
         centres = {}
         for (spec, current), groups in zip(active, members):
             occupied = current[groups.keys[:, 0]]
@@ -121,10 +117,10 @@ def assign_all(df: DataFrame, fits: Mapping[str, Clustering]) -> DataFrame:
 
 
 def assign_each(df: DataFrame, fits: Mapping[Name, Clustering], name: str) -> DataFrame:
-    """One row per input row and fit, with the fit's key in ``name`` and the row's ``cluster``."""
-    keyed = df.withColumn(name, F.explode(F.lit(list(fits))))
-    choices = [F.when(F.col(name) == key, F.expr(fit.nearest())) for key, fit in fits.items()]
-    return keyed.withColumn("cluster", F.coalesce(*choices))
+    """One row per fit and row that has its inputs, with the fit's key in ``name`` and ``cluster``."""
+    centres = [(tuple(fit.features), np.array(fit.centres)) for fit in fits.values()]
+    key = F.get(F.lit(list(fits)), "_fit").alias(name)
+    return with_nearest(df, centres).select(*df.columns, key, F.col("_cluster").alias("cluster"))
 
 
 def first_distinct_points(
@@ -159,7 +155,7 @@ def iterate_from(
         return Clustering(features)
     centres, iterations, shift = np.array(start, float), 0, math.inf
     while True:
-        [groups] = _assign(df, [(features, centres)])
+        [groups] = group_by_centre(df, [(features, centres)])
         occupied = groups.keys[:, 0]
         if shift <= max_shift or iterations == MAX_ITERATIONS:
             break
@@ -172,132 +168,40 @@ def iterate_from(
     return Clustering(features, centres.tolist(), sizes.tolist(), inertias.tolist(), iterations)
 
 
-def _starting_centres(df: DataFrame, specs: list[Spec], seed: int) -> dict[Spec, np.ndarray]:
-    """Centres chosen on a grid over each distinct set of inputs that has complete rows.
+def _starting_centres(
+    df: DataFrame, specs: list[Spec], bounds: Mapping[str, Sequence[float | None]], seed: int
+) -> dict[Spec, np.ndarray]:
+    """Centres for each spec that has complete rows, chosen on a grid over its inputs.
 
-    The first grid is one cell, the bounding box. Each further scan cuts the cells into as many
-    parts as MAX_CELLS allows, so a far outlier costs an extra scan rather than resolution.
+    Each further scan cuts the occupied cells into as many parts as MAX_CELLS allows, so a far
+    outlier costs an extra scan rather than resolution.
     """
-    spaces = list(dict.fromkeys(spec.features for spec in specs))
-    boxes = {spaces[i]: box for i, box in _describe(_points(df, spaces), spaces, []).items()}
-    grids, cuts = dict(boxes), {space: np.ones(len(space)) for space in boxes}
-    centres = {}
-    while grids:
-        coarse = []
-        for space, cells in grids.items():
-            inertia = math.inf
-            for spec in (spec for spec in specs if spec.features == space):
-                found, centres[spec] = choose_centres(cells.stable_means(), cells.sizes, spec.k, seed)
-                inertia = min(inertia, found)
-            hidden = cells.sizes @ np.square(cells.highs - cells.lows).sum(axis=1) / 12
-            finer = _halve_widest(boxes[space], cuts[space], MAX_CELLS // len(cells.sizes))
-            refinable = finer.prod() > cuts[space].prod() and finer.max() <= MAX_CELLS_PER_AXIS
-            if hidden > MAX_HIDDEN_SHARE * inertia and refinable:
-                cuts[space] = finer
-                coarse.append(space)
-        grids = _condense(df, coarse, boxes, cuts) if coarse else {}
+    grids, centres = {}, {}
+    for features, _ in specs:
+        lows, highs = np.array([bounds[name] for name in features], float).T
+        grids[features] = Grid(features, lows, highs - lows, np.ones(len(lows))).refined(MAX_CELLS)
+
+    while specs:
+        scanned = {features: grids[features] for features, _ in specs}
+        occupied = dict(zip(scanned, group_by_cell(df, list(scanned.values()))))
+        too_coarse = []
+        for spec in specs:
+            cells = occupied[spec.features]
+            if not len(cells.sizes):
+                continue
+            inertia, centres[spec] = choose_centres(cells.stable_means(), cells.sizes, spec.k, seed)
+            hidden = cells.sizes @ np.square(cells.spans).sum(axis=1) / 12
+            room = MAX_CELLS // len(cells.sizes)
+            grids[spec.features] = finer = scanned[spec.features].refined(room)
+            if hidden > MAX_HIDDEN_SHARE * inertia and room > 1 and finer.cuts.max() <= MAX_CUTS:
+                too_coarse.append(spec)
+        specs = too_coarse
     return centres
 
 
-def _halve_widest(box: _Groups, cuts: np.ndarray, parts: int) -> np.ndarray:
-    """The cells per axis after cutting every cell into at most ``parts`` near-cubic ones."""
-    spans, finer = box.highs[0] - box.lows[0], cuts.copy()
-    for _ in range(parts.bit_length() - 1):
-        finer[(spans / finer).argmax()] *= 2
-    return finer
-
-
-def _condense(
-    df: DataFrame,
-    spaces: list[Features],
-    boxes: Mapping[Features, _Groups],
-    cuts: Mapping[Features, np.ndarray],
-) -> dict[Features, _Groups]:
-    """The occupied cells of each space's grid, from one scan."""
-    width = max(map(len, spaces))
-    lows = _per_fit([boxes[space].lows[0] for space in spaces], width, 0)
-    highs = _per_fit([boxes[space].highs[0] for space in spaces], width, 0)
-    counts = _per_fit([cuts[space] for space in spaces], width, 1)
-    cells = [
-        f"bigint(least(floor(try_divide(x{i} - {low}, {high} - {low}) * {count}), {count} - 1))"
-        for i, (low, high, count) in enumerate(zip(lows, highs, counts))
-    ]
-    grids = _describe(_points(df, spaces), spaces, cells)
-    return {spaces[i]: grid for i, grid in grids.items()}
-
-
-def _assign(df: DataFrame, fits: list[tuple[Features, np.ndarray]]) -> list[_Groups]:
-    """The members of each fit's occupied clusters, from one scan."""
-    spaces = [features for features, _ in fits]
-    width, k = max(map(len, spaces)), max(len(centres) for _, centres in fits)
-    padded = np.full((len(fits), k, width), math.inf)
-    for row, (features, centres) in zip(padded, fits):
-        row[: len(centres)] = np.pad(centres, [(0, 0), (0, width - len(features))])
-
-    inputs = [f"x{i}" for i in range(width)]
-    distances = [
-        f"{_squared_distance(inputs, _per_fit(padded[:, j], width, 0))} AS d{j}" for j in range(k)
-    ]
-    measured = _points(df, spaces).selectExpr("*", *distances)
-    least = f"least({', '.join(f'd{j}' for j in range(k))}, {number(math.inf)})"
-    cluster = f"CASE distance {' '.join(f'WHEN d{j} THEN {j}' for j in range(k))} END"
-    groups = _describe(measured.selectExpr("*", f"{least} AS distance"), spaces, [cluster], "distance")
-    return [groups[i] for i in range(len(fits))]
-
-
-def _splinter(groups: _Groups) -> np.ndarray:
+def _splinter(groups: PointGroups) -> np.ndarray:
     """A new centre that takes members from the loosest cluster, along its widest axis."""
-    spans = groups.highs - groups.lows
-    loosest = (groups.inertias * spans.any(axis=1)).argmax()
-    centre, axis = groups.stable_means()[loosest], spans[loosest].argmax()
+    loosest = (groups.inertias * groups.spans.any(axis=1)).argmax()
+    centre, axis = groups.stable_means()[loosest], groups.spans[loosest].argmax()
     centre[axis] = groups.highs[loosest, axis]
     return centre
-
-
-def _points(df: DataFrame, spaces: Sequence[Features]) -> DataFrame:
-    """One row per complete point and ``fit``, with coordinates x0, x1, ... padded by zeros."""
-    coordinates = []
-    for i in range(max(map(len, spaces))):
-        users = defaultdict(list)
-        for fit, features in enumerate(spaces):
-            users[as_number(features[i]) if i < len(features) else "0D"].append(str(fit))
-        cases = (f"WHEN _fit IN ({', '.join(fits)}) THEN {value}" for value, fits in users.items())
-        coordinates.append(f"CASE {' '.join(cases)} END AS x{i}")
-    repeated = df.selectExpr("*", f"explode(sequence(0, {len(spaces) - 1})) AS _fit")
-    return repeated.selectExpr("_fit AS fit", *coordinates).dropna()
-
-
-def _per_fit(vectors: Sequence[Sequence[float]], width: int, padding: float) -> list[str]:
-    """SQL for each coordinate of the vector that belongs to the row's ``fit``.
-
-    Spark keeps array literals out of its generated code, so every iteration reuses the code that
-    the first one compiled.
-    """
-    return [
-        f"get({array(number(v[i] if i < len(v) else padding) for v in vectors)}, fit)"
-        for i in range(width)
-    ]
-
-
-def _squared_distance(inputs: Sequence[str], centre: Sequence[str]) -> str:
-    return " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(inputs, centre))
-
-
-def _describe(
-    points: DataFrame, spaces: Sequence[Features], keys: list[str], distance: str = "0D"
-) -> dict[int, _Groups]:
-    """Aggregate the points by fit and key expressions, whose values are bounded in number."""
-    inputs = [f"x{i}" for i in range(max(map(len, spaces)))]
-    keyed = points.selectExpr("*", *(f"{key} AS key{i}" for i, key in enumerate(keys)))
-    by = ["fit", *(f"key{i}" for i in range(len(keys)))]
-    figures = {f"{kind}_{x}": f"{kind}({x})" for kind in ("avg", "min", "max") for x in inputs}
-    table = aggregate(keyed, by, n="count(*)", inertia=f"sum({distance})", **figures).toArrow()
-
-    groups = {}
-    for fit, rows in table.to_pandas().sort_values(by).groupby("fit"):
-        own = inputs[: len(spaces[fit])]
-        vectors = (rows[[f"{kind}_{x}" for x in own]].to_numpy() for kind in ("avg", "min", "max"))
-        groups[fit] = _Groups(
-            rows[by[1:]].to_numpy(), rows["n"].to_numpy(), *vectors, rows["inertia"].to_numpy()
-        )
-    return groups

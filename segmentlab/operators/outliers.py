@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, array, extend, number, text
 from segmentlab.operators.columns import as_number, stack_numbers
-from segmentlab.operators.quantiles import summarise_values
+from segmentlab.operators.quantiles import OUTER_QUARTILES, summarise_values
 
 STANDARD_FACTOR = 1.5
 EXTREME_FACTOR = 15.0
@@ -57,12 +57,11 @@ class Fences:
         train: DataFrame,
         columns: Sequence[str],
         k: float = EXTREME_FACTOR,
-        accuracy: int | None = None,
+        approximate: bool = False,
     ) -> "Fences":
-        """Learn the quartiles, exactly unless ``accuracy`` allows a rank error of n / accuracy."""
+        """Learn the quartiles of each column, exactly unless ``approximate``."""
         values = stack_numbers(train, columns)
-        quartiles = {"q1": 0.25, "q3": 0.75}
-        summary = summarise_values(values, "value", ["column_name"], quartiles, accuracy)
+        summary = summarise_values(values, "value", ["column_name"], OUTER_QUARTILES, approximate)
         learned = {row.column_name: Fence(k, row.n, row.q1, row.q3) for row in summary.collect()}
         return cls({name: learned.get(name, Fence(k)) for name in columns})
 

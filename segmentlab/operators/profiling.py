@@ -60,15 +60,12 @@ def missing_by_row(df: DataFrame) -> DataFrame:
 
 
 def describe_numbers(
-    df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None
+    df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False
 ) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles of numeric columns.
-
-    Quartiles are exact unless ``accuracy`` allows a rank error of n / accuracy.
-    """
+    """Count, mean, sample standard deviation, extremes and quartiles of numeric columns."""
     columns = columns or columns_of_type(df)
     values = stack_numbers(df, columns)
-    summary = summarise_values(values, "value", ["column_name"], accuracy=accuracy)
+    summary = summarise_values(values, "value", ["column_name"], approximate=approximate)
     ordered = summary.select("column_name", "n", "mean", "std", "min", "q1", "median", "q3", "max")
     return with_every(ordered, "column_name", columns, zero=["n"])
 
@@ -90,10 +87,14 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of its distinct ones."""
-    entries = []
-    for name, value in value_expressions(df).items():
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
-        entries.append(f"struct({text(name)}, count({value}), least({estimate}, count({value})))")
-    totals = aggregate(df, [], entries=array(entries))
-    return totals.selectExpr("inline(entries) AS (column_name, n, n_unique)")
+    sketchable = [
+        value if kind in ("int", "bigint") else f"if({value} IS NULL, NULL, xxhash64({quoted(name)}))"
+        for (name, kind), value in zip(df.dtypes, value_expressions(df).values())
+    ]
+    hashes = df.selectExpr(*(f"{value} AS h{i}" for i, value in enumerate(sketchable)))
+    entries = array(
+        f"struct({text(name)}, count(h{i}), hll_sketch_agg(h{i}, {DISTINCT_SKETCH_BITS}))"
+        for i, name in enumerate(df.columns)
+    )
+    sketches = aggregate(hashes, [], entries=entries).selectExpr("inline(entries) AS (column_name, n, sketch)")
+    return sketches.selectExpr("column_name", "n", "least(hll_sketch_estimate(sketch), n) AS n_unique")

@@ -1,12 +1,12 @@
 """Exact and approximate quantiles per group, for groups of any size.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. Here a sketch first
-brackets each quantile between two values. Everything outside the brackets is then snapped to a
-bracket's end. That keeps the rank of every value inside, so ``percentile`` gives the same answer
-from a small fraction of the distinct values. The rows themselves are scanned, never shuffled.
+Spark's exact ``percentile`` holds all distinct values of a group in one task. Here a KLL sketch
+first brackets each quantile between two values. Everything outside the brackets is then snapped
+up to the next bracket. That keeps the rank of every value inside, so ``percentile`` gives the same
+answer from a small fraction of the distinct values. The rows are scanned but never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +15,16 @@ from segmentlab.operators.columns import grouped_values
 from segmentlab.operators.groups import GroupFigures
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 
-# An ``accuracy`` that keeps approximate quantiles well within 0.1% of the ranks.
-SKETCH_ACCURACY = 2_500
+# A sketch of this size is exact up to as many values, and beyond that typically errs by 0.01% of
+# the ranks.
+SKETCH_SIZE = 8_192
 
-# The bracketing sketch errs by at most one step, a 1/SKETCH_STEPS share of the ranks. A bracket
-# reaches MARGIN steps to either side, and is narrowed to at most MAX_BRACKET_VALUES values.
-SKETCH_STEPS = 1_000
-MARGIN = 3
+# A bracket reaches MARGIN of STEPS equal shares of the ranks to either side of its quantile, and
+# is narrowed until it holds at most MAX_BRACKET_VALUES values.
+STEPS = 1_000
+MARGIN = 2
 MAX_BRACKET_VALUES = 1_000_000
 
 _SUMMARY = {
@@ -39,73 +41,82 @@ def summarise_values(
     column: str,
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
-    accuracy: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Per group with values: ``n``, ``mean``, ``std``, ``min``, ``max`` and the named quantiles.
 
     By default quantiles are exact, interpolated linearly between neighbours, and ``df`` is read
-    at least twice. With ``accuracy`` it is read once, and each quantile is a value of the group
-    whose rank is off by at most n / accuracy.
+    at least twice. If ``approximate``, it is read once, and each quantile is a value of the group
+    well within 0.1% of the ranks from the true one.
     """
-    values = grouped_values(df, column, by)
-    shares = list(quantiles.values())
-    if accuracy is None:
-        summary = _exact(values, by, shares)
-    else:
-        summary = _sketch(values, by, shares, accuracy)
+    values, shares = grouped_values(df, column, by), list(quantiles.values())
+    summary = _sketch(values, by, shares) if approximate else _exact(values, by, shares)
     named = [f"points[{i}] AS {quoted(name)}" for i, name in enumerate(quantiles)]
     return summary.selectExpr(*map(quoted, by), *_SUMMARY, *named)
 
 
-def _sketch(values: DataFrame, by: Sequence[str], shares: list[float], accuracy: int) -> DataFrame:
-    points = f"percentile_approx(value, {array(map(number, shares))}, {accuracy})"
-    return aggregate(values, by, **_SUMMARY, points=points).where("n > 0")
+def _estimates(value: str, shares: Iterable[float]) -> str:
+    """An aggregate that gives the sketched quantiles as an array, or null without values."""
+    sketch = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
+    points = f"kll_sketch_get_quantile_double({sketch}, {array(map(number, shares))})"
+    return f"if(count({value}) > 0, {points}, NULL)"
+
+
+def _sketch(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFrame:
+    return aggregate(values, by, **_SUMMARY, points=_estimates("value", shares)).where("n > 0")
 
 
 def _exact(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFrame:
     brackets = _first_brackets(values, by, shares)
-    shrinkage = 2 * (MARGIN + 2) / SKETCH_STEPS
+    shrinkage = 2 * (MARGIN + 1) / STEPS
     inside = (brackets.largest("n") or 0) * shrinkage
     while inside > MAX_BRACKET_VALUES:
         brackets = _narrow(values, brackets, shares)
         inside *= shrinkage
 
-    indices = range(len(shares))
-    at_or_above = ", ".join(f"if(value <= high{i}, greatest(value, low{i}), NULL)" for i in indices)
-    snapped = extend(brackets.attach(values), value=f"least({at_or_above}, max)")
-    counts = aggregate(snapped, [*by, "value"], copies="count(*)")
-    points = f"percentile(value, {array(map(number, shares))}, copies)"
-    return brackets.attach(aggregate(counts, by, points=points))
+    targets = [f"if(value <= high{i}, greatest(value, low{i}), NULL)" for i in range(len(shares))]
+    snapped = extend(brackets.attach(values), snapped=f"least({', '.join(targets)}, max)")
+    counts = aggregate(snapped, [*by, "snapped"], copies="count(*)", moved="count_if(value < snapped)")
+    points = f"percentile(snapped, {array(map(number, shares))}, copies)"
+    # The sketch is randomised. A miss is vanishingly unlikely, but must not pass unnoticed.
+    holds = " AND ".join(_holds_rank(i, share) for i, share in enumerate(shares))
+    checked = f"if({holds}, {points}, raise_error('a quantile fell outside its bracket'))"
+    return aggregate(brackets.attach(counts), [*by, *_SUMMARY], points=checked)
+
+
+def _holds_rank(i: int, share: float) -> str:
+    """An aggregate that tells whether bracket ``i`` holds both neighbours of its quantile."""
+    rank = f"{number(share)} * (n - 1)"
+    below = f"sum(CASE WHEN snapped < low{i} THEN copies WHEN snapped = low{i} THEN moved ELSE 0 END)"
+    return f"{below} <= floor({rank}) AND sum(if(snapped <= high{i}, copies, 0)) > ceil({rank})"
 
 
 def _first_brackets(values: DataFrame, by: Sequence[str], shares: list[float]) -> GroupFigures:
     """The summary with ``low<i>`` and ``high<i>`` around each quantile.
 
-    In a small group a step is less than a rank, so its brackets span all of its values.
+    In a small group a step is hardly a rank, so its brackets span all of its values.
     """
-    reach = MARGIN / SKETCH_STEPS
+    reach = MARGIN / STEPS
     ends = [end for share in shares for end in (max(share - reach, 0), min(share + reach, 1))]
     bounds = {}
     for i in range(len(shares)):
-        bounds[f"low{i}"] = f"if(n > {2 * SKETCH_STEPS}, points[{2 * i}], min)"
-        bounds[f"high{i}"] = f"if(n > {2 * SKETCH_STEPS}, points[{2 * i + 1}], max)"
-    sketch = _sketch(values, by, ends, SKETCH_STEPS)
-    return GroupFigures(extend(sketch, **bounds).drop("points"), by)
+        for name, j, extreme in ((f"low{i}", 2 * i, "min"), (f"high{i}", 2 * i + 1, "max")):
+            sketched = f"if(n > {2 * STEPS}, points[{j}], {extreme})"
+            bounds[name] = sketched if 0 < ends[j] < 1 else extreme
+    return GroupFigures(extend(_sketch(values, by, ends), **bounds).drop("points"), by)
 
 
 def _narrow(values: DataFrame, brackets: GroupFigures, shares: list[float]) -> GroupFigures:
     """Sketch the inside of each bracket and move its ends toward the wanted ranks."""
-    steps = array(number(step / SKETCH_STEPS) for step in range(SKETCH_STEPS + 1))
     figures, bounds = {}, {}
     for i, share in enumerate(shares):
         inner = f"if(value > low{i} AND value < high{i}, value, NULL)"
         figures[f"before{i}"] = f"count_if(value <= low{i})"
         figures[f"inside{i}"] = f"count({inner})"
-        figures[f"steps{i}"] = f"percentile_approx({inner}, {steps}, {SKETCH_STEPS})"
-        rank = f"{number(share)} * (n - 1) - before{i}"
-        per_rank = f"try_divide({SKETCH_STEPS}, inside{i})"
-        lower = f"least(floor(floor({rank}) * {per_rank}) - {MARGIN}, {SKETCH_STEPS})"
-        upper = f"greatest(ceil((ceil({rank}) + 1) * {per_rank}) + {MARGIN}, 0)"
+        figures[f"steps{i}"] = _estimates(inner, (step / STEPS for step in range(STEPS + 1)))
+        rank, per_rank = f"{number(share)} * (n - 1)", f"try_divide({STEPS}, inside{i})"
+        lower = f"least(floor((floor({rank}) - before{i}) * {per_rank}) - {MARGIN}, {STEPS})"
+        upper = f"greatest(ceil((ceil({rank}) + 1 - before{i}) * {per_rank}) + {MARGIN}, 0)"
         bounds[f"low{i}"] = f"coalesce(get(steps{i}, try_cast({lower} AS int)), low{i})"
         bounds[f"high{i}"] = f"coalesce(get(steps{i}, try_cast({upper} AS int)), high{i})"
     sketch = brackets.attach(aggregate(brackets.attach(values), brackets.by, **figures))

@@ -7,9 +7,10 @@ Unlike the normal equations, it stays accurate for nearly or wholly collinear te
 """
 
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, array, number, quoted
-from segmentlab.operators.columns import as_number
+from segmentlab.operators.columns import as_number, value_expressions
 from segmentlab.operators.encoding import Term, polynomial_terms, term_expression
 from segmentlab.operators.significance import group_moments
 
@@ -257,10 +258,12 @@ def _complete_rows(
     df: DataFrame, features: Sequence[str], target: str, samples: Mapping[str, Column]
 ) -> DataFrame:
     """As doubles: the features, a 0/1 flag per sample, and the target."""
-    flags = [F.when(rule, 1.0).otherwise(0.0).alias(f"in{i}") for i, rule in enumerate(samples.values())]
+    values = value_expressions(df)
+    complete = " AND ".join(f"{values[name]} IS NOT NULL" for name in (*features, target))
     inputs = [F.expr(f"double({quoted(name)}) AS x{i}") for i, name in enumerate(features)]
-    rows = df.select(*inputs, *flags, F.expr(f"double({quoted(target)}) AS target"))
-    return rows.where(" OR ".join(f"in{i} = 1" for i in range(len(samples)))).dropna()
+    flags = [F.when(rule, 1.0).otherwise(0.0).alias(f"in{i}") for i, rule in enumerate(samples.values())]
+    wanted = df.where(complete).where(reduce(operator.or_, samples.values()))
+    return wanted.select(*inputs, *flags, F.expr(f"double({quoted(target)}) AS target"))
 
 
 def _expand(block: np.ndarray, positions: list[list[int]], target: np.ndarray) -> np.ndarray:

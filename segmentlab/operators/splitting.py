@@ -24,9 +24,9 @@ BUCKET_BITS = 12
 MAX_SORTED_ROWS = 20_000
 
 
-def sample_rows(df: DataFrame, name: str) -> DataFrame:
-    """The rows of one sample."""
-    return df.where(F.col("split") == name)
+def sample_rows(df: DataFrame, *names: str) -> DataFrame:
+    """The rows of the named samples."""
+    return df.where(F.col("split").isin(*names))
 
 
 def sample_conditions(names: Sequence[str]) -> dict[str, Column]:

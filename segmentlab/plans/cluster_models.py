@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate
 from segmentlab.operators.groups import GroupFigures, local_table
@@ -15,11 +14,10 @@ from segmentlab.operators.regression import (
     rmse_by_group,
 )
 from segmentlab.operators.significance import group_moments
-from segmentlab.operators.splitting import SAMPLES, sample_conditions
-from segmentlab.plans.extract import home_extract
+from segmentlab.operators.splitting import SAMPLES, sample_conditions, sample_rows
 from segmentlab.plans.preparation import HOME_KEY, TARGET
-from segmentlab.plans.samples import load_homes, prepare_and_split
-from segmentlab.plans.segmenter import ENCODER, INDICATORS, LABEL_COLUMNS
+from segmentlab.plans.samples import load_homes, read_homes
+from segmentlab.plans.segmenter import ENCODER, INDICATORS, LABEL_COLUMNS, PREDICTORS
 from segmentlab.plans.segments import label_homes, model_inputs
 
 POLYNOMIAL_DEGREE = 3
@@ -84,7 +82,7 @@ def add_predictions(inputs: DataFrame) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of always predicting a mean, each sample's own or the train sample's."""
-    homes = prepare_and_split(home_extract(spark, data_dir))
+    homes = read_homes(spark, data_dir)
     samples = GroupFigures(group_moments(homes, TARGET, ["split"]), ["split"]).table
     train_mean = samples.where("split = 'train'").select("mean").scalar()
     return samples.withColumn("train_mean", train_mean).selectExpr(
@@ -153,8 +151,8 @@ def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_error_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validate error in each county, to see where the clusters help."""
-    scored = add_predictions(ENCODER.transform(label_homes(load_homes(spark, data_dir))))
+    homes = load_homes(spark, data_dir, (*PREDICTORS, "county"))
+    scored = add_predictions(ENCODER.transform(label_homes(homes)))
     named = scored.withColumnsRenamed({column: name for name, column in PREDICTIONS.items()})
-    validate = named.where(F.col("split") == "validate")
-    errors = rmse_by_group(validate, TARGET, list(PREDICTIONS), by=["county"])
+    errors = rmse_by_group(sample_rows(named, "validate"), TARGET, list(PREDICTIONS), by=["county"])
     return errors.unpivot("county", list(PREDICTIONS), "model", "rmse_validate")

@@ -7,9 +7,10 @@ from segmentlab.operators.correlation import correlate_all, rank_by_correlation
 from segmentlab.operators.distributions import Panel, grid_counts, pair_plot
 from segmentlab.operators.intervals import bootstrap_intervals
 from segmentlab.operators.significance import pearson_test
+from segmentlab.operators.splitting import sample_rows
 from segmentlab.plans.preparation import MEASURES, TARGET
-from segmentlab.plans.samples import load_train, trim
-from segmentlab.plans.segmenter import ROOMS
+from segmentlab.plans.samples import load_train, read_homes, trim
+from segmentlab.plans.segmenter import PREDICTORS, ROOMS
 
 NUMERIC_COLUMNS = (*MEASURES, TARGET)
 
@@ -38,29 +39,34 @@ def room_intervals(train: DataFrame) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all measures and the error with each other."""
-    return correlate_all(load_train(spark, data_dir), NUMERIC_COLUMNS)
+    return correlate_all(_read_train(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures, ranked by the strength of their correlation with the error."""
-    return rank_by_correlation(load_train(spark, data_dir), NUMERIC_COLUMNS, TARGET)
+    return rank_by_correlation(_read_train(spark, data_dir), NUMERIC_COLUMNS, TARGET)
 
 
 def pearson_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bathrooms go with bedrooms, and size and value per square foot with the error."""
-    return pearson_test(load_train(spark, data_dir), TESTED_PAIRS).drop("slope", "intercept")
+    return pearson_test(_read_train(spark, data_dir), TESTED_PAIRS).drop("slope", "intercept")
 
 
 def room_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean error by number of bedrooms and of bathrooms, with a 95% bootstrap interval."""
-    return room_intervals(load_train(spark, data_dir))
+    return room_intervals(load_train(spark, data_dir, ROOMS))
 
 
 def scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots of size, value, place and error, as grids shaded by the mean error."""
-    return grid_counts(load_train(spark, data_dir), SCATTER_PANELS, SCATTER_BINS, shade=TARGET)
+    train = load_train(spark, data_dir, PREDICTORS)
+    return grid_counts(train, SCATTER_PANELS, SCATTER_BINS, shade=TARGET)
 
 
 def pairwise_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every two numeric columns, without outliers."""
-    return pair_plot(trim(load_train(spark, data_dir)), NUMERIC_COLUMNS)
+    return pair_plot(trim(load_train(spark, data_dir, MEASURES)), NUMERIC_COLUMNS)
+
+
+def _read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_rows(read_homes(spark, data_dir), "train")

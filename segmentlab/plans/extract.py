@@ -4,7 +4,6 @@ import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, text
 from segmentlab.operators.profiling import column_info

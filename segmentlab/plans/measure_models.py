@@ -8,21 +8,24 @@ from segmentlab.operators.groups import local_table
 from segmentlab.operators.outliers import STANDARD_FACTOR
 from segmentlab.operators.regression import Design, condense_measures
 from segmentlab.operators.splitting import sample_conditions
-from segmentlab.plans.preparation import TARGET
+from segmentlab.plans.preparation import MEASURES, TARGET
 from segmentlab.plans.samples import load_homes, scale, train_fences
 from segmentlab.plans.segmenter import PREDICTORS
 
 LASSO_PATH = (1.0, 0.001, 0.0001, 0.00001)
 
 
-def _scaled_designs(homes: DataFrame, samples: Sequence[str], degree: int = 1) -> list[Design]:
+def _scaled_designs(
+    spark: SparkSession, data_dir: str, samples: Sequence[str], degree: int = 1
+) -> list[Design]:
+    homes = load_homes(spark, data_dir, PREDICTORS, samples)
     scaled, conditions = scale(homes, PREDICTORS), sample_conditions(samples)
     return list(condense_measures(scaled, PREDICTORS, TARGET, conditions, degree).values())
 
 
 def ols_measure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares weights of the six scaled measures, with the fit's size and error."""
-    [train] = _scaled_designs(load_homes(spark, data_dir), ["train"])
+    [train] = _scaled_designs(spark, data_dir, ["train"])
     model = train.least_squares()
     rows = [(*weight, train.n, train.rmse(model)) for weight in model.named_weights()]
     return local_table(spark, rows, "term string, weight double, n bigint, rmse_train double")
@@ -32,7 +35,7 @@ def lasso_measure_path(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = LASSO_PATH
 ) -> DataFrame:
     """Which of the six scaled measures enter the lasso as its penalty weakens."""
-    [train] = _scaled_designs(load_homes(spark, data_dir), ["train"])
+    [train] = _scaled_designs(spark, data_dir, ["train"])
     rows = []
     for alpha in alphas:
         model = train.lasso(alpha)
@@ -43,7 +46,7 @@ def lasso_measure_path(
 
 def polynomial_degree_comparison(spark: SparkSession, data_dir: str, max_degree: int = 3) -> DataFrame:
     """The train and validate error by polynomial degree, to see where more terms stop helping."""
-    train, validate = _scaled_designs(load_homes(spark, data_dir), ["train", "validate"], max_degree)
+    train, validate = _scaled_designs(spark, data_dir, ["train", "validate"], max_degree)
     models = [train.least_squares(degree) for degree in range(max_degree + 1)]
     rows = [
         (degree, len(model.terms), train.rmse(model), validate.rmse(model))
@@ -54,7 +57,7 @@ def polynomial_degree_comparison(spark: SparkSession, data_dir: str, max_degree:
 
 def outlier_effect_on_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training without outliers helps, judged on the whole validate sample."""
-    homes = load_homes(spark, data_dir)
+    homes = load_homes(spark, data_dir, MEASURES)
     extreme = train_fences(homes)
     is_train, is_validate = sample_conditions(["train", "validate"]).values()
     variants = {

@@ -97,7 +97,7 @@ MEASURES = (
     "age",
     *AMENITIES,
 )
-CATEGORIES = ("taxdelinquencyflag", "county", "hot_tub_or_spa")
+FEATURES = (*MEASURES, "taxdelinquencyflag", "county", "hot_tub_or_spa")
 HOME_KEY = ("parcelid", TARGET)
 
 
@@ -129,7 +129,7 @@ def derive_features(tidied: DataFrame) -> DataFrame:
             "hot_tub_or_spa": number_to_category(F.col("hashottuborspa")),
         }
     )
-    return derived.selectExpr(*HOME_KEY, *MEASURES, *CATEGORIES)
+    return derived.selectExpr(*HOME_KEY, *FEATURES)
 
 
 def prepare(extract: DataFrame, hold: Hold | None = materialize) -> DataFrame:

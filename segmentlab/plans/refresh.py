@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from segmentlab.functions.sql import aggregate, extend
-from segmentlab.operators.skew import skew_join
 from segmentlab.plans.extract import EXTRACT_SCHEMA, build_extract
 from segmentlab.sources.batch_table import BatchTable
 from segmentlab.sources.storage import Folder, temporary_folder
@@ -33,19 +32,23 @@ class StoredExtract:
         """Merge ``sources.sales``, a batch of new sales, unless that batch id was merged before."""
         if self._table.has(batch_id):
             return
-        with temporary_folder(sources.sales.sparkSession) as scratch:
-            dated = sources.sales.dropna(subset=["parcelid", "transactiondate"])
-            newest = scratch.hold(aggregate(dated, ["parcelid"], transactiondate="max(transactiondate)"))
-            bookmarks = self._table.read(matching=newest).where("is_bookmark")
-            known = bookmarks.selectExpr("parcelid", "transactiondate AS known_date")
-            current = scratch.hold(
-                newest.join(known, "parcelid", "left").where(
-                    "known_date IS NULL OR transactiondate >= known_date"
-                )
+        dated = sources.sales.dropna(subset=["parcelid", "transactiondate"])
+        with temporary_folder(dated.sparkSession) as scratch:
+            touched = scratch.hold(self._touched_parcels(dated))
+            bookmarks = extend(touched, is_bookmark="true")
+            current = touched.where("known_date IS NULL OR transactiondate >= known_date")
+            parcels = sources.parcels.join(current, "parcelid", "left_semi")
+            rows = extend(build_extract(replace(sources, parcels=parcels)), is_bookmark="false")
+            first_seen = bookmarks.where("known_date IS NULL")
+            self._table.merge(
+                batch_id,
+                inserts=rows.unionByName(first_seen, allowMissingColumns=True),
+                upserts=bookmarks.where("transactiondate > known_date"),
             )
-            sales = skew_join(dated, current.select("parcelid"), ["parcelid"], "left_semi")
-            rows = extend(build_extract(replace(sources, sales=sales)), is_bookmark="false")
-            advanced = current.where("transactiondate IS DISTINCT FROM known_date").selectExpr(
-                "parcelid", "transactiondate", "true AS is_bookmark"
-            )
-            self._table.merge(batch_id, inserts=rows, upserts=advanced)
+
+    def _touched_parcels(self, sales: DataFrame) -> DataFrame:
+        """Each parcel of the batch with its latest date there and its ``known_date`` so far."""
+        newest = aggregate(sales, ["parcelid"], transactiondate="max(transactiondate)")
+        bookmarks = self._table.read(matching=newest).where("is_bookmark")
+        known = bookmarks.selectExpr("parcelid", "transactiondate AS known_date")
+        return newest.join(known, "parcelid", "left")

@@ -16,7 +16,6 @@ from segmentlab.operators.profiling import (
     missing_by_column,
     missing_by_row,
 )
-from segmentlab.operators.quantiles import SKETCH_ACCURACY
 from segmentlab.operators.snapshot import join_lookups
 from segmentlab.operators.splitting import sample_rows, split_by_key
 from segmentlab.sources.storage import output_folder
@@ -35,7 +34,7 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes and sketched quartiles of every measured column, from a single scan."""
     parcels = read_table(spark, data_dir, PARCELS)
-    described = describe_numbers(parcels, columns_of_type(parcels, DoubleType), SKETCH_ACCURACY)
+    described = describe_numbers(parcels, columns_of_type(parcels, DoubleType), approximate=True)
     return described.drop("mean", "std")
 
 
@@ -85,7 +84,7 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write the parcels within fences from sketched train quartiles, and return the fences."""
     parcels = read_table(spark, data_dir, PARCELS)
     train = sample_rows(split_by_key(parcels, "parcelid"), "train")
-    fences = Fences.fit(train, FENCED_COLUMNS, STANDARD_FACTOR, SKETCH_ACCURACY)
+    fences = Fences.fit(train, FENCED_COLUMNS, STANDARD_FACTOR, approximate=True)
     output_folder(spark, out_dir).write_table("parcels_within_fences", fences.remove(parcels))
     return count_outside(parcels, fences).drop("k", "iqr")
 

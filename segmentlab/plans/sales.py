@@ -8,7 +8,6 @@ from segmentlab.operators.distributions import BoxPlot, density_curve, density_h
 from segmentlab.operators.groups import with_every
 from segmentlab.operators.intervals import normal_intervals
 from segmentlab.operators.ordering import number_rows
-from segmentlab.operators.quantiles import SKETCH_ACCURACY
 from segmentlab.operators.significance import one_way_anova, pearson_test
 from segmentlab.operators.skew import skew_join
 from segmentlab.plans.exploration import errors_by_rooms
@@ -55,15 +54,15 @@ def approx_county_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_curve(errors, TARGET, by=["fips"], binned=True)
 
 
-def zip_box_summary(spark: SparkSession, data_dir: str, accuracy: int | None = None) -> DataFrame:
+def zip_box_summary(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
     """The error in each postal area as a box: exact quartiles, whiskers and the sales beyond."""
     errors = materialize(_errors_with(spark, data_dir, "regionidzip").dropna())
-    return BoxPlot(errors, TARGET, ["regionidzip"], accuracy).summary()
+    return BoxPlot(errors, TARGET, ["regionidzip"], approximate).summary()
 
 
 def approx_zip_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each postal area as a box around sketched quartiles, which saves a pass."""
-    return zip_box_summary(spark, data_dir, SKETCH_ACCURACY)
+    return zip_box_summary(spark, data_dir, approximate=True)
 
 
 def zip_pearson_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Bounds and fences are always learned on the train sample and then applied to all
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,15 @@ from segmentlab.operators.cleaning import Hold
 from segmentlab.operators.outliers import EXTREME_FACTOR, STANDARD_FACTOR, Fences, count_outside
 from segmentlab.operators.profiling import table_shape
 from segmentlab.operators.scaling import MinMaxScaler
-from segmentlab.operators.splitting import sample_rows, sample_sizes, split_by_key, split_exactly
+from segmentlab.operators.splitting import (
+    SAMPLES,
+    sample_rows,
+    sample_sizes,
+    split_by_key,
+    split_exactly,
+)
 from segmentlab.plans.extract import home_extract
-from segmentlab.plans.preparation import CATEGORIES, HOME_KEY, MEASURES, prepare
+from segmentlab.plans.preparation import FEATURES, HOME_KEY, MEASURES, prepare
 from segmentlab.plans.segmenter import LOCATION
 from segmentlab.sources.storage import materialize, output_folder, temporary_folder
 
@@ -26,18 +33,29 @@ FENCED_MEASURES = tuple(name for name in MEASURES if name not in LOCATION)
 def prepare_and_split(extract: DataFrame, hold: Hold | None = materialize) -> DataFrame:
     """The homes of an extract, each with its sample in ``split``."""
     homes = split_by_key(prepare(extract, hold), "parcelid")
-    return homes.selectExpr(*HOME_KEY, "split", *MEASURES, *CATEGORIES)
+    return homes.selectExpr(*HOME_KEY, "split", *FEATURES)
 
 
-def load_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split homes of the source tables, stored for the several passes that follow."""
+def read_homes(spark: SparkSession, data_dir: str, hold: Hold = materialize) -> DataFrame:
+    """The split homes of the source tables, for a job that passes over them once."""
+    return prepare_and_split(home_extract(spark, data_dir), hold)
+
+
+def load_homes(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = FEATURES,
+    samples: Sequence[str] = SAMPLES,
+) -> DataFrame:
+    """The key, ``split`` and given columns of the given samples, stored for several passes."""
     with temporary_folder(spark) as scratch:
-        return materialize(prepare_and_split(home_extract(spark, data_dir), scratch.hold))
+        homes = read_homes(spark, data_dir, scratch.hold).select(*HOME_KEY, "split", *columns)
+        return materialize(homes if samples == SAMPLES else sample_rows(homes, *samples))
 
 
-def load_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train sample of ``load_homes``."""
-    return sample_rows(load_homes(spark, data_dir), "train")
+def load_train(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """``load_homes`` for the train sample alone."""
+    return load_homes(spark, data_dir, columns, ["train"])
 
 
 def report_sizes(homes: DataFrame, stage: str) -> dict[str, int]:
@@ -47,7 +65,7 @@ def report_sizes(homes: DataFrame, stage: str) -> dict[str, int]:
     return sizes
 
 
-def scale(homes: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+def scale(homes: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Min-max scale the measures by their train bounds."""
     return MinMaxScaler.fit(sample_rows(homes, "train"), measures).transform(homes)
 
@@ -65,7 +83,7 @@ def trim(homes: DataFrame) -> DataFrame:
 def split_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write samples of about 56, 24 and 20 percent of the homes, and return each home's sample."""
     with temporary_folder(spark) as scratch:
-        homes = prepare_and_split(home_extract(spark, data_dir), scratch.hold)
+        homes = read_homes(spark, data_dir, scratch.hold)
         stored = output_folder(spark, out_dir).write_table("samples", homes, partition_by=["split"])
     report_sizes(stored, "split")
     return stored.select(*HOME_KEY, "split")
@@ -73,7 +91,8 @@ def split_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def split_exact_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's sample in a random division with exactly the prescribed sizes."""
-    keys = materialize(prepare(home_extract(spark, data_dir)).select(*HOME_KEY))
+    with temporary_folder(spark) as scratch:
+        keys = materialize(prepare(home_extract(spark, data_dir), scratch.hold).select(*HOME_KEY))
     homes = split_exactly(keys, HOME_KEY)
     report_sizes(homes, "split exactly")
     return homes
@@ -81,7 +100,7 @@ def split_exact_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each sample that has homes."""
-    return table_shape(prepare_and_split(home_extract(spark, data_dir)), by=["split"])
+    return table_shape(read_homes(spark, data_dir), by=["split"])
 
 
 def scale_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +110,7 @@ def scale_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's fences at the standard and the extreme factor, and the homes they cost."""
-    homes = load_homes(spark, data_dir)
+    homes = load_homes(spark, data_dir, FENCED_MEASURES)
     extreme = train_fences(homes)
     counts = count_outside(homes, extreme.with_factor(STANDARD_FACTOR), extreme)
     return counts.withColumnRenamed("column_name", "measure").drop("n")
@@ -99,7 +118,7 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the standard fences would remove each home, and for which measures."""
-    homes = load_homes(spark, data_dir)
+    homes = load_homes(spark, data_dir, FENCED_MEASURES)
     flagged = train_fences(homes, STANDARD_FACTOR).flag(homes, blame="outlier_measures")
     return flagged.select(*HOME_KEY, "split", "is_outlier", "outlier_measures")
 

@@ -82,7 +82,7 @@ def score_unsold_homes(
     scorer = load_or_fit(
         output_folder(spark, cache_dir or out_dir),
         "cluster_model",
-        fit=lambda: ClusterScorer.fit(load_train(spark, data_dir)),
+        fit=lambda: ClusterScorer.fit(load_train(spark, data_dir, PREDICTORS)),
         restore=ClusterScorer.from_dict,
     )
     sold = read_table(spark, data_dir, SALES).select("parcelid").distinct()

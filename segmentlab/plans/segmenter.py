@@ -48,7 +48,8 @@ class Segmenter:
     def fit(cls, train: DataFrame, names: Sequence[str] = tuple(SEGMENTATIONS)) -> "Segmenter":
         """Fit the named segmentations on unscaled train homes. No fit depends on another."""
         scaler = MinMaxScaler.fit(train, PREDICTORS)
-        fits = fit_kmeans(scaler.transform(train), {name: SEGMENTATIONS[name] for name in names})
+        specs = {name: SEGMENTATIONS[name] for name in names}
+        fits = fit_kmeans(scaler.transform(train), specs, scaled=True)
         return cls(scaler, fits, {name: name_clusters(name, fits[name]) for name in names})
 
     @classmethod

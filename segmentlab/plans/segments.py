@@ -12,7 +12,7 @@ from segmentlab.operators.splitting import sample_rows
 from segmentlab.plans.exploration import SCATTER_BINS
 from segmentlab.plans.preparation import HOME_KEY, TARGET
 from segmentlab.plans.samples import load_homes, load_train
-from segmentlab.plans.segmenter import ENCODER, LABEL_COLUMNS, Segmenter
+from segmentlab.plans.segmenter import ENCODER, LABEL_COLUMNS, PREDICTORS, Segmenter
 from segmentlab.sources.saved import save_fitted
 from segmentlab.sources.storage import output_folder
 
@@ -53,14 +53,15 @@ def cluster_grids(labelled: DataFrame) -> DataFrame:
 
 def cluster_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the segmentations on the scaled train sample, save them, and return their centres."""
-    segmenter = Segmenter.fit(load_train(spark, data_dir))
+    segmenter = Segmenter.fit(load_train(spark, data_dir, PREDICTORS))
     save_fitted(output_folder(spark, out_dir), "segmenter", segmenter)
     return centre_table(spark, segmenter.clusterings)
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home of every sample with its named cluster in each segmentation."""
-    return label_homes(load_homes(spark, data_dir)).select(*HOME_KEY, "split", *LABEL_COLUMNS)
+    homes = load_homes(spark, data_dir, PREDICTORS)
+    return label_homes(homes).select(*HOME_KEY, "split", *LABEL_COLUMNS)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each cluster, and whether its mean differs within each segmentation."""
-    train = load_train(spark, data_dir)
+    train = load_train(spark, data_dir, PREDICTORS)
     segmenter = Segmenter.fit(train)
     errors = error_by_cluster(train, segmenter)
     tests = anova_of_moments(errors, ["segmentation"]).drop("n", "k")
@@ -80,12 +81,12 @@ def cluster_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots of the train sample's clusters over pairs of their inputs, as grids."""
-    return cluster_grids(label_homes(load_train(spark, data_dir)))
+    return cluster_grids(label_homes(load_train(spark, data_dir, PREDICTORS)))
 
 
 def cluster_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the train error within each room cluster, each with its own bins."""
-    train = load_train(spark, data_dir)
+    train = load_train(spark, data_dir, PREDICTORS)
     labelled = Segmenter.fit(train, ["bedbath"]).transform(train)
     return count_histogram(labelled, TARGET, ["cluster_bedbath"])
 

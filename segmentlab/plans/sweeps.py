@@ -19,7 +19,7 @@ from segmentlab.operators.kmeans import (
 from segmentlab.operators.significance import one_way_anova
 from segmentlab.operators.splitting import SEED
 from segmentlab.plans.preparation import HOME_KEY, TARGET, derive_size_and_place
-from segmentlab.plans.samples import load_train, scale, trim
+from segmentlab.plans.samples import FENCED_MEASURES, load_train, scale, trim
 from segmentlab.plans.segmenter import LOCATION
 from segmentlab.plans.segments import centre_table
 from segmentlab.sources.storage import output_folder
@@ -46,7 +46,7 @@ class LocationSweep:
     def __init__(self, train: DataFrame):
         scaled = scale(train, LOCATION)
         self._spark = train.sparkSession
-        self.fits = fit_kmeans(scaled, {k: Spec(LOCATION, k) for k in SWEEP_SIZES})
+        self.fits = fit_kmeans(scaled, {k: Spec(LOCATION, k) for k in SWEEP_SIZES}, scaled=True)
         self._members = assign_each(scaled, self.fits, "k")
 
     def assignments(self) -> DataFrame:
@@ -89,17 +89,17 @@ def elbow_table(train: DataFrame) -> DataFrame:
 
 def location_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train home's location cluster for each number of clusters from 3 to 8."""
-    return LocationSweep(load_train(spark, data_dir)).assignments()
+    return LocationSweep(load_train(spark, data_dir, LOCATION)).assignments()
 
 
 def location_anova_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clearly each number of location clusters from 3 to 8 separates the error."""
-    return LocationSweep(load_train(spark, data_dir)).tests()
+    return LocationSweep(load_train(spark, data_dir, LOCATION)).tests()
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the within-cluster sum of squares falls from 2 to 10 clusters, without outliers."""
-    return elbow_table(trim(load_train(spark, data_dir)))
+    return elbow_table(trim(load_train(spark, data_dir, FENCED_MEASURES)))
 
 
 def unscaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def target_cluster_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The homes are written with their cluster number in each of the twelve fits.
     """
-    train = scale(trim(load_train(spark, data_dir)), ("age", "sq_ft"))
+    train = scale(trim(load_train(spark, data_dir, FENCED_MEASURES)), ("age", "sq_ft"))
     specs = {
         (name, k): Spec(features, k)
         for name, features in TARGET_SEGMENTATIONS.items()

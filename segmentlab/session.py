@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A study generates more classes than the default 100, and would keep compiling them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -57,17 +57,18 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     A line is good if it is properly quoted, has one field per column of ``schema``, and each
     field is empty, which is null, or fits its type: bigint, finite double, ISO date or string.
     """
-    values = ", ".join(
-        f"{_typed(f'fields[{i}]', kind)} AS {quoted(name)}"
-        for i, (name, kind) in enumerate(schema.items())
-    )
-    typed = _once(_split(lines, len(schema)), f"struct({values})", "typed")
-    fits = " AND ".join(
-        f"(fields[{i}] = '' OR typed.{quoted(name)} IS NOT NULL)" for i, name in enumerate(schema)
-    )
+    records = _split(lines, list(schema.values()))
+    values, checks = [], ["fields IS NOT NULL"]
+    for i, (name, kind) in enumerate(schema.items()):
+        values.append(f"try_cast(nullif(get(fields, {i}), '') AS {kind}) AS {quoted(name)}")
+        if kind == "double":
+            checks.append(f"(abs(typed.{quoted(name)}) = double('inf')) IS NOT TRUE")
+        elif kind != "string":
+            checks.append(f"(typed.{quoted(name)} IS NOT NULL OR get(fields, {i}) = '')")
+    typed = _once(records, f"struct({', '.join(values)})", "typed")
     status = f"""CASE WHEN is_header THEN 'header' WHEN line_text = '' THEN 'empty'
-                      WHEN {fits} THEN 'good' ELSE 'bad' END"""
-    return typed.selectExpr("*", f"{status} AS status").selectExpr(
+                      WHEN {" AND ".join(checks)} THEN 'good' ELSE 'bad' END"""
+    return _once(typed, status, "status").selectExpr(
         "file_name",
         "line_text",
         "status",
@@ -81,11 +82,11 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     Every properly quoted line with the right number of fields counts, not a sample. A field
     without values is a double.
     """
-    records = _split(lines.where("NOT is_header"), len(names)).select("fields")
+    records = _split(lines.where("NOT is_header"), ["string"] * len(names)).select("fields")
     blank = lines.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"array_repeat('', {len(names)})")
     values = records.union(blank).selectExpr("posexplode(fields) AS (position, value)")
     breadth = f"""CASE WHEN value = '' THEN NULL
-                       WHEN {_typed("value", "bigint")} IS NOT NULL THEN 0
+                       WHEN {_spelt_as("value", "bigint")} AND try_cast(value AS bigint) IS NOT NULL THEN 0
                        WHEN {_spelt_as("value", "double")} THEN 1 ELSE 2 END"""
     summary = aggregate(values, ["position"], non_null="count_if(value != '')", breadth=f"max({breadth})")
     return summary.selectExpr(
@@ -96,9 +97,13 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _split(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``, unquoted; null unless the line is properly quoted and has ``width`` fields."""
-    whole_line = text(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+def _split(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Add ``fields``, unquoted; null unless the line has one well-written field of each kind."""
+    patterns = (
+        _FIELD if kind == "string" else f'(?:"(?:{_SPELLINGS[kind]})?"|{_SPELLINGS[kind]})?+'
+        for kind in kinds
+    )
+    whole_line = text(rf"\A{','.join(patterns)}\z")
     raw = f"regexp_extract_all(concat(line_text, ','), {text(f'({_FIELD}),')}, 1)"
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     fields = f"""CASE WHEN NOT line_text RLIKE {whole_line} THEN NULL
@@ -114,11 +119,3 @@ def _once(df: DataFrame, expression: str, name: str) -> DataFrame:
 
 def _spelt_as(field: str, kind: str) -> str:
     return f"{field} RLIKE " + text(rf"\A{_SPELLINGS[kind]}\z")
-
-
-def _typed(field: str, kind: str) -> str:
-    """SQL for the field's value, or null if it is empty or does not fit the type."""
-    if kind == "string":
-        return f"nullif({field}, '')"
-    value = f"if({_spelt_as(field, kind)}, try_cast({field} AS {kind}), NULL)"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value

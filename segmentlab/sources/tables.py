@@ -137,5 +137,6 @@ def read_code_lists(
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The nine tables that the extract is built from."""
-    parcels, sales = read_tables(spark, data_dir, PARCELS, SALES)
-    return Sources(parcels, sales, read_code_lists(spark, data_dir))
+    names = [f"{subject}type" for subject in CODE_SUBJECTS]
+    parcels, sales, *lists = read_tables(spark, data_dir, PARCELS, SALES, *names)
+    return Sources(parcels, sales, {f"{name}id": codes for name, codes in zip(names, lists)})

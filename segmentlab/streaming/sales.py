@@ -18,6 +18,7 @@ from segmentlab.plans.preparation import TARGET
 from segmentlab.plans.sales import with_parcel_columns
 from segmentlab.plans.samples import load_train
 from segmentlab.plans.scoring import MeasureScorer, read_scorable_parcels
+from segmentlab.plans.segmenter import PREDICTORS
 from segmentlab.sources.batch_table import BatchTable
 from segmentlab.sources.saved import load_or_fit
 from segmentlab.sources.storage import Folder, output_folder, temporary_folder
@@ -144,7 +145,7 @@ def stream_score_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     scorer = load_or_fit(
         out,
         "measure_model",
-        fit=lambda: MeasureScorer.fit(load_train(spark, data_dir)),
+        fit=lambda: MeasureScorer.fit(load_train(spark, data_dir, PREDICTORS)),
         restore=MeasureScorer.from_dict,
     )
     parcels = read_scorable_parcels(spark, data_dir).where("sq_ft != 0")

@@ -4,7 +4,6 @@ import numpy as np
 
 from segmentlab.plans import roll, sales
 from tests.support.brute import check_rank
-from tests.support.truth import close
 
 
 def check_quartiles(values, row):
