@@ -84,7 +84,9 @@ def merge_duplicates(df: DataFrame, key: str) -> DataFrame:
     return merged.selectExpr(*map(quoted, df.columns))
 
 
-def clean_columns(df: DataFrame, rules: CleaningRules, hold: Hold | None = materialize) -> DataFrame:
+def clean_columns(
+    df: DataFrame, rules: CleaningRules, hold: Hold | None = materialize
+) -> DataFrame:
     """Drop id and listed columns, fill gaps that mean zero, then drop what is still sparse.
 
     Sparseness is measured in a pass of its own, so ``hold`` stores the narrowed table first.

@@ -87,7 +87,8 @@ def _count_bins(df: DataFrame, column: str, layout: GroupFigures, keep_empty: bo
         *keys, f"{bin_index('value', 'low', 'high', 'n_bins')} AS bin", "1 AS weight"
     )
     if keep_empty:
-        binned = binned.union(layout.table.selectExpr(*keys, "explode(sequence(0, n_bins - 1))", "0"))
+        blanks = layout.table.selectExpr(*keys, "explode(sequence(0, n_bins - 1))", "0")
+        binned = binned.union(blanks)
     return extend(
         layout.attach(aggregate(binned, [*layout.by, "bin"], n="sum(weight)")),
         bin_low="low + bin * (high - low) / n_bins",
@@ -192,7 +193,8 @@ class BoxPlot:
     def beyond_whiskers(self) -> DataFrame:
         """The input rows whose value is strictly outside their group's fences."""
         outside = f"{as_number(self._column)} NOT BETWEEN _lower AND _upper"
-        return self._boxes.attach(self._df).where(outside).selectExpr(*map(quoted, self._df.columns))
+        rows = self._boxes.attach(self._df).where(outside)
+        return rows.selectExpr(*map(quoted, self._df.columns))
 
 
 class Panel(NamedTuple):
@@ -212,20 +214,13 @@ def grid_counts(
     ``hue``, value of that column as the text ``label``. ``n`` counts the rows, and
     ``mean_<shade>`` is their mean in the ``shade`` column. All panels share two scans.
     """
-    axes = list(dict.fromkeys(name for panel in panels for name in panel[:2]))
     xs, ys, hues = zip(*panels)
-    indices = array(
-        f"int({bin_index(as_number(name), number(low), number(high), bins)})"
-        for name, (low, high) in column_extremes(df, axes).items()
-    )
-    x_bin, y_bin = (f"_bins[{array(str(axes.index(name)) for name in side)}[_panel]]" for side in (xs, ys))
-    repeated = extend(extend(df, _bins=indices), _panel=f"explode(sequence(0, {len(panels) - 1}))")
-    placed = extend(repeated, _cell=f"coalesce({x_bin} * {bins} + {y_bin}, -1)")
+    placed = _place_in_cells(df, xs, ys, bins)
 
     def per_panel(names: Sequence[str | None]) -> str:
         return f"{array(text(name) if name else 'NULL' for name in names)}[_panel]"
 
-    keys, figures = ["_panel", "_cell"], {"n": "count_if(_cell >= 0)"}
+    keys, figures = ["_panel", "_cell"], {"n": "count(_cell)"}
     columns = [f"{per_panel(xs)} AS x", f"{per_panel(ys)} AS y"]
     columns += [f"int(_cell div {bins}) AS x_bin", f"_cell % {bins} AS y_bin"]
     if any(hues):
@@ -235,7 +230,21 @@ def grid_counts(
         columns += [f"{per_panel(hues)} AS hue", "_label AS label"]
     if shade:
         figures[f"mean_{shade}"] = f"avg({as_number(shade)})"
-    return aggregate(placed, keys, **figures).where("n > 0").selectExpr(*columns, *map(quoted, figures))
+    counts = aggregate(placed, keys, **figures).where("n > 0")
+    return counts.selectExpr(*columns, *map(quoted, figures))
+
+
+def _place_in_cells(df: DataFrame, xs: Sequence[str], ys: Sequence[str], bins: int) -> DataFrame:
+    """Each row once per ``_panel``, with its numbered ``_cell``. Every column is binned once."""
+    extremes = column_extremes(df, sorted({*xs, *ys}))
+    indices = array(
+        f"int({bin_index(as_number(name), number(low), number(high), bins)})"
+        for name, (low, high) in extremes.items()
+    )
+    places = {name: str(place) for place, name in enumerate(extremes)}
+    x_bin, y_bin = (f"_bins[{array(map(places.get, axis))}[_panel]]" for axis in (xs, ys))
+    repeated = extend(extend(df, _bins=indices), _panel=f"explode(sequence(0, {len(xs) - 1}))")
+    return extend(repeated, _cell=f"{x_bin} * {bins} + {y_bin}")
 
 
 def pair_plot(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:

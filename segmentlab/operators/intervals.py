@@ -1,7 +1,6 @@
 """Group means with 95% confidence intervals."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,31 +43,16 @@ def bootstrap_intervals(
     Blocks and their draws depend on the values and the seed alone, not on the partitioning.
     """
     values = grouped_values(df, column, by)
-    summary = aggregate(values, by, n="count(*)", mean="avg(value)", low="min(value)", high="max(value)")
-    groups = GroupFigures(summary, by)
-
-    distinct = groups.attach(aggregate(values, [*by, "value"], copies="count(*)"))
-    block = f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))"
-    blocks = distinct.selectExpr(
-        *map(quoted, by),
-        f"shiftrightunsigned(xxhash64({', '.join([*map(quoted, by), block])}), 1) AS block",
-        f"n <= {BLOCK_ROWS} AS whole",
-        "value",
-        "copies",
+    summary = aggregate(
+        values, by, n="count(*)", mean="avg(value)", low="min(value)", high="max(value)"
     )
-    totals = StructType.fromDDL("totals array<double>, draws array<bigint>")
-    schema = StructType([*(values.schema[name] for name in by), *totals])
-    # A block is small but costly, so the partitions must not be coalesced by their size.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    resample = partial(_resample_block, list(by), resamples, seed)
-    drawn = (
-        blocks.repartition(tasks, "block")
-        .groupBy(*by, "block")
-        .applyInArrow(lambda rows: resample(rows), schema)
-        .selectExpr(*map(quoted, by), "posexplode(arrays_zip(totals, draws)) AS (resample, part)")
+    groups = GroupFigures(summary, by)
+    parts = _resample(values, groups, resamples, seed).selectExpr(
+        *map(quoted, by), "posexplode(arrays_zip(totals, draws)) AS (resample, part)"
     )
-    means = aggregate(drawn, [*by, "resample"], drawn="try_divide(sum(part.totals), sum(part.draws))")
-    ends = aggregate(means, by, ends="percentile(drawn, array(0.025D, 0.975D))")
+    mean = "try_divide(sum(part.totals), sum(part.draws))"
+    means = aggregate(parts, [*by, "resample"], resampled=mean)
+    ends = aggregate(means, by, ends="percentile(resampled, array(0.025D, 0.975D))")
     return groups.attach(ends).selectExpr(
         *map(quoted, by),
         "n",
@@ -78,22 +62,45 @@ def bootstrap_intervals(
     )
 
 
-def _resample_block(by: list[str], resamples: int, seed: int, block: pa.Table) -> pa.Table:
-    """One row with the sum and the number of the block's drawn values in every resample."""
-    block = block.sort_by("value")
-    values, copies = block["value"].to_numpy(), block["copies"].to_numpy()
-    random = np.random.default_rng([seed, block["block"][0].as_py()])
-    size = copies.sum()
-    draws = np.full(resamples, size) if block["whole"][0].as_py() else random.poisson(size, resamples)
+def _resample(values: DataFrame, groups: GroupFigures, resamples: int, seed: int) -> DataFrame:
+    """One row per block, with the ``totals`` and numbers of its ``draws`` in every resample."""
+    by = groups.by
+    place = [*map(quoted, by), f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))"]
+    blocks = extend(
+        groups.attach(aggregate(values, [*by, "value"], copies="count(*)")),
+        block=f"shiftrightunsigned(xxhash64({', '.join(place)}), 1)",
+        whole=f"n <= {BLOCK_ROWS}",
+    ).select(*by, "block", "whole", "value", "copies")
 
+    def resample_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("value")
+        random = np.random.default_rng([seed, rows["block"][0].as_py()])
+        copies = rows["copies"].to_numpy()
+        draws = np.full(resamples, copies.sum())
+        if not rows["whole"][0].as_py():
+            draws = random.poisson(draws)
+        totals = _sum_of_draws(rows["value"].to_numpy(), copies, draws, random)
+        keys = {name: rows[name][:1] for name in by}
+        return pa.table({**keys, "totals": [totals], "draws": [draws]})
+
+    sums = StructType.fromDDL("totals array<double>, draws array<bigint>")
+    schema = StructType([*(values.schema[name] for name in by), *sums])
+    # A block is small but costly, so the partitions must not be coalesced by their size.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = blocks.repartition(tasks, "block").groupBy(*by, "block")
+    return grouped.applyInArrow(resample_block, schema)
+
+
+def _sum_of_draws(
+    values: np.ndarray, copies: np.ndarray, draws: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """For each count in ``draws``, the sum of that many values drawn with replacement."""
+    size = copies.sum()
     if size > 4 * BLOCK_ROWS:
         # Much-repeated values: draw how often each occurs instead of drawing the rows.
-        totals = random.multinomial(draws, copies / size) @ values
-    else:
-        rows, parts = np.repeat(values, copies), []
-        for counts in np.array_split(draws, 1 + draws.sum() // DRAWS_AT_ONCE):
-            picked = np.append(rows[random.integers(size, size=counts.sum())], 0)
-            parts.append(np.add.reduceat(picked, counts.cumsum() - counts) * (counts > 0))
-        totals = np.concatenate(parts)
-    keys = {name: block[name][:1] for name in by}
-    return pa.table({**keys, "totals": [totals], "draws": [draws]})
+        return random.multinomial(draws, copies / size) @ values
+    rows, sums = np.repeat(values, copies), []
+    for counts in np.array_split(draws, 1 + draws.sum() // DRAWS_AT_ONCE):
+        picked = np.append(rows[random.integers(size, size=counts.sum())], 0)
+        sums.append(np.add.reduceat(picked, counts.cumsum() - counts) * (counts > 0))
+    return np.concatenate(sums)

@@ -31,6 +31,8 @@ from segmentlab.operators.splitting import SEED
 
 Name = TypeVar("Name", bound=Hashable)
 
+CLUSTER_SCHEMA = "cluster int, centre array<double>, n bigint, inertia double"
+
 MAX_ITERATIONS = 300
 
 # A fit has settled when moving its centres would lower its inertia by at most this share.
@@ -61,7 +63,7 @@ class Clustering:
     iterations: int = 0
 
     def clusters(self) -> list[tuple[int, Sequence[float], int, float]]:
-        """Number, centre, size and inertia of each cluster."""
+        """A row of CLUSTER_SCHEMA for each cluster."""
         return list(zip(range(len(self.centres)), self.centres, self.sizes, self.inertias))
 
     def nearest(self, inputs: Sequence[str] | None = None) -> str:
@@ -117,7 +119,7 @@ def assign_all(df: DataFrame, fits: Mapping[str, Clustering]) -> DataFrame:
 
 
 def assign_each(df: DataFrame, fits: Mapping[Name, Clustering], name: str) -> DataFrame:
-    """One row per fit and row that has its inputs, with the fit's key in ``name`` and ``cluster``."""
+    """Each row once per fit whose inputs it has, with its key in ``name`` and its ``cluster``."""
     centres = [(tuple(fit.features), np.array(fit.centres)) for fit in fits.values()]
     key = F.get(F.lit(list(fits)), "_fit").alias(name)
     return with_nearest(df, centres).select(*df.columns, key, F.col("_cluster").alias("cluster"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, array, extend, number, text
-from segmentlab.operators.columns import as_number, stack_numbers
-from segmentlab.operators.quantiles import OUTER_QUARTILES, summarise_values
+from segmentlab.operators.columns import as_number
+from segmentlab.operators.quantiles import OUTER_QUARTILES, summarise_columns
 
 STANDARD_FACTOR = 1.5
 EXTREME_FACTOR = 15.0
@@ -60,8 +60,7 @@ class Fences:
         approximate: bool = False,
     ) -> "Fences":
         """Learn the quartiles of each column, exactly unless ``approximate``."""
-        values = stack_numbers(train, columns)
-        summary = summarise_values(values, "value", ["column_name"], OUTER_QUARTILES, approximate)
+        summary = summarise_columns(train, columns, OUTER_QUARTILES, approximate)
         learned = {row.column_name: Fence(k, row.n, row.q1, row.q3) for row in summary.collect()}
         return cls({name: learned.get(name, Fence(k)) for name in columns})
 

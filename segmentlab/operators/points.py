@@ -59,15 +59,17 @@ def group_by_cell(df: DataFrame, grids: Sequence[Grid]) -> list[PointGroups]:
     """The occupied cells of each grid, from one scan."""
     spaces, *layouts = zip(*grids)
     width = max(map(len, spaces))
-    lows, spans, cuts = (_per_fit(vectors, width) for vectors in layouts)
+    axes = zip(*(_per_fit(vectors, width) for vectors in layouts))
     cells = [
-        f"bigint(least(floor(try_divide(_x{i} - {lows[i]}, {spans[i]}) * {cuts[i]}), {cuts[i]} - 1))"
-        for i in range(width)
+        f"bigint(least(floor(try_divide(_x{i} - {low}, {span}) * {cuts}), {cuts} - 1))"
+        for i, (low, span, cuts) in enumerate(axes)
     ]
     return _describe(_points(df, spaces), spaces, cells)
 
 
-def group_by_centre(df: DataFrame, fits: Sequence[tuple[Features, np.ndarray]]) -> list[PointGroups]:
+def group_by_centre(
+    df: DataFrame, fits: Sequence[tuple[Features, np.ndarray]]
+) -> list[PointGroups]:
     """The members of each fit's occupied clusters, from one scan."""
     spaces = [features for features, _ in fits]
     return _describe(with_nearest(df, fits), spaces, ["_cluster"], "_distance")

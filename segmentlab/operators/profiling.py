@@ -6,12 +6,13 @@ Null and NaN both count as missing. Every column asked for gets a row, even with
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from segmentlab.functions.sql import aggregate, array, quoted, text
-from segmentlab.operators.columns import columns_of_type, stack_numbers, value_expressions
+from segmentlab.operators.columns import columns_of_type, value_expressions
 from segmentlab.operators.groups import with_every
-from segmentlab.operators.quantiles import summarise_values
+from segmentlab.operators.quantiles import summarise_columns
+from segmentlab.operators.sizing import use_all_cores
 
 # 2**15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -64,8 +65,7 @@ def describe_numbers(
 ) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of numeric columns."""
     columns = columns or columns_of_type(df)
-    values = stack_numbers(df, columns)
-    summary = summarise_values(values, "value", ["column_name"], approximate=approximate)
+    summary = summarise_columns(use_all_cores(df), columns, approximate=approximate)
     ordered = summary.select("column_name", "n", "mean", "std", "min", "q1", "median", "q3", "max")
     return with_every(ordered, "column_name", columns, zero=["n"])
 
@@ -87,14 +87,19 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of its distinct ones."""
-    sketchable = [
-        value if kind in ("int", "bigint") else f"if({value} IS NULL, NULL, xxhash64({quoted(name)}))"
-        for (name, kind), value in zip(df.dtypes, value_expressions(df).values())
-    ]
-    hashes = df.selectExpr(*(f"{value} AS h{i}" for i, value in enumerate(sketchable)))
+    values, whole_numbers = value_expressions(df), columns_of_type(df, LongType)
+
+    def as_long(name: str) -> str:
+        hashed = f"if({values[name]} IS NULL, NULL, xxhash64({quoted(name)}))"
+        return quoted(name) if name in whole_numbers else hashed
+
+    longs = df.selectExpr(*(f"{as_long(name)} AS c{i}" for i, name in enumerate(values)))
     entries = array(
-        f"struct({text(name)}, count(h{i}), hll_sketch_agg(h{i}, {DISTINCT_SKETCH_BITS}))"
-        for i, name in enumerate(df.columns)
+        f"struct({text(name)}, count(c{i}), hll_sketch_agg(c{i}, {DISTINCT_SKETCH_BITS}))"
+        for i, name in enumerate(values)
+    )
+    return (
+        aggregate(longs, [], entries=entries)
+        .selectExpr("inline(entries) AS (column_name, n, sketch)")
+        .selectExpr("column_name", "n", "least(hll_sketch_estimate(sketch), n) AS n_unique")
     )
-    sketches = aggregate(hashes, [], entries=entries).selectExpr("inline(entries) AS (column_name, n, sketch)")
-    return sketches.selectExpr("column_name", "n", "least(hll_sketch_estimate(sketch), n) AS n_unique")

@@ -10,8 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from segmentlab.functions.sql import aggregate, array, extend, number, quoted
-from segmentlab.operators.columns import grouped_values
+from segmentlab.functions.sql import aggregate, array, extend, number, quoted, text
+from segmentlab.operators.columns import as_number, grouped_values
 from segmentlab.operators.groups import GroupFigures
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -55,6 +55,18 @@ def summarise_values(
     return summary.selectExpr(*map(quoted, by), *_SUMMARY, *named)
 
 
+def summarise_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    approximate: bool = False,
+) -> DataFrame:
+    """``summarise_values`` for several columns in the same scans, each named in ``column_name``."""
+    values = df.selectExpr(f"posexplode({array(map(as_number, columns))}) AS (pos, value)")
+    summary = summarise_values(values, "value", ["pos"], quantiles, approximate)
+    return summary.selectExpr(f"{array(map(text, columns))}[pos] AS column_name", "*").drop("pos")
+
+
 def _estimates(value: str, shares: Iterable[float]) -> str:
     """An aggregate that gives the sketched quantiles as an array, or null without values."""
     sketch = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
@@ -76,7 +88,9 @@ def _exact(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFra
 
     targets = [f"if(value <= high{i}, greatest(value, low{i}), NULL)" for i in range(len(shares))]
     snapped = extend(brackets.attach(values), snapped=f"least({', '.join(targets)}, max)")
-    counts = aggregate(snapped, [*by, "snapped"], copies="count(*)", moved="count_if(value < snapped)")
+    counts = aggregate(
+        snapped, [*by, "snapped"], copies="count(*)", moved="count_if(value < snapped)"
+    )
     points = f"percentile(snapped, {array(map(number, shares))}, copies)"
     # The sketch is randomised. A miss is vanishingly unlikely, but must not pass unnoticed.
     holds = " AND ".join(_holds_rank(i, share) for i, share in enumerate(shares))
@@ -87,7 +101,7 @@ def _exact(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFra
 def _holds_rank(i: int, share: float) -> str:
     """An aggregate that tells whether bracket ``i`` holds both neighbours of its quantile."""
     rank = f"{number(share)} * (n - 1)"
-    below = f"sum(CASE WHEN snapped < low{i} THEN copies WHEN snapped = low{i} THEN moved ELSE 0 END)"
+    below = f"sum(if(snapped < low{i}, copies, 0) + if(snapped = low{i}, moved, 0))"
     return f"{below} <= floor({rank}) AND sum(if(snapped <= high{i}, copies, 0)) > ceil({rank})"
 
 

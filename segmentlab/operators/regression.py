@@ -95,7 +95,9 @@ class Design:
             slopes[varying] = np.linalg.lstsq(scaled, target, cutoff)[0] / sizes[varying]
         return self._with_intercept(terms, slopes)
 
-    def lasso(self, alpha: float, degree: int | None = None, normalize: bool = False) -> LinearModel:
+    def lasso(
+        self, alpha: float, degree: int | None = None, normalize: bool = False
+    ) -> LinearModel:
         """The fit that minimises half the mean squared error plus alpha times the absolute weights.
 
         The intercept is free, and unused terms get a weight of exactly 0. With ``normalize`` the
@@ -173,7 +175,7 @@ def condense_measures(
     terms = polynomial_terms(features, degree)
     positions = [[features.index(name) for name in term] for term in terms]
     rows = _complete_rows(df, features, target, samples)
-    schema = "sample int, n bigint, factor array<double>"
+    schema = "sample bigint, n bigint, factor array<double>"
     factors = rows.mapInArrow(partial(_factor_rows, positions, len(features)), schema)
     lanes = factors.withColumn("lane", F.spark_partition_id() % MERGE_LANES).repartition("lane")
     merged = lanes.mapInArrow(partial(_merge_factors, len(terms) + 1), schema).toArrow()
@@ -250,8 +252,7 @@ class _Factors:
 
     def records(self) -> Iterator[pa.RecordBatch]:
         for sample, (n, factor) in self.samples.items():
-            columns = {"sample": pa.array([sample], pa.int32()), "n": [n], "factor": [factor.ravel()]}
-            yield pa.record_batch(columns)
+            yield pa.record_batch({"sample": [sample], "n": [n], "factor": [factor.ravel()]})
 
 
 def _complete_rows(
@@ -261,8 +262,9 @@ def _complete_rows(
     values = value_expressions(df)
     complete = " AND ".join(f"{values[name]} IS NOT NULL" for name in (*features, target))
     inputs = [F.expr(f"double({quoted(name)}) AS x{i}") for i, name in enumerate(features)]
-    flags = [F.when(rule, 1.0).otherwise(0.0).alias(f"in{i}") for i, rule in enumerate(samples.values())]
-    wanted = df.where(complete).where(reduce(operator.or_, samples.values()))
+    rules = list(samples.values())
+    flags = [F.when(rule, 1.0).otherwise(0.0).alias(f"in{i}") for i, rule in enumerate(rules)]
+    wanted = df.where(complete).where(reduce(operator.or_, rules))
     return wanted.select(*inputs, *flags, F.expr(f"double({quoted(target)}) AS target"))
 
 

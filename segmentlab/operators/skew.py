@@ -7,22 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import extend, quoted
+from segmentlab.operators.sizing import is_small
 
 SALT = "_salt"
 
-# The estimate is of compressed bytes, so the limit lies well below what a task can hold.
-SMALL_BYTES = 4 << 20
-
 SAMPLE_SHARE = 0.01
 MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 200
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which needs no job, shows that ``df`` fits in one task."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_BYTES
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent keys of a table, and the salt that spreads their rows over many tasks.

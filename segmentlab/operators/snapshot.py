@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import aggregate, extend, quoted
+from segmentlab.functions.sql import aggregate, all_present, quoted
 from segmentlab.operators.skew import SALT, HotKeys, skew_join
 
 
@@ -37,12 +37,12 @@ def _salted_latest(events: DataFrame, key: str, time: str) -> tuple[DataFrame, H
     A hot key's older events are removed before the shuffle, against its latest time. What is
     left of it is all tied, so it can be spread over many window partitions.
     """
-    dated = events.dropna(subset=[key, time])
+    dated = events.where(all_present([key, time]))
     hot = HotKeys.find(dated, [key])
     if hot.condition:
         hot_times = aggregate(dated.where(hot.condition), [key], _latest=f"max({quoted(time)})")
         dated = dated.join(F.broadcast(hot_times), key, "left")
         dated = dated.where(f"_latest IS NULL OR {quoted(time)} = _latest").drop("_latest")
-    partition = ", ".join(map(quoted, hot.salted_keys))
-    timed = extend(hot.spread(dated), _latest=f"max({quoted(time)}) OVER (PARTITION BY {partition})")
+    window = Window.partitionBy(hot.salted_keys)
+    timed = hot.spread(dated).withColumn("_latest", F.max(time).over(window))
     return timed.where(f"{quoted(time)} = _latest").drop("_latest"), hot

@@ -23,6 +23,7 @@ from segmentlab.plans.segments import label_homes, model_inputs
 POLYNOMIAL_DEGREE = 3
 LASSO_ALPHA = 1.0
 LASSO_ALPHAS = (LASSO_ALPHA, 0.001, 0.0001)
+NORMALIZED_ALPHAS = (LASSO_ALPHA, 0.00001, 0.000001)
 
 BASELINE = "baseline_mean"
 
@@ -104,14 +105,23 @@ def ols_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_cluster_model(
-    spark: SparkSession, data_dir: str, alphas: Sequence[float] = LASSO_ALPHAS
+    spark: SparkSession,
+    data_dir: str,
+    alphas: Sequence[float] = LASSO_ALPHAS,
+    normalize: bool = False,
 ) -> DataFrame:
     """The lasso's weights at several penalties, which show the clusters that matter."""
     [train] = cluster_designs(model_inputs(spark, data_dir), ["train"])
-    rows = [(alpha, *weight) for alpha in alphas for weight in train.lasso(alpha).named_weights()]
+    models = {alpha: train.lasso(alpha, normalize=normalize) for alpha in alphas}
+    rows = [(alpha, *weight) for alpha, model in models.items() for weight in model.named_weights()]
     return local_table(spark, rows, "alpha double, term string, weight double")
 
 
+def normalized_lasso_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasso on indicators scaled to unit length, so that small clusters are not handicapped."""
+    return lasso_cluster_model(spark, data_dir, NORMALIZED_ALPHAS, normalize=True)
+
+
 def polynomial_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree-3 model's prediction for each combination of clusters that has homes."""
     inputs = model_inputs(spark, data_dir)
@@ -134,16 +144,16 @@ def score_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regression that does best on validate, and set it against the baseline on test."""
-    train, validate, test = cluster_designs(model_inputs(spark, data_dir), SAMPLES, POLYNOMIAL_DEGREE)
+    inputs = model_inputs(spark, data_dir)
+    train, validate, test = cluster_designs(inputs, SAMPLES, POLYNOMIAL_DEGREE)
     models = fit_models(train)
     regressions = [name for name in models if name != BASELINE]
     chosen = min(regressions, key=lambda name: validate.rmse(models[name]) or 0)
-    held_out = {name: test.rmse(models[name]) for name in (BASELINE, chosen)}
-    gains = {chosen: gain_percent(held_out[BASELINE], held_out[chosen])}
-    rows = [
-        (name, train.rmse(model), validate.rmse(model), name == chosen, held_out.get(name), gains.get(name))
-        for name, model in models.items()
-    ]
+    bar, rows = test.rmse(models[BASELINE]), []
+    for name, model in models.items():
+        held_out = test.rmse(model) if name in (BASELINE, chosen) else None
+        gain = gain_percent(bar, held_out) if name == chosen else None
+        rows.append((name, train.rmse(model), validate.rmse(model), name == chosen, held_out, gain))
     schema = """model string, rmse_train double, rmse_validate double, chosen boolean,
                 rmse_test double, gain_percent double"""
     return local_table(spark, rows, schema)

@@ -20,8 +20,8 @@ def _cells(rows: str, bins: int = 1) -> str:
     )
     return f""", cells AS (
         SELECT *, min(value) OVER own AS low, max(value) OVER own AS high,
-               if(low = high, 0, least(floor({bins} * (value - low) / (high - low)), {bins - 1}))::INT
-                   AS bin
+               floor({bins} * (value - low) / (high - low)) AS step,
+               if(low = high, 0, least(step, {bins - 1}))::INT AS bin
         FROM ({values}) WINDOW own AS (PARTITION BY name)
     )"""
 

@@ -4,12 +4,13 @@ import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, text
 from segmentlab.operators.profiling import column_info
 from segmentlab.operators.skew import skew_join
 from segmentlab.operators.snapshot import join_latest, join_lookups, latest_per_key
-from segmentlab.sources.saved import load_or_build
+from segmentlab.sources.saved import load_or_build, read_csv
 from segmentlab.sources.storage import output_folder
 from segmentlab.sources.tables import (
     CODE_SUBJECTS,
@@ -17,6 +18,7 @@ from segmentlab.sources.tables import (
     SALES,
     SCHEMAS,
     Sources,
+    conform,
     read_sources,
     read_table,
     read_tables,
@@ -63,8 +65,23 @@ def acquire_extract(
     return load_or_build(cache, lambda: home_extract(spark, data_dir), file_format)
 
 
+def import_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Save an extract that another tool wrote as CSV at ``data_dir``, for the reports to start at.
+
+    Columns are matched by name. Whole numbers may be written as '410.0', as pandas does.
+    """
+
+    def build() -> DataFrame:
+        raw = read_csv(spark, data_dir, inferSchema=False)
+        whole = [name for name in raw.columns if EXTRACT_SCHEMA.get(name) == "bigint"]
+        plain = raw.withColumns({name: F.regexp_replace(name, r"\.0$", "") for name in whole})
+        return conform(plain, EXTRACT_SCHEMA, data_dir)
+
+    return load_or_build(output_folder(spark, cache_dir), build)
+
+
 def home_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-family homes last sold by the end of 2017, with that sale and their codes described."""
+    """Single-family homes last sold by the end of 2017, with that sale and code descriptions."""
     return build_extract(read_sources(spark, data_dir))
 
 
@@ -137,14 +154,14 @@ def _sale_checks(sources: Sources) -> DataFrame:
 
 def _parcel_checks(sources: Sources) -> DataFrame:
     known = {
-        code: codes.selectExpr(code, f"true AS known_{code}")
+        code: codes.selectExpr(code, f"true AS has_{code}")
         for code, codes in sources.code_lists.items()
     }
     return _tally(
         join_lookups(sources.parcels, known),
         n_rows="1",
         parcel_without_coordinates=f"int(NOT ({IS_LOCATED}))",
-        **{f"unknown_{code}": f"int({code} IS NOT NULL AND known_{code} IS NULL)" for code in known},
+        **{f"unknown_{code}": f"int({code} IS NOT NULL AND has_{code} IS NULL)" for code in known},
     )
 
 

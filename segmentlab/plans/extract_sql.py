@@ -72,7 +72,10 @@ _FAILURES = {
         ALL_SALES,
         f"count(parcelid) FILTER (parcelid NOT IN (SELECT parcelid FROM {PARCELS}))",
     ),
-    "sale_repeated": (ALL_SALES, "count(*) - count(DISTINCT (parcelid, transactiondate, logerror))"),
+    "sale_repeated": (
+        ALL_SALES,
+        "count(*) - count(DISTINCT (parcelid, transactiondate, logerror))",
+    ),
     "parcel_without_coordinates": (ROLL, "count(*) - count(latitude + longitude)"),
     **{
         f"unknown_{table}id": (

@@ -44,7 +44,9 @@ def lasso_measure_path(
     return local_table(spark, rows, "alpha double, term string, weight double, objective double")
 
 
-def polynomial_degree_comparison(spark: SparkSession, data_dir: str, max_degree: int = 3) -> DataFrame:
+def polynomial_degree_comparison(
+    spark: SparkSession, data_dir: str, max_degree: int = 3
+) -> DataFrame:
     """The train and validate error by polynomial degree, to see where more terms stop helping."""
     train, validate = _scaled_designs(spark, data_dir, ["train", "validate"], max_degree)
     models = [train.least_squares(degree) for degree in range(max_degree + 1)]
@@ -52,7 +54,8 @@ def polynomial_degree_comparison(spark: SparkSession, data_dir: str, max_degree:
         (degree, len(model.terms), train.rmse(model), validate.rmse(model))
         for degree, model in enumerate(models)
     ]
-    return local_table(spark, rows, "degree int, n_terms int, rmse_train double, rmse_validate double")
+    schema = "degree int, n_terms int, rmse_train double, rmse_validate double"
+    return local_table(spark, rows, schema)
 
 
 def outlier_effect_on_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from segmentlab.sources.storage import Folder, materialize, output_folder
 
 TESTED_SEGMENTATIONS = ("bedbath", "bedbathsqft", "latlong")
 
+_ANOVA_COLUMNS = ("n", "f_stat AS statistic", "p_value", "reject")
+
 
 def model_report(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Prepare, split and cluster the homes, and return the leaderboard of the error models."""
@@ -45,13 +47,6 @@ def exploration_report(
     """Write the chart tables of the train sample, and return the verdicts of four tests."""
     train = sample_rows(_acquire_homes(spark, data_dir, cache_dir), "train")
     segmenter = Segmenter.fit(train, TESTED_SEGMENTATIONS)
-
-    def verdicts() -> DataFrame:
-        tests = anova_of_moments(error_by_cluster(train, segmenter), ["segmentation"])
-        tests = with_every(tests, "segmentation", TESTED_SEGMENTATIONS, zero=["n"])
-        anovas = tests.selectExpr("concat('anova_', segmentation)", "n", "f_stat", "p_value", "reject")
-        return _pearson_verdicts(train, TESTED_PAIRS[:1]).union(anovas)
-
     tables = {
         "location_clusters": lambda: LocationSweep(train).assignments(),
         "room_intervals": lambda: room_intervals(train),
@@ -59,7 +54,7 @@ def exploration_report(
         "error_density": lambda: density_curve(train, TARGET),
         "error_correlations": lambda: rank_by_correlation(train, NUMERIC_COLUMNS, TARGET),
         "cluster_scatter": lambda: cluster_grids(segmenter.transform(train)),
-        "verdicts": verdicts,
+        "verdicts": lambda: _segment_verdicts(train, segmenter),
     }
     return _write_tables(output_folder(spark, out_dir), tables)["verdicts"]
 
@@ -76,31 +71,14 @@ def trimmed_exploration(
     homes = _acquire_homes(spark, data_dir, cache_dir)
     samples = out.write_table("samples", label_homes(trim(homes)), partition_by=["split"])
     train = sample_rows(samples, "train")
-
-    def sizes() -> DataFrame:
-        before, after = report_sizes(homes, "prepared"), report_sizes(samples, "without outliers")
-        rows = [(name, before[name], after[name]) for name in before]
-        return local_table(spark, rows, "split string, n_before bigint, n_after bigint")
-
-    def verdicts() -> DataFrame:
-        anovas = LocationSweep(train).tests().selectExpr(
-            "concat('anova_latlong_', k) AS test",
-            "n",
-            "f_stat AS statistic",
-            "p_value",
-            "reject",
-            "centres",
-        )
-        return _pearson_verdicts(train, TESTED_PAIRS).unionByName(anovas, allowMissingColumns=True)
-
     tables = {
-        "verdicts": verdicts,
+        "verdicts": lambda: _location_verdicts(train),
         "elbow_curves": lambda: elbow_table(train),
         "correlation_matrix": lambda: correlate_all(train, NUMERIC_COLUMNS),
         "pairwise_bins": lambda: pair_plot(train, NUMERIC_COLUMNS),
         "cluster_histograms": lambda: count_histogram(train, TARGET, ["cluster_bedbath"]),
         "cluster_boxes": lambda: BoxPlot(train, TARGET, ["cluster_bedbath"]).summary(),
-        "sample_sizes": sizes,
+        "sample_sizes": lambda: _size_changes(homes, samples),
     }
     return _write_tables(out, tables)["verdicts"]
 
@@ -116,7 +94,31 @@ def _pearson_verdicts(train: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     )
 
 
-def _write_tables(out: Folder, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _segment_verdicts(train: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Whether the room counts are correlated, and whether each segmentation separates the error."""
+    tests = anova_of_moments(error_by_cluster(train, segmenter), ["segmentation"])
+    anovas = with_every(tests, "segmentation", segmenter.clusterings, zero=["n"]).selectExpr(
+        "concat('anova_', segmentation) AS test", *_ANOVA_COLUMNS
+    )
+    return _pearson_verdicts(train, TESTED_PAIRS[:1]).unionByName(anovas)
+
+
+def _location_verdicts(train: DataFrame) -> DataFrame:
+    """All Pearson tests, and whether each number of location clusters separates the error."""
+    tests = LocationSweep(train).tests()
+    anovas = tests.selectExpr("concat('anova_latlong_', k) AS test", *_ANOVA_COLUMNS, "centres")
+    return _pearson_verdicts(train, TESTED_PAIRS).unionByName(anovas, allowMissingColumns=True)
+
+
+def _size_changes(homes: DataFrame, trimmed: DataFrame) -> DataFrame:
+    before, after = report_sizes(homes, "prepared"), report_sizes(trimmed, "without outliers")
+    rows = [(name, before[name], after[name]) for name in before]
+    return local_table(homes.sparkSession, rows, "split string, n_before bigint, n_after bigint")
+
+
+def _write_tables(
+    out: Folder, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     """Build and write independent tables side by side, and return them as stored."""
     stored = concurrently(out.spark, lambda name: out.write_table(name, tables[name]()), tables)
     return dict(zip(tables, stored))

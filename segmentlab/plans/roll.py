@@ -1,5 +1,7 @@
 """Profiles and encodings of the whole parcel roll, before any cleaning."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
@@ -21,6 +23,8 @@ from segmentlab.operators.splitting import sample_rows, split_by_key
 from segmentlab.sources.storage import output_folder
 from segmentlab.sources.tables import PARCELS, read_code_lists, read_table
 
+log = logging.getLogger(__name__)
+
 ROOMS_AND_AREA = ("bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet")
 FENCED_COLUMNS = (*ROOMS_AND_AREA, "lotsizesquarefeet", "taxvaluedollarcnt", "yearbuilt")
 CLIMATE_SUBJECTS = ("airconditioning", "heatingorsystem")
@@ -71,6 +75,8 @@ def drop_by_completeness(
     kept, report = keep_complete_enough(parcels, column_share, row_share)
     if kept.columns:
         output_folder(spark, out_dir).write_table("complete_parcels", kept)
+    else:
+        log.warning("no column is complete enough, so there is no table to write")
     return report
 
 
@@ -80,7 +86,9 @@ def raw_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_all(parcels, columns_of_type(parcels, DoubleType)).where("column_a < column_b")
 
 
-def approx_outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_outlier_fences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the parcels within fences from sketched train quartiles, and return the fences."""
     parcels = read_table(spark, data_dir, PARCELS)
     train = sample_rows(split_by_key(parcels, "parcelid"), "train")
@@ -89,7 +97,9 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | Non
     return count_outside(parcels, fences).drop("k", "iqr")
 
 
-def one_hot_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def one_hot_descriptions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each parcel's cooling and heating as indicators of the levels seen among train parcels.
 
     The indicators' names are written as a table, and are in the column's metadata as well.

@@ -21,7 +21,8 @@ NUMERIC_COLUMN_SUMMARY = " UNION ALL ".join(
 TEXT_COLUMN_SUMMARY = _WITH_DESCRIBED + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, coalesce(sum(copies), 0)::BIGINT AS n, count(*) AS n_unique,
                first(v ORDER BY copies DESC, v) AS top, max(copies) AS freq
-        FROM (SELECT {name} AS v, count(*) AS copies FROM described WHERE v IS NOT NULL GROUP BY v)"""
+        FROM (SELECT {name} AS v, count(*) AS copies FROM described GROUP BY v)
+        WHERE v IS NOT NULL"""
     for name, kind in EXTRACT_COLUMNS.items()
     if kind == "string"
 )

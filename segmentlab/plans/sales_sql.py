@@ -18,8 +18,8 @@ LOGERROR_HISTOGRAM = f"""{_WITH_ERRORS},
 layout AS (
     SELECT count(*) AS total, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr,
            if(min(v) = max(v), 0.5, 0) AS pad, min(v) - pad AS lo, max(v) + pad AS hi,
-           least(if(iqr = 0, floor(sqrt(total)), ceil((hi - lo) / (2 * iqr / total ** (1 / 3)))), 50)
-               AS bins
+           2 * iqr / total ** (1 / 3) AS width,
+           least(if(iqr = 0, floor(sqrt(total)), ceil((hi - lo) / width)), 50) AS bins
     FROM errors HAVING count(*) > 0
 )
 SELECT bin, lo + bin * (hi - lo) / bins AS bin_low, lo + (bin + 1) * (hi - lo) / bins AS bin_high,

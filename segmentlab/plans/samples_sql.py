@@ -48,8 +48,8 @@ _SCALED = ", ".join(
 SCALED_HOMES = f"{WITH_HOMES} SELECT * REPLACE ({_SCALED}) FROM homes"
 
 OUTLIER_FENCES = f"""{WITH_FENCES}
-SELECT *, (SELECT count(*) FROM outside WHERE (measure, k) = (fences.measure, fences.k)) AS n_outside
-FROM fences
+SELECT *, (SELECT count(*) FROM outside WHERE (measure, k) = (f.measure, f.k)) AS n_outside
+FROM fences f
 """
 
 FLAGGED_OUTLIERS = f"""{WITH_FENCES}

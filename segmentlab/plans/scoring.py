@@ -65,7 +65,7 @@ class MeasureScorer:
 
 
 def read_scorable_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single-family parcels whose rooms, size, place and value are known, as the models need."""
+    """The models' inputs for single-family parcels whose rooms, size, place and value are known."""
     land_uses = read_code_lists(spark, data_dir, ("propertylanduse",))
     parcels = single_family_parcels(read_table(spark, data_dir, PARCELS), land_uses)
     known = derive_size_and_place(parcels).dropna(subset=[*ROOMS, "sq_ft", "taxvaluedollarcnt"])

@@ -63,7 +63,8 @@ class Segmenter:
         columns = {}
         for name, fit in self.clusterings.items():
             nearest = fit.nearest([self.scaler.expression(feature) for feature in fit.features])
-            columns[f"cluster_{name}"] = f"string(get({array(map(text, self.labels[name]))}, {nearest}))"
+            labels = array(map(text, self.labels[name]))
+            columns[f"cluster_{name}"] = f"string(get({labels}, {nearest}))"
         return extend(homes, **columns)
 
 

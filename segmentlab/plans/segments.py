@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.operators.distributions import BoxPlot, Panel, count_histogram, grid_counts
 from segmentlab.operators.groups import GroupFigures, local_table
-from segmentlab.operators.kmeans import Clustering, assign_each
+from segmentlab.operators.kmeans import CLUSTER_SCHEMA, Clustering, assign_each
 from segmentlab.operators.significance import anova_of_moments, group_moments
 from segmentlab.operators.splitting import sample_rows
 from segmentlab.plans.exploration import SCATTER_BINS
@@ -33,8 +33,7 @@ def label_homes(homes: DataFrame) -> DataFrame:
 def centre_table(spark: SparkSession, fits: Mapping[str, Clustering]) -> DataFrame:
     """One row per segmentation and cluster, with its centre, size and inertia."""
     rows = [(name, *cluster) for name, fit in fits.items() for cluster in fit.clusters()]
-    schema = "segmentation string, cluster int, centre array<double>, n bigint, inertia double"
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, f"segmentation string, {CLUSTER_SCHEMA}")
 
 
 def error_by_cluster(train: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -91,7 +90,9 @@ def cluster_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_histogram(labelled, TARGET, ["cluster_bedbath"])
 
 
-def cluster_box_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_box_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A box of the train error within each room cluster. Homes beyond the whiskers are written."""
     train = load_train(spark, data_dir)
     segmenter = Segmenter.fit(train, ["bedbath"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from segmentlab.functions.sql import aggregate
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.kmeans import (
+    CLUSTER_SCHEMA,
     Clustering,
     Spec,
     assign_all,
@@ -51,12 +52,14 @@ class LocationSweep:
 
     def assignments(self) -> DataFrame:
         """One row per home and k, with the home's cluster and that cluster's centre."""
-        centres = local_table(
-            self._spark,
-            [(k, i, *centre) for k, fit in self.fits.items() for i, centre in enumerate(fit.centres)],
-            "k int, cluster int, centre_latitude double, centre_longitude double",
-        )
-        return self._members.join(F.broadcast(centres), ["k", "cluster"], "left").select(
+        rows = [
+            (k, cluster, *centre)
+            for k, fit in self.fits.items()
+            for cluster, centre in enumerate(fit.centres)
+        ]
+        schema = "k int, cluster int, centre_latitude double, centre_longitude double"
+        centres = local_table(self._spark, rows, schema)
+        return self._members.join(F.broadcast(centres), ["k", "cluster"]).select(
             *HOME_KEY, "k", *LOCATION, "cluster", "centre_latitude", "centre_longitude"
         )
 
@@ -66,7 +69,8 @@ class LocationSweep:
         centres = local_table(self._spark, rows, "k int, n bigint, centres array<array<double>>")
         members = self._members.withColumnRenamed("k", "wanted")
         tests = one_way_anova(members, TARGET, "cluster", by=["wanted"])
-        return centres.join(tests.selectExpr("wanted AS k", "f_stat", "p_value", "reject"), "k", "left")
+        verdicts = tests.selectExpr("wanted AS k", "f_stat", "p_value", "reject")
+        return centres.join(verdicts, "k", "left")
 
 
 def elbow_table(train: DataFrame) -> DataFrame:
@@ -110,12 +114,14 @@ def unscaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     train = trim(load_train(spark, data_dir))
     fits = fit_kmeans(train, UNSCALED_SEGMENTATIONS)
     _write_members(train, fits, out_dir)
-    keys = ["segmentation", "cluster"]
-    errors = aggregate(assign_each(train, fits, "segmentation"), keys, mean_logerror=f"avg({TARGET})")
+    members, keys = assign_each(train, fits, "segmentation"), ["segmentation", "cluster"]
+    errors = aggregate(members, keys, mean_logerror=f"avg({TARGET})")
     return centre_table(spark, fits).join(errors, keys)
 
 
-def target_cluster_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def target_cluster_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Clusters of the trimmed train homes by error with age and with size, for k from 3 to 8.
 
     The homes are written with their cluster number in each of the twelve fits.
@@ -130,8 +136,7 @@ def target_cluster_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs = train.select(*HOME_KEY, "age", "sq_ft")
     _write_members(inputs, {f"{name}_{k}": fit for (name, k), fit in fits.items()}, out_dir)
     rows = [(*key, *cluster) for key, fit in fits.items() for cluster in fit.clusters()]
-    schema = "segmentation string, k int, cluster int, centre array<double>, n bigint, inertia double"
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, f"segmentation string, k int, {CLUSTER_SCHEMA}")
 
 
 def repeatable_location_centres(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

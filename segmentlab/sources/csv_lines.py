@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from segmentlab.functions.sql import aggregate, array, quoted, text
+from segmentlab.operators.groups import with_blank_row
 
 # Spark gives a file's name with URL escapes.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -83,12 +84,12 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     without values is a double.
     """
     records = _split(lines.where("NOT is_header"), ["string"] * len(names)).select("fields")
-    blank = lines.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"array_repeat('', {len(names)})")
-    values = records.union(blank).selectExpr("posexplode(fields) AS (position, value)")
-    breadth = f"""CASE WHEN value = '' THEN NULL
-                       WHEN {_spelt_as("value", "bigint")} AND try_cast(value AS bigint) IS NOT NULL THEN 0
-                       WHEN {_spelt_as("value", "double")} THEN 1 ELSE 2 END"""
-    summary = aggregate(values, ["position"], non_null="count_if(value != '')", breadth=f"max({breadth})")
+    padded = f"coalesce(fields, array_repeat('', {len(names)}))"
+    values = with_blank_row(records).selectExpr(f"posexplode({padded}) AS (position, value)")
+    is_whole = f"{_spelt_as('value', 'bigint')} AND try_cast(value AS bigint) IS NOT NULL"
+    breadth = f"""max(CASE WHEN value = '' THEN NULL WHEN {is_whole} THEN 0
+                           WHEN {_spelt_as("value", "double")} THEN 1 ELSE 2 END)"""
+    summary = aggregate(values, ["position"], non_null="count_if(value != '')", breadth=breadth)
     return summary.selectExpr(
         "position",
         f"{array(map(text, names))}[position] AS column_name",

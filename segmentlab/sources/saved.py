@@ -22,7 +22,6 @@ CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -34,17 +33,19 @@ MAX_CSV_ROWS_PER_FILE = 250_000
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
     writer = df.write.options(**CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
-    writer.csv(path, mode="errorifexists")
+    writer.csv(path, mode="errorifexists", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read well-formed CSV files with a header, inferring the types if no schema is given.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
+) -> DataFrame:
+    """Read well-formed CSV files with a header. Without a schema, types are inferred.
 
     Empty fields are null. A record that does not fit is an error; see ``csv_lines`` for files
-    that may hold such records.
+    that may hold such records. ``options`` are those of Spark's CSV reader.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(path, schema, inferSchema=schema is None)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", inferSchema=True)
+    return reader.options(**options).csv(path, schema)
 
 
 def load_or_build(
@@ -67,7 +68,8 @@ def load_or_build(
     manifest = json.loads(folder.read_text(MANIFEST))
     path, schema = (folder / manifest["folder"]).path, StructType.fromJson(manifest["schema"])
     if manifest["format"] == "csv":
-        return read_csv(folder.spark, path, schema)
+        # Left to guess the line ending, the reader would rewrite line breaks inside fields.
+        return read_csv(folder.spark, path, schema, lineSep="\n")
     return folder.spark.read.schema(schema).parquet(path)
 
 

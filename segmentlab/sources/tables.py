@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentlab.operators.columns import require_columns
+from segmentlab.operators.columns import as_number, require_columns
 from segmentlab.session import concurrently
 
 PARCELS = "properties_2017"
@@ -102,13 +102,13 @@ def ddl(schema: Mapping[str, str]) -> str:
 
 
 def conform(df: DataFrame, schema: Mapping[str, str], table: str) -> DataFrame:
-    """The declared columns with their declared types, and NaN as null. An absent one is an error."""
+    """The declared columns with their types, and NaN as null. An absent column is an error."""
     require_columns(df, schema, table)
-    columns = []
-    for name, kind in schema.items():
-        typed = f"CAST({name} AS {kind})"
-        columns.append(f"nanvl({typed}, NULL) AS {name}" if kind == "double" else f"{typed} AS {name}")
-    return df.selectExpr(*columns)
+    values = {
+        name: as_number(name) if kind == "double" else f"CAST({name} AS {kind})"
+        for name, kind in schema.items()
+    }
+    return df.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

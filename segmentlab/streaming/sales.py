@@ -2,7 +2,7 @@
 
 No sale is ever too late to count, so there is no watermark and state never expires. It is
 therefore kept in the stored tables themselves, not a second time in executor memory. Each batch
-is aggregated before it meets them, so a parcel with a flood of sales is a single row by then.
+is aggregated before it meets them, and is joined to the parcel roll with its hot parcels salted.
 """
 
 from collections.abc import Callable
@@ -71,24 +71,27 @@ def stream_latest_sale(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().selectExpr("parcelid", "last_sale", "n_sales", "n_latest", mean)
 
 
-def stream_distinct_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_distinct_sales(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each complete sale once, however much later and under whatever id it arrives again."""
     out = output_folder(spark, out_dir)
-    table = BatchTable(out / "distinct_sales", "parcelid bigint, logerror double, transactiondate date")
-    columns = ["parcelid", TARGET, "transactiondate"]
+    schema = "parcelid bigint, logerror double, transactiondate date"
+    table = BatchTable(out / "distinct_sales", schema)
 
     def update(sales: DataFrame, batch_id: int) -> None:
-        complete = sales.select(columns).dropna()
+        complete = sales.drop("id").dropna()
         first, last = complete.selectExpr("min(transactiondate)", "max(transactiondate)").first()
-        # Sales arrive roughly by date, so this lets the scan skip most of what is stored.
         seen = table.read().where(F.col("transactiondate").between(first, last))
-        table.merge(batch_id, inserts=skew_join(complete, seen, columns, "left_anti").distinct())
+        table.merge(batch_id, inserts=complete.distinct().join(seen, seen.columns, "left_anti"))
 
     _follow_sales(data_dir, out, update)
     return table.read()
 
 
-def stream_monthly_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The bias and the size of the error by county and month of sale."""
     out = output_folder(spark, out_dir)
     keys = ("fips", "month")
@@ -128,7 +131,8 @@ def stream_target_correlations(
 
     def update(sales: DataFrame, batch_id: int) -> None:
         arrived = pair_moments(with_parcel_columns(sales, parcels, *WATCHED_FEATURES), pairs)
-        parts = arrived.withColumnRenamed("x", "feature").drop("y").unionByName(table.read().drop("r"))
+        named = arrived.withColumnRenamed("x", "feature").drop("y")
+        parts = named.unionByName(table.read().drop("r"))
         table.publish(batch_id, extend(merge_moments(parts, ["feature"]), r=PEARSON_R))
 
     _follow_sales(data_dir, out, update)

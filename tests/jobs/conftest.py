@@ -15,7 +15,10 @@ def centre_rows(spark, data_dir):
 
 @pytest.fixture(scope="session")
 def centres(centre_rows):
-    return {name: [r.centre for r in centre_rows if r.segmentation == name] for name in SEGMENTATIONS}
+    return {
+        name: [row.centre for row in centre_rows if row.segmentation == name]
+        for name in SEGMENTATIONS
+    }
 
 
 @pytest.fixture(scope="session")

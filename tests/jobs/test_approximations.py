@@ -3,7 +3,7 @@
 import numpy as np
 
 from segmentlab.plans import roll, sales
-from tests.support.brute import check_rank
+from tests.support.brute import check_rank, density
 
 
 def check_quartiles(values, row):
@@ -74,7 +74,7 @@ def test_approx_county_density(spark, data_dir, truth):
         errors = counties[fips].to_numpy()
         h = errors.std(ddof=1) * len(errors) ** -0.2
         grid = np.linspace(errors.min() - 3 * h, errors.max() + 3 * h, 200)
-        exact = [np.exp(-(((x - errors) / h) ** 2) / 2).mean() / h / (2 * np.pi) ** 0.5 for x in grid]
+        exact = [density(errors, h, x) for x in grid]
         assert list(curve.point) == list(range(200))
         assert set(curve.n) == {len(errors)}
         np.testing.assert_allclose(curve.bandwidth, h)

@@ -37,7 +37,9 @@ def test_location_clusters_are_named_by_compass(centres, labels):
     assert name_clusters("latlong", Clustering(LOCATION, centres)) == labels
 
 
-@pytest.mark.parametrize(("job", "width"), [(segments.cluster_features, 7), (segments.model_inputs, 16)])
+@pytest.mark.parametrize(
+    ("job", "width"), [(segments.cluster_features, 7), (segments.model_inputs, 16)]
+)
 def test_labels_and_indicators(spark, data_dir, labelled, job, width):
     result = by_home(job(spark, data_dir))
     assert result.shape[1] == width
@@ -76,8 +78,9 @@ def test_cluster_histograms(spark, data_dir, labelled_train):
         iqr = errors.quantile(0.75) - errors.quantile(0.25)
         bins = math.ceil(max(math.log2(n) + 1, span / (2 * iqr / n ** (1 / 3))))
         counts = np.floor(bins * (errors - low) / span).clip(upper=bins - 1).value_counts()
+        edges = np.linspace(low, low + span, bins + 1)
         expected += [
-            (label, i, bins, close(low + i * span / bins), close(low + (i + 1) * span / bins), count)
+            (label, i, bins, close(edges[int(i)]), close(edges[int(i) + 1]), count)
             for i, count in counts.sort_index().items()
         ]
     assert sorted(segments.cluster_histograms(spark, data_dir).collect()) == expected
@@ -122,7 +125,8 @@ def test_unscaled_clusters(spark, data_dir, truth, tmp_path):
         brute.check_cluster_rows(points, own, k)
         owner = brute.nearest(points, [row.centre for row in own])
         assert list(written[f"cluster_{name}"]) == list(owner)
-        assert [row.mean_logerror for row in own] == close(list(train.logerror.groupby(owner).mean()))
+        means = train.logerror.groupby(owner).mean()
+        assert [row.mean_logerror for row in own] == close(list(means))
 
 
 def test_target_cluster_sweep(spark, data_dir, truth, tmp_path):

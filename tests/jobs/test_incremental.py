@@ -38,7 +38,9 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, deliver, stop_at_next_commit, job):
+def test_stream_resumes_without_losing_or_doubling(
+    spark, tmp_path, deliver, stop_at_next_commit, job
+):
     def run():
         return job(spark, f"{tmp_path}/data", f"{tmp_path}/out")
 
@@ -53,7 +55,9 @@ def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, deliver, sto
     Truth(f"{tmp_path}/data").check(run(), STREAMS[job])
 
 
-def test_scoring_resumes_with_the_saved_model(spark, tmp_path, town_dir, deliver, stop_at_next_commit):
+def test_scoring_resumes_with_the_saved_model(
+    spark, tmp_path, town_dir, deliver, stop_at_next_commit
+):
     def run():
         return sales.stream_score_sales(spark, f"{tmp_path}/data", f"{tmp_path}/out").collect()
 

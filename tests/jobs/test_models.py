@@ -42,7 +42,8 @@ def scorable(truth):
 
 
 def predict(train, homes, degree=1):
-    return brute.design(homes[NINE], degree) @ brute.least_squares(train[NINE], train.logerror, degree)
+    weights = brute.least_squares(train[NINE], train.logerror, degree)
+    return brute.design(homes[NINE], degree) @ weights
 
 
 def measures(truth, split):
@@ -71,6 +72,16 @@ def test_lasso_cluster_model(spark, data_dir, labelled_train):
         brute.check_lasso(labelled_train[NINE], labelled_train.logerror, weights, alpha)
 
 
+def test_normalized_lasso_cluster_model(spark, data_dir, labelled_train):
+    rows = cluster_models.normalized_lasso_cluster_model(spark, data_dir).collect()
+    inputs = labelled_train[NINE]
+    lengths = np.linalg.norm(inputs - inputs.mean(), axis=0)
+    for alpha in cluster_models.NORMALIZED_ALPHAS:
+        intercept, *slopes = weights_of([row for row in rows if row.alpha == alpha], NINE)
+        weights = [intercept, *(slopes * lengths)]
+        brute.check_lasso(inputs / lengths, labelled_train.logerror, weights, alpha)
+
+
 def test_polynomial_cluster_model(spark, data_dir, labelled, labelled_train):
     cells = cluster_models.polynomial_cluster_model(spark, data_dir).toPandas().sort_values(NINE)
     assert list(cells.n_homes) == list(labelled.groupby(NINE).size())
@@ -86,10 +97,11 @@ def test_score_homes(scored, labelled, labelled_train):
     shared = ["parcelid", "logerror", "split", *LABEL_COLUMNS]
     pd.testing.assert_frame_equal(scored[shared], labelled[shared])
     assert np.isfinite(scored.filter(like="_pred")).all(axis=None)
-    np.testing.assert_allclose(scored[["baseline_pred", "lasso_pred"]], labelled_train.logerror.mean())
     train = scored.query("split == 'train'")
-    np.testing.assert_allclose(train.ols_pred, predict(labelled_train, labelled_train), atol=1e-9)
-    np.testing.assert_allclose(train.poly_pred, predict(labelled_train, labelled_train, 3), atol=1e-9)
+    np.testing.assert_allclose(scored[["baseline_pred", "lasso_pred"]], train.logerror.mean())
+    for column, degree in (("ols_pred", 1), ("poly_pred", 3)):
+        expected = predict(labelled_train, labelled_train, degree)
+        np.testing.assert_allclose(train[column], expected, atol=1e-9)
 
 
 def test_best_model_holdout(spark, data_dir, errors):
@@ -109,7 +121,9 @@ def test_best_model_holdout(spark, data_dir, errors):
         ]
 
 
-def test_model_report_and_its_rerun_from_the_saved_extract(spark, data_dir, truth, errors, tmp_path):
+def test_model_report_and_its_rerun_from_the_saved_extract(
+    spark, data_dir, truth, errors, tmp_path
+):
     def both(model):
         return close(errors[model, "train"]), close(errors[model, "validate"])
 
@@ -125,12 +139,13 @@ def test_model_report_and_its_rerun_from_the_saved_extract(spark, data_dir, trut
     ]
     assert rows[2].rmse_train <= rows[1].rmse_train <= rows[3].rmse_train <= rows[0].rmse_train
     rerun = reports.model_report(spark, f"{tmp_path}/no_tables", tmp_path).collect()
-    np.testing.assert_allclose(*(np.array([row[2:] for row in run], float) for run in (rerun, rows)))
+    pd.testing.assert_frame_equal(pd.DataFrame(rerun), pd.DataFrame(rows), rtol=1e-12)
 
 
 def test_model_error_by_county(spark, data_dir, truth, scored):
     validate = scored.assign(county=truth.homes.county).query("split == 'validate'")
-    assert {row[:2]: row[2] for row in cluster_models.model_error_by_county(spark, data_dir).collect()} == {
+    rows = cluster_models.model_error_by_county(spark, data_dir).collect()
+    assert {(row.county, row.model): row.rmse_validate for row in rows} == {
         (county, model): close(brute.rmse(own.logerror, own[column]))
         for county, own in validate.groupby("county")
         for model, column in cluster_models.PREDICTIONS.items()
@@ -138,10 +153,11 @@ def test_model_error_by_county(spark, data_dir, truth, scored):
 
 
 def test_score_unsold_homes(spark, data_dir, truth, scorable, add_labels, scored, tmp_path):
-    result = scoring.score_unsold_homes(spark, data_dir, tmp_path).toPandas().sort_values("parcelid")
+    result = scoring.score_unsold_homes(spark, data_dir, tmp_path).toPandas()
     unsold = add_labels(scorable[~scorable.parcelid.isin(truth.sales.parcelid.dropna())])
     labels = list(LABEL_COLUMNS)
-    assert result[["parcelid", *labels]].values.tolist() == unsold[["parcelid", *labels]].values.tolist()
+    by_parcel = (frame.set_index("parcelid").sort_index()[labels] for frame in (result, unsold))
+    pd.testing.assert_frame_equal(*by_parcel)
     assert np.isfinite(result.prediction).all()
     alike = result.merge(scored.drop_duplicates(labels), on=labels)
     np.testing.assert_allclose(alike.prediction, alike.ols_pred, atol=1e-10)
@@ -191,7 +207,8 @@ def test_outlier_effect_on_rmse(spark, data_dir, truth):
     for row in rows:
         train = variants[row.variant].dropna(subset=SIX)
         weights = brute.least_squares(train[SIX], train.logerror)
-        own, held_out = (brute.rmse(h.logerror, brute.design(h[SIX]) @ weights) for h in (train, validate))
+        own = brute.rmse(train.logerror, brute.design(train[SIX]) @ weights)
+        held_out = brute.rmse(validate.logerror, brute.design(validate[SIX]) @ weights)
         assert row[1:] == close((len(train), own, len(validate), held_out))
 
 

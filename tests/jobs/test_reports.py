@@ -33,7 +33,8 @@ def test_exploration_report(spark, data_dir, labelled_train, tmp_path):
 
 def test_trimmed_exploration(spark, data_dir, truth, tmp_path):
     train = truth.trimmed_train
-    rows = {row.test: row for row in reports.trimmed_exploration(spark, data_dir, tmp_path).collect()}
+    verdicts = reports.trimmed_exploration(spark, data_dir, tmp_path)
+    rows = {row.test: row for row in verdicts.collect()}
     assert len(rows) == 9
     for x, y in TESTED_PAIRS:
         assert rows[f"pearson_{x}_{y}"][1:] == (*brute.pearson(train, x, y), None)
@@ -47,7 +48,8 @@ def test_trimmed_exploration(spark, data_dir, truth, tmp_path):
     assert list(delivered.split) == list(truth.trimmed.split)
     assert list(delivered[list(LABEL_COLUMNS)].nunique()) == [3, 3, 3, 4]
     sizes = written_sizes(spark, tmp_path)
-    assert (sizes["correlation_matrix"], sizes["elbow_curves"], sizes["cluster_boxes"]) == (196, 18, 3)
+    fixed = {"correlation_matrix": 196, "elbow_curves": 18, "cluster_boxes": 3}
+    assert fixed.items() <= sizes.items()
     assert len(sizes) == 8 and all(sizes.values())
 
 
@@ -88,7 +90,8 @@ def test_complete_parcels_are_written(spark, town_dir, tmp_path):
 
 def test_indicator_names_are_delivered(spark, town_dir, tmp_path):
     encoded = roll.one_hot_descriptions(spark, town_dir, tmp_path)
-    names = [row.name for row in sorted(spark.read.parquet(f"{tmp_path}/indicator_names").collect())]
+    written = spark.read.parquet(f"{tmp_path}/indicator_names")
+    names = [row.name for row in sorted(written.collect())]
     assert names == encoded.schema["indicators"].metadata["names"]
     assert names[2:4] == [
         "airconditioningdesc_single family residential",

@@ -5,7 +5,13 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
-from segmentlab.functions.scalars import flag_to_int, map_labels, number_to_category, recode, truncate
+from segmentlab.functions.scalars import (
+    flag_to_int,
+    map_labels,
+    number_to_category,
+    recode,
+    truncate,
+)
 from segmentlab.operators import profiling
 from segmentlab.operators.cleaning import (
     CleaningRules,
@@ -103,4 +109,5 @@ def test_code_conversions(table):
 
 def test_only_exact_flags_become_numbers(table):
     df = table("flag string", *[(flag,) for flag in ("Y", "0", "y", "Y ", "1", "", None)])
-    assert [row[0] for row in df.select(flag_to_int(F.col("flag"))).collect()] == [1, 0, *[None] * 5]
+    numbers = [row[0] for row in df.select(flag_to_int(F.col("flag"))).collect()]
+    assert numbers == [1, 0, *[None] * 5]

@@ -17,6 +17,7 @@ from segmentlab.operators.distributions import (
 )
 from segmentlab.operators.intervals import bootstrap_intervals, normal_intervals
 from segmentlab.operators.quantiles import summarise_values
+from tests.support.brute import density
 from tests.support.truth import close
 
 SHARES = {"lowest": 0, "p001": 0.001, "q1": 0.25, "near_q1": 0.251, "median": 0.5, "highest": 1}
@@ -59,7 +60,8 @@ def test_exact_quantiles(spark, awkward_samples, monkeypatch, limit):
 
 def test_density_histogram_includes_the_maximum_and_empty_bins(table):
     df = table("x double", (0,), (5,), (10,), (nan,), (None,))
-    assert sorted(density_histogram(df, "x").collect()) == [(0, 0, 5, 1, 1 / 15), (1, 5, 10, 2, 2 / 15)]
+    bins = [(0, 0, 5, 1, 1 / 15), (1, 5, 10, 2, 2 / 15)]
+    assert sorted(density_histogram(df, "x").collect()) == bins
     constant = density_histogram(table("x int", *[(3,)] * 5), "x")
     assert sorted(constant.collect()) == [(0, 2.5, 3, 0, 0), (1, 3, 3.5, 5, 2)]
 
@@ -73,7 +75,9 @@ def test_count_histogram_gives_each_group_its_own_bins(spark):
     ]
 
 
-@pytest.mark.parametrize("summary", [summarise_values, density_histogram, count_histogram, density_curve])
+@pytest.mark.parametrize(
+    "summary", [summarise_values, density_histogram, count_histogram, density_curve]
+)
 def test_no_values_give_no_rows(table, summary):
     assert summary(table("x double", (None,), (nan,)), "x").collect() == []
 
@@ -85,8 +89,7 @@ def test_density_curve_equals_the_sum_over_all_values(spark):
     rows = curves.collect()
     assert len(rows) == 400
     for row in rows:
-        z = (row.x - np.asarray(samples[row.name])) / row.bandwidth
-        assert row.density == close(np.exp(-z * z / 2).mean() / row.bandwidth / (2 * np.pi) ** 0.5)
+        assert row.density == close(density(samples[row.name], row.bandwidth, row.x))
 
 
 def test_box_plot_keeps_values_on_a_fence(table):
@@ -96,7 +99,8 @@ def test_box_plot_keeps_values_on_a_fence(table):
 
 
 def test_grid_leaves_a_row_out_only_where_it_lacks_an_axis(table):
-    df = table("a int, b double, c int, kind string", (0, 1, 7, "p"), (10, nan, 7, "q"), (10, 3, 7, None))
+    rows = [(0, 1, 7, "p"), (10, nan, 7, "q"), (10, 3, 7, None)]
+    df = table("a int, b double, c int, kind string", *rows)
     cells = grid_counts(df, [Panel("a", "b"), Panel("a", "c", "kind")], bins=5, shade="b")
     assert set(cells.collect()) == {
         ("a", "b", 0, 0, None, None, 1, 1),

@@ -22,7 +22,13 @@ def test_split_by_key_has_its_shares_and_ignores_other_rows(spark):
 
 @pytest.mark.parametrize(
     ("n", "sizes"),
-    [(51_728, [28_967, 12_415, 10_346]), (15, [8, 4, 3]), (2, [0, 1, 1]), (1, [0, 0, 1]), (0, [0] * 3)],
+    [
+        (51_728, [28_967, 12_415, 10_346]),
+        (15, [8, 4, 3]),
+        (2, [0, 1, 1]),
+        (1, [0, 0, 1]),
+        (0, [0, 0, 0]),
+    ],
 )
 def test_exact_split_sizes(spark, n, sizes):
     assert list(sample_sizes(split_exactly(spark.range(n), ["id"])).values()) == sizes

@@ -59,7 +59,8 @@ def test_clusters_that_a_coarse_grid_misses_are_added_from_the_rows(spark, monke
 
 
 def test_by_hand_with_each_fit_skipping_its_own_gaps(table):
-    df = table("x int, y double, void double", (0, 5, None), (1, nan, None), (10, 5, None), (11, None, None))
+    rows = [(0, 5, None), (1, nan, None), (10, 5, None), (11, None, None)]
+    df = table("x int, y double, void double", *rows)
     specs = {"x": Spec(("x",), 2), "xy": Spec(("x", "y"), 3), "void": Spec(("void",), 2)}
     fits = fit_kmeans(df, specs)
     assert fits["x"].clusters() == [(0, [0.5], 2, 0.5), (1, [10.5], 2, 0.5)]
@@ -78,7 +79,8 @@ def test_agrees_with_mllib_on_separated_clusters(spark):
     df = frame(spark, BLOBS)
     vectors = VectorAssembler(inputCols=df.columns, outputCol="features").transform(df)
     theirs = sorted(map(list, KMeans(k=4, seed=1).fit(vectors).clusterCenters()))
-    np.testing.assert_allclose(fit_kmeans(df, {4: Spec(("c0", "c1"), 4)})[4].centres, theirs, atol=0.01)
+    [ours] = fit_kmeans(df, {"fit": Spec(("c0", "c1"), 4)}).values()
+    np.testing.assert_allclose(ours.centres, theirs, atol=0.01)
 
 
 def test_ties_go_to_the_lowest_cluster_and_gaps_to_none(table):

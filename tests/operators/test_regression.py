@@ -88,7 +88,8 @@ def test_indicator_fit_equals_the_fit_on_all_rows(spark, monkeypatch, max_cells)
     design = design_of(df, 2, condense_indicators)
     model = design.least_squares()
     expected = brute.design(inputs, 2) @ brute.least_squares(inputs, target, 2)
-    for predicted in np.array(df.select(model.prediction(), model.indicator_prediction()).collect()).T:
+    both_ways = df.select(model.prediction(), model.indicator_prediction())
+    for predicted in np.array(both_ways.collect()).T:
         np.testing.assert_allclose(predicted, expected, atol=1e-10)
     assert design.rmse(model) == close(brute.rmse(target, expected))
 

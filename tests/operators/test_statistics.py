@@ -44,8 +44,8 @@ def test_matrix_uses_each_pairs_own_rows(spark, configure, gappy):
     assert len(rows) == 49
     for row in rows:
         both = gappy[[row.column_a, row.column_b]].dropna()
-        varies = both.nunique().min() > 1
-        assert (row.n, row.r) == (len(both), close(np.corrcoef(both.T)[0, 1], 1e-10) if varies else None)
+        r = close(np.corrcoef(both.T)[0, 1], 1e-10) if both.nunique().min() > 1 else None
+        assert (row.n, row.r) == (len(both), r)
 
 
 def test_merged_moments_equal_those_of_all_rows(spark, gappy):
@@ -94,7 +94,8 @@ def test_anova_by_hand(table):
         "no spread": (4, 2, None, None, None),
         "equal means": (4, 2, 0, 1, False),
     }
-    assert {row.name: row[1:] for row in one_way_anova(df, "x", "level", ["name"]).collect()} == expected
+    tests = one_way_anova(df, "x", "level", ["name"])
+    assert {row.name: row[1:] for row in tests.collect()} == expected
     assert one_way_anova(df.where("name = 'usual'"), "x", "level").collect() == [expected["usual"]]
 
 

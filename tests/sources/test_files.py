@@ -86,7 +86,8 @@ def test_lines_are_split_as_the_csv_module_wrote_them(spark, pairs):
     records = [[field.replace("\r", "").replace("\n", "") for field in pair] for pair in pairs]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
-    lines = local_table(spark, [("f", False, line) for line in text.getvalue().split("\n")[:-1]], LINES)
+    written = text.getvalue().split("\n")[:-1]
+    lines = local_table(spark, [("f", False, line) for line in written], LINES)
     parsed = parse_lines(lines, {"a": "string", "b": "string"}).select("status", "a", "b")
     assert parsed.collect() == [("good", a or None, b or None) for a, b in records]
 
@@ -118,4 +119,5 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, configure, tmp_path
         (tmp_path / name).write_text("".join(f"line {i}\r\n" for i in range(20)))
     lines = file_lines(spark.read.text(str(tmp_path))).collect()
     assert len(lines) == 40
-    assert sorted(line for line in lines if line.is_header) == [(name, True, "line 0") for name in names]
+    headers = sorted(line for line in lines if line.is_header)
+    assert headers == [(name, True, "line 0") for name in names]

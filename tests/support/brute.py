@@ -46,6 +46,11 @@ def _verdict(p: float) -> tuple:
     return pytest.approx(p, rel=1e-6, abs=1e-300), p < 0.05
 
 
+def density(values, bandwidth: float, x: float) -> float:
+    z = (x - np.asarray(values)) / bandwidth
+    return np.exp(-z * z / 2).mean() / bandwidth / math.sqrt(2 * math.pi)
+
+
 def scaled(frame: pd.DataFrame, train: pd.DataFrame, columns) -> pd.DataFrame:
     columns = list(columns)
     low, high = train[columns].min(), train[columns].max()
@@ -81,7 +86,7 @@ def best_inertia(points: np.ndarray, k: int) -> float:
 
 
 def check_clustering(points, centres, k: int) -> tuple[list[int], list[float]]:
-    """Assert that the centres are ordered, occupied, settled and good; return sizes and inertias."""
+    """Assert that centres are ordered, occupied, settled and good. Returns sizes and inertias."""
     points, centres = pd.DataFrame(points).dropna().to_numpy(float), list(map(list, centres))
     assert centres == sorted(centres)
     assert len(centres) == min(k, len(np.unique(points, axis=0)))

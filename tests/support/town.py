@@ -54,7 +54,8 @@ BAD_LINES = [
     export_line(zoning='"a"b'),
     export_line(parcel="9223372036854775808"),
     export_line(parcel="7.5"),
-    *(export_line(area=area) for area in ("$5", '"1,850"', " 5", "NaN", "1e999", "1d", "0x1p3", ".")),
+    *(export_line(area=area) for area in ("$5", '"1,850"', " 5", ".")),
+    *(export_line(area=area) for area in ("NaN", "1e999", "1d", "0x1p3")),
     *(export_line(date=date) for date in ("2017-02-30", "2017-3-1", "14/03/2017", "0000-01-01")),
 ]
 

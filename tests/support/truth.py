@@ -14,7 +14,7 @@ from segmentlab.sources.tables import SCHEMAS
 
 
 class Truth:
-    """The source tables of one folder in DuckDB, and the stages that brute-force checks start at."""
+    """One folder's source tables in DuckDB, and the stages that brute-force checks start at."""
 
     def __init__(self, data_dir: str):
         self._database = duckdb.connect()
