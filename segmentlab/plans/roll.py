@@ -32,12 +32,12 @@ CLIMATE_SUBJECTS = ("airconditioning", "heatingorsystem")
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
-    return describe_numbers(read_table(spark, data_dir, PARCELS))
+    return describe_numbers(_raw_roll(spark, data_dir))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes and sketched quartiles of every measured column, from a single scan."""
-    parcels = read_table(spark, data_dir, PARCELS)
+    parcels = _raw_roll(spark, data_dir)
     described = describe_numbers(parcels, columns_of_type(parcels, DoubleType), approximate=True)
     return described.drop("mean", "std")
 
@@ -50,17 +50,17 @@ def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per column, which tell keys, categories and constants apart."""
-    return estimate_distinct(read_table(spark, data_dir, PARCELS))
+    return estimate_distinct(_raw_roll(spark, data_dir))
 
 
 def nulls_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column is missing."""
-    return missing_by_column(read_table(spark, data_dir, PARCELS))
+    return missing_by_column(_raw_roll(spark, data_dir))
 
 
 def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many parcels miss how many of their values."""
-    return missing_by_row(read_table(spark, data_dir, PARCELS))
+    return missing_by_row(_raw_roll(spark, data_dir))
 
 
 def drop_by_completeness(
@@ -71,7 +71,7 @@ def drop_by_completeness(
     row_share: float = 0.5,
 ) -> DataFrame:
     """Write the roll less its half-empty rows and columns, and return each column's verdict."""
-    parcels = read_table(spark, data_dir, PARCELS)
+    parcels = _raw_roll(spark, data_dir)
     kept, report = keep_complete_enough(parcels, column_share, row_share)
     if kept.columns:
         output_folder(spark, out_dir).write_table("complete_parcels", kept)
@@ -82,7 +82,7 @@ def drop_by_completeness(
 
 def raw_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two measured columns, which shows the redundant ones."""
-    parcels = read_table(spark, data_dir, PARCELS)
+    parcels = _raw_roll(spark, data_dir)
     return correlate_all(parcels, columns_of_type(parcels, DoubleType)).where("column_a < column_b")
 
 
@@ -90,7 +90,7 @@ def approx_outlier_fences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the parcels within fences from sketched train quartiles, and return the fences."""
-    parcels = read_table(spark, data_dir, PARCELS)
+    parcels = _raw_roll(spark, data_dir)
     train = sample_rows(split_by_key(parcels, "parcelid"), "train")
     fences = Fences.fit(train, FENCED_COLUMNS, STANDARD_FACTOR, approximate=True)
     output_folder(spark, out_dir).write_table("parcels_within_fences", fences.remove(parcels))
@@ -119,3 +119,7 @@ def polynomial_features(spark: SparkSession, data_dir: str, degree: int = 3) ->
     """All products of each parcel's bedrooms, bathrooms and living area, up to a degree."""
     terms = polynomial_vector(ROOMS_AND_AREA, degree).alias("terms")
     return read_table(spark, data_dir, PARCELS).select("parcelid", terms)
+
+
+def _raw_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PARCELS, keep_nan=True)

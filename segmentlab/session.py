@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A study generates more classes than the default 100, and would keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

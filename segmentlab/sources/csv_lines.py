@@ -19,6 +19,9 @@ FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# In a line known to be properly quoted: a field and its comma, capturing all but enclosing quotes.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+
 # How a value of each type may be written.
 _SPELLINGS = {
     "bigint": r"[+-]?[0-9]++",
@@ -61,11 +64,14 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     records = _split(lines, list(schema.values()))
     values, checks = [], ["fields IS NOT NULL"]
     for i, (name, kind) in enumerate(schema.items()):
-        values.append(f"try_cast(nullif(get(fields, {i}), '') AS {kind}) AS {quoted(name)}")
-        if kind == "double":
+        field = f"get(fields, {i})"
+        if kind == "string":
+            field = f"""replace({field}, '""', '"')"""
+        elif kind == "double":
             checks.append(f"(abs(typed.{quoted(name)}) = double('inf')) IS NOT TRUE")
-        elif kind != "string":
-            checks.append(f"(typed.{quoted(name)} IS NOT NULL OR get(fields, {i}) = '')")
+        else:
+            checks.append(f"(typed.{quoted(name)} IS NOT NULL OR {field} = '')")
+        values.append(f"try_cast(nullif({field}, '') AS {kind}) AS {quoted(name)}")
     typed = _once(records, f"struct({', '.join(values)})", "typed")
     status = f"""CASE WHEN is_header THEN 'header' WHEN line_text = '' THEN 'empty'
                       WHEN {" AND ".join(checks)} THEN 'good' ELSE 'bad' END"""
@@ -99,16 +105,18 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _split(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Add ``fields``, unquoted; null unless the line has one well-written field of each kind."""
+    """Add ``fields``, which is null unless the line has one well-written field of each kind.
+
+    Enclosing quotes are removed, but inner ones are still doubled.
+    """
     patterns = (
         _FIELD if kind == "string" else f'(?:"(?:{_SPELLINGS[kind]})?"|{_SPELLINGS[kind]})?+'
         for kind in kinds
     )
     whole_line = text(rf"\A{','.join(patterns)}\z")
-    raw = f"regexp_extract_all(concat(line_text, ','), {text(f'({_FIELD}),')}, 1)"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    contents = f"regexp_extract_all(concat(line_text, ','), {text(_CONTENT)}, 1)"
     fields = f"""CASE WHEN NOT line_text RLIKE {whole_line} THEN NULL
-                      WHEN contains(line_text, '"') THEN transform({raw}, f -> {unquoted})
+                      WHEN contains(line_text, '"') THEN {contents}
                       ELSE split(line_text, ',') END"""
     return _once(lines, fields, "fields")
 

@@ -101,25 +101,30 @@ def ddl(schema: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def conform(df: DataFrame, schema: Mapping[str, str], table: str) -> DataFrame:
+def conform(
+    df: DataFrame, schema: Mapping[str, str], table: str, keep_nan: bool = False
+) -> DataFrame:
     """The declared columns with their types, and NaN as null. An absent column is an error."""
     require_columns(df, schema, table)
     values = {
-        name: as_number(name) if kind == "double" else f"CAST({name} AS {kind})"
+        name: as_number(name) if kind == "double" and not keep_nan else f"CAST({name} AS {kind})"
         for name, kind in schema.items()
     }
     return df.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one source table. Fails, naming it, if the table or one of its columns is absent."""
+def read_table(spark: SparkSession, data_dir: str, table: str, keep_nan: bool = False) -> DataFrame:
+    """Read one source table. Fails, naming it, if the table or one of its columns is absent.
+
+    ``keep_nan`` spares a second check of every value where an operator handles NaN itself.
+    """
     try:
         stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         raise FileNotFoundError(f"table {table} is absent from {data_dir}") from error
-    return conform(stored, SCHEMAS[table], table)
+    return conform(stored, SCHEMAS[table], table, keep_nan)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
