@@ -219,5 +219,6 @@ def test_stream_score_sales(spark, data_dir, truth, scorable):
     expected = truth.sales.merge(parcels[["parcelid"]].assign(prediction=predictions))
     expected = expected.assign(residual=expected.logerror - expected.prediction)
     result = stream_score_sales(spark, data_dir).toArrow().to_pandas(date_as_object=False)
+    result = result.astype({"transactiondate": expected.transactiondate.dtype})
     ordered = (frame.sort_values("id", ignore_index=True) for frame in (result, expected))
     pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=0, atol=1e-10)
