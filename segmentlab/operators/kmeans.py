@@ -3,9 +3,10 @@
 MLlib's k-means depends on the partitioning, takes no starting centres, and needs a scan per
 iteration of every restart of every fit. Here Spark condenses all rows into a bounded grid of
 weighted cells, on which the restarts choose good starting centres. Lloyd iterations over all rows
-then run until the centres have settled, which from such a start takes one or two scans.
+then run until the centres have settled, which from such a start usually takes one scan.
 """
 
+import logging
 import math
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from segmentlab.operators.scaling import column_extremes
 from segmentlab.operators.seeding import choose_centres
 from segmentlab.operators.splitting import SEED
 
+log = logging.getLogger(__name__)
+
 Name = TypeVar("Name", bound=Hashable)
 
 CLUSTER_SCHEMA = "cluster int, centre array<double>, n bigint, inertia double"
@@ -104,12 +107,10 @@ def fit_kmeans(
             occupied = current[groups.keys[:, 0]]
             figures = occupied.tolist(), groups.sizes.tolist(), groups.inertias.tolist()
             fitted[spec] = Clustering(spec.features, *figures, iteration)
-            moved = groups.stable_means()
-            gain = groups.sizes @ np.square(moved - occupied).sum(axis=1)
-            if len(moved) < spec.k and groups.inertias.any():
-                centres[spec] = np.vstack([moved, _splinter(groups)])
-            elif gain > TOLERANCE * groups.inertias.sum():
+            if (moved := _next_centres(occupied, groups, spec.k)) is not None:
                 centres[spec] = moved
+    if centres:
+        log.warning("not settled after %d iterations: %s", MAX_ITERATIONS, list(centres))
     return {name: fitted[spec] for name, spec in specs.items()}
 
 
@@ -201,6 +202,15 @@ def _starting_centres(
     return centres
 
 
+def _next_centres(centres: np.ndarray, members: PointGroups, k: int) -> np.ndarray | None:
+    """The centres for another iteration, or None if these have settled and none is lacking."""
+    means = members.stable_means()
+    if len(means) < k and members.inertias.any():
+        return np.vstack([means, _splinter(members)])
+    gain = members.sizes @ np.square(means - centres).sum(axis=1)
+    return means if gain > TOLERANCE * members.inertias.sum() else None
+
+
 def _splinter(groups: PointGroups) -> np.ndarray:
     """A new centre that takes members from the loosest cluster, along its widest axis."""
     loosest = (groups.inertias * groups.spans.any(axis=1)).argmax()

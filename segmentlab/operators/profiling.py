@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType
 
 from segmentlab.functions.sql import aggregate, array, quoted, text
-from segmentlab.operators.columns import columns_of_type, value_expressions
+from segmentlab.operators.columns import columns_of_type, stack_numbers, value_expressions
 from segmentlab.operators.groups import with_every
 from segmentlab.operators.quantiles import summarise_columns
 from segmentlab.operators.sizing import use_all_cores
+from segmentlab.operators.skew import aggregate_in_lanes
 
 # 2**15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
+_FIVE_NUMBERS = ("min", "q1", "median", "q3", "max")
+
 
 def table_shape(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and ``n_columns`` of the table, or of each of its ``by`` groups."""
@@ -60,14 +63,26 @@ def missing_by_row(df: DataFrame) -> DataFrame:
     return counts.selectExpr("n_missing", share, "n_rows").orderBy("n_missing")
 
 
+def column_quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
+    """Count, extremes and quartiles of numeric columns."""
+    summary = summarise_columns(use_all_cores(df), columns, approximate=approximate)
+    ordered = summary.select("column_name", "n", *_FIVE_NUMBERS)
+    return with_every(ordered, "column_name", columns, zero=["n"])
+
+
 def describe_numbers(
     df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False
 ) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles of numeric columns."""
+    """``column_quartiles`` with the mean and the sample standard deviation."""
     columns = columns or columns_of_type(df)
-    summary = summarise_columns(use_all_cores(df), columns, approximate=approximate)
-    ordered = summary.select("column_name", "n", "mean", "std", "min", "q1", "median", "q3", "max")
-    return with_every(ordered, "column_name", columns, zero=["n"])
+    spreads = aggregate(
+        stack_numbers(df, columns),
+        ["column_name"],
+        mean="avg(value)",
+        std="if(count(*) > 1 AND min(value) = max(value), 0, stddev_samp(value))",
+    )
+    described = column_quartiles(df, columns, approximate).join(spreads, "column_name", "left")
+    return described.select("column_name", "n", "mean", "std", *_FIVE_NUMBERS)
 
 
 def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -94,12 +109,13 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
         return quoted(name) if name in whole_numbers else hashed
 
     longs = df.selectExpr(*(f"{as_long(name)} AS c{i}" for i, name in enumerate(values)))
-    entries = array(
-        f"struct({text(name)}, count(c{i}), hll_sketch_agg(c{i}, {DISTINCT_SKETCH_BITS}))"
-        for i, name in enumerate(values)
-    )
+    figures, entries = {}, []
+    for i, name in enumerate(values):
+        figures[f"n{i}"] = f"count(c{i})", "sum"
+        figures[f"sketch{i}"] = f"hll_sketch_agg(c{i}, {DISTINCT_SKETCH_BITS})", "hll_union_agg"
+        entries.append(f"struct({text(name)}, coalesce(n{i}, 0), hll_sketch_estimate(sketch{i}))")
     return (
-        aggregate(longs, [], entries=entries)
-        .selectExpr("inline(entries) AS (column_name, n, sketch)")
-        .selectExpr("column_name", "n", "least(hll_sketch_estimate(sketch), n) AS n_unique")
+        aggregate_in_lanes(longs, [], **figures)
+        .selectExpr(f"inline({array(entries)}) AS (column_name, n, estimate)")
+        .selectExpr("column_name", "n", "least(estimate, n) AS n_unique")
     )

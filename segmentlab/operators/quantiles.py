@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from segmentlab.functions.sql import aggregate, array, extend, number, quoted, text
 from segmentlab.operators.columns import as_number, grouped_values
 from segmentlab.operators.groups import GroupFigures
+from segmentlab.operators.skew import aggregate_in_lanes
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -27,13 +28,7 @@ STEPS = 1_000
 MARGIN = 2
 MAX_BRACKET_VALUES = 1_000_000
 
-_SUMMARY = {
-    "n": "count(*)",
-    "mean": "avg(value)",
-    "std": "if(count(*) > 1 AND min(value) = max(value), 0, stddev_samp(value))",
-    "min": "min(value)",
-    "max": "max(value)",
-}
+_SUMMARY = ("n", "min", "max")
 
 
 def summarise_values(
@@ -43,7 +38,7 @@ def summarise_values(
     quantiles: Mapping[str, float] = QUARTILES,
     approximate: bool = False,
 ) -> DataFrame:
-    """Per group with values: ``n``, ``mean``, ``std``, ``min``, ``max`` and the named quantiles.
+    """Per group with values: ``n``, ``min``, ``max`` and the named quantiles.
 
     By default quantiles are exact, interpolated linearly between neighbours, and ``df`` is read
     at least twice. If ``approximate``, it is read once, and each quantile is a value of the group
@@ -67,15 +62,26 @@ def summarise_columns(
     return summary.selectExpr(f"{array(map(text, columns))}[pos] AS column_name", "*").drop("pos")
 
 
-def _estimates(value: str, shares: Iterable[float]) -> str:
-    """An aggregate that gives the sketched quantiles as an array, or null without values."""
-    sketch = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
+def _sketch_of(value: str) -> tuple[str, str]:
+    return f"kll_sketch_agg_double({value}, {SKETCH_SIZE})", "kll_merge_agg_double"
+
+
+def _estimates(sketch: str, shares: Iterable[float]) -> str:
+    """SQL for the quantiles of a sketch column as an array, or null if it is empty."""
     points = f"kll_sketch_get_quantile_double({sketch}, {array(map(number, shares))})"
-    return f"if(count({value}) > 0, {points}, NULL)"
+    return f"if(kll_sketch_get_n_double({sketch}) > 0, {points}, NULL)"
 
 
 def _sketch(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFrame:
-    return aggregate(values, by, **_SUMMARY, points=_estimates("value", shares)).where("n > 0")
+    summary = aggregate_in_lanes(
+        values,
+        by,
+        n=("count(*)", "sum"),
+        min=("min(value)", "min"),
+        max=("max(value)", "max"),
+        points=_sketch_of("value"),
+    )
+    return extend(summary.where("n > 0"), points=_estimates("points", shares))
 
 
 def _exact(values: DataFrame, by: Sequence[str], shares: list[float]) -> DataFrame:
@@ -122,16 +128,18 @@ def _first_brackets(values: DataFrame, by: Sequence[str], shares: list[float]) -
 
 def _narrow(values: DataFrame, brackets: GroupFigures, shares: list[float]) -> GroupFigures:
     """Sketch the inside of each bracket and move its ends toward the wanted ranks."""
-    figures, bounds = {}, {}
+    figures, steps, bounds = {}, {}, {}
     for i, share in enumerate(shares):
         inner = f"if(value > low{i} AND value < high{i}, value, NULL)"
-        figures[f"before{i}"] = f"count_if(value <= low{i})"
-        figures[f"inside{i}"] = f"count({inner})"
-        figures[f"steps{i}"] = _estimates(inner, (step / STEPS for step in range(STEPS + 1)))
+        figures[f"before{i}"] = f"count_if(value <= low{i})", "sum"
+        figures[f"inside{i}"] = f"count({inner})", "sum"
+        figures[f"steps{i}"] = _sketch_of(inner)
+        steps[f"steps{i}"] = _estimates(f"steps{i}", (step / STEPS for step in range(STEPS + 1)))
         rank, per_rank = f"{number(share)} * (n - 1)", f"try_divide({STEPS}, inside{i})"
         lower = f"least(floor((floor({rank}) - before{i}) * {per_rank}) - {MARGIN}, {STEPS})"
         upper = f"greatest(ceil((ceil({rank}) + 1 - before{i}) * {per_rank}) + {MARGIN}, 0)"
         bounds[f"low{i}"] = f"coalesce(get(steps{i}, try_cast({lower} AS int)), low{i})"
         bounds[f"high{i}"] = f"coalesce(get(steps{i}, try_cast({upper} AS int)), high{i})"
-    sketch = brackets.attach(aggregate(brackets.attach(values), brackets.by, **figures))
-    return GroupFigures(extend(sketch, **bounds).drop(*figures), brackets.by)
+    sketches = aggregate_in_lanes(brackets.attach(values), brackets.by, **figures)
+    narrowed = extend(brackets.attach(extend(sketches, **steps)), **bounds)
+    return GroupFigures(narrowed.drop(*figures), brackets.by)

@@ -6,6 +6,7 @@ squared error as the rows do. All degrees and penalties are therefore fitted and
 Unlike the normal equations, it stays accurate for nearly or wholly collinear terms.
 """
 
+import logging
 import math
 import operator
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,6 +22,9 @@ from segmentlab.functions.sql import aggregate, array, number, quoted
 from segmentlab.operators.columns import as_number, value_expressions
 from segmentlab.operators.encoding import Term, polynomial_terms, term_expression
 from segmentlab.operators.significance import group_moments
+from segmentlab.operators.skew import LANE, with_lane
+
+log = logging.getLogger(__name__)
 
 # Directions of the design weaker than this share of the strongest count as collinear.
 RANK_TOLERANCE = 1e-12
@@ -28,7 +32,6 @@ RANK_TOLERANCE = 1e-12
 LASSO_TOLERANCE = 1e-14
 MAX_LASSO_SWEEPS = 100_000
 
-MERGE_LANES = 32
 MAX_CELLS = 50_000
 MAX_TABULATED_INPUTS = 12
 
@@ -118,6 +121,8 @@ class Design:
                 slopes[i] = math.copysign(excess, pull) / gram[i, i] if used else 0
             if (abs(slopes - before) * lengths <= negligible).all():
                 break
+        else:
+            log.warning("the lasso at alpha %g has not fully converged", alpha)
         return self._with_intercept(terms, slopes)
 
     def lasso_objective(self, model: LinearModel, alpha: float) -> float | None:
@@ -177,7 +182,7 @@ def condense_measures(
     rows = _complete_rows(df, features, target, samples)
     schema = "sample bigint, n bigint, factor array<double>"
     factors = rows.mapInArrow(partial(_factor_rows, positions, len(features)), schema)
-    lanes = factors.withColumn("lane", F.spark_partition_id() % MERGE_LANES).repartition("lane")
+    lanes = with_lane(factors).repartition(LANE)
     merged = lanes.mapInArrow(partial(_merge_factors, len(terms) + 1), schema).toArrow()
 
     totals = _Factors(len(terms) + 1)

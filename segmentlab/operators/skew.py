@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and aggregates that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import extend, quoted
+from segmentlab.functions.sql import aggregate, extend, quoted
 from segmentlab.operators.sizing import is_small
 
 SALT = "_salt"
+LANE = "_lane"
+LANES = 128
 
 SAMPLE_SHARE = 0.01
 MIN_HOT_ROWS = 5_000
@@ -78,3 +80,19 @@ def skew_join(
         return facts.join(F.broadcast(dimension), list(keys), how)
     hot = HotKeys.find(facts, keys)
     return hot.spread(facts).join(hot.replicate(dimension), hot.salted_keys, how).drop(SALT)
+
+
+def with_lane(df: DataFrame) -> DataFrame:
+    """Add LANE, which divides the partitions into at most LANES sets."""
+    return extend(df, **{LANE: f"spark_partition_id() % {LANES}"})
+
+
+def aggregate_in_lanes(df: DataFrame, by: Sequence[str], **figures: tuple[str, str]) -> DataFrame:
+    """Aggregate in two levels. Each figure is an aggregate and the function that merges it.
+
+    A sketch is small, but one from every task of a huge scan is too much for the single task that
+    owns its group. Merging within lanes first leaves that task at most LANES of them.
+    """
+    per_lane = {name: figure for name, (figure, _) in figures.items()}
+    merged = {name: f"{merge}({quoted(name)})" for name, (_, merge) in figures.items()}
+    return aggregate(aggregate(with_lane(df), [*by, LANE], **per_lane), by, **merged)

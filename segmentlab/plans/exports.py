@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.plans.extract import home_extract
-from segmentlab.sources.csv_lines import infer_types, parse_lines
+from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
 from segmentlab.sources.storage import Folder, output_folder
 from segmentlab.sources.tables import EXPORT_LINES, read_table
 
@@ -55,6 +55,11 @@ def load_exports(lines: DataFrame, out: Folder) -> DataFrame:
     return stored.where("status = 'good'").select(*EXPORT_SCHEMA, "file_name")
 
 
+def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``load_exports`` for the CSV files that lie in ``data_dir``."""
+    return load_exports(file_lines(spark.read.text(data_dir)), output_folder(spark, out_dir))
+
+
 def csv_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The export lines that fit the declared schema, typed. The others are quarantined."""
     lines = read_export_lines(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of the extract jobs, stated in DuckDB SQL."""
 
+from segmentlab.plans.extract import EXTRACT_SCHEMA
 from segmentlab.sources.tables import CODE_SUBJECTS, PARCELS, SALES, SCHEMAS
 
 
@@ -20,13 +21,6 @@ DESCRIPTIONS = ", ".join(
     for subject in CODE_SUBJECTS
 )
 
-EXTRACT_COLUMNS = {
-    **SCHEMAS[PARCELS],
-    "logerror": "double",
-    "transactiondate": "date",
-    **{f"{subject}desc": "string" for subject in CODE_SUBJECTS},
-}
-
 LATEST_SALE_PER_PARCEL = f"""
 SELECT * FROM {ALL_SALES}
 WHERE parcelid IS NOT NULL AND transactiondate IS NOT NULL
@@ -43,7 +37,7 @@ WHERE year(transactiondate) <= 2017 AND latitude + longitude IS NOT NULL
 """
 
 _EMPTY_AS_NULL = ", ".join(
-    f"nullif({name}, '') AS {name}" for name, kind in EXTRACT_COLUMNS.items() if kind == "string"
+    f"nullif({name}, '') AS {name}" for name, kind in EXTRACT_SCHEMA.items() if kind == "string"
 )
 
 EXTRACT_READ_FROM_CSV = f"SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM ({HOME_EXTRACT})"
@@ -51,7 +45,7 @@ EXTRACT_READ_FROM_CSV = f"SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM ({HOME_EXTRAC
 EXTRACT_COLUMN_INFO = f"WITH sold AS MATERIALIZED ({HOME_EXTRACT})" + " UNION ALL ".join(
     f"""SELECT {position} AS position, '{name}' AS column_name, '{kind}' AS data_type,
                count({name}) AS non_null, count(*) AS n_rows, 56 AS n_columns FROM sold"""
-    for position, (name, kind) in enumerate(EXTRACT_COLUMNS.items())
+    for position, (name, kind) in enumerate(EXTRACT_SCHEMA.items())
 )
 
 PARCEL_SALE_ALIGNMENT = f"""

@@ -1,6 +1,7 @@
 """The results of the cleaning jobs, stated in DuckDB SQL."""
 
-from segmentlab.plans.extract_sql import EXTRACT_COLUMNS, HOME_EXTRACT, LATEST_SALE_PER_PARCEL, ROLL
+from segmentlab.plans.extract import EXTRACT_SCHEMA
+from segmentlab.plans.extract_sql import HOME_EXTRACT, LATEST_SALE_PER_PARCEL, ROLL
 from segmentlab.plans.preparation import AMENITIES, REDUNDANT_COLUMNS, TIDY_COLUMNS
 
 SAMPLE_OF_PARCEL = """
@@ -14,10 +15,10 @@ _FIXED_OUTCOMES = {
     **dict.fromkeys(TIDY_COLUMNS, "kept"),
     **dict.fromkeys((*AMENITIES, "taxdelinquencyflag"), "filled"),
     **dict.fromkeys(REDUNDANT_COLUMNS, "listed"),
-    **{name: "id" for name in EXTRACT_COLUMNS if name == "id" or "typeid" in name},
+    **{name: "id" for name in EXTRACT_SCHEMA if name == "id" or "typeid" in name},
     "parcelid": "key",
 }
-_OPTIONAL = [name for name in EXTRACT_COLUMNS if name not in _FIXED_OUTCOMES]
+_OPTIONAL = [name for name in EXTRACT_SCHEMA if name not in _FIXED_OUTCOMES]
 
 _FILLED = f"""(
 SELECT * REPLACE ({", ".join(f"coalesce({name}, 0) AS {name}" for name in AMENITIES)},
@@ -60,7 +61,7 @@ def _outcome(name: str) -> str:
 COLUMN_DROP_REPORT = f"WITH filled AS MATERIALIZED {_FILLED}" + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, avg(({name} IS NULL)::DOUBLE) AS null_share,
                {_outcome(name)} AS outcome FROM filled"""
-    for name in EXTRACT_COLUMNS
+    for name in EXTRACT_SCHEMA
 )
 
 _STAGES = {

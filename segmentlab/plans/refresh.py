@@ -26,7 +26,7 @@ class StoredExtract:
 
     def read(self) -> DataFrame:
         """The extract as of the last complete merge."""
-        return self._table.read().where("NOT is_bookmark").drop("is_bookmark")
+        return self._table.read("NOT is_bookmark").drop("is_bookmark")
 
     def merge(self, batch_id: int, sources: Sources) -> None:
         """Merge ``sources.sales``, a batch of new sales, unless that batch id was merged before."""
@@ -49,6 +49,6 @@ class StoredExtract:
     def _touched_parcels(self, sales: DataFrame) -> DataFrame:
         """Each parcel of the batch with its latest date there and its ``known_date`` so far."""
         newest = aggregate(sales, ["parcelid"], transactiondate="max(transactiondate)")
-        bookmarks = self._table.read(matching=newest).where("is_bookmark")
+        bookmarks = self._table.read("is_bookmark", matching=newest)
         known = bookmarks.selectExpr("parcelid", "transactiondate AS known_date")
         return newest.join(known, "parcelid", "left")

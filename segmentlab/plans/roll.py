@@ -12,6 +12,7 @@ from segmentlab.operators.encoding import OneHotEncoder, polynomial_vector
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.outliers import STANDARD_FACTOR, Fences, count_outside
 from segmentlab.operators.profiling import (
+    column_quartiles,
     describe_numbers,
     describe_text,
     estimate_distinct,
@@ -38,8 +39,7 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes and sketched quartiles of every measured column, from a single scan."""
     parcels = _raw_roll(spark, data_dir)
-    described = describe_numbers(parcels, columns_of_type(parcels, DoubleType), approximate=True)
-    return described.drop("mean", "std")
+    return column_quartiles(parcels, columns_of_type(parcels, DoubleType), approximate=True)
 
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:

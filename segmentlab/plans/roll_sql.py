@@ -1,7 +1,8 @@
 """The exact profiles and encodings of the parcel roll, stated in DuckDB SQL."""
 
 from segmentlab.plans.exploration_sql import CORRELATION
-from segmentlab.plans.extract_sql import DESCRIPTIONS, EXTRACT_COLUMNS, ROLL
+from segmentlab.plans.extract import EXTRACT_SCHEMA
+from segmentlab.plans.extract_sql import DESCRIPTIONS, ROLL
 from segmentlab.plans.preparation_sql import SAMPLE_OF_PARCEL
 from segmentlab.sources.tables import PARCELS, SCHEMAS
 
@@ -23,7 +24,7 @@ TEXT_COLUMN_SUMMARY = _WITH_DESCRIBED + " UNION ALL ".join(
                first(v ORDER BY copies DESC, v) AS top, max(copies) AS freq
         FROM (SELECT {name} AS v, count(*) AS copies FROM described GROUP BY v)
         WHERE v IS NOT NULL"""
-    for name, kind in EXTRACT_COLUMNS.items()
+    for name, kind in EXTRACT_SCHEMA.items()
     if kind == "string"
 )
 

@@ -1,5 +1,6 @@
 """A Parquet table that is changed in whole batches, each exactly once."""
 
+import json
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,54 +14,46 @@ from segmentlab.sources.storage import Folder, unique_name
 MAX_CHANGE_SETS = 16
 
 
-class _Commit(NamedTuple):
-    """The parts of the name shared by a batch's data folder and its marker file."""
+class _Manifest(NamedTuple):
+    """One version of a table: the batches applied so far, and its data folders, oldest first."""
 
     version: int
-    batch_id: int
-    kind: str
-    attempt: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        version, batch_id, kind, attempt = name.split("_")
-        return cls(int(version), int(batch_id), kind, attempt)
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:010}_{self.batch_id}_{self.kind}_{self.attempt}"
+    batch_ids: list[int]
+    folders: list[str]
+    oldest_version: int
 
 
 class BatchTable:
     """An idempotent sink for ``foreachBatch`` and incremental loads, with one writer at a time.
 
-    A batch writes only its changes, to a new folder, and then creates a marker file. Readers
-    ignore folders without a marker, and a batch id that has one is not applied again. Rows that
-    later upserts have replaced are left out on reading. Once a table with ``keys`` has more than
-    MAX_CHANGE_SETS folders to read, they are folded into a new one.
+    A batch writes only its changes, to a new folder, and then the next numbered manifest. Readers
+    see only the folders that the latest manifest names, and a batch id that it names is not applied
+    again. Rows that later upserts have replaced are left out on reading. Once a table with ``keys``
+    has more than MAX_CHANGE_SETS folders to read, they are folded into a new one.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: tuple[str, ...] = ()):
-        self._data, self._markers = folder / "data", folder / "commits"
+        self._data, self._manifests = folder / "data", folder / "manifests"
         self._empty = local_table(folder.spark, [], schema)
         self._stored_schema = f"{schema}, _version bigint, _replaces boolean"
         self._keys = list(keys)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
-        return any(commit.batch_id == batch_id for commit in self._commits())
+        return batch_id in self._latest().batch_ids
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``matching``, which has none twice."""
-        live = self._live_commits()
-        if not live:
+    def read(self, where: str = "true", matching: DataFrame | None = None) -> DataFrame:
+        """The current rows that meet ``where``; with ``matching``, only those of its keys."""
+        latest = self._latest()
+        if not latest.folders:
             return self._empty
-        paths = [(self._data / commit.name).path for commit in live]
-        rows = self._data.spark.read.schema(self._stored_schema).parquet(*paths)
+        paths = [(self._data / name).path for name in latest.folders]
+        changes = self._data.spark.read.schema(self._stored_schema).parquet(*paths)
+        rows = changes.where(where)
         if matching is not None:
             rows = skew_join(rows, matching.select(self._keys), self._keys, "left_semi")
-        if self._keys and len(live) > 1:
-            replacing = rows.where(f"_replaces AND _version > {live[0].version}")
+        if self._keys and len(paths) > 1:
+            replacing = changes.where(f"_replaces AND _version > {latest.oldest_version}")
             replaced = aggregate(replacing, self._keys, _since="max(_version)")
             rows = skew_join(rows, replaced, self._keys, "left")
             rows = rows.where("_since IS NULL OR _version >= _since")
@@ -73,23 +66,22 @@ class BatchTable:
 
         Columns that the rows lack are null.
         """
-        if self.has(batch_id):
+        latest = self._latest()
+        if batch_id in latest.batch_ids:
             return
-        parts = [
-            self._changes(rows, replaces)
-            for rows, replaces in ((inserts, False), (upserts, True))
-            if rows is not None
-        ]
-        self._commit(batch_id, "changes", reduce(DataFrame.union, parts))
-        if self._keys and len(self._live_commits()) > MAX_CHANGE_SETS:
-            self._commit(batch_id, "whole", self._changes(self.read(), False))
+        given = ((inserts, False), (upserts, True))
+        parts = [self._stored_form(rows, replaces) for rows, replaces in given if rows is not None]
+        latest = self._commit(latest, batch_id, reduce(DataFrame.union, parts))
+        if self._keys and len(latest.folders) > MAX_CHANGE_SETS:
+            self._commit(latest, batch_id, self._stored_form(self.read()), whole=True)
 
     def publish(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        if not self.has(batch_id):
-            self._commit(batch_id, "whole", self._changes(rows, False))
+        latest = self._latest()
+        if batch_id not in latest.batch_ids:
+            self._commit(latest, batch_id, self._stored_form(rows), whole=True)
 
-    def _changes(self, rows: DataFrame, replaces: bool) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, replaces: bool = False) -> DataFrame:
         given = set(rows.columns)
         columns = [
             f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
@@ -97,17 +89,20 @@ class BatchTable:
         ]
         return rows.selectExpr(*columns, f"{replaces} AS _replaces")
 
-    def _commit(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        version = max((commit.version + 1 for commit in self._commits()), default=0)
-        commit = _Commit(version, batch_id, kind, unique_name())
-        self._data.write_table(commit.name, extend(rows, _version=f"bigint({version})"))
-        self._markers.write_text(commit.name, "")
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in self._markers.names()]
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest whole copy and the changes after it."""
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return commits[start:]
+    def _commit(
+        self, base: _Manifest, batch_id: int, rows: DataFrame, whole: bool = False
+    ) -> _Manifest:
+        """Write the version after ``base``. Fails if another writer has written it meanwhile."""
+        version = base.version + 1
+        name = f"{version}-{unique_name()}"
+        self._data.write_table(name, extend(rows, _version=f"bigint({version})"))
+        folders, oldest = ([], version) if whole else (base.folders, base.oldest_version)
+        manifest = _Manifest(version, sorted({*base.batch_ids, batch_id}), [*folders, name], oldest)
+        self._manifests.write_text(f"{version:010}.json", json.dumps(manifest._asdict()))
+        return manifest
+
+    def _latest(self) -> _Manifest:
+        names = self._manifests.names()
+        if not names:
+            return _Manifest(version=0, batch_ids=[], folders=[], oldest_version=1)
+        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))

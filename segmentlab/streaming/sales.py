@@ -82,6 +82,7 @@ def stream_distinct_sales(
     def update(sales: DataFrame, batch_id: int) -> None:
         complete = sales.drop("id").dropna()
         first, last = complete.selectExpr("min(transactiondate)", "max(transactiondate)").first()
+        # A repeat has its original's date, so the scan skips older history by its statistics.
         seen = table.read().where(F.col("transactiondate").between(first, last))
         table.merge(batch_id, inserts=complete.distinct().join(seen, seen.columns, "left_anti"))
 

@@ -81,6 +81,13 @@ def test_bad_export_lines_are_quarantined_unchanged(spark, town_dir, tmp_path):
     assert sorted(row.line_text for row in quarantine.collect()) == sorted(town.BAD_LINES)
 
 
+def test_export_files_load_like_their_stored_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([town.HEADER, *town.BAD_LINES, *town.GOOD_LINES]))
+    rows = exports.load_export_files(spark, str(tmp_path)).collect()
+    assert [row.file_name for row in rows] == ["a.csv"] * len(town.GOOD_LINES)
+    assert ' a, "b" \\' in [row.propertyzoningdesc for row in rows]
+
+
 def test_complete_parcels_are_written(spark, town_dir, tmp_path):
     verdicts = roll.drop_by_completeness(spark, town_dir, tmp_path, row_share=0.4).collect()
     written = spark.read.parquet(f"{tmp_path}/complete_parcels")

@@ -34,10 +34,24 @@ def test_publishing_replaces_everything(stored, table):
     assert stored.read().collect() == [(2, "b")]
 
 
-def test_batch_without_its_marker_is_invisible(stored, table, stop_at_next_commit):
+def test_batch_without_its_manifest_is_invisible(stored, table, stop_at_next_commit):
     stored.merge(0, upserts=table(SCHEMA, (1, "a")))
     with stop_at_next_commit(after=False):
         stored.merge(1, upserts=table(SCHEMA, (1, "b")))
     assert (stored.has(1), stored.read().collect()) == (False, [(1, "a")])
     stored.merge(1, upserts=table(SCHEMA, (1, "b")))
     assert stored.read().collect() == [(1, "b")]
+
+
+def test_overtaken_writer_fails_instead_of_losing_a_batch(stored, table, monkeypatch):
+    write_table = Folder.write_table
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        stored.merge(1, upserts=table(SCHEMA, (1, "faster")))
+        write_table(*arguments)
+
+    monkeypatch.setattr(Folder, "write_table", overtaken)
+    with pytest.raises(FileExistsError):
+        stored.merge(2, upserts=table(SCHEMA, (1, "slower")))
+    assert (stored.has(2), stored.read().collect()) == (False, [(1, "faster")])
