@@ -13,10 +13,9 @@ from segmentlab.operators.kmeans import (
     Spec,
     assign_all,
     assign_each,
-    first_distinct_points,
     fit_kmeans,
-    iterate_from,
 )
+from segmentlab.operators.lloyd import first_distinct_points, iterate_from
 from segmentlab.operators.significance import one_way_anova
 from segmentlab.operators.splitting import SEED
 from segmentlab.plans.preparation import HOME_KEY, TARGET, derive_size_and_place
@@ -147,6 +146,7 @@ def repeatable_location_centres(spark: SparkSession, data_dir: str, k: int = 4)
     parcels = derive_size_and_place(read_table(spark, data_dir, PARCELS))
     digest = F.expr(f"md5(concat('{SEED}:', parcelid))")
     start = first_distinct_points(parcels, LOCATION, digest, k)
+    # Every iteration reads these again. A lost executor only costs reading its part of the roll.
     places = parcels.select(*LOCATION).dropna().persist()
     try:
         fit = iterate_from(places, LOCATION, start, SETTLED_DEGREES)

@@ -10,14 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from segmentlab.operators import kmeans
-from segmentlab.operators.kmeans import (
-    Clustering,
-    Spec,
-    assign_all,
-    first_distinct_points,
-    fit_kmeans,
-    iterate_from,
-)
+from segmentlab.operators.kmeans import Clustering, Spec, assign_all, fit_kmeans
+from segmentlab.operators.lloyd import first_distinct_points, iterate_from
 from tests.support.brute import check_clustering
 from tests.support.truth import close
 
