@@ -19,9 +19,10 @@ def join_latest(entities: DataFrame, events: DataFrame, key: str, time: str) ->
     """Pair each entity with its ``latest_per_key`` events.
 
     The join reuses the partitioning that found the latest events, so each side is shuffled once.
+    It is never a broadcast join, which would gather all the ties of a hot key in one task.
     """
     latest, hot = _salted_latest(events, key, time)
-    return hot.replicate(entities).join(latest, hot.salted_keys).drop(SALT)
+    return hot.replicate(entities).join(latest.hint("merge"), hot.salted_keys).drop(SALT)
 
 
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -68,7 +68,8 @@ def acquire_extract(
 def import_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Save an extract that another tool wrote as CSV at ``data_dir``, for the reports to start at.
 
-    Columns are matched by name. Whole numbers may be written as '410.0', as pandas does.
+    Columns are matched by name. Whole numbers may be written as '410.0', as pandas does. In a file
+    with Windows line endings, those inside a field become plain line feeds.
     """
 
     def build() -> DataFrame:

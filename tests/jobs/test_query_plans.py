@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from segmentlab.operators import sizing, skew
 from segmentlab.plans import exports, extract, roll, sales
 from tests.support.plans import physical_plan
 
@@ -12,15 +13,17 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
-def test_extract_shuffles_each_large_table_once(spark, town_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_extract_shuffles_each_large_table_once(spark, town_dir):
     plan = physical_plan(extract.home_extract(spark, town_dir))
     assert (shuffles(plan), plan.count("BroadcastHashJoin")) == (2, 8)
     assert "PushedFilters: [IsNotNull(parcelid), IsNotNull(transactiondate)]" in plan
 
 
-def test_scans_read_only_the_columns_used(spark, town_dir):
+def test_scans_under_a_salted_join_read_only_the_columns_used(spark, town_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     plan = physical_plan(sales.room_mean_intervals(spark, town_dir), "formatted")
+    assert skew.SALT in plan
     assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
         "parcelid:bigint,logerror:double",
         "parcelid:bigint,bathroomcnt:double,bedroomcnt:double",

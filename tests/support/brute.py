@@ -36,6 +36,8 @@ def anova(values, groups) -> tuple:
     """What n, f_stat, p_value and reject must equal."""
     both = pd.DataFrame({"value": np.asarray(values), "group": np.asarray(groups)}).dropna()
     n, k = len(both), both.group.nunique()
+    if k < 2 or both.groupby("group").value.nunique().max() < 2:
+        return n, None, None, None
     fitted = both.groupby("group").value.transform("mean")
     between, within = ((fitted - both.value.mean()) ** 2).sum(), ((both.value - fitted) ** 2).sum()
     p = incomplete_beta(within / (within + between), (n - k) / 2, (k - 1) / 2)
