@@ -10,6 +10,7 @@ from segmentlab.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     parser = argparse.ArgumentParser(prog="segmentlab", description=__doc__)
     parser.add_argument("job", help="the job's module and function within the package")
     parser.add_argument("data_dir", help="the folder that holds the source tables")

@@ -43,6 +43,7 @@ class CleaningRules:
     max_null_share: float = 0.05
 
     def id_columns(self, df: DataFrame) -> list[str]:
+        """The columns that match ``id_pattern``, other than the key."""
         return [name for name in columns_matching(df, self.id_pattern) if name != self.key]
 
 
@@ -55,6 +56,7 @@ class Gaps:
 
     @classmethod
     def count(cls, df: DataFrame, columns: Sequence[str]) -> "Gaps":
+        """Count the rows and the gaps in one scan."""
         values = value_expressions(df)
         counts = [f"count({values[name]})" for name in columns]
         [(n_rows, *present)] = df.selectExpr("count(*)", *counts).collect()

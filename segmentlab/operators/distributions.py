@@ -107,25 +107,7 @@ def density_curve(
     but independent of the row count and changes no density by more than 0.3%.
     """
     values = grouped_values(df, column, by)
-    spread = aggregate(
-        values,
-        by,
-        n="count(*)",
-        bandwidth="stddev_samp(value) * pow(count(*), -1 / 5)",
-        low="min(value)",
-        high="max(value)",
-    )
-    peak = "greatest(1, 1 / bandwidth)"
-    grids = spread.where("low < high AND bandwidth > 0").selectExpr(
-        *map(quoted, by),
-        "n",
-        "bandwidth",
-        "low - 3 * bandwidth AS start",
-        f"(high - low + 6 * bandwidth) / {points - 1} AS step",
-        f"bandwidth * sqrt(2 * ln({peak} / {number(NEGLIGIBLE_DENSITY)})) AS reach",
-    )
-    grid = GroupFigures(grids, by)
-
+    grid = _density_grids(values, by, points)
     masses = extend(grid.attach(values), copies="1")
     if binned:
         cells = extend(masses, cell=f"floor((value - start) / bandwidth * {BINS_PER_BANDWIDTH})")
@@ -152,6 +134,28 @@ def density_curve(
     )
 
 
+def _density_grids(values: DataFrame, by: Sequence[str], points: int) -> GroupFigures:
+    """Per group: ``n``, ``bandwidth``, the grid's ``start`` and ``step``, a kernel's ``reach``."""
+    spread = aggregate(
+        values,
+        by,
+        n="count(*)",
+        bandwidth="stddev_samp(value) * pow(count(*), -1 / 5)",
+        low="min(value)",
+        high="max(value)",
+    )
+    peak = "greatest(1, 1 / bandwidth)"
+    grids = spread.where("low < high AND bandwidth > 0").selectExpr(
+        *map(quoted, by),
+        "n",
+        "bandwidth",
+        "low - 3 * bandwidth AS start",
+        f"(high - low + 6 * bandwidth) / {points - 1} AS step",
+        f"bandwidth * sqrt(2 * ln({peak} / {number(NEGLIGIBLE_DENSITY)})) AS reach",
+    )
+    return GroupFigures(grids, by)
+
+
 class BoxPlot:
     """Quartiles per group, with fences 1.5 interquartile ranges beyond them.
 

@@ -40,7 +40,7 @@ class OneHotEncoder:
         return [name for name, _ in self._indicators()]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add one column per indicator."""
+        """Add one column per indicator. For levels that differ only in case, use ``vector``."""
         return extend(df, **dict(self._indicators()))
 
     def vector(self) -> Column:

@@ -45,6 +45,8 @@ TOLERANCE = 2e-4
 MAX_CELLS = 8_192
 MAX_HIDDEN_SHARE = 0.02
 MAX_CUTS = 2.0**52
+CELL_BITS = 16
+UNIFORM_VARIANCE = 1 / 12
 
 
 class Spec(NamedTuple):
@@ -146,8 +148,9 @@ def _starting_centres(
             cells = occupied[spec.features]
             if not len(cells.sizes):
                 continue
-            inertia, centres[spec] = choose_centres(cells.stable_means(), cells.sizes, spec.k, seed)
-            hidden = cells.sizes @ np.square(cells.spans).sum(axis=1) / 12
+            points = cells.stable_means(CELL_BITS)
+            inertia, centres[spec] = choose_centres(points, cells.sizes, spec.k, seed)
+            hidden = cells.sizes @ np.square(cells.spans).sum(axis=1) * UNIFORM_VARIANCE
             room = MAX_CELLS // len(cells.sizes)
             grids[spec.features] = finer = scanned[spec.features].refined(room)
             if hidden > MAX_HIDDEN_SHARE * inertia and room > 1 and finer.cuts.max() <= MAX_CUTS:

@@ -18,6 +18,9 @@ from segmentlab.operators.columns import as_number
 
 Features = tuple[str, ...]
 
+# Near one half, but not a fraction that the mean of a few whole numbers could tie with.
+_ROUNDING_OFFSET = math.pi / 6
+
 
 class Grid(NamedTuple):
     """A box around all points, cut into ``cuts`` equal parts along each feature."""
@@ -49,10 +52,10 @@ class PointGroups(NamedTuple):
     def spans(self) -> np.ndarray:
         return self.highs - self.lows
 
-    def stable_means(self) -> np.ndarray:
-        """The means, less the last digits, which depend on the order of summation."""
+    def stable_means(self, bits: int = 30) -> np.ndarray:
+        """The means to ``bits`` of each group's span; later ones vary with summation order."""
         places = (self.means - self.lows) / np.where(self.spans > 0, self.spans, 1)
-        return self.lows + places.round(9) * self.spans
+        return self.lows + np.floor(places * 2**bits + _ROUNDING_OFFSET) / 2**bits * self.spans
 
 
 def group_by_cell(df: DataFrame, grids: Sequence[Grid]) -> list[PointGroups]:

@@ -27,6 +27,7 @@ class MinMaxScaler:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "MinMaxScaler":
+        """Learn the bounds of the columns in one scan."""
         return cls(column_extremes(train, columns))
 
     def expression(self, column: str) -> str:

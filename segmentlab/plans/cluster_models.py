@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.functions.sql import aggregate
+from segmentlab.operators.condensing import condense_indicators
 from segmentlab.operators.groups import GroupFigures, local_table
-from segmentlab.operators.regression import (
-    Design,
-    LinearModel,
-    condense_indicators,
-    gain_percent,
-    rmse_by_group,
-)
+from segmentlab.operators.regression import Design, LinearModel, gain_percent, rmse_by_group
 from segmentlab.operators.significance import group_moments
 from segmentlab.operators.splitting import SAMPLES, sample_conditions, sample_rows
 from segmentlab.plans.preparation import HOME_KEY, TARGET

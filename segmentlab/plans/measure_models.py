@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentlab.operators.condensing import condense_measures
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.outliers import STANDARD_FACTOR
-from segmentlab.operators.regression import Design, condense_measures
+from segmentlab.operators.regression import Design
 from segmentlab.operators.splitting import sample_conditions
 from segmentlab.plans.preparation import MEASURES, TARGET
 from segmentlab.plans.samples import load_homes, scale, train_fences

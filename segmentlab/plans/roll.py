@@ -110,7 +110,7 @@ def one_hot_descriptions(
     columns = [f"{subject}desc" for subject in CLIMATE_SUBJECTS]
     encoder = OneHotEncoder.fit(sample_rows(parcels, "train"), columns)
     names = local_table(spark, enumerate(encoder.names), "position int, name string")
-    output_folder(spark, out_dir).write_table("indicator_names", names.coalesce(1))
+    output_folder(spark, out_dir).write_table("indicator_names", names)
     indicators = encoder.vector().alias("indicators", metadata={"names": encoder.names})
     return parcels.select("parcelid", "split", *columns, indicators)
 

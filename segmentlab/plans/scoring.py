@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentlab.operators.regression import LinearModel, condense_measures
+from segmentlab.operators.condensing import condense_measures
+from segmentlab.operators.regression import LinearModel
 from segmentlab.operators.scaling import MinMaxScaler
 from segmentlab.operators.splitting import sample_conditions
 from segmentlab.plans.cluster_models import cluster_designs
@@ -27,12 +28,14 @@ class ClusterScorer:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "ClusterScorer":
+        """Learn everything from the unscaled train sample."""
         segmenter = Segmenter.fit(train)
         [design] = cluster_designs(ENCODER.transform(segmenter.transform(train)), ["train"])
         return cls(segmenter, design.least_squares())
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> "ClusterScorer":
+        """The inverse of ``dataclasses.asdict``."""
         return cls(Segmenter.from_dict(saved["segmenter"]), LinearModel(**saved["model"]))
 
     def transform(self, homes: DataFrame) -> DataFrame:
@@ -50,6 +53,7 @@ class MeasureScorer:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "MeasureScorer":
+        """Learn everything from the unscaled train sample."""
         scaler = MinMaxScaler.fit(train, PREDICTORS)
         samples = sample_conditions(["train"])
         design = condense_measures(scaler.transform(train), PREDICTORS, TARGET, samples)["train"]
@@ -57,6 +61,7 @@ class MeasureScorer:
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> "MeasureScorer":
+        """The inverse of ``dataclasses.asdict``."""
         return cls(MinMaxScaler(**saved["scaler"]), LinearModel(**saved["model"]))
 
     def transform(self, homes: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def holds(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
         files, path = _locate(self / name)
         return files.exists(path)
 
@@ -54,6 +55,7 @@ class Folder:
             raise OSError(f"could not create {(self / name).path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         files, path = _locate(self / name)
         stream = files.open(path)
         try:

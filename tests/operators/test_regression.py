@@ -9,13 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from segmentlab.operators import regression
-from segmentlab.operators.regression import (
-    condense_indicators,
-    condense_measures,
-    gain_percent,
-    rmse_by_group,
-)
+from segmentlab.operators import condensing
+from segmentlab.operators.condensing import condense_indicators, condense_measures
+from segmentlab.operators.regression import gain_percent, rmse_by_group
 from tests.support import brute
 from tests.support.truth import close
 
@@ -77,9 +73,9 @@ def test_more_terms_than_rows(spark):
     assert design.rmse(design.least_squares()) == close(0)
 
 
-@pytest.mark.parametrize("max_cells", [100, 1], ids=["by combination", "by row"])
-def test_indicator_fit_equals_the_fit_on_all_rows(spark, monkeypatch, max_cells):
-    monkeypatch.setattr(regression, "MAX_CELLS", max_cells)
+@pytest.mark.parametrize("limit", [100, 1], ids=["by combination", "by row"])
+def test_indicator_fit_equals_the_fit_on_all_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(condensing, "MAX_COMBINATIONS", limit)
     random = np.random.default_rng(9)
     level = random.integers(3, size=900)
     inputs = np.column_stack([level == 1, level == 2, random.random((900, 2)) < 0.4]).astype(int)
