@@ -5,6 +5,7 @@ import datetime
 import io
 import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from segmentlab.operators.groups import local_table
 from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
 from segmentlab.sources.saved import load_or_build, read_csv, write_csv
-from segmentlab.sources.storage import Folder, materialize, temporary_folder
+from segmentlab.sources.storage import Folder, materialize, scratch_folder, temporary_folder
 
 LINES = "file_name string, is_header boolean, line_text string"
 
@@ -33,6 +34,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_temporary_folder_removes_only_itself(spark):
     with temporary_folder(spark) as scratch:
         assert scratch.hold(spark.range(3)).count() == 3
