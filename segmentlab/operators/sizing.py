@@ -1,19 +1,26 @@
-"""Decisions that follow from Spark's estimate of a table's size, which takes no job to get."""
+"""Decisions that depend on the size of a table."""
 
 from pyspark.sql import DataFrame
 
-# The estimate is of compressed bytes, so the limit lies well below what a task can hold.
+# Spark's estimate is of compressed bytes, so the limit lies well below what a task can hold.
 SMALL_BYTES = 4 << 20
 
+FEW_ROWS = 1_000_000
+
 # Below this size a file is usually a single row group, which only one task can read.
 ONE_TASK_BYTES = 16 << 20
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is known to fit in one task, and so may be broadcast."""
+    """Whether Spark's size estimate, which takes no job, shows that ``df`` may be broadcast."""
     return _estimated_bytes(df) <= SMALL_BYTES
 
 
+def has_few_rows(df: DataFrame) -> bool:
+    """Whether a count shows that a narrow table may be broadcast. The estimate ignores filters."""
+    return is_small(df) or df.count() <= FEW_ROWS
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Before heavy work per row, deal out a table that a single task would otherwise process."""
     if not SMALL_BYTES < _estimated_bytes(df) < ONE_TASK_BYTES:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.functions.sql import aggregate, extend
+from segmentlab.operators.sizing import use_all_cores
 from segmentlab.plans.extract import home_extract
 from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
 from segmentlab.sources.storage import Folder, output_folder
@@ -35,7 +36,7 @@ _LINE_COUNTS = {
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines of the export files, in the form that ``csv_lines`` works on."""
-    lines = read_table(spark, data_dir, EXPORT_LINES)
+    lines = use_all_cores(read_table(spark, data_dir, EXPORT_LINES))
     return lines.selectExpr("file_name", "line_no = 1 AS is_header", "line_text")
 
 

@@ -5,9 +5,11 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.operators.groups import local_table
+from segmentlab.operators.sizing import has_few_rows
 from segmentlab.operators.skew import skew_join
 from segmentlab.sources.storage import Folder, unique_name
 
@@ -55,7 +57,10 @@ class BatchTable:
         if self._keys and len(paths) > 1:
             replacing = changes.where(f"_replaces AND _version > {latest.oldest_version}")
             replaced = aggregate(replacing, self._keys, _since="max(_version)")
-            rows = skew_join(rows, replaced, self._keys, "left")
+            if has_few_rows(replacing):
+                rows = rows.join(F.broadcast(replaced), self._keys, "left")
+            else:
+                rows = skew_join(rows, replaced, self._keys, "left")
             rows = rows.where("_since IS NULL OR _version >= _since")
         return rows.selectExpr(*self._empty.columns)
 

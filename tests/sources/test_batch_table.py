@@ -2,6 +2,7 @@
 
 import pytest
 
+from segmentlab.operators import sizing
 from segmentlab.sources import batch_table
 from segmentlab.sources.batch_table import BatchTable
 from segmentlab.sources.storage import Folder
@@ -14,9 +15,18 @@ def stored(spark, tmp_path):
     return BatchTable(Folder(spark, str(tmp_path)), SCHEMA, keys=("key",))
 
 
-@pytest.mark.parametrize("max_change_sets", [16, 2], ids=["as changes", "folded"])
-def test_upserts_replace_only_earlier_rows(stored, table, monkeypatch, max_change_sets):
-    monkeypatch.setattr(batch_table, "MAX_CHANGE_SETS", max_change_sets)
+@pytest.mark.parametrize(
+    "limits",
+    [
+        [],
+        [(batch_table, "MAX_CHANGE_SETS", 2)],
+        [(sizing, "SMALL_BYTES", 0), (sizing, "FEW_ROWS", 0)],
+    ],
+    ids=["as changes", "folded", "too large to broadcast"],
+)
+def test_upserts_replace_only_earlier_rows(stored, table, monkeypatch, limits):
+    for limit in limits:
+        monkeypatch.setattr(*limit)
     assert stored.read().collect() == []
     stored.merge(0, inserts=table(SCHEMA, (1, "a"), (1, "a"), (2, "b"), (3, "c")))
     stored.merge(7, upserts=table(SCHEMA, (1, "d")), inserts=table(SCHEMA, (1, "e"), (2, "f")))
