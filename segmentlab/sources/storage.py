@@ -27,6 +27,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine."""
+        files, path = _locate(self)
+        return files.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds, less unfinished and hidden files."""
         files, path = _locate(self)
@@ -41,6 +46,10 @@ class Folder:
         return files.exists(path)
 
     def write_text(self, name: str, content: str) -> None:
+        """``write_bytes`` for text."""
+        self.write_bytes(name, content.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         files, target = _locate(self / name)
         if files.exists(target):
@@ -48,7 +57,7 @@ class Folder:
         _, draft = _locate(self / f"_{unique_name()}")
         stream = files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not files.rename(draft, target):
