@@ -35,6 +35,9 @@ SMOOTHING = 0.01
 # A longer run of letters, as in scripts without blanks, counts as several words.
 WORD_LETTERS = 16
 
+# Names and loan words turn up in any language, so one word's evidence is at most this log ratio.
+WORD_EVIDENCE = 12
+
 # Rounds from equal proportions, and rounds after the weaker languages have been taken out.
 FIRST_ROUNDS = 8
 REFIT_ROUNDS = 2
@@ -123,7 +126,7 @@ class LanguageModel:
         noise = -np.log(BUCKETS) * len(ngrams) * np.diff(starts, append=len(letters))
         # The orders overlap, so their sum would count the evidence of each letter several times.
         likelihoods = np.array([*sums, noise], np.float32) / len(ngrams)
-        return likelihoods - likelihoods.max(axis=0)
+        return np.maximum(likelihoods - likelihoods.max(axis=0), -WORD_EVIDENCE)
 
     def _mix(self, likelihoods: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By component and text: its share in the best set, and its log-likelihood alone."""
@@ -131,7 +134,7 @@ class LanguageModel:
         chosen = np.eye(len(alone), dtype=np.float32)[:, alone.argmax(axis=0)]
         merit = alone.max(axis=0)
 
-        words = _Words(np.exp(np.maximum(likelihoods, -30)), firsts)
+        words = _Words(np.exp(likelihoods), firsts)
         full = words.estimate(np.ones_like(alone), FIRST_ROUNDS)
         rank = np.argsort(np.argsort(-full, axis=0, kind="stable"), axis=0)
         cost = self.penalty + self.penalty_per_word * words.counts
