@@ -1,35 +1,39 @@
 """Repeatable Euclidean k-means, with any number of fits sharing each scan.
 
 MLlib's k-means depends on the partitioning, takes no starting centres, and needs a scan per
-iteration of every restart of every fit. Here Spark condenses all rows into a bounded grid of
-weighted cells, on which the restarts choose good starting centres. Lloyd iterations over all rows
-then run until the centres have settled, which from such a start usually takes one scan.
+iteration of every restart of every fit. Here Spark condenses all rows into a bounded mesh of
+weighted cells, on which the restarts choose good starting centres. The mesh is trusted only once
+its cells hide next to none of the spread. If no bounded mesh does, as with many inputs, the
+restarts run over all rows. Lloyd iterations over all rows then go on until the centres have
+settled, which from a start on the mesh usually takes one scan.
 """
 
-import logging
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import array, number
+from segmentlab.functions.sql import aggregate, array, number, quoted
 from segmentlab.operators.columns import as_number
+from segmentlab.operators.mesh import NEW_CELLS, Mesh
 from segmentlab.operators.points import (
     Features,
     Grid,
     PointGroups,
-    group_by_cell,
+    Split,
+    draw_points,
     group_by_centre,
+    split_cells,
     with_nearest,
 )
 from segmentlab.operators.scaling import column_extremes
-from segmentlab.operators.seeding import choose_centres
+from segmentlab.operators.seeding import RESTARTS, choose_centres
 from segmentlab.operators.splitting import SEED
-
-log = logging.getLogger(__name__)
+from segmentlab.sources.storage import temporary_folder
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -40,13 +44,9 @@ MAX_ITERATIONS = 300
 # A fit has settled when moving its centres would lower its inertia by at most this share.
 TOLERANCE = 2e-4
 
-# A grid has at most MAX_CELLS occupied cells. While there is room, it is refined if the spread
-# hidden inside its cells exceeds MAX_HIDDEN_SHARE of the inertia found on it.
-MAX_CELLS = 8_192
+# A mesh is refined while its cells hide more than this share of the inertia found on it.
 MAX_HIDDEN_SHARE = 0.02
-MAX_CUTS = 2.0**52
 CELL_BITS = 16
-UNIFORM_VARIANCE = 1 / 12
 
 
 class Spec(NamedTuple):
@@ -92,27 +92,17 @@ def fit_kmeans(
 
     Clusters are numbered by ascending centre and none is empty, so fewer than k distinct points
     give one cluster each. The result depends on the rows and the seed alone. Saying that all
-    inputs are ``scaled`` to lie between 0 and 1 saves the scan for their extremes.
+    inputs are ``scaled`` to lie between 0 and 1 saves the scan for their extremes. A fit that does
+    not settle raises ArithmeticError.
     """
     inputs = sorted({name for spec in specs.values() for name in spec.features})
     bounds = dict.fromkeys(inputs, (0, 1)) if scaled else column_extremes(df, inputs)
-    centres = _starting_centres(df, list(dict.fromkeys(specs.values())), bounds, seed)
-    fitted = {spec: Clustering(spec.features) for spec in specs.values()}
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        if not centres:
-            break
-        active = [(spec, np.unique(start, axis=0)) for spec, start in centres.items()]
-        members = group_by_centre(df, [(spec.features, current) for spec, current in active])
-        centres = {}
-        for (spec, current), groups in zip(active, members):
-            occupied = current[groups.keys[:, 0]]
-            figures = occupied.tolist(), groups.sizes.tolist(), groups.inertias.tolist()
-            fitted[spec] = Clustering(spec.features, *figures, iteration)
-            if (moved := _next_centres(occupied, groups, spec.k)) is not None:
-                centres[spec] = moved
-    if centres:
-        log.warning("not settled after %d iterations: %s", MAX_ITERATIONS, list(centres))
-    return {name: fitted[spec] for name, spec in specs.items()}
+    starts = _starting_centres(df, list(dict.fromkeys(specs.values())), bounds, seed)
+    fitted = {}
+    # Digits that vary with the order of summation must not decide between restarts.
+    for spec, fit in sorted(_settle(df, starts), key=lambda run: np.float32(sum(run[1].inertias))):
+        fitted.setdefault(spec, fit)
+    return {name: fitted.get(spec, Clustering(spec.features)) for name, spec in specs.items()}
 
 
 def assign_all(df: DataFrame, fits: Mapping[str, Clustering]) -> DataFrame:
@@ -129,34 +119,76 @@ def assign_each(df: DataFrame, fits: Mapping[Name, Clustering], name: str) -> Da
 
 def _starting_centres(
     df: DataFrame, specs: list[Spec], bounds: Mapping[str, Sequence[float | None]], seed: int
-) -> dict[Spec, np.ndarray]:
-    """Centres for each spec that has complete rows, chosen on a grid over its inputs.
-
-    Each further scan cuts the occupied cells into as many parts as MAX_CELLS allows, so a far
-    outlier costs an extra scan rather than resolution.
-    """
-    grids, centres = {}, {}
+) -> list[tuple[Spec, np.ndarray]]:
+    """One or more sets of starting centres for each spec that has complete rows."""
+    plans, starts = {}, []
     for features, _ in specs:
         lows, highs = np.array([bounds[name] for name in features], float).T
-        grids[features] = Grid(features, lows, highs - lows, np.ones(len(lows))).refined(MAX_CELLS)
+        box = Grid(features, lows, highs - lows, np.ones(len(lows)))
+        everything = Split(box, np.zeros((1, len(lows)), int), box.refined(NEW_CELLS))
+        plans[features] = Mesh([]), [everything]
 
     while specs:
-        scanned = {features: grids[features] for features, _ in specs}
-        occupied = dict(zip(scanned, group_by_cell(df, list(scanned.values()))))
-        too_coarse = []
+        meshes, too_coarse = _refine(df, {features: plans[features] for features, _ in specs}), []
         for spec in specs:
-            cells = occupied[spec.features]
+            mesh = meshes[spec.features]
+            cells = mesh.cells()
             if not len(cells.sizes):
                 continue
             points = cells.stable_means(CELL_BITS)
-            inertia, centres[spec] = choose_centres(points, cells.sizes, spec.k, seed)
-            hidden = cells.sizes @ np.square(cells.spans).sum(axis=1) * UNIFORM_VARIANCE
-            room = MAX_CELLS // len(cells.sizes)
-            grids[spec.features] = finer = scanned[spec.features].refined(room)
-            if hidden > MAX_HIDDEN_SHARE * inertia and room > 1 and finer.cuts.max() <= MAX_CUTS:
+            inertia, centres = choose_centres(points, cells.sizes, spec.k, seed)
+            if mesh.hidden().sum() <= MAX_HIDDEN_SHARE * inertia:
+                starts.append((spec, centres))
+                continue
+            _, splits = plans[spec.features] = mesh.plan_splits()
+            if splits:
                 too_coarse.append(spec)
+            else:
+                starts += [(spec, centres) for centres in _draw_from_rows(df, spec, seed)]
         specs = too_coarse
-    return centres
+    return starts
+
+
+def _refine(
+    df: DataFrame, plans: Mapping[Features, tuple[Mesh, list[Split]]]
+) -> dict[Features, Mesh]:
+    """Carry out the planned splits of all meshes in one scan."""
+    found = iter(split_cells(df, [split for _, splits in plans.values() for split in splits]))
+    return {
+        features: Mesh([*staying.layers, *((split.finer, next(found)) for split in splits)])
+        for features, (staying, splits) in plans.items()
+    }
+
+
+def _draw_from_rows(df: DataFrame, spec: Spec, seed: int) -> list[np.ndarray]:
+    """The centres of RESTARTS k-means++ draws over all rows, which share a scan per centre."""
+    runs = [np.empty((0, len(spec.features)))] * RESTARTS
+    with temporary_folder(df.sparkSession) as scratch:
+        counted = scratch.hold(aggregate(df, list(map(quoted, spec.features)), _copies="count(*)"))
+        for _ in range(spec.k):
+            for run, point in draw_points(counted, spec.features, runs, seed).items():
+                runs[run] = np.vstack([runs[run], point])
+    return runs
+
+
+def _settle(df: DataFrame, starts: list[tuple[Spec, np.ndarray]]) -> list[tuple[Spec, Clustering]]:
+    """Run Lloyd's iteration from every start, all in the same scans."""
+    moving, fits = dict(enumerate(starts)), {}
+    for iteration in count(1):
+        if not moving:
+            return list(fits.values())
+        if iteration > MAX_ITERATIONS:
+            unsettled = {spec for spec, _ in moving.values()}
+            raise ArithmeticError(f"not settled after {MAX_ITERATIONS} iterations: {unsettled}")
+        active = [(run, spec, np.unique(start, axis=0)) for run, (spec, start) in moving.items()]
+        members = group_by_centre(df, [(spec.features, current) for _, spec, current in active])
+        moving = {}
+        for (run, spec, current), groups in zip(active, members):
+            occupied = current[groups.keys[:, 0]]
+            figures = occupied.tolist(), groups.sizes.tolist(), groups.inertias.tolist()
+            fits[run] = spec, Clustering(spec.features, *figures, iteration)
+            if (moved := _next_centres(occupied, groups, spec.k)) is not None:
+                moving[run] = spec, moved
 
 
 def _next_centres(centres: np.ndarray, members: PointGroups, k: int) -> np.ndarray | None:

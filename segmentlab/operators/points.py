@@ -12,9 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import aggregate, all_present, array, number
+from segmentlab.functions.sql import aggregate, all_present, array, extend, number
 from segmentlab.operators.columns import as_number
+from segmentlab.operators.groups import local_table
 
 Features = tuple[str, ...]
 
@@ -52,22 +54,53 @@ class PointGroups(NamedTuple):
     def spans(self) -> np.ndarray:
         return self.highs - self.lows
 
+    def take(self, rows: np.ndarray) -> "PointGroups":
+        return PointGroups(*(part[rows] for part in self))
+
     def stable_means(self, bits: int = 30) -> np.ndarray:
         """The means to ``bits`` of each group's span; later ones vary with summation order."""
         places = (self.means - self.lows) / np.where(self.spans > 0, self.spans, 1)
         return self.lows + np.floor(places * 2**bits + _ROUNDING_OFFSET) / 2**bits * self.spans
 
 
-def group_by_cell(df: DataFrame, grids: Sequence[Grid]) -> list[PointGroups]:
-    """The occupied cells of each grid, from one scan."""
-    spaces, *layouts = zip(*grids)
-    width = max(map(len, spaces))
-    axes = zip(*(_per_fit(vectors, width) for vectors in layouts))
-    cells = [
-        f"bigint(least(floor(try_divide(_x{i} - {low}, {span}) * {cuts}), {cuts} - 1))"
-        for i, (low, span, cuts) in enumerate(axes)
-    ]
-    return _describe(_points(df, spaces), spaces, cells)
+class Split(NamedTuple):
+    """The cells of a grid that have these ``keys``, and a grid that cuts them further."""
+
+    grid: Grid
+    keys: np.ndarray
+    finer: Grid
+
+
+def split_cells(df: DataFrame, splits: Sequence[Split]) -> list[PointGroups]:
+    """The occupied finer cells of each split, from one scan."""
+    grids, keys, finer = zip(*splits)
+    spaces = [grid.features for grid in grids]
+    points = _points(df, spaces)
+    if any(grid.cuts.max() > 1 for grid in grids):
+        width = max(map(len, spaces))
+        padded = (np.pad(own, [(0, 0), (0, width - own.shape[1])]).tolist() for own in keys)
+        rows = [(fit, *key) for fit, own in enumerate(padded) for key in own]
+        names = ["_fit", *(f"_parent{i}" for i in range(width))]
+        chosen = local_table(df.sparkSession, rows, ", ".join(f"{name} bigint" for name in names))
+        located = extend(points, **dict(zip(names[1:], _cell_keys(grids))))
+        points = located.join(F.broadcast(chosen), names, "left_semi")
+    return _describe(points, spaces, _cell_keys(finer))
+
+
+def draw_points(
+    counted: DataFrame, features: Features, runs: Sequence[np.ndarray], seed: int
+) -> dict[int, list[float]]:
+    """For each run's centres, a point drawn with odds of its squared distance from them.
+
+    ``counted`` has each distinct point once, with its ``_copies``. Every point waits a seeded
+    exponential time at a rate of its odds, and the first wins. Without centres all are equally far.
+    """
+    point = ", ".join(f"_x{i}" for i in range(len(features)))
+    bits = f"shiftrightunsigned(xxhash64({seed}, {max(map(len, runs))}, _fit, {point}), 11)"
+    odds = f"_copies * if(_distance < {number(math.inf)}, _distance, 1)"
+    wait = f"-ln(({bits} + 1) / {1 << 53}D) / ({odds})"
+    candidates = with_nearest(counted, [(features, run) for run in runs]).where("_distance > 0")
+    return dict(aggregate(candidates, ["_fit"], point=f"min_by(array({point}), {wait})").collect())
 
 
 def group_by_centre(
@@ -101,6 +134,16 @@ def with_nearest(df: DataFrame, fits: Sequence[tuple[Features, np.ndarray]]) ->
     )
 
 
+def _cell_keys(grids: Sequence[Grid]) -> list[str]:
+    """SQL for each coordinate of a point's cell in the grid of its ``_fit``."""
+    spaces, *layouts = zip(*grids)
+    axes = zip(*(_per_fit(vectors, max(map(len, spaces))) for vectors in layouts))
+    return [
+        f"bigint(least(floor(try_divide(_x{i} - {low}, {span}) * {cuts}), greatest({cuts} - 1, 0)))"
+        for i, (low, span, cuts) in enumerate(axes)
+    ]
+
+
 def _points(df: DataFrame, spaces: Sequence[Features]) -> DataFrame:
     """One row per complete point and ``_fit``, with coordinates _x0, _x1, ... padded by zeros."""
     coordinates = []

@@ -9,10 +9,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from segmentlab.operators import kmeans
+from segmentlab.operators import kmeans, mesh
 from segmentlab.operators.kmeans import Clustering, Spec, assign_all, fit_kmeans
 from segmentlab.operators.lloyd import first_distinct_points, iterate_from
-from tests.support.brute import check_clustering
+from tests.support.brute import best_inertia, check_clustering
 from tests.support.truth import close
 
 RANDOM = np.random.default_rng(6)
@@ -48,10 +48,34 @@ def test_fits_obey_the_laws(spark, shape):
 
 
 def test_clusters_that_a_coarse_grid_misses_are_added_from_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 2)
+    monkeypatch.setattr(kmeans, "NEW_CELLS", 2)
+    monkeypatch.setattr(mesh, "MAX_CELLS", 2)
     check_fits(spark, BLOBS, (4,))
 
 
+@pytest.mark.parametrize("max_cells", [mesh.MAX_CELLS, 0], ids=["finer cells", "all rows"])
+def test_dense_core_is_resolved_although_strays_fill_the_grid(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(mesh, "MAX_CELLS", max_cells)
+    core = spark.range(30_000_000 if max_cells else 3_000_000).selectExpr(
+        "64.5D / 128 + if(id % 2 = 0, 0.0035D, -0.0035D) AS c0",
+        "32.5D / 64 + if(id % 4 < 2, 0.007D, -0.007D) AS c1",
+    )
+    strays = np.random.default_rng(1).random((6_500, 2))
+    df = core.union(frame(spark, strays))
+    [fit] = fit_kmeans(df, {"fit": Spec(("c0", "c1"), 4)}, scaled=True).values()
+
+    corners = np.array(core.groupBy("c0", "c1").count().collect())
+    points, weights = np.vstack([corners[:, :2], strays]), np.append(corners[:, 2], [1] * 6_500)
+    assert sum(fit.inertias) <= 1.1 * best_inertia(points, 4, weights)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(kmeans, "TOLERANCE", -1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        check_fits(spark, BLOBS, (4,))
+
+
 def test_by_hand_with_each_fit_skipping_its_own_gaps(table):
     rows = [(0, 5, None), (1, nan, None), (10, 5, None), (11, None, None)]
     df = table("x int, y double, void double", *rows)

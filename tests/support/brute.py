@@ -69,21 +69,23 @@ def nearest(points, centres) -> np.ndarray:
     return np.where(np.isnan(distances[:, 0]), np.nan, distances.argmin(axis=1))
 
 
-def best_inertia(points: np.ndarray, k: int) -> float:
+def best_inertia(points: np.ndarray, k: int, copies: np.ndarray | None = None) -> float:
     """The best of ten k-means++ runs, each continued until no point changes its cluster."""
     random, inertias = np.random.default_rng(0), []
+    copies = np.ones(len(points)) if copies is None else copies
     for _ in range(10):
-        centres = [points[random.integers(len(points))]]
+        centres = [points[copies.cumsum().searchsorted(random.integers(copies.sum()), "right")]]
         while len(centres) < k:
-            odds = squared_distances(points, centres).min(axis=1)
+            odds = copies * squared_distances(points, centres).min(axis=1)
             if not odds.any():
                 return 0.0
             centres.append(points[random.choice(len(points), p=odds / odds.sum())])
         before, owner = None, nearest(points, centres)
         while not np.array_equal(before, owner):
-            centres = [points[owner == cluster].mean(axis=0) for cluster in np.unique(owner)]
+            clusters = [owner == cluster for cluster in np.unique(owner)]
+            centres = [np.average(points[own], axis=0, weights=copies[own]) for own in clusters]
             before, owner = owner, nearest(points, centres)
-        inertias.append(squared_distances(points, centres).min(axis=1).sum())
+        inertias.append(copies @ squared_distances(points, centres).min(axis=1))
     return min(inertias)
 
 
