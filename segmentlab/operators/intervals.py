@@ -1,6 +1,7 @@
 """Group means with 95% confidence intervals."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 from segmentlab.functions.sql import aggregate, extend, quoted
 from segmentlab.operators.columns import grouped_values
 from segmentlab.operators.groups import GroupFigures
+from segmentlab.operators.ordering import total_before
 from segmentlab.operators.significance import group_moments
 from segmentlab.operators.splitting import SEED
 
 NORMAL_95 = 1.96
 BLOCK_ROWS = 2_000
+SHELF_BLOCKS = 1_000
 DRAWS_AT_ONCE = 1 << 17
 
 
@@ -37,9 +40,9 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Per group: ``n``, ``mean`` and the mean's percentile bootstrap interval.
 
-    A group is hashed into blocks of about BLOCK_ROWS rows. In each resample a block draws a
-    Poisson number of its own rows, which adds up to drawing from the whole group with
-    replacement, so no task sees more than a block. A group of one block draws exactly n rows.
+    A group is hashed into blocks of about BLOCK_ROWS rows, and no task sees more than a block.
+    Each resample's n draws are divided among the blocks at random by their sizes, and a block then
+    draws that many of its own rows. That is the same as n draws from the whole group.
     Blocks and their draws depend on the values and the seed alone, not on the partitioning.
     """
     values = grouped_values(df, column, by)
@@ -62,24 +65,48 @@ def bootstrap_intervals(
     )
 
 
+def draws_before(row: int, n: int, resamples: int, seed: Sequence[int]) -> np.ndarray:
+    """For each resample, how many of its n draws from n rows hit the rows before ``row``.
+
+    The rows are halved again and again, and a range's draws divided between its halves by a
+    binomial seeded with that range. So all blocks agree on the counts without meeting.
+    """
+    low, high = 0, n
+    before, within = np.zeros(resamples, np.int64), np.full(resamples, n)
+    while low < row < high:
+        middle = (low + high) // 2
+        random = np.random.default_rng([*seed, low, high, 0])
+        first_half = random.binomial(within, (middle - low) / (high - low))
+        if row < middle:
+            high, within = middle, first_half
+        else:
+            low, before, within = middle, before + first_half, within - first_half
+    return before if row == low else before + within
+
+
 def _resample(values: DataFrame, groups: GroupFigures, resamples: int, seed: int) -> DataFrame:
     """One row per block, with the ``totals`` and numbers of its ``draws`` in every resample."""
     by = groups.by
-    place = [*map(quoted, by), f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))"]
+    counted = groups.attach(aggregate(values, [*by, "value"], copies="count(*)"))
+    numbered = extend(counted, block=f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))")
+    gathered = aggregate(
+        extend(numbered, shelf=f"block div {SHELF_BLOCKS}"),
+        [*by, "n", "shelf", "block"],
+        size="sum(copies)",
+        entries="sort_array(collect_list(struct(value, copies)))",
+    )
     blocks = extend(
-        groups.attach(aggregate(values, [*by, "value"], copies="count(*)")),
-        block=f"shiftrightunsigned(xxhash64({', '.join(place)}), 1)",
-        whole=f"n <= {BLOCK_ROWS}",
-    ).select(*by, "block", "whole", "value", "copies")
+        total_before(gathered, "size", "shelf", ["block"], "start", by),
+        group=f"shiftrightunsigned(xxhash64({', '.join([*map(quoted, by), 'n'])}), 1)",
+    )
 
     def resample_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("value")
-        random = np.random.default_rng([seed, rows["block"][0].as_py()])
-        copies = rows["copies"].to_numpy()
-        draws = np.full(resamples, copies.sum())
-        if not rows["whole"][0].as_py():
-            draws = random.poisson(draws)
-        totals = _sum_of_draws(rows["value"].to_numpy(), copies, draws, random)
+        group, n, start, size = (rows[name][0].as_py() for name in ("group", "n", "start", "size"))
+        own, copies = map(np.asarray, rows["entries"][0].values.flatten())
+        before = partial(draws_before, n=n, resamples=resamples, seed=(seed, group))
+        draws = before(start + size) - before(start)
+        random = np.random.default_rng([seed, group, start, start + size, 1])
+        totals = _sum_of_draws(own, copies, draws, random)
         keys = {name: rows[name][:1] for name in by}
         return pa.table({**keys, "totals": [totals], "draws": [draws]})
 
@@ -87,7 +114,7 @@ def _resample(values: DataFrame, groups: GroupFigures, resamples: int, seed: int
     schema = StructType([*(values.schema[name] for name in by), *sums])
     # A block is small but costly, so the partitions must not be coalesced by their size.
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = blocks.repartition(tasks, "block").groupBy(*by, "block")
+    grouped = blocks.repartition(tasks, *by, "block").groupBy(*by, "block")
     return grouped.applyInArrow(resample_block, schema)
 
 

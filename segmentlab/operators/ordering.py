@@ -1,9 +1,9 @@
-"""Numbering the rows of a table in a global order."""
+"""Numbering and summing the rows of a table in a global order."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import extend, quoted
@@ -33,3 +33,27 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     return stored.join(F.broadcast(per_range), "_range").selectExpr(
         f"_serial + _shift AS {quoted(name)}", *map(quoted, df.columns)
     )
+
+
+def total_before(
+    df: DataFrame, value: str, block: str, order: Sequence, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group, by ``block`` and ``order``.
+
+    Blocks are summed side by side and only their totals meet in one task, so a group may be of
+    any size. ``df`` is read twice and must give the same rows both times.
+    """
+
+    def before(column: str, window) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+    cell = F.struct(*by, block).alias("_cell")
+    totals = df.groupBy(*by, block).agg(F.sum(value).alias("_total"))
+    starts = totals.select(
+        cell, before("_total", Window.partitionBy(*by).orderBy(block)).alias("_start")
+    )
+    within = df.select("*", cell).withColumn(
+        name, before(value, Window.partitionBy("_cell").orderBy(*order))
+    )
+    summed = within.join(starts, "_cell").withColumn(name, F.col(name) + F.col("_start"))
+    return summed.drop("_cell", "_start")

@@ -136,3 +136,13 @@ def test_bootstrap_in_blocks_matches_resampling_the_whole_group(spark, monkeypat
         assert 0.945 <= (means < row.ci_high).mean() <= 0.995
     reshuffled = sorted(bootstrap_intervals(df.repartition(5), "x", ["name"]).collect())
     assert [row[1:] for row in reshuffled[:3]] == [close(row[1:]) for row in rows]
+
+
+@pytest.mark.parametrize("n", [7, 2_000, 2_001, 10**11])
+def test_every_resample_has_exactly_n_draws_divided_by_block_size(n):
+    edges = [0, 1, n // 3, n // 3 + 2, n]
+    draws = np.diff([intervals.draws_before(edge, n, 4_000, (77, 5)) for edge in edges], axis=0)
+    assert (draws >= 0).all() and (draws.sum(axis=0) == n).all()
+    shares = np.diff(edges) / n
+    np.testing.assert_allclose(draws.mean(axis=1), n * shares, rtol=0.06)
+    np.testing.assert_allclose(draws.var(axis=1), n * shares * (1 - shares), rtol=0.1)
