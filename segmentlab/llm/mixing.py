@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, number
-from segmentlab.llm.frames import constant, document_key, store, total_before
+from segmentlab.llm.frames import constant, document_key, store
+from segmentlab.operators.ordering import total_before
 from segmentlab.sources.storage import Folder, scratch_folder, temporary_folder, unique_name
 
 # Running totals are taken in so many blocks, of each source and of the whole training.
