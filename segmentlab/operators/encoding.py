@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from segmentlab.functions.sql import array, extend, quoted, text
 from segmentlab.operators.columns import as_number
 
-MAX_LEVELS = 10_000
-
 Term = tuple[str, ...]
 
 
@@ -26,12 +24,17 @@ class OneHotEncoder:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
-        """Learn the levels of text columns. Fails if there are too many to be categories."""
+    def fit(
+        cls, train: DataFrame, columns: Sequence[str], max_levels: int = 10_000
+    ) -> "OneHotEncoder":
+        """Learn the levels of text columns.
+
+        Each level becomes an expression of the plan, so more than ``max_levels`` are an error.
+        """
         values = train.unpivot([], [quoted(name) for name in columns], "name", "level").dropna()
-        found = values.distinct().take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"more than {MAX_LEVELS} levels in {', '.join(columns)}")
+        found = values.distinct().take(max_levels + 1)
+        if len(found) > max_levels:
+            raise ValueError(f"more than {max_levels} levels in {', '.join(columns)}")
         return cls({name: sorted(r.level for r in found if r.name == name) for name in columns})
 
     @property

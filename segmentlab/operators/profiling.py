@@ -12,7 +12,6 @@ from segmentlab.functions.sql import aggregate, array, quoted, text
 from segmentlab.operators.columns import columns_of_type, stack_numbers, value_expressions
 from segmentlab.operators.groups import with_every
 from segmentlab.operators.quantiles import summarise_columns
-from segmentlab.operators.sizing import use_all_cores
 from segmentlab.operators.skew import aggregate_in_lanes
 
 # 2**15 registers give a standard error of 0.6%.
@@ -65,7 +64,7 @@ def missing_by_row(df: DataFrame) -> DataFrame:
 
 def column_quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
     """Count, extremes and quartiles of numeric columns."""
-    summary = summarise_columns(use_all_cores(df), columns, approximate=approximate)
+    summary = summarise_columns(df, columns, approximate=approximate)
     ordered = summary.select("column_name", "n", *_FIVE_NUMBERS)
     return with_every(ordered, "column_name", columns, zero=["n"])
 

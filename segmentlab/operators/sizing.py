@@ -7,9 +7,6 @@ SMALL_BYTES = 4 << 20
 
 FEW_ROWS = 1_000_000
 
-# Below this size a file is usually a single row group, which only one task can read.
-ONE_TASK_BYTES = 16 << 20
-
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate, which takes no job, shows that ``df`` may be broadcast."""
@@ -21,12 +18,5 @@ def has_few_rows(df: DataFrame) -> bool:
     return is_small(df) or df.count() <= FEW_ROWS
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Before heavy work per row, deal out a table that a single task would otherwise process."""
-    if not SMALL_BYTES < _estimated_bytes(df) < ONE_TASK_BYTES:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

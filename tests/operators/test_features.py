@@ -4,7 +4,7 @@ from math import nan
 
 import pytest
 
-from segmentlab.operators import encoding, splitting
+from segmentlab.operators import splitting
 from segmentlab.operators.encoding import OneHotEncoder, polynomial_terms, polynomial_vector
 from segmentlab.operators.outliers import Fences, count_outside
 from segmentlab.operators.scaling import MinMaxScaler
@@ -86,10 +86,9 @@ def test_one_hot_levels_may_hold_any_text(table):
     assert [sum(row[1:]) for row in encoded.collect()] == [0, 1, 1, 1, 1]
 
 
-def test_one_hot_refuses_a_column_that_is_no_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_one_hot_refuses_a_column_that_is_no_category(spark):
     with pytest.raises(ValueError, match="more than 10 levels"):
-        OneHotEncoder.fit(spark.range(11).selectExpr("string(id) AS name"), ["name"])
+        OneHotEncoder.fit(spark.range(11).selectExpr("string(id) AS name"), ["name"], max_levels=10)
 
 
 def test_polynomial_terms(table):
