@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import quoted
 from segmentlab.operators.columns import value_expressions
-from segmentlab.operators.encoding import polynomial_terms
+from segmentlab.operators.encoding import Term, polynomial_terms
 from segmentlab.operators.regression import Design
 from segmentlab.operators.significance import group_moments
 from segmentlab.operators.skew import LANE, with_lane
@@ -27,25 +27,27 @@ def condense_measures(
     target: str,
     samples: Mapping[str, Column],
     degree: int = 1,
+    powers: bool = True,
 ) -> dict[str, Design]:
     """The design of each sample, given as a condition on the rows, from one scan.
 
     Samples may overlap. Rows that miss a feature or the target are left out. Each task factors its
     own rows, and the factors are merged in a tree (TSQR; Demmel et al., 2012).
     """
-    terms = polynomial_terms(features, degree)
-    positions = [[features.index(name) for name in term] for term in terms]
-    rows = _complete_rows(df, features, target, samples)
-    schema = "sample bigint, n bigint, factor array<double>"
-    factors = rows.mapInArrow(partial(_factor_rows, positions, len(features)), schema)
-    lanes = with_lane(factors).repartition(LANE)
-    merged = lanes.mapInArrow(partial(_merge_factors, len(terms) + 1), schema).toArrow()
-
-    totals = _Factors(len(terms) + 1)
-    totals.add_records(merged)
+    terms = polynomial_terms(features, degree, powers)
+    totals = _condense(_complete_rows(df, features, target, _numbers(samples)), features, terms)
     return {name: Design(terms, *totals.get(i)) for i, name in enumerate(samples)}
 
 
+def condense_groups(
+    df: DataFrame, features: Sequence[str], target: str, group: Column
+) -> dict[int, Design]:
+    """The linear design of each value of ``group``, a whole number with few values, ascending."""
+    terms = polynomial_terms(features, 1)
+    totals = _condense(_complete_rows(df, features, target, F.array(group)), features, terms)
+    return {number: Design(terms, *totals.get(number)) for number in sorted(totals.samples)}
+
+
 def condense_indicators(
     df: DataFrame,
     indicators: Sequence[str],
@@ -60,16 +62,16 @@ def condense_indicators(
     """
     terms = polynomial_terms(indicators, degree, powers=False)
     positions = [[indicators.index(name) for name in term] for term in terms]
-    rows = _complete_rows(df, indicators, target, samples)
-    keys = [name for name in rows.columns if name != "target"]
+    rows = _complete_rows(df, indicators, target, _numbers(samples))
+    keys = rows.columns[:-1]
     cells = group_moments(rows, "target", keys).take(MAX_COMBINATIONS + 1)
     if len(cells) > MAX_COMBINATIONS:
-        return condense_measures(df, indicators, target, samples, degree)
+        return condense_measures(df, indicators, target, samples, degree, powers=False)
 
     table = np.array(sorted(cells), float).reshape(len(cells), len(keys) + 3)
     totals = _Factors(len(terms) + 1)
     for i in range(len(samples)):
-        own = table[table[:, len(indicators) + i] == 1]
+        own = table[table[:, len(indicators)] == i]
         n, mean, variance = own[:, -3:].T
         scatter = np.append(np.zeros(len(terms)), math.sqrt(n @ variance))
         weighted = np.sqrt(n)[:, None] * _expand(own, positions, mean)
@@ -99,17 +101,30 @@ class _Factors:
             yield pa.record_batch({"sample": [sample], "n": [n], "factor": [factor.ravel()]})
 
 
+def _numbers(samples: Mapping[str, Column]) -> Column:
+    """The numbers of the samples that a row is in, and nulls for the others."""
+    return F.array(*(F.when(rule, i) for i, rule in enumerate(samples.values())))
+
+
 def _complete_rows(
-    df: DataFrame, features: Sequence[str], target: str, samples: Mapping[str, Column]
+    df: DataFrame, features: Sequence[str], target: str, samples: Column
 ) -> DataFrame:
-    """As doubles: the features, a 0/1 flag per sample, and the target."""
+    """As doubles, once for each of a row's samples: the features, that sample, and the target."""
     values = value_expressions(df)
     complete = " AND ".join(f"{values[name]} IS NOT NULL" for name in (*features, target))
     inputs = [F.expr(f"double({quoted(name)}) AS x{i}") for i, name in enumerate(features)]
-    rules = list(samples.values())
-    flags = [F.when(rule, 1.0).otherwise(0.0).alias(f"in{i}") for i, rule in enumerate(rules)]
-    wanted = df.where(complete).where(reduce(operator.or_, rules))
-    return wanted.select(*inputs, *flags, F.expr(f"double({quoted(target)}) AS target"))
+    sample = F.explode(samples.cast("array<double>")).alias("sample")
+    rows = df.where(complete).select(*inputs, sample, F.expr(f"double({quoted(target)}) AS target"))
+    return rows.where("sample IS NOT NULL")
+
+
+def _condense(rows: DataFrame, features: Sequence[str], terms: Sequence[Term]) -> _Factors:
+    positions = [[features.index(name) for name in term] for term in terms]
+    schema = "sample bigint, n bigint, factor array<double>"
+    lanes = with_lane(rows.mapInArrow(partial(_factor_rows, positions), schema)).repartition(LANE)
+    totals = _Factors(len(terms) + 1)
+    totals.add_records(lanes.mapInArrow(partial(_merge_factors, totals.width), schema).toArrow())
+    return totals
 
 
 def _expand(block: np.ndarray, positions: list[list[int]], target: np.ndarray) -> np.ndarray:
@@ -119,14 +134,14 @@ def _expand(block: np.ndarray, positions: list[list[int]], target: np.ndarray) -
 
 
 def _factor_rows(
-    positions: list[list[int]], n_features: int, batches: Iterator[pa.RecordBatch]
+    positions: list[list[int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     factors = _Factors(len(positions) + 1)
     for batch in batches:
         block = batch.to_tensor().to_numpy()
-        for sample, flags in enumerate(block[:, n_features:-1].T):
-            own = block[flags == 1]
-            factors.add(sample, len(own), _expand(own, positions, own[:, -1]))
+        for sample in np.unique(block[:, -2]):
+            own = block[block[:, -2] == sample]
+            factors.add(int(sample), len(own), _expand(own, positions, own[:, -1]))
     return factors.records()
 
 

@@ -6,7 +6,6 @@ squared error as the rows do. All degrees and penalties are therefore fitted and
 Unlike the normal equations, it stays accurate for nearly or wholly collinear terms.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,15 +17,7 @@ from pyspark.sql import functions as F
 from segmentlab.functions.sql import aggregate, array, number, quoted
 from segmentlab.operators.columns import as_number
 from segmentlab.operators.encoding import Term, term_expression
-
-log = logging.getLogger(__name__)
-
-# Directions of the design weaker than this share of the strongest count as collinear.
-RANK_TOLERANCE = 1e-12
-
-# Coordinate descent stops when no step changes the fit by more than this share of the target.
-LASSO_TOLERANCE = 1e-14
-MAX_LASSO_SWEEPS = 100_000
+from segmentlab.operators.lasso import RANK_TOLERANCE, lasso_weights
 
 MAX_TABULATED_INPUTS = 12
 
@@ -79,6 +70,11 @@ class Design:
     n: int
     factor: np.ndarray
 
+    def __add__(self, other: "Design") -> "Design":
+        """The design of the rows of both samples."""
+        factor = np.linalg.qr(np.vstack([self.factor, other.factor]), "r")
+        return Design(self.terms, self.n + other.n, factor)
+
     def least_squares(self, degree: int | None = None) -> LinearModel:
         """The best fit on the terms up to ``degree``, by default all. Degree 0 is the mean.
 
@@ -100,25 +96,15 @@ class Design:
         """The fit that minimises half the mean squared error plus alpha times the absolute weights.
 
         The intercept is free, and unused terms get a weight of exactly 0. With ``normalize`` the
-        penalty applies as if each centred term had been scaled to unit length.
+        penalty applies as if each term had been scaled to unit variance.
         """
         terms = self._terms_up_to(degree)
         inputs, target, _ = self._centred(len(terms))
-        gram, reach = inputs.T @ inputs, inputs.T @ target
-        lengths = np.sqrt(gram.diagonal())
-        penalties = self.n * alpha * (lengths if normalize else np.ones(len(lengths)))
-        slopes, negligible = np.zeros(len(lengths)), LASSO_TOLERANCE * np.linalg.norm(target)
-        for _ in range(MAX_LASSO_SWEEPS):
-            before = slopes.copy()
-            for i in np.flatnonzero(lengths):
-                pull = reach[i] - gram[i] @ slopes + gram[i, i] * slopes[i]
-                excess = abs(pull) - penalties[i]
-                used = excess > negligible * lengths[i]
-                slopes[i] = math.copysign(excess, pull) / gram[i, i] if used else 0
-            if (abs(slopes - before) * lengths <= negligible).all():
-                break
-        else:
-            log.warning("the lasso at alpha %g has not fully converged", alpha)
+        varying, slopes = inputs.any(axis=0), np.zeros(len(terms) - 1)
+        lengths = np.linalg.norm(inputs[:, varying], axis=0)
+        spreads = lengths / math.sqrt(self.n) if normalize else 1
+        penalties = self.n * alpha * spreads / lengths
+        slopes[varying] = lasso_weights(inputs[:, varying] / lengths, target, penalties) / lengths
         return self._with_intercept(terms, slopes)
 
     def lasso_objective(self, model: LinearModel, alpha: float) -> float | None:
@@ -164,11 +150,11 @@ class Design:
 def rmse_by_group(
     df: DataFrame, target: str, predictions: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The root mean squared error of each prediction column, under its name, from one scan."""
+    """The rows with a target as ``n``, and each prediction's root mean squared error by name."""
     errors = {
         name: f"sqrt(avg(pow({as_number(target)} - {quoted(name)}, 2)))" for name in predictions
     }
-    return aggregate(df, by, **errors)
+    return aggregate(df, by, n=f"count({as_number(target)})", **errors)
 
 
 def gain_percent(baseline: float | None, model: float | None) -> float | None:

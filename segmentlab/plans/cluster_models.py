@@ -18,7 +18,6 @@ from segmentlab.plans.segments import label_homes, model_inputs
 POLYNOMIAL_DEGREE = 3
 LASSO_ALPHA = 1.0
 LASSO_ALPHAS = (LASSO_ALPHA, 0.001, 0.0001)
-NORMALIZED_ALPHAS = (LASSO_ALPHA, 0.00001, 0.000001)
 
 BASELINE = "baseline_mean"
 
@@ -113,8 +112,8 @@ def lasso_cluster_model(
 
 
 def normalized_lasso_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasso on indicators scaled to unit length, so that small clusters are not handicapped."""
-    return lasso_cluster_model(spark, data_dir, NORMALIZED_ALPHAS, normalize=True)
+    """The lasso on indicators of unit variance, so that small clusters are not handicapped."""
+    return lasso_cluster_model(spark, data_dir, normalize=True)
 
 
 def polynomial_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +154,9 @@ def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_error_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's validate error in each county, to see where the clusters help."""
+    """Each model's error on the ``n`` validate homes of each county."""
     homes = load_homes(spark, data_dir, (*PREDICTORS, "county"))
     scored = add_predictions(ENCODER.transform(label_homes(homes)))
     named = scored.withColumnsRenamed({column: name for name, column in PREDICTIONS.items()})
     errors = rmse_by_group(sample_rows(named, "validate"), TARGET, list(PREDICTIONS), by=["county"])
-    return errors.unpivot("county", list(PREDICTIONS), "model", "rmse_validate")
+    return errors.unpivot(["county", "n"], list(PREDICTIONS), "model", "rmse_validate")

@@ -75,11 +75,11 @@ def test_lasso_cluster_model(spark, data_dir, labelled_train):
 def test_normalized_lasso_cluster_model(spark, data_dir, labelled_train):
     rows = cluster_models.normalized_lasso_cluster_model(spark, data_dir).collect()
     inputs = labelled_train[NINE]
-    lengths = np.linalg.norm(inputs - inputs.mean(), axis=0)
-    for alpha in cluster_models.NORMALIZED_ALPHAS:
+    spreads = inputs.std(ddof=0).to_numpy()
+    for alpha in (1, 0.001, 0.0001):
         intercept, *slopes = weights_of([row for row in rows if row.alpha == alpha], NINE)
-        weights = [intercept, *(slopes * lengths)]
-        brute.check_lasso(inputs / lengths, labelled_train.logerror, weights, alpha)
+        weights = [intercept, *(slopes * spreads)]
+        brute.check_lasso(inputs / spreads, labelled_train.logerror, weights, alpha)
 
 
 def test_polynomial_cluster_model(spark, data_dir, labelled, labelled_train):
@@ -145,8 +145,8 @@ def test_model_report_and_its_rerun_from_the_saved_extract(
 def test_model_error_by_county(spark, data_dir, truth, scored):
     validate = scored.assign(county=truth.homes.county).query("split == 'validate'")
     rows = cluster_models.model_error_by_county(spark, data_dir).collect()
-    assert {(row.county, row.model): row.rmse_validate for row in rows} == {
-        (county, model): close(brute.rmse(own.logerror, own[column]))
+    assert {(row.county, row.model): (row.n, row.rmse_validate) for row in rows} == {
+        (county, model): (len(own), close(brute.rmse(own.logerror, own[column])))
         for county, own in validate.groupby("county")
         for model, column in cluster_models.PREDICTIONS.items()
     }

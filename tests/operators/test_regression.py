@@ -9,9 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from segmentlab.operators import condensing
+from segmentlab.operators import condensing, lasso
 from segmentlab.operators.condensing import condense_indicators, condense_measures
-from segmentlab.operators.regression import gain_percent, rmse_by_group
+from segmentlab.operators.regression import Design, gain_percent, rmse_by_group
 from tests.support import brute
 from tests.support.truth import close
 
@@ -34,7 +34,7 @@ def test_by_hand(table):
     assert design.lasso(0.5).weights == close([1.5, 0.4])
     assert design.lasso(1).weights == [close(2.5), 0]
     scored = df.dropna().withColumn("line", line.prediction())
-    assert rmse_by_group(scored, "y", ["line"]).first() == (close(0.45**0.5),)
+    assert rmse_by_group(scored, "y", ["line"]).first() == (4, close(0.45**0.5))
 
 
 def test_without_rows_everything_is_null(table):
@@ -90,6 +90,54 @@ def test_indicator_fit_equals_the_fit_on_all_rows(spark, monkeypatch, limit):
     assert design.rmse(model) == close(brute.rmse(target, expected))
 
 
+def test_both_ways_of_condensing_indicators_give_the_same_model(spark, monkeypatch):
+    random = np.random.default_rng(11)
+    inputs = random.integers(2, size=(500, 3))
+    df = frame(spark, inputs, inputs[:, 0] + random.normal(size=500))
+    by_combination = design_of(df, 3, condense_indicators).least_squares()
+    monkeypatch.setattr(condensing, "MAX_COMBINATIONS", 1)
+    by_row = design_of(df, 3, condense_indicators).least_squares()
+    assert len(by_row.terms) == 8
+    assert (by_row.terms, by_row.weights) == (by_combination.terms, close(by_combination.weights))
+
+
+def repeated_rows(inputs, target, copies):
+    """The design of rows that each occur so many times."""
+    rows = np.column_stack([brute.design(inputs), target]) * np.sqrt(copies)[:, None]
+    factor = np.linalg.qr(np.vstack([rows, np.zeros((rows.shape[1],) * 2)]), "r")
+    return Design([(), *zip("abcdefghij"[: len(inputs[0])])], int(sum(copies)), factor)
+
+
+def test_lasso_tells_nearly_equal_inputs_apart():
+    copies = np.array([10_000_000, 9_999_995, 5])
+    design = repeated_rows([[0, 0], [1, 1], [0, 1]], [0, 0.02, 0.02], copies)
+    assert design.lasso(1e-4).weights[1:] == [0, close(0.02 - 1e-4 / 0.25)]
+
+
+def test_lasso_is_optimal_on_random_singular_designs():
+    random = np.random.default_rng(12)
+    for rows in [*range(1, 15)] * 20:
+        inputs, target = random.integers(2, size=(rows, 9)), random.normal(size=rows).round(1)
+        design = repeated_rows(inputs, target, np.ones(rows))
+        for alpha in (0.1, 1e-3, 1e-7, 0):
+            brute.check_lasso(inputs, target, design.lasso(alpha).weights, alpha)
+
+
+def test_an_unfinished_lasso_is_an_error(monkeypatch):
+    monkeypatch.setattr(lasso, "STEPS_PER_INPUT", 0)
+    with pytest.raises(ArithmeticError, match="minimum"):
+        repeated_rows([[0], [1]], [0, 1], np.ones(2)).lasso(0.01)
+
+
+def test_repeating_all_rows_leaves_normalised_weights_unchanged():
+    random = np.random.default_rng(13)
+    inputs = random.random((200, 4)) < [0.5, 0.1, 0.02, 0.3]
+    target = inputs @ [0.02, 0.03, 0.1, 0] + random.normal(0, 0.01, 200)
+    once, often = (repeated_rows(inputs, target, np.full(200, copies)) for copies in (1, 10_000))
+    weights = once.lasso(0.001, normalize=True).weights
+    assert all(weights[1:4]) and often.lasso(0.001, normalize=True).weights == close(weights)
+
+
 @pytest.mark.parametrize("normalize", [False, True])
 def test_lasso_agrees_with_mllib(spark, normalize):
     random, n, alpha = np.random.default_rng(10), 400, 0.01
@@ -98,7 +146,7 @@ def test_lasso_agrees_with_mllib(spark, normalize):
     theirs = LinearRegression(
         labelCol="y",
         elasticNetParam=1,
-        regParam=alpha * n**0.5 if normalize else alpha,
+        regParam=alpha,
         standardization=normalize,
         tol=1e-12,
     ).fit(VectorAssembler(inputCols=list("abc"), outputCol="features").transform(df))
