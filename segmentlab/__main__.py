@@ -22,9 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     folders = {name: path for name in ("out_dir", "cache_dir") if (path := getattr(options, name))}
     try:
         job = pkgutil.resolve_name(f"segmentlab.{options.job}")
-        inspect.signature(job).bind(spark=None, data_dir=options.data_dir, **folders)
+        signature = inspect.signature(job)
+        signature.bind(spark=None, data_dir=options.data_dir, **folders)
     except (AttributeError, TypeError, ValueError) as error:
         parser.error(f"cannot run {options.job}: {error}")
+    if "out_dir" in signature.parameters and not options.out_dir:
+        parser.error(f"cannot run {options.job}: it writes tables, so it needs --out-dir")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("segmentlab").setLevel(logging.INFO)

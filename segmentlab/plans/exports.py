@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.plans.extract import home_extract
 from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
+from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import Folder, output_folder
 from segmentlab.sources.tables import EXPORT_LINES, read_table
 
@@ -50,7 +51,7 @@ def load_exports(lines: DataFrame, out: Folder) -> DataFrame:
 
     The partition ``status=bad`` is the quarantine.
     """
-    stored = out.write_table("lines", sort_out_lines(lines), partition_by=["status"])
+    stored = save_table(out / "lines", sort_out_lines(lines), partition_by=["status"])
     log.info("export lines: %s", aggregate(stored, [], **_LINE_COUNTS).first().asDict())
     return stored.where("status = 'good'").select(*EXPORT_SCHEMA, "file_name")
 

@@ -27,6 +27,7 @@ from segmentlab.plans.extract import (
     home_extract,
 )
 from segmentlab.session import concurrently
+from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import materialize, output_folder, temporary_folder
 from segmentlab.sources.tables import Sources, read_sources
 
@@ -141,14 +142,14 @@ def tidy_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write the cleaned extract with all remaining columns, and return those it always has."""
     with temporary_folder(spark) as scratch:
         tidied = tidy(home_extract(spark, data_dir), scratch.hold)
-        return output_folder(spark, out_dir).write_table("tidy", tidied).select(*TIDY_COLUMNS)
+        return save_table(output_folder(spark, out_dir) / "tidy", tidied).select(*TIDY_COLUMNS)
 
 
 def prepare_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the cleaned homes with county, degrees, age and value per square foot."""
     with temporary_folder(spark) as scratch:
         prepared = prepare(home_extract(spark, data_dir), scratch.hold)
-        homes = output_folder(spark, out_dir).write_table("homes", prepared)
+        homes = save_table(output_folder(spark, out_dir) / "homes", prepared)
     log.info("after preparing: %d rows, %d columns", homes.count(), len(homes.columns))
     return homes
 

@@ -1,6 +1,7 @@
 """Whole studies, each one entry point from the source tables to its findings.
 
 All three start from the extract saved in ``cache_dir``, and build it only if it is not there.
+A report that was stopped resumes in its ``out_dir``, and a finished one gets a new edition there.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,7 +28,8 @@ from segmentlab.plans.segmenter import ENCODER, Segmenter
 from segmentlab.plans.segments import cluster_grids, error_by_cluster, label_homes
 from segmentlab.plans.sweeps import LocationSweep, elbow_table
 from segmentlab.session import concurrently
-from segmentlab.sources.storage import Folder, materialize, output_folder
+from segmentlab.sources.saved import Edition
+from segmentlab.sources.storage import materialize, output_folder
 
 TESTED_SEGMENTATIONS = ("bedbath", "bedbathsqft", "latlong")
 
@@ -56,7 +58,7 @@ def exploration_report(
         "cluster_scatter": lambda: cluster_grids(segmenter.transform(train)),
         "verdicts": lambda: _segment_verdicts(train, segmenter),
     }
-    return _write_tables(output_folder(spark, out_dir), tables)["verdicts"]
+    return _finish(spark, Edition(output_folder(spark, out_dir)), tables)
 
 
 def trimmed_exploration(
@@ -67,9 +69,9 @@ def trimmed_exploration(
     Writes the chart tables, the sample sizes before and after trimming, and the three samples
     with their cluster labels. Everything is fitted on the trimmed train sample.
     """
-    out = output_folder(spark, out_dir)
+    edition = Edition(output_folder(spark, out_dir))
     homes = _acquire_homes(spark, data_dir, cache_dir)
-    samples = out.write_table("samples", label_homes(trim(homes)), partition_by=["split"])
+    samples = edition.table("samples", lambda: label_homes(trim(homes)), partition_by=["split"])
     train = sample_rows(samples, "train")
     tables = {
         "verdicts": lambda: _location_verdicts(train),
@@ -80,7 +82,7 @@ def trimmed_exploration(
         "cluster_boxes": lambda: BoxPlot(train, TARGET, ["cluster_bedbath"]).summary(),
         "sample_sizes": lambda: _size_changes(homes, samples),
     }
-    return _write_tables(out, tables)["verdicts"]
+    return _finish(spark, edition, tables)
 
 
 def _acquire_homes(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
@@ -116,9 +118,10 @@ def _size_changes(homes: DataFrame, trimmed: DataFrame) -> DataFrame:
     return local_table(homes.sparkSession, rows, "split string, n_before bigint, n_after bigint")
 
 
-def _write_tables(
-    out: Folder, tables: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Build and write independent tables side by side, and return them as stored."""
-    stored = concurrently(out.spark, lambda name: out.write_table(name, tables[name]()), tables)
-    return dict(zip(tables, stored))
+def _finish(
+    spark: SparkSession, edition: Edition, tables: Mapping[str, Callable[[], DataFrame]]
+) -> DataFrame:
+    """Build and save a report's independent tables side by side, and return its verdicts."""
+    stored = concurrently(spark, lambda name: edition.table(name, tables[name]), tables)
+    edition.finish()
+    return dict(zip(tables, stored))["verdicts"]

@@ -21,6 +21,7 @@ from segmentlab.operators.profiling import (
 )
 from segmentlab.operators.snapshot import join_lookups
 from segmentlab.operators.splitting import sample_rows, split_by_key
+from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import output_folder
 from segmentlab.sources.tables import PARCELS, read_code_lists, read_table
 
@@ -74,7 +75,7 @@ def drop_by_completeness(
     parcels = _raw_roll(spark, data_dir)
     kept, report = keep_complete_enough(parcels, column_share, row_share)
     if kept.columns:
-        output_folder(spark, out_dir).write_table("complete_parcels", kept)
+        save_table(output_folder(spark, out_dir) / "complete_parcels", kept)
     else:
         log.warning("no column is complete enough, so there is no table to write")
     return report
@@ -93,7 +94,7 @@ def approx_outlier_fences(
     parcels = _raw_roll(spark, data_dir)
     train = sample_rows(split_by_key(parcels, "parcelid"), "train")
     fences = Fences.fit(train, FENCED_COLUMNS, STANDARD_FACTOR, approximate=True)
-    output_folder(spark, out_dir).write_table("parcels_within_fences", fences.remove(parcels))
+    save_table(output_folder(spark, out_dir) / "parcels_within_fences", fences.remove(parcels))
     return count_outside(parcels, fences).drop("k", "iqr")
 
 
@@ -110,7 +111,7 @@ def one_hot_descriptions(
     columns = [f"{subject}desc" for subject in CLIMATE_SUBJECTS]
     encoder = OneHotEncoder.fit(sample_rows(parcels, "train"), columns)
     names = local_table(spark, enumerate(encoder.names), "position int, name string")
-    output_folder(spark, out_dir).write_table("indicator_names", names)
+    save_table(output_folder(spark, out_dir) / "indicator_names", names)
     indicators = encoder.vector().alias("indicators", metadata={"names": encoder.names})
     return parcels.select("parcelid", "split", *columns, indicators)
 

@@ -22,6 +22,7 @@ from segmentlab.operators.splitting import (
 from segmentlab.plans.extract import home_extract
 from segmentlab.plans.preparation import FEATURES, HOME_KEY, MEASURES, prepare
 from segmentlab.plans.segmenter import LOCATION
+from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import materialize, output_folder, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ def split_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write samples of about 56, 24 and 20 percent of the homes, and return each home's sample."""
     with temporary_folder(spark) as scratch:
         homes = read_homes(spark, data_dir, scratch.hold)
-        stored = output_folder(spark, out_dir).write_table("samples", homes, partition_by=["split"])
+        stored = save_table(output_folder(spark, out_dir) / "samples", homes, partition_by=["split"])
     report_sizes(stored, "split")
     return stored.select(*HOME_KEY, "split")
 

@@ -14,7 +14,7 @@ from segmentlab.plans.extract import single_family_parcels
 from segmentlab.plans.preparation import TARGET, derive_size_and_place
 from segmentlab.plans.samples import load_train
 from segmentlab.plans.segmenter import ENCODER, LABEL_COLUMNS, PREDICTORS, ROOMS, Segmenter
-from segmentlab.sources.saved import load_or_fit
+from segmentlab.sources.saved import load_or_fit, save_table
 from segmentlab.sources.storage import output_folder
 from segmentlab.sources.tables import PARCELS, SALES, read_code_lists, read_table
 
@@ -93,4 +93,4 @@ def score_unsold_homes(
     sold = read_table(spark, data_dir, SALES).select("parcelid").distinct()
     unsold = read_scorable_parcels(spark, data_dir).join(sold, "parcelid", "left_anti")
     scored = scorer.transform(unsold).select("parcelid", *LABEL_COLUMNS, "prediction")
-    return output_folder(spark, out_dir).write_table("scored_parcels", scored)
+    return save_table(output_folder(spark, out_dir) / "scored_parcels", scored)

@@ -13,7 +13,7 @@ from segmentlab.plans.exploration import SCATTER_BINS
 from segmentlab.plans.preparation import HOME_KEY, TARGET
 from segmentlab.plans.samples import load_homes, load_train
 from segmentlab.plans.segmenter import ENCODER, LABEL_COLUMNS, PREDICTORS, Segmenter
-from segmentlab.sources.saved import save_fitted
+from segmentlab.sources.saved import save_fitted, save_table
 from segmentlab.sources.storage import output_folder
 
 CLUSTER_PANELS = (
@@ -97,7 +97,7 @@ def cluster_box_summary(
     train = load_train(spark, data_dir)
     segmenter = Segmenter.fit(train, ["bedbath"])
     boxes = BoxPlot(segmenter.transform(train), TARGET, ["cluster_bedbath"])
-    output_folder(spark, out_dir).write_table("beyond_whiskers", boxes.beyond_whiskers())
+    save_table(output_folder(spark, out_dir) / "beyond_whiskers", boxes.beyond_whiskers())
     named = zip(segmenter.labels["bedbath"], segmenter.clusterings["bedbath"].centres)
     centres = local_table(spark, named, "cluster_bedbath string, centre array<double>")
     return centres.join(boxes.summary(), "cluster_bedbath")

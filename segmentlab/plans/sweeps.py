@@ -22,6 +22,7 @@ from segmentlab.plans.preparation import HOME_KEY, TARGET, derive_size_and_place
 from segmentlab.plans.samples import FENCED_MEASURES, load_train, scale, trim
 from segmentlab.plans.segmenter import LOCATION
 from segmentlab.plans.segments import centre_table
+from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import output_folder
 from segmentlab.sources.tables import PARCELS, read_table
 
@@ -159,4 +160,4 @@ def repeatable_location_centres(spark: SparkSession, data_dir: str, k: int = 4)
 
 def _write_members(homes: DataFrame, fits: Mapping[str, Clustering], out_dir: str | None) -> None:
     members = assign_all(homes, {f"cluster_{name}": fit for name, fit in fits.items()})
-    output_folder(homes.sparkSession, out_dir).write_table("clustered_homes", members)
+    save_table(output_folder(homes.sparkSession, out_dir) / "clustered_homes", members)

@@ -1,22 +1,20 @@
-"""Saving a costly table or a fitted model once, and reading it ever after."""
+"""Saving tables and fitted models in versions, so that any job can be stopped and run again."""
 
-import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from segmentlab.sources.storage import Folder, unique_name
+from segmentlab.functions.sql import quoted
+from segmentlab.sources.storage import Folder, Manifests, unique_name
 
 log = logging.getLogger(__name__)
 
 Fitted = TypeVar("Fitted")
 
-MANIFEST = "manifest.json"
-
 # Quotes are doubled and outer blanks kept, where Spark's defaults would escape and trim.
 CSV_DIALECT = {
     "header": "true",
@@ -48,50 +46,87 @@ def read_csv(
     return reader.options(**options).csv(path, schema)
 
 
-def load_or_build(
-    folder: Folder, build: Callable[[], DataFrame], file_format: str = "parquet"
+def save_table(
+    folder: Folder, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the table saved in ``folder``; if there is none, build and save it first.
+    """Save a new version of the table in ``folder``, and return its stored rows.
 
     Each attempt writes to a subfolder of its own, and a manifest that names it and its schema is
-    written last. An interrupted save is therefore never read. A complete one never expires.
-    CSV has no empty text apart from null, so only Parquet gives back exactly what was built.
+    written last. An interrupted save is therefore never read, and a rerun overwrites nothing.
+    CSV has no empty text apart from null, so only Parquet gives back exactly what was saved.
     """
-    if file_format not in ("parquet", "csv"):
-        raise ValueError(f"cannot save as {file_format}")
-    if folder.holds(MANIFEST):
-        log.info("reading the table saved in %s", folder.path)
+    attempt = f"save-{unique_name()}"
+    if file_format == "parquet":
+        folder.write_table(attempt, df, partition_by)
+    elif file_format == "csv" and not partition_by:
+        write_csv(df, (folder / attempt).path)
     else:
-        log.info("no complete save in %s; building it", folder.path)
-        _save(folder, build(), file_format)
+        raise ValueError(f"cannot save as {file_format}, partitioned by {list(partition_by)}")
+    manifest = {"folder": attempt, "format": file_format, "schema": df.schema.jsonValue()}
+    Manifests(folder).commit(manifest)
+    return _read_saved(folder, manifest)
+
+
+def load_table(folder: Folder) -> DataFrame:
+    """The latest complete version of the table saved in ``folder``."""
+    return _read_saved(folder, Manifests(folder).read())
 
-    manifest = json.loads(folder.read_text(MANIFEST))
-    path, schema = (folder / manifest["folder"]).path, StructType.fromJson(manifest["schema"])
-    if manifest["format"] == "csv":
-        # Left to guess the line ending, the reader would rewrite line breaks inside fields.
-        return read_csv(folder.spark, path, schema, lineSep="\n")
-    return folder.spark.read.schema(schema).parquet(path)
+
+def load_or_build(
+    folder: Folder, build: Callable[[], DataFrame], file_format: str = "parquet"
+) -> DataFrame:
+    """Read the table saved in ``folder``; if there is none, build and save it. It never expires."""
+    if Manifests(folder).count():
+        log.info("reading the table saved in %s", folder.path)
+        return load_table(folder)
+    log.info("no complete save in %s; building it", folder.path)
+    return save_table(folder, build(), file_format=file_format)
+
+
+class Edition:
+    """Tables in subfolders of ``folder`` that belong together, such as those of a report.
+
+    Until an edition is finished, a rerun takes it up and builds only the tables that it lacks.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder, self._finished = folder, Manifests(folder / "_editions")
+        self._previous = self._finished.read() if self._finished.count() else {}
+        self._versions = {}
+
+    def table(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """This edition's version of a table, built and saved unless an earlier attempt did that."""
+        versions = Manifests(self._folder / name)
+        if versions.count() <= self._previous.get(name, 0):
+            save_table(versions.folder, build(), partition_by)
+        self._versions[name] = versions.count()
+        return load_table(versions.folder)
+
+    def finish(self) -> None:
+        """Record which versions make up the edition. The next run starts a new one."""
+        self._finished.commit(self._previous | self._versions)
 
 
 def save_fitted(folder: Folder, name: str, fitted: object) -> None:
-    """Save a dataclass of fitted state as JSON, which keeps every digit of its numbers."""
-    folder.write_text(f"{name}.json", json.dumps(asdict(fitted)))
+    """Save a new version of a dataclass of fitted state as JSON, which keeps every digit."""
+    Manifests(folder / name).commit(asdict(fitted))
 
 
 def load_or_fit(
     folder: Folder, name: str, fit: Callable[[], Fitted], restore: Callable[[Mapping], Fitted]
 ) -> Fitted:
     """Restore the state saved under ``name``; if there is none, fit and save it first."""
-    if not folder.holds(f"{name}.json"):
+    saved = Manifests(folder / name)
+    if not saved.count():
         save_fitted(folder, name, fit())
-    return restore(json.loads(folder.read_text(f"{name}.json")))
+    return restore(saved.read())
 
 
-def _save(folder: Folder, df: DataFrame, file_format: str) -> None:
-    attempt = f"save-{unique_name()}"
-    if file_format == "csv":
-        write_csv(df, (folder / attempt).path)
-    else:
-        folder.write_table(attempt, df)
-    manifest = {"folder": attempt, "format": file_format, "schema": df.schema.jsonValue()}
-    folder.write_text(MANIFEST, json.dumps(manifest))
+def _read_saved(folder: Folder, manifest: Mapping) -> DataFrame:
+    path, schema = (folder / manifest["folder"]).path, StructType.fromJson(manifest["schema"])
+    if manifest["format"] == "csv":
+        # Left to guess the line ending, the reader would rewrite line breaks inside fields.
+        return read_csv(folder.spark, path, schema, lineSep="\n")
+    return folder.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))

@@ -3,14 +3,19 @@
 Nothing here overwrites. The only folders ever removed are the scratch folders made here.
 """
 
+import json
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def unique_name() -> str:
     """A file name that no other attempt, run or application will use."""
@@ -40,6 +45,15 @@ class Folder:
         names = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_paths(self) -> list[str]:
+        """All that lies below the folder under a name that Spark's readers pass over."""
+        files, hidden, level = _locate(self)[0], [], self
+        while files.globStatus(_locate(level / "*")[1]):
+            found = files.globStatus(_locate(level / "[_.]*")[1])
+            hidden += [status.getPath().toString() for status in found]
+            level /= "*"
+        return sorted(path for path in hidden if not path.endswith(("/_SUCCESS", ".crc")))
+
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or subfolder of that name."""
         files, path = _locate(self / name)
@@ -84,6 +98,35 @@ class Folder:
         return self.write_table(unique_name(), df)
 
 
+@dataclass(frozen=True)
+class Manifests:
+    """Small JSON files that are numbered from 1. Writing the next one commits a new version."""
+
+    folder: Folder
+
+    def count(self) -> int:
+        """The latest number, found by bisection so that a long history is never listed."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=self._lacks)
+
+    def read(self, version: int | None = None) -> dict:
+        """One manifest, by default the latest."""
+        return json.loads(self.folder.read_text(self._name(version or self.count())))
+
+    def commit(self, manifest: Mapping, version: int | None = None) -> None:
+        """Write a manifest, by default the next. Fails if another writer has taken its number."""
+        self.folder.write_text(self._name(version or self.count() + 1), json.dumps(manifest))
+
+    def _lacks(self, version: int) -> bool:
+        return not self.folder.holds(self._name(version))
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010}.json"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder under ``spark.checkpoint.dir`` that goes when the application ends."""
     folder = Folder(spark, _checkpoint_root(spark)) / f"segmentlab-{unique_name()}"
@@ -107,7 +150,11 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder that the caller named, or else a new scratch folder."""
-    return Folder(spark, str(path)) if path else scratch_folder(spark)
+    if path:
+        return Folder(spark, str(path))
+    folder = scratch_folder(spark)
+    log.warning("no folder was named; %s is used, and goes when the application ends", folder.path)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

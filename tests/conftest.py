@@ -8,6 +8,7 @@ import pytest
 
 from segmentlab.operators.groups import local_table
 from segmentlab.session import build_session
+from segmentlab.sources.saved import load_table
 from segmentlab.sources.storage import Folder
 from tests.support.town import build_town, write_tables
 from tests.support.truth import Truth
@@ -65,6 +66,12 @@ def table(spark):
     return lambda schema, *rows: local_table(spark, rows, schema)
 
 
+@pytest.fixture
+def saved(spark, tmp_path):
+    """Read a table that a job has saved in the test's folder."""
+    return lambda name: load_table(Folder(spark, str(tmp_path / name)))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""

@@ -3,9 +3,10 @@
 import pandas as pd
 import pytest
 
-from segmentlab.plans.segmenter import INDICATORS, SEGMENTATIONS
+from segmentlab.plans.segmenter import INDICATORS
 from segmentlab.plans.segments import cluster_centres
 from tests.support import brute
+from tests.support.study import SEGMENTATIONS
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,14 @@
 """The clustering jobs obey the laws of k-means and agree with each other."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from segmentlab.operators.kmeans import Clustering
 from segmentlab.plans import segments, sweeps
-from segmentlab.plans.segmenter import LOCATION, SEGMENTATIONS, name_clusters
-from tests.support import brute
+from segmentlab.plans.segmenter import name_clusters
+from tests.support import brute, charts
+from tests.support.study import LOCATION, SEGMENTATIONS, UNSCALED_SEGMENTATIONS
 from tests.support.truth import by_home, close
 
 
@@ -50,7 +49,7 @@ def test_cluster_anova(spark, data_dir, truth, centres):
     rows = segments.cluster_anova(spark, data_dir).collect()
     assert len(rows) == 13
     for row in rows:
-        points = scaled_train(truth, SEGMENTATIONS[row.segmentation].features)
+        points = scaled_train(truth, SEGMENTATIONS[row.segmentation][0])
         owner = brute.nearest(points, centres[row.segmentation])
         errors = truth.train.logerror[owner == row.cluster]
         assert (row.centre, row.n) == (centres[row.segmentation][row.cluster], len(errors))
@@ -59,68 +58,35 @@ def test_cluster_anova(spark, data_dir, truth, centres):
 
 
 def test_cluster_scatter_bins(spark, data_dir, labelled_train):
-    def bins(name):
-        values = labelled_train[name]
-        return np.floor(50 * (values - values.min()) / (values.max() - values.min())).clip(upper=49)
-
-    expected = [
-        (hue.removeprefix("cluster_"), x, y, *cell, n)
-        for x, y, hue in segments.CLUSTER_PANELS
-        for cell, n in labelled_train.groupby([bins(x), bins(y), hue]).size().items()
-    ]
-    assert sorted(segments.cluster_scatter_bins(spark, data_dir).collect()) == sorted(expected)
+    charts.check_cluster_scatter(segments.cluster_scatter_bins(spark, data_dir), labelled_train)
 
 
 def test_cluster_histograms(spark, data_dir, labelled_train):
-    expected = []
-    for label, errors in labelled_train.groupby("cluster_bedbath").logerror:
-        low, span, n = errors.min(), errors.max() - errors.min(), len(errors)
-        iqr = errors.quantile(0.75) - errors.quantile(0.25)
-        bins = math.ceil(max(math.log2(n) + 1, span / (2 * iqr / n ** (1 / 3))))
-        counts = np.floor(bins * (errors - low) / span).clip(upper=bins - 1).value_counts()
-        edges = np.linspace(low, low + span, bins + 1)
-        expected += [
-            (label, i, bins, close(edges[int(i)]), close(edges[int(i) + 1]), count)
-            for i, count in counts.sort_index().items()
-        ]
-    assert sorted(segments.cluster_histograms(spark, data_dir).collect()) == expected
-
-
-def test_cluster_box_summary(spark, data_dir, labelled_train, centres, tmp_path):
-    rows = segments.cluster_box_summary(spark, data_dir, tmp_path).collect()
-    beyond = spark.read.parquet(f"{tmp_path}/beyond_whiskers").toPandas()
+    charts.check_cluster_histograms(segments.cluster_histograms(spark, data_dir), labelled_train)
+
+
+def test_cluster_box_summary(spark, data_dir, labelled_train, centres, tmp_path, saved):
+    boxes = segments.cluster_box_summary(spark, data_dir, tmp_path)
     named = dict(zip(["low", "mid", "high"], centres["bedbath"]))
-    assert {row.cluster_bedbath: row.centre for row in rows} == named
-    for row in rows:
-        errors = labelled_train.logerror[labelled_train.cluster_bedbath == row.cluster_bedbath]
-        q1, median, q3 = errors.quantile([0.25, 0.5, 0.75])
-        below, above = errors < q1 - 1.5 * (q3 - q1), errors > q3 + 1.5 * (q3 - q1)
-        whiskers = errors[~below].min(), errors[~above].max()
-        assert row[2:] == close((len(errors), q1, median, q3, *whiskers, sum(below), sum(above)))
-        written = beyond.logerror[beyond.cluster_bedbath == row.cluster_bedbath]
-        assert sorted(written) == sorted(errors[below | above])
+    assert {row.cluster_bedbath: row.centre for row in boxes.collect()} == named
+    beyond = saved("beyond_whiskers").toPandas().groupby("cluster_bedbath").logerror
+    assert dict(beyond.apply(sorted)) == charts.check_cluster_boxes(boxes, labelled_train)
 
 
 def test_location_sweeps(spark, data_dir, truth):
-    members = by_home(sweeps.location_cluster_sweep(spark, data_dir))
+    members = sweeps.location_cluster_sweep(spark, data_dir)
+    centres = charts.check_location_clusters(members, truth.train)
     tests = sweeps.location_anova_sweep(spark, data_dir).collect()
-    assert sorted(row.k for row in tests) == sorted(set(members.k)) == [3, 4, 5, 6, 7, 8]
-    points = scaled_train(truth, LOCATION)
+    assert {row.k: row.centres for row in tests} == centres
     for row in tests:
-        brute.check_clustering(points, row.centres, row.k)
-        own, owner = members[members.k == row.k], brute.nearest(points, row.centres)
-        assert list(own.parcelid) == list(truth.train.parcelid)
-        assert list(own.cluster) == list(owner)
-        np.testing.assert_allclose(own[list(LOCATION)], points)
-        own_centres = own[["centre_latitude", "centre_longitude"]]
-        np.testing.assert_array_equal(own_centres, np.array(row.centres)[own.cluster])
+        owner = brute.nearest(scaled_train(truth, LOCATION), row.centres)
         assert (row.n, *row[3:]) == brute.anova(truth.train.logerror, owner)
 
 
-def test_unscaled_clusters(spark, data_dir, truth, tmp_path):
+def test_unscaled_clusters(spark, data_dir, truth, tmp_path, saved):
     rows = sorted(sweeps.unscaled_clusters(spark, data_dir, tmp_path).collect())
-    written, train = by_home(spark.read.parquet(f"{tmp_path}/clustered_homes")), truth.trimmed_train
-    for name, (features, k) in sweeps.UNSCALED_SEGMENTATIONS.items():
+    written, train = by_home(saved("clustered_homes")), truth.trimmed_train
+    for name, (features, k) in UNSCALED_SEGMENTATIONS.items():
         own, points = [row for row in rows if row.segmentation == name], train[list(features)]
         brute.check_cluster_rows(points, own, k)
         owner = brute.nearest(points, [row.centre for row in own])
@@ -129,9 +95,9 @@ def test_unscaled_clusters(spark, data_dir, truth, tmp_path):
         assert [row.mean_logerror for row in own] == close(list(means))
 
 
-def test_target_cluster_sweep(spark, data_dir, truth, tmp_path):
+def test_target_cluster_sweep(spark, data_dir, truth, tmp_path, saved):
     rows = sorted(sweeps.target_cluster_sweep(spark, data_dir, tmp_path).collect())
-    written, train = by_home(spark.read.parquet(f"{tmp_path}/clustered_homes")), truth.trimmed_train
+    written, train = by_home(saved("clustered_homes")), truth.trimmed_train
     inputs = brute.scaled(train, train, ["age", "sq_ft"]).assign(logerror=train.logerror)
     for name, features in sweeps.TARGET_SEGMENTATIONS.items():
         for k in range(3, 9):
@@ -142,13 +108,7 @@ def test_target_cluster_sweep(spark, data_dir, truth, tmp_path):
 
 
 def test_elbow_curve(spark, data_dir, truth):
-    rows = sweeps.elbow_curve(spark, data_dir).collect()
-    assert len({row[:2] for row in rows}) == len(rows) == 18
-    for row in rows:
-        points = truth.trimmed_train[list(sweeps.UNSCALED_SEGMENTATIONS[row.segmentation].features)]
-        _, inertias = brute.check_clustering(points, row.centres, row.k)
-        total = points.var(ddof=0).sum() * len(points)
-        assert (row.n, row.total_ss, row.inertia) == close((len(points), total, sum(inertias)))
+    charts.check_elbow_curves(sweeps.elbow_curve(spark, data_dir), truth.trimmed_train)
 
 
 def test_repeatable_location_centres(spark, data_dir, truth):

@@ -17,7 +17,11 @@ def test_command_line_writes_the_result(spark, data_dir, truth, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["plans.roll.no_such_job", "data"], ["plans.roll.nulls_by_row", "data", "--out-dir", "out"]],
+    [
+        ["plans.roll.no_such_job", "data"],
+        ["plans.roll.nulls_by_row", "data", "--out-dir", "out"],
+        ["plans.exports.csv_typed_load", "data"],
+    ],
 )
 def test_command_line_rejects_what_no_job_takes(arguments, capsys):
     with pytest.raises(SystemExit):

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from segmentlab.plans import cluster_models, measure_models, reports, samples_sql, scoring
-from segmentlab.plans.segmenter import INDICATORS, LABEL_COLUMNS, PREDICTORS
+from segmentlab.plans.segmenter import INDICATORS, LABEL_COLUMNS
 from segmentlab.streaming.sales import stream_score_sales
 from tests.support import brute
+from tests.support.study import PREDICTORS
 from tests.support.truth import by_home, close
 
 NINE, SIX = list(INDICATORS), list(PREDICTORS)
@@ -161,7 +162,9 @@ def test_score_unsold_homes(spark, data_dir, truth, scorable, add_labels, scored
     assert np.isfinite(result.prediction).all()
     alike = result.merge(scored.drop_duplicates(labels), on=labels)
     np.testing.assert_allclose(alike.prediction, alike.ols_pred, atol=1e-10)
-    assert (tmp_path / "cluster_model.json").exists()
+    again = scoring.score_unsold_homes(spark, data_dir, tmp_path).toPandas()
+    assert sorted(again.prediction) == sorted(result.prediction)
+    assert len(list(tmp_path.glob("cluster_model/*.json"))) == 1
 
 
 def test_ols_measure_model(spark, data_dir, truth):

@@ -6,18 +6,15 @@ import math
 import pytest
 
 from segmentlab.plans import exports, extract, preparation, reports, roll, samples
-from segmentlab.plans.exploration import TESTED_PAIRS
-from segmentlab.plans.segmenter import LABEL_COLUMNS, LOCATION
+from segmentlab.plans.segmenter import LABEL_COLUMNS
+from segmentlab.sources.storage import Folder, Manifests
 from segmentlab.sources.tables import SALES, read_table
-from tests.support import brute, town
+from tests.support import brute, charts, town
+from tests.support.study import LOCATION, TESTED_PAIRS
 from tests.support.truth import by_home
 
 
-def written_sizes(spark, folder):
-    return {table.name: spark.read.parquet(str(table)).count() for table in folder.iterdir()}
-
-
-def test_exploration_report(spark, data_dir, labelled_train, tmp_path):
+def test_exploration_report(spark, data_dir, labelled_train, tmp_path, saved):
     train = labelled_train
     rows = reports.exploration_report(spark, data_dir, tmp_path).collect()
     assert {row.test: row[1:] for row in rows} == {
@@ -26,12 +23,15 @@ def test_exploration_report(spark, data_dir, labelled_train, tmp_path):
         "anova_bedbathsqft": brute.anova(train.logerror, train.cluster_bedbathsqft),
         "anova_latlong": brute.anova(train.logerror, train.cluster_latlong),
     }
-    sizes = written_sizes(spark, tmp_path)
-    assert (sizes["location_clusters"], sizes["error_density"]) == (6 * len(train), 200)
-    assert len(sizes) == 7 and all(sizes.values())
+    charts.check_location_clusters(saved("location_clusters"), train)
+    charts.check_room_intervals(saved("room_intervals"), train)
+    charts.check_error_histogram(saved("error_histogram"), train)
+    charts.check_error_density(saved("error_density"), train)
+    charts.check_ranked_correlations(saved("error_correlations"), train)
+    charts.check_cluster_scatter(saved("cluster_scatter"), train)
 
 
-def test_trimmed_exploration(spark, data_dir, truth, tmp_path):
+def test_trimmed_exploration(spark, data_dir, truth, tmp_path, saved):
     train = truth.trimmed_train
     verdicts = reports.trimmed_exploration(spark, data_dir, tmp_path)
     rows = {row.test: row for row in verdicts.collect()}
@@ -44,13 +44,42 @@ def test_trimmed_exploration(spark, data_dir, truth, tmp_path):
         brute.check_clustering(points, row.centres, k)
         assert row[1:5] == brute.anova(train.logerror, brute.nearest(points, row.centres))
 
-    delivered = by_home(spark.read.parquet(f"{tmp_path}/samples"))
+    delivered = by_home(saved("samples"))
     assert list(delivered.split) == list(truth.trimmed.split)
     assert list(delivered[list(LABEL_COLUMNS)].nunique()) == [3, 3, 3, 4]
-    sizes = written_sizes(spark, tmp_path)
-    fixed = {"correlation_matrix": 196, "elbow_curves": 18, "cluster_boxes": 3}
-    assert fixed.items() <= sizes.items()
-    assert len(sizes) == 8 and all(sizes.values())
+    labelled = delivered.query("split == 'train'")
+    charts.check_elbow_curves(saved("elbow_curves"), train)
+    charts.check_correlation_matrix(saved("correlation_matrix"), train)
+    charts.check_pairwise_bins(saved("pairwise_bins"), train)
+    charts.check_cluster_histograms(saved("cluster_histograms"), labelled)
+    charts.check_cluster_boxes(saved("cluster_boxes"), labelled)
+    before, after = truth.homes.split.value_counts(), truth.trimmed.split.value_counts()
+    sizes = {(split, before[split], after[split]) for split in ("train", "validate", "test")}
+    assert set(saved("sample_sizes").collect()) == sizes
+
+
+def test_stopped_report_resumes_and_finished_one_is_made_anew(
+    spark, town_dir, tmp_path, monkeypatch
+):
+    def versions():
+        tables = (table for table in tmp_path.iterdir() if table.name != "_editions")
+        return {table.name: Manifests(Folder(spark, str(table))).count() for table in tables}
+
+    def stopped(*_):
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(reports, "density_curve", stopped)
+        reports.exploration_report(spark, town_dir, tmp_path)
+    assert len(versions()) == 6
+    for edition in (1, 2):
+        assert reports.exploration_report(spark, town_dir, tmp_path).count() == 4
+        assert list(versions().values()) == [edition] * 7
+
+
+def test_unnamed_output_folder_is_logged(spark, town_dir, caplog):
+    [file, *_] = exports.csv_typed_load(spark, town_dir).inputFiles()
+    assert caplog.records[-1].args[0].removeprefix("file:") in file
 
 
 def test_split_exact_sizes(spark, data_dir, truth):
@@ -62,22 +91,24 @@ def test_split_exact_sizes(spark, data_dir, truth):
     assert dict(homes.split.value_counts()) == sizes
 
 
-def test_samples_are_written_whole_and_their_sizes_logged(spark, data_dir, truth, tmp_path, caplog):
+def test_samples_are_written_whole_and_their_sizes_logged(
+    spark, data_dir, truth, tmp_path, saved, caplog
+):
     with caplog.at_level(logging.INFO, "segmentlab"):
         samples.split_homes(spark, data_dir, tmp_path)
-    train = spark.read.parquet(f"{tmp_path}/samples/split=train")
+    train = saved("samples").where("split = 'train'").drop("split")
     assert (train.count(), len(train.columns)) == (len(truth.train), 18)
     assert "56 columns" in caplog.text and f"'train': {len(truth.train)}" in caplog.text
 
 
-def test_tidy_table_keeps_dense_columns_beyond_the_returned_ones(spark, town_dir, tmp_path):
+def test_tidy_table_keeps_dense_columns_beyond_the_returned_ones(spark, town_dir, tmp_path, saved):
     returned = preparation.tidy_homes(spark, town_dir, tmp_path).columns
-    assert set(spark.read.parquet(f"{tmp_path}/tidy").columns) == {*returned, "lotsizesquarefeet"}
+    assert set(saved("tidy").columns) == {*returned, "lotsizesquarefeet"}
 
 
-def test_bad_export_lines_are_quarantined_unchanged(spark, town_dir, tmp_path):
+def test_bad_export_lines_are_quarantined_unchanged(spark, town_dir, tmp_path, saved):
     assert exports.csv_typed_load(spark, town_dir, tmp_path).count() == len(town.GOOD_LINES) + 2
-    quarantine = spark.read.parquet(f"{tmp_path}/lines/status=bad").where("file_name = 'mixed.csv'")
+    quarantine = saved("lines").where("status = 'bad' AND file_name = 'mixed.csv'")
     assert sorted(row.line_text for row in quarantine.collect()) == sorted(town.BAD_LINES)
 
 
@@ -88,16 +119,16 @@ def test_export_files_load_like_their_stored_lines(spark, tmp_path):
     assert ' a, "b" \\' in [row.propertyzoningdesc for row in rows]
 
 
-def test_complete_parcels_are_written(spark, town_dir, tmp_path):
+def test_complete_parcels_are_written(spark, town_dir, tmp_path, saved):
     verdicts = roll.drop_by_completeness(spark, town_dir, tmp_path, row_share=0.4).collect()
-    written = spark.read.parquet(f"{tmp_path}/complete_parcels")
+    written = saved("complete_parcels")
     assert written.columns == [row.column_name for row in verdicts if row.kept]
     assert written.count() == verdicts[0].rows_kept < town.N_PARCELS
 
 
-def test_indicator_names_are_delivered(spark, town_dir, tmp_path):
+def test_indicator_names_are_delivered(spark, town_dir, tmp_path, saved):
     encoded = roll.one_hot_descriptions(spark, town_dir, tmp_path)
-    written = spark.read.parquet(f"{tmp_path}/indicator_names")
+    written = saved("indicator_names")
     names = [row.name for row in sorted(written.collect())]
     assert names == encoded.schema["indicators"].metadata["names"]
     assert names[2:4] == [

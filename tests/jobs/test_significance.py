@@ -3,13 +3,13 @@
 import numpy as np
 
 from segmentlab.plans import exploration, sales
-from tests.support import brute
+from tests.support import brute, charts, study
 from tests.support.truth import close
 
 
 def test_pearson_tests(spark, data_dir, truth):
     rows = exploration.pearson_tests(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(exploration.TESTED_PAIRS)
+    assert sorted(row[:2] for row in rows) == sorted(study.TESTED_PAIRS)
     for row in rows:
         assert row[2:] == brute.pearson(truth.train, row.x, row.y)
 
@@ -33,7 +33,7 @@ def test_zip_pearson_tests(spark, data_dir, truth):
 
 def test_category_anova(spark, data_dir, truth):
     rows = sales.category_anova(spark, data_dir).collect()
-    assert sorted(row.factor for row in rows) == sorted(sales.FACTORS)
+    assert sorted(row.factor for row in rows) == sorted(study.FACTORS)
     for row in rows:
         groups = truth.sold[row.factor]
         assert row.k == groups.nunique()
@@ -41,14 +41,4 @@ def test_category_anova(spark, data_dir, truth):
 
 
 def test_room_bootstrap_intervals(spark, data_dir, truth):
-    rows = exploration.room_bootstrap_intervals(spark, data_dir).collect()
-    assert len(rows) == truth.train[["bedroomcnt", "bathroomcnt"]].nunique().sum()
-    random = np.random.default_rng(0)
-    for row in rows:
-        errors = truth.train.logerror[truth.train[row.feature] == row.rooms].to_numpy()
-        assert (row.n, row.mean_logerror) == (len(errors), close(errors.mean()))
-        assert errors.min() <= row.ci_low <= row.ci_high <= errors.max()
-        if row.n >= 30:
-            means = np.array([random.choice(errors, row.n).mean() for _ in range(10_000)])
-            assert 0.005 <= (means < row.ci_low).mean() <= 0.055
-            assert 0.945 <= (means < row.ci_high).mean() <= 0.995
+    charts.check_room_intervals(exploration.room_bootstrap_intervals(spark, data_dir), truth.train)
