@@ -1,6 +1,7 @@
 """Joins and aggregates that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,6 +83,33 @@ def skew_join(
     return hot.spread(facts).join(hot.replicate(dimension), hot.salted_keys, how).drop(SALT)
 
 
+@contextmanager
+def standing_join(
+    dimension: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``skew_join`` for many batches of facts that shuffles the dimension only once.
+
+    The dimension is cached in sorted partitions, and each batch is dealt to match them. Facts of
+    hot keys stay where they are, and the few rows of those keys are broadcast to them.
+    """
+    keys = list(keys)
+    if is_small(dimension):
+        yield lambda facts: facts.join(F.broadcast(dimension), keys)
+        return
+    partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = dimension.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(facts: DataFrame) -> DataFrame:
+        hot = F.expr(HotKeys.find(facts, keys).condition or "false")
+        in_place = facts.where(hot).join(F.broadcast(held.where(hot)), keys)
+        return facts.where(~hot).join(held, keys).union(in_place)
+
+    try:
+        yield join
+    finally:
+        held.unpersist()
+
+
 def with_lane(df: DataFrame) -> DataFrame:
     """Add LANE, which divides the partitions into at most LANES sets."""
     return extend(df, **{LANE: f"spark_partition_id() % {LANES}"})

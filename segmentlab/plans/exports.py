@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.plans.extract import home_extract
-from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
+from segmentlab.sources.csv_lines import (
+    infer_types,
+    mark_headers,
+    numbered_lines,
+    parse_lines,
+    path_below,
+)
 from segmentlab.sources.saved import save_table
 from segmentlab.sources.storage import Folder, output_folder
 from segmentlab.sources.tables import EXPORT_LINES, read_table
@@ -36,8 +42,7 @@ _LINE_COUNTS = {
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines of the export files, in the form that ``csv_lines`` works on."""
-    lines = read_table(spark, data_dir, EXPORT_LINES)
-    return lines.selectExpr("file_name", "line_no = 1 AS is_header", "line_text")
+    return mark_headers(read_table(spark, data_dir, EXPORT_LINES))
 
 
 def sort_out_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +63,8 @@ def load_exports(lines: DataFrame, out: Folder) -> DataFrame:
 
 def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``load_exports`` for the CSV files that lie in ``data_dir``."""
-    return load_exports(file_lines(spark.read.text(data_dir)), output_folder(spark, out_dir))
+    lines = numbered_lines(spark.read.text(data_dir), path_below(Folder(spark, data_dir)))
+    return load_exports(mark_headers(lines), output_folder(spark, out_dir))
 
 
 def csv_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,26 +3,29 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend
+from segmentlab.operators.sizing import has_few_rows
 from segmentlab.plans.extract import EXTRACT_SCHEMA, build_extract
 from segmentlab.sources.batch_table import BatchTable
-from segmentlab.sources.storage import Folder, temporary_folder
+from segmentlab.sources.storage import Folder
 from segmentlab.sources.tables import Sources, ddl
 
 
 class StoredExtract:
     """An extract that always equals ``build_extract`` over all the sales merged so far.
 
-    Beside the extract's rows, the table has one bookmark row per parcel ever sold, with its latest
-    sale date. The bookmark outlives the rows of a parcel that was resold after the cutoff, and so
-    keeps an older sale that arrives late from bringing it back. Both kinds of row change in one
-    commit, so a stop leaves either the old state or the new.
+    A batch stores the extract of its own sales, and for each of its parcels a bookmark with the
+    latest sale date. A bookmark deletes that parcel's rows of earlier dates, whether they were
+    merged before it or arrive later. So a merge need not read what is stored, and a parcel resold
+    after the cutoff stays out for good. Both kinds of row change in one commit, so a stop leaves
+    either the old state or the new.
     """
 
     def __init__(self, folder: Folder):
         schema = f"{ddl(EXTRACT_SCHEMA)}, is_bookmark boolean"
-        self._table = BatchTable(folder, schema, keys=("parcelid",))
+        self._table = BatchTable(folder, schema, keys=("parcelid",), ordered_by="transactiondate")
 
     def read(self) -> DataFrame:
         """The extract as of the last complete merge."""
@@ -33,22 +36,12 @@ class StoredExtract:
         if self._table.has(batch_id):
             return
         dated = sources.sales.dropna(subset=["parcelid", "transactiondate"])
-        with temporary_folder(dated.sparkSession) as scratch:
-            touched = scratch.hold(self._touched_parcels(dated))
-            bookmarks = extend(touched, is_bookmark="true")
-            current = touched.where("known_date IS NULL OR transactiondate >= known_date")
-            parcels = sources.parcels.join(current, "parcelid", "left_semi")
-            rows = extend(build_extract(replace(sources, parcels=parcels)), is_bookmark="false")
-            first_seen = bookmarks.where("known_date IS NULL")
-            self._table.merge(
-                batch_id,
-                inserts=rows.unionByName(first_seen, allowMissingColumns=True),
-                upserts=bookmarks.where("transactiondate > known_date"),
-            )
-
-    def _touched_parcels(self, sales: DataFrame) -> DataFrame:
-        """Each parcel of the batch with its latest date there and its ``known_date`` so far."""
-        newest = aggregate(sales, ["parcelid"], transactiondate="max(transactiondate)")
-        bookmarks = self._table.read("is_bookmark", matching=newest)
-        known = bookmarks.selectExpr("parcelid", "transactiondate AS known_date")
-        return newest.join(known, "parcelid", "left")
+        bookmarks = aggregate(dated, ["parcelid"], transactiondate="max(transactiondate)")
+        if has_few_rows(dated):
+            sold = F.broadcast(dated.select("parcelid"))
+            sources = replace(sources, parcels=sources.parcels.join(sold, "parcelid", "left_semi"))
+        self._table.merge(
+            batch_id,
+            inserts=extend(build_extract(sources), is_bookmark="false"),
+            upserts=extend(bookmarks, is_bookmark="true"),
+        )

@@ -19,15 +19,12 @@ from segmentlab.sources.tables import PARCELS, SALES, read_table, read_tables
 FACTORS = ("fips", "regionidzip", "propertylandusetypeid", "bedroomcnt", "bathroomcnt")
 
 
-def with_parcel_columns(sales: DataFrame, parcels: DataFrame, *columns: str) -> DataFrame:
-    """The sales that have an error and a parcel on the roll, with some of that parcel's columns."""
-    known = sales.dropna(subset=["parcelid", TARGET])
-    return skew_join(known, parcels.select("parcelid", *columns), ["parcelid"])
-
-
 def _errors_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The known errors of sales of parcels on the roll, with some of those parcels' columns."""
     parcels, sales = read_tables(spark, data_dir, PARCELS, SALES)
-    return with_parcel_columns(sales, parcels, *columns).select(*columns, TARGET)
+    known = sales.dropna(subset=["parcelid", TARGET])
+    joined = skew_join(known, parcels.select("parcelid", *columns), ["parcelid"])
+    return joined.select(*columns, TARGET)
 
 
 def sales_sorted_by_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """A Parquet table that is changed in whole batches, each exactly once."""
 
-import json
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,18 +10,31 @@ from segmentlab.functions.sql import aggregate, extend
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.sizing import has_few_rows
 from segmentlab.operators.skew import skew_join
-from segmentlab.sources.storage import Folder, unique_name
+from segmentlab.sources.storage import Folder, Manifests, unique_name
 
-MAX_CHANGE_SETS = 16
+FOLDED_AT_ONCE = 8
 
 
 class _Manifest(NamedTuple):
-    """One version of a table: the batches applied so far, and its data folders, oldest first."""
+    """One version of a table.
+
+    ``batches`` are ranges of applied ids, each as its first and last. ``folders`` are the data
+    folders, oldest first, each with the number of times that its rows have been folded.
+    """
 
     version: int
-    batch_ids: list[int]
-    folders: list[str]
-    oldest_version: int
+    batches: list[list[int]]
+    folders: list[tuple[str, int]]
+
+    def has(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.batches)
+
+    def batches_with(self, batch_id: int) -> list[list[int]]:
+        ranges = []
+        for first, last in sorted([*self.batches, [batch_id, batch_id]]):
+            adjoins = ranges and ranges[-1][1] + 1 == first
+            ranges.append([ranges.pop()[0] if adjoins else first, last])
+        return ranges
 
 
 class BatchTable:
@@ -30,38 +42,31 @@ class BatchTable:
 
     A batch writes only its changes, to a new folder, and then the next numbered manifest. Readers
     see only the folders that the latest manifest names, and a batch id that it names is not applied
-    again. Rows that later upserts have replaced are left out on reading. Once a table with ``keys``
-    has more than MAX_CHANGE_SETS folders to read, they are folded into a new one.
+    again. Rows that a later upsert has replaced are left out on reading. What is later is decided
+    by the order of the batches, or by the column ``ordered_by``.
+
+    Every FOLDED_AT_ONCE folders of the same age are folded into one. So the number of folders, and
+    of times that a row is rewritten, grows only with the logarithm of the number of batches.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: tuple[str, ...] = ()):
-        self._data, self._manifests = folder / "data", folder / "manifests"
+    def __init__(
+        self, folder: Folder, schema: str, keys: tuple[str, ...] = (), ordered_by: str = "_version"
+    ):
+        self._data, self._manifests = folder / "data", Manifests(folder / "manifests")
         self._empty = local_table(folder.spark, [], schema)
         self._stored_schema = f"{schema}, _version bigint, _replaces boolean"
-        self._keys = list(keys)
+        self._keys, self._order = list(keys), ordered_by
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
-        return batch_id in self._latest().batch_ids
+        return self._latest().has(batch_id)
 
     def read(self, where: str = "true", matching: DataFrame | None = None) -> DataFrame:
         """The current rows that meet ``where``; with ``matching``, only those of its keys."""
-        latest = self._latest()
-        if not latest.folders:
-            return self._empty
-        paths = [(self._data / name).path for name in latest.folders]
-        changes = self._data.spark.read.schema(self._stored_schema).parquet(*paths)
-        rows = changes.where(where)
+        folders = self._latest().folders
+        rows = (self._current(folders) if folders else self._empty).where(where)
         if matching is not None:
             rows = skew_join(rows, matching.select(self._keys), self._keys, "left_semi")
-        if self._keys and len(paths) > 1:
-            replacing = changes.where(f"_replaces AND _version > {latest.oldest_version}")
-            replaced = aggregate(replacing, self._keys, _since="max(_version)")
-            if has_few_rows(replacing):
-                rows = rows.join(F.broadcast(replaced), self._keys, "left")
-            else:
-                rows = skew_join(rows, replaced, self._keys, "left")
-            rows = rows.where("_since IS NULL OR _version >= _since")
         return rows.selectExpr(*self._empty.columns)
 
     def merge(
@@ -71,43 +76,58 @@ class BatchTable:
 
         Columns that the rows lack are null.
         """
-        latest = self._latest()
-        if batch_id in latest.batch_ids:
+        base = self._latest()
+        if base.has(batch_id):
             return
         given = ((inserts, False), (upserts, True))
-        parts = [self._stored_form(rows, replaces) for rows, replaces in given if rows is not None]
-        latest = self._commit(latest, batch_id, reduce(DataFrame.union, parts))
-        if self._keys and len(latest.folders) > MAX_CHANGE_SETS:
-            self._commit(latest, batch_id, self._stored_form(self.read()), whole=True)
+        parts = [self._stored_form(base, rows, kind) for rows, kind in given if rows is not None]
+        folders, folds = [*base.folders, (self._write(reduce(DataFrame.union, parts)), 0)], 0
+        while len(alike := [entry for entry in folders if entry[1] == folds]) >= FOLDED_AT_ONCE:
+            folds += 1
+            folders[-len(alike) :] = [(self._write(self._current(alike)), folds)]
+        self._commit(base, batch_id, folders)
 
     def publish(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        latest = self._latest()
-        if batch_id not in latest.batch_ids:
-            self._commit(latest, batch_id, self._stored_form(rows), whole=True)
-
-    def _stored_form(self, rows: DataFrame, replaces: bool = False) -> DataFrame:
+        base = self._latest()
+        if not base.has(batch_id):
+            self._commit(base, batch_id, [(self._write(self._stored_form(base, rows)), 0)])
+
+    def _current(self, folders: list[tuple[str, int]]) -> DataFrame:
+        """The stored rows of some folders, less those that upserts in these folders replace."""
+        paths = [(self._data / name).path for name, _ in folders]
+        reader = self._data.spark.read.schema(self._stored_schema)
+        rows = reader.parquet(*paths)
+        if not self._keys or len(paths) == 1:
+            return rows
+        may_replace = paths[1:] if self._order == "_version" else paths
+        replacing = reader.parquet(*may_replace).where("_replaces")
+        replaced = aggregate(replacing, self._keys, _since=f"max({self._order})")
+        if has_few_rows(replacing):
+            rows = rows.join(F.broadcast(replaced), self._keys, "left")
+        else:
+            rows = skew_join(rows, replaced, self._keys, "left")
+        return rows.where(f"_since IS NULL OR {self._order} >= _since").drop("_since")
+
+    def _stored_form(self, base: _Manifest, rows: DataFrame, replaces: bool = False) -> DataFrame:
         given = set(rows.columns)
         columns = [
             f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
             for name, kind in self._empty.dtypes
         ]
-        return rows.selectExpr(*columns, f"{replaces} AS _replaces")
+        marks = {"_version": f"bigint({base.version + 1})", "_replaces": str(replaces)}
+        return extend(rows.selectExpr(*columns), **marks)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = unique_name()
+        self._data.write_table(name, rows)
+        return name
 
-    def _commit(
-        self, base: _Manifest, batch_id: int, rows: DataFrame, whole: bool = False
-    ) -> _Manifest:
+    def _commit(self, base: _Manifest, batch_id: int, folders: list[tuple[str, int]]) -> None:
         """Write the version after ``base``. Fails if another writer has written it meanwhile."""
-        version = base.version + 1
-        name = f"{version}-{unique_name()}"
-        self._data.write_table(name, extend(rows, _version=f"bigint({version})"))
-        folders, oldest = ([], version) if whole else (base.folders, base.oldest_version)
-        manifest = _Manifest(version, sorted({*base.batch_ids, batch_id}), [*folders, name], oldest)
-        self._manifests.write_text(f"{version:010}.json", json.dumps(manifest._asdict()))
-        return manifest
+        manifest = _Manifest(base.version + 1, base.batches_with(batch_id), folders)
+        self._manifests.commit(manifest._asdict(), manifest.version)
 
     def _latest(self) -> _Manifest:
-        names = self._manifests.names()
-        if not names:
-            return _Manifest(version=0, batch_ids=[], folders=[], oldest_version=1)
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        version = self._manifests.count()
+        return _Manifest(**self._manifests.read(version)) if version else _Manifest(0, [], [])

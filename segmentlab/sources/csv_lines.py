@@ -5,17 +5,18 @@ blank lines. Here each line is judged on its own and is good, bad, empty or a he
 functions work on a table of lines, batch or streaming: ``file_name``, ``is_header``, ``line_text``.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from segmentlab.functions.sql import aggregate, array, quoted, text
 from segmentlab.operators.groups import with_blank_row
-
-# Spark gives a file's name with URL escapes.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+from segmentlab.sources.storage import Folder
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -30,29 +31,44 @@ _SPELLINGS = {
 }
 
 
-def file_lines(files: DataFrame, file_name: str = FILE_NAME) -> DataFrame:
-    """The table of lines for ``spark.read.text`` or ``spark.readStream.text``.
+def path_below(folder: Folder) -> str:
+    """SQL for the path of a row's file within ``folder``, or its name if that is the file."""
+    depth = len(re.split("/+", folder.uri()))
+    # Spark gives the path with URL escapes.
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    return f"regexp_replace({path}, '^([^/]+/+){{1,{depth}}}', '')"
+
 
-    ``file_name`` is SQL for the name to report. A task reads each piece of a file in
-    order, so a header is the first row of a piece that starts at byte 0. Finding it takes no
-    shuffle, and large files can still be split between tasks.
+def numbered_lines(files: DataFrame, file_name: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` for ``spark.read.text`` or its streaming form.
+
+    ``file_name`` is SQL for the name to report. Numbers start at 1 and ascend, but with gaps: a
+    task counts on from the byte at which its piece of the file starts. So large files are split
+    between tasks, and numbering takes no shuffle.
     """
 
-    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = pa.array([""])
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for batch in batches:
-            opening = batch["opening"].cast(pa.string())
-            starts = pc.not_equal(opening, pa.concat_arrays([previous, opening[:-1]]))
-            is_header = pc.and_(starts, pc.not_equal(opening, ""))
-            previous = opening[-1:]
-            yield batch.set_column(1, "is_header", is_header)
+            pieces, starts = pc.run_end_encode(batch["piece"]), batch["start"].to_numpy()
+            numbers, first = starts + 1 + (starts > 0), 0
+            for piece, end in zip(pieces.values.to_pylist(), pieces.run_ends.to_pylist()):
+                numbers[first:end] += counts[piece] + np.arange(end - first)
+                counts[piece], first = counts[piece] + end - first, end
+            yield batch.select(["file_name", "line_text"]).add_column(1, "line_no", numbers)
 
     pieces = files.selectExpr(
         f"{file_name} AS file_name",
-        "if(_metadata.file_block_start = 0, _metadata.file_path, '') AS opening",
+        "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS piece",
+        "_metadata.file_block_start AS start",
         "value AS line_text",
     )
-    return pieces.mapInArrow(mark_headers, "file_name string, is_header boolean, line_text string")
+    return pieces.mapInArrow(number, "file_name string, line_no bigint, line_text string")
+
+
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Turn numbered lines into the table of lines that the functions below work on."""
+    return lines.selectExpr("file_name", "line_no = 1 AS is_header", "line_text")
 
 
 def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -61,7 +77,11 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     A line is good if it is properly quoted, has one field per column of ``schema``, and each
     field is empty, which is null, or fits its type: bigint, finite double, ISO date or string.
     """
-    records = _split(lines, list(schema.values()))
+    return type_fields(split_fields(lines, list(schema.values())), schema)
+
+
+def type_fields(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """``parse_lines`` for lines that have their well-written ``fields`` already, or null."""
     values, checks = [], ["fields IS NOT NULL"]
     for i, (name, kind) in enumerate(schema.items()):
         field = f"get(fields, {i})"
@@ -72,10 +92,10 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         else:
             checks.append(f"(typed.{quoted(name)} IS NOT NULL OR {field} = '')")
         values.append(f"try_cast(nullif({field}, '') AS {kind}) AS {quoted(name)}")
-    typed = _once(records, f"struct({', '.join(values)})", "typed")
+    typed = add_once(records, f"struct({', '.join(values)})", "typed")
     status = f"""CASE WHEN is_header THEN 'header' WHEN line_text = '' THEN 'empty'
                       WHEN {" AND ".join(checks)} THEN 'good' ELSE 'bad' END"""
-    return _once(typed, status, "status").selectExpr(
+    return add_once(typed, status, "status").selectExpr(
         "file_name",
         "line_text",
         "status",
@@ -89,12 +109,12 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     Every properly quoted line with the right number of fields counts, not a sample. A field
     without values is a double.
     """
-    records = _split(lines.where("NOT is_header"), ["string"] * len(names)).select("fields")
+    records = split_fields(lines.where("NOT is_header"), ["string"] * len(names)).select("fields")
     padded = f"coalesce(fields, array_repeat('', {len(names)}))"
     values = with_blank_row(records).selectExpr(f"posexplode({padded}) AS (position, value)")
-    is_whole = f"{_spelt_as('value', 'bigint')} AND try_cast(value AS bigint) IS NOT NULL"
+    is_whole = f"{spelt_as('value', 'bigint')} AND try_cast(value AS bigint) IS NOT NULL"
     breadth = f"""max(CASE WHEN value = '' THEN NULL WHEN {is_whole} THEN 0
-                           WHEN {_spelt_as("value", "double")} THEN 1 ELSE 2 END)"""
+                           WHEN {spelt_as("value", "double")} THEN 1 ELSE 2 END)"""
     summary = aggregate(values, ["position"], non_null="count_if(value != '')", breadth=breadth)
     return summary.selectExpr(
         "position",
@@ -104,27 +124,30 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _split(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def split_fields(lines: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     """Add ``fields``, which is null unless the line has one well-written field of each kind.
 
-    Enclosing quotes are removed, but inner ones are still doubled.
+    Without ``kinds``, any number of fields will do. Enclosing quotes are removed, but inner ones
+    are still doubled.
     """
     patterns = (
         _FIELD if kind == "string" else f'(?:"(?:{_SPELLINGS[kind]})?"|{_SPELLINGS[kind]})?+'
         for kind in kinds
     )
-    whole_line = text(rf"\A{','.join(patterns)}\z")
+    record = ",".join(patterns) or f"{_FIELD}(?:,{_FIELD})*+"
+    whole_line = text(rf"\A{record}\z")
     contents = f"regexp_extract_all(concat(line_text, ','), {text(_CONTENT)}, 1)"
     fields = f"""CASE WHEN NOT line_text RLIKE {whole_line} THEN NULL
                       WHEN contains(line_text, '"') THEN {contents}
                       ELSE split(line_text, ',') END"""
-    return _once(lines, fields, "fields")
+    return add_once(lines, fields, "fields")
 
 
-def _once(df: DataFrame, expression: str, name: str) -> DataFrame:
+def add_once(df: DataFrame, expression: str, name: str) -> DataFrame:
     """Add a costly column through a generator, so that no filter gets its own copies of it."""
     return df.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def _spelt_as(field: str, kind: str) -> str:
+def spelt_as(field: str, kind: str) -> str:
+    """SQL for whether a field is written as a value of that type."""
     return f"{field} RLIKE " + text(rf"\A{_SPELLINGS[kind]}\z")

@@ -1,27 +1,36 @@
 """Ingesting CSV files of sales as they arrive in a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.functions.sql import aggregate
 from segmentlab.plans.exports import sort_out_lines
-from segmentlab.sources.csv_lines import FILE_NAME, file_lines
-from segmentlab.sources.storage import output_folder
+from segmentlab.sources.csv_lines import mark_headers, numbered_lines, path_below
+from segmentlab.sources.storage import Folder, output_folder
 from segmentlab.streaming.runner import FILE_SOURCE_OPTIONS, catch_up
 
+log = logging.getLogger(__name__)
+
 
 def ingest_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_name: str = FILE_NAME
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_name: str | None = None
 ) -> DataFrame:
     """Ingest each new CSV file under ``data_dir`` exactly once, and account for all files so far.
 
     Good lines are appended, typed, to ``lines/status=good``, and bad ones unchanged to the
     quarantine, ``lines/status=bad``. Both belong to one file sink, so a batch reaches both or
     neither. Read them through ``lines``, whose log hides the files of failed attempts.
+
+    A file is named by its path below ``data_dir``, or by the SQL ``file_name``. One whose name
+    starts with '_' or '.' counts as still being delivered, and is reported instead of read.
     """
-    out = output_folder(spark, out_dir)
+    inbox, out = Folder(spark, data_dir), output_folder(spark, out_dir)
+    if hidden := inbox.hidden_paths():
+        log.warning("not ingested until they are renamed: %s", ", ".join(hidden))
     reader = spark.readStream.options(**FILE_SOURCE_OPTIONS, recursiveFileLookup=True)
-    lines = sort_out_lines(file_lines(reader.text(data_dir), file_name))
-    records = lines.where("status IN ('good', 'bad')")
+    lines = numbered_lines(reader.text(data_dir), file_name or path_below(inbox))
+    records = sort_out_lines(mark_headers(lines)).where("status IN ('good', 'bad')")
     path = (out / "lines").path
     catch_up(records.writeStream.format("parquet").partitionBy("status").option("path", path), out)
     return aggregate(

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from segmentlab.session import configured
 from segmentlab.sources.storage import Folder
 from segmentlab.sources.tables import SCHEMAS, conform, ddl
 
@@ -13,15 +15,46 @@ FILE_SOURCE_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# State lies on the executors' disks and is looked up by key. Only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Values that no data has. The reader gives them, instead of null, for a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854770001",
+    "double": "-1.7976931348620001E308",
+    "date": "+271828-01-01",
+    "string": "(no such column)",
+}
+
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A source table as a stream of its Parquet files, with its declared schema and NaN as null."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).options(**FILE_SOURCE_OPTIONS)
+    """A source table as a stream of its Parquet files, with its declared schema and NaN as null.
+
+    A file that lacks a column which the query uses fails its batch, and so stays unread.
+    """
+    marks = {name: f"CAST('{_ABSENT[kind]}' AS {kind})" for name, kind in SCHEMAS[table].items()}
+    schema = StructType.fromDDL(ddl(SCHEMAS[table]))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": marks[field.name]}
+    reader = spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS)
     # The braces make the path a pattern, which may match a single file as well as a folder.
-    return conform(reader.parquet(f"{data_dir}/{{{table}.parquet}}"), SCHEMAS[table], table)
+    files = reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+    def checked(name: str) -> str:
+        complaint = f"concat('{table} has no column {name} in ', _metadata.file_path)"
+        return f"if({name} <=> {marks[name]}, raise_error({complaint}), {name}) AS {name}"
+
+    return conform(files.selectExpr(*map(checked, marks)), SCHEMAS[table], table)
 
 
 def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
     """Process all input that has arrived since the progress recorded in ``folder``."""
     tracked = writer.option("checkpointLocation", (folder / "progress").path)
-    tracked.trigger(availableNow=True).start().awaitTermination()
+    with configured(folder.spark, STATE_SETTINGS):
+        query = tracked.trigger(availableNow=True).start()
+    query.awaitTermination()

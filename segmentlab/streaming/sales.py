@@ -1,21 +1,19 @@
 """Tables that follow a stream of sales.
 
-No sale is ever too late to count, so there is no watermark and state never expires. It is
-therefore kept in the stored tables themselves, not a second time in executor memory. Each batch
-is aggregated before it meets them, and is joined to the parcel roll with its hot parcels salted.
+No sale is ever too late to count, so there is no watermark and state never expires. State that
+grows with the sales lies in Spark's state store, where a batch looks up only its own keys. The few
+monthly figures and correlations are kept in their stored tables.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.operators.correlation import MOMENTS_SCHEMA, PEARSON_R, merge_moments, pair_moments
 from segmentlab.operators.groups import with_every
-from segmentlab.operators.skew import skew_join
+from segmentlab.operators.skew import standing_join
 from segmentlab.plans.preparation import TARGET
-from segmentlab.plans.sales import with_parcel_columns
 from segmentlab.plans.samples import load_train
 from segmentlab.plans.scoring import MeasureScorer, read_scorable_parcels
 from segmentlab.plans.segmenter import PREDICTORS
@@ -25,6 +23,8 @@ from segmentlab.sources.storage import Folder, output_folder, temporary_folder
 from segmentlab.sources.tables import PARCELS, SALES, SCHEMAS, ddl, read_table
 from segmentlab.streaming.runner import catch_up, stream_table
 
+Update = Callable[[DataFrame, int], None]
+
 WATCHED_FEATURES = (
     "bedroomcnt",
     "bathroomcnt",
@@ -37,38 +37,37 @@ WATCHED_FEATURES = (
 
 
 def stream_latest_sale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each parcel's latest sale date, its mean error on that date and its numbers of sales."""
-    out = output_folder(spark, out_dir)
-    schema = """parcelid bigint, last_sale date, n_sales bigint, n_latest bigint,
-                n_errors bigint, error_sum double"""
-    table = BatchTable(out / "latest_sales", schema, keys=("parcelid",))
+    """Each parcel's latest sale date, its mean error on that date and its numbers of sales.
 
-    def update(sales: DataFrame, batch_id: int) -> None:
-        dated = sales.dropna(subset=["parcelid", "transactiondate"])
-        per_day = aggregate(
-            dated.withColumnRenamed("transactiondate", "last_sale"),
-            ["parcelid", "last_sale"],
-            n_sales="count(*)",
-            n_latest="count(*)",
-            n_errors=f"count({TARGET})",
-            error_sum=f"sum({TARGET})",
-        )
-        days = per_day.unionByName(table.read(matching=dated.select("parcelid").distinct()))
-        marked = extend(days, is_latest="last_sale = max(last_sale) OVER (PARTITION BY parcelid)")
-        merged = aggregate(
-            marked,
-            ["parcelid"],
-            last_sale="max(last_sale)",
-            n_sales="sum(n_sales)",
-            n_latest="sum(n_latest) FILTER (WHERE is_latest)",
-            n_errors="sum(n_errors) FILTER (WHERE is_latest)",
-            error_sum="sum(error_sum) FILTER (WHERE is_latest)",
-        )
-        table.merge(batch_id, upserts=merged)
+    The state has the sums of each parcel, overall and by day. The table keeps the overall ones and
+    those of the latest day, and a batch upserts whichever of the two it has changed.
+    """
+    out = output_folder(spark, out_dir)
+    schema = "parcelid bigint, overall boolean, last_sale date, n bigint, mean_error double"
+    table = BatchTable(out / "latest_sales", schema, keys=("parcelid", "overall"))
+    dated = stream_table(spark, data_dir, SALES).dropna(subset=["parcelid", "transactiondate"])
+    sums = aggregate(
+        extend(dated, day="explode(array(NULL, transactiondate))"),
+        ["parcelid", "day"],
+        last_sale="max(transactiondate)",
+        n="count(*)",
+        mean_error=f"avg({TARGET})",
+    )
 
-    _follow_sales(data_dir, out, update)
-    mean = "try_divide(error_sum, n_errors) AS latest_logerror"
-    return table.read().selectExpr("parcelid", "last_sale", "n_sales", "n_latest", mean)
+    def update(changed: DataFrame, batch_id: int) -> None:
+        latest = "max(last_sale) OVER (PARTITION BY parcelid)"
+        marked = extend(changed, overall="day IS NULL", latest=latest)
+        table.merge(batch_id, upserts=marked.where("last_sale = latest"))
+
+    _follow_state(sums, out, table, update)
+    return aggregate(
+        table.read(),
+        ["parcelid"],
+        last_sale="max(last_sale)",
+        n_sales="max(n) FILTER (WHERE overall)",
+        n_latest="max(n) FILTER (WHERE NOT overall)",
+        latest_logerror="max(mean_error) FILTER (WHERE NOT overall)",
+    )
 
 
 def stream_distinct_sales(
@@ -78,15 +77,8 @@ def stream_distinct_sales(
     out = output_folder(spark, out_dir)
     schema = "parcelid bigint, logerror double, transactiondate date"
     table = BatchTable(out / "distinct_sales", schema)
-
-    def update(sales: DataFrame, batch_id: int) -> None:
-        complete = sales.drop("id").dropna()
-        first, last = complete.selectExpr("min(transactiondate)", "max(transactiondate)").first()
-        # A repeat has its original's date, so the scan skips older history by its statistics.
-        seen = table.read().where(F.col("transactiondate").between(first, last))
-        table.merge(batch_id, inserts=complete.distinct().join(seen, seen.columns, "left_anti"))
-
-    _follow_sales(data_dir, out, update)
+    first_seen = stream_table(spark, data_dir, SALES).drop("id").dropna().dropDuplicates()
+    _follow_state(first_seen, out, table, lambda new, batch_id: table.merge(batch_id, inserts=new))
     return table.read()
 
 
@@ -98,12 +90,11 @@ def stream_monthly_error(
     keys = ("fips", "month")
     schema = "fips double, month date, n bigint, error_sum double, square_sum double"
     table = BatchTable(out / "monthly_error", schema, keys)
-    parcels = read_table(spark, data_dir, PARCELS)
+    counties = read_table(spark, data_dir, PARCELS).select("parcelid", "fips")
 
     def update(sales: DataFrame, batch_id: int) -> None:
-        located = with_parcel_columns(sales, parcels, "fips")
         arrived = aggregate(
-            extend(located, month="trunc(transactiondate, 'month')").dropna(subset=keys),
+            extend(sales, month="trunc(transactiondate, 'month')").dropna(subset=[*keys, TARGET]),
             keys,
             n="count(*)",
             error_sum=f"sum({TARGET})",
@@ -115,7 +106,7 @@ def stream_monthly_error(
             sums = {name: f"sum({name})" for name in ("n", "error_sum", "square_sum")}
             table.merge(batch_id, upserts=aggregate(parts, keys, **sums))
 
-    _follow_sales(data_dir, out, update)
+    _follow_sales(data_dir, out, counties, update)
     return table.read().selectExpr(
         *keys, "n", "error_sum / n AS mean_logerror", "sqrt(square_sum / n) AS rmse"
     )
@@ -127,16 +118,16 @@ def stream_target_correlations(
     """The correlation of each watched feature with the error, published after every batch."""
     out = output_folder(spark, out_dir)
     table = BatchTable(out / "correlations", f"feature string, {MOMENTS_SCHEMA}, r double")
-    parcels = read_table(spark, data_dir, PARCELS)
+    parcels = read_table(spark, data_dir, PARCELS).select("parcelid", *WATCHED_FEATURES)
     pairs = [(feature, TARGET) for feature in WATCHED_FEATURES]
 
     def update(sales: DataFrame, batch_id: int) -> None:
-        arrived = pair_moments(with_parcel_columns(sales, parcels, *WATCHED_FEATURES), pairs)
+        arrived = pair_moments(sales, pairs)
         named = arrived.withColumnRenamed("x", "feature").drop("y")
         parts = named.unionByName(table.read().drop("r"))
         table.publish(batch_id, extend(merge_moments(parts, ["feature"]), r=PEARSON_R))
 
-    _follow_sales(data_dir, out, update)
+    _follow_sales(data_dir, out, parcels, update)
     current = table.read().select("feature", "n", "r")
     return with_every(current, "feature", WATCHED_FEATURES, zero=["n"])
 
@@ -158,13 +149,28 @@ def stream_score_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     schema = f"{ddl(SCHEMAS[SALES])}, prediction double, residual double"
     table = BatchTable(out / "scored_sales", schema)
 
-    def update(sales: DataFrame, batch_id: int) -> None:
-        scored = skew_join(sales, predictions, ["parcelid"])
+    def update(scored: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, inserts=extend(scored, residual=f"{TARGET} - prediction"))
 
-    _follow_sales(data_dir, out, update)
+    _follow_sales(data_dir, out, predictions, update)
     return table.read()
 
 
-def _follow_sales(data_dir: str, out: Folder, update: Callable[[DataFrame, int], None]) -> None:
-    catch_up(stream_table(out.spark, data_dir, SALES).writeStream.foreachBatch(update), out)
+def _follow_sales(data_dir: str, out: Folder, parcels: DataFrame, update: Update) -> None:
+    """Pass on each batch of sales joined to ``parcels``, which are shuffled once per run."""
+    with standing_join(parcels, ["parcelid"]) as join:
+        writer = stream_table(out.spark, data_dir, SALES).writeStream
+        catch_up(writer.foreachBatch(lambda sales, batch_id: update(join(sales), batch_id)), out)
+
+
+def _follow_state(stream: DataFrame, out: Folder, table: BatchTable, update: Update) -> None:
+    """Pass on the rows that each batch changes in a stream with state."""
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # The table has this replayed batch already, but the state must still take it in.
+            changed.write.format("noop").mode("append").save()
+        else:
+            update(changed, batch_id)
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), out)

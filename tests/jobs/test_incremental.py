@@ -2,12 +2,16 @@
 
 import datetime
 import os
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from segmentlab.plans.extract_sql import HOME_EXTRACT
 from segmentlab.plans.refresh import StoredExtract
+from segmentlab.sources import batch_table
+from segmentlab.sources.batch_table import BatchTable
 from segmentlab.sources.storage import Folder
 from segmentlab.sources.tables import SALES, SCHEMAS, ddl, read_sources
 from segmentlab.streaming import sales, sales_sql
@@ -55,6 +59,56 @@ def test_stream_resumes_without_losing_or_doubling(
     Truth(f"{tmp_path}/data").check(run(), STREAMS[job])
 
 
+@pytest.fixture
+def stored_rows_unread(monkeypatch):
+    """Fail if a block reads any row of a ``BatchTable`` other than to return the whole table."""
+
+    @contextmanager
+    def unread():
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "read", lambda table: table._empty)
+            patch.delattr(BatchTable, "_current")
+            yield
+
+    return unread
+
+
+@pytest.mark.parametrize("job", [sales.stream_latest_sale, sales.stream_distinct_sales])
+def test_small_batch_reads_no_history_and_writes_only_its_changes(
+    spark, tmp_path, deliver, stored_rows_unread, job
+):
+    def stored_rows():
+        return spark.read.parquet(f"{tmp_path}/out/*/data/*").count()
+
+    deliver(0)
+    job(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    before, day = stored_rows(), datetime.date(2017, 1, 2)
+    late = {"id": -1, "parcelid": town.FIRST_PARCEL + 650, "transactiondate": day}
+    rows = [{**late, "logerror": 0.0}, {**late, "logerror": -0.0}]
+    town.write_rows(tmp_path / "data" / f"{SALES}.parquet" / "late.parquet", SALES, rows)
+    with stored_rows_unread():
+        job(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    assert stored_rows() == before + 1
+    Truth(f"{tmp_path}/data").check(job(spark, f"{tmp_path}/data", f"{tmp_path}/out"), STREAMS[job])
+
+
+@pytest.mark.parametrize("column", ["logerror", "parcelid", "transactiondate"])
+def test_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(
+    spark, tmp_path, deliver, column
+):
+    def run():
+        return sales.stream_distinct_sales(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+
+    deliver(0)
+    deliver(1)
+    faulty = tmp_path / "data" / f"{SALES}.parquet" / "1.parquet"
+    pq.write_table(pq.read_table(faulty).drop_columns(column), faulty)
+    with pytest.raises(Exception, match=f"{SALES} has no column {column} in .*1.parquet"):
+        run()
+    deliver(1)
+    Truth(f"{tmp_path}/data").check(run(), sales_sql.DISTINCT_SALES)
+
+
 def test_scoring_resumes_with_the_saved_model(
     spark, tmp_path, town_dir, deliver, stop_at_next_commit
 ):
@@ -96,6 +150,15 @@ def test_csv_files_are_ingested_once_each(spark, tmp_path):
     assert sorted(row.line_text for row in quarantine) == sorted([*town.BAD_LINES, "nonsense"])
 
 
+def test_equal_file_names_stay_apart_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    for name in ("a/x.csv", "b c/x.csv", "a/_y.csv"):
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(f"{town.HEADER}\n{town.export_line()}")
+    rows = ingest_exports(spark, f"{tmp_path}/in box", tmp_path / "out").collect()
+    assert sorted(row[:2] for row in rows) == [("a/x.csv", 1), ("b c/x.csv", 1)]
+    assert "a/_y.csv" in caplog.text
+
+
 def test_merged_extract_equals_the_rebuilt_one(spark, town_dir, tmp_path, stop_at_next_commit):
     sources, stored = read_sources(spark, town_dir), StoredExtract(Folder(spark, str(tmp_path)))
     batches = [replace(sources, sales=sources.sales.where(f"id div 450 = {i}")) for i in range(4)]
@@ -109,7 +172,11 @@ def test_merged_extract_equals_the_rebuilt_one(spark, town_dir, tmp_path, stop_a
     Truth(town_dir).check(stored.read(), HOME_EXTRACT)
 
 
-def test_life_of_one_parcel_in_the_merged_extract(spark, table, town_dir, tmp_path):
+@pytest.mark.parametrize("folded", [False, True])
+def test_life_of_one_parcel_in_the_merged_extract(
+    spark, table, town_dir, tmp_path, monkeypatch, stored_rows_unread, folded
+):
+    monkeypatch.setattr(batch_table, "FOLDED_AT_ONCE", 2 if folded else 8)
     sources, stored = read_sources(spark, town_dir), StoredExtract(Folder(spark, str(tmp_path)))
     errors_after_sale_on = [
         ("2017-03-01", [0]),
@@ -121,5 +188,6 @@ def test_life_of_one_parcel_in_the_merged_extract(spark, table, town_dir, tmp_pa
     ]
     for i, (day, errors) in enumerate(errors_after_sale_on):
         sale = (i, town.FIRST_PARCEL + 650, i, datetime.date.fromisoformat(day))
-        stored.merge(i, replace(sources, sales=table(ddl(SCHEMAS[SALES]), sale)))
+        with nullcontext() if folded else stored_rows_unread():
+            stored.merge(i, replace(sources, sales=table(ddl(SCHEMAS[SALES]), sale)))
         assert sorted(row.logerror for row in stored.read().collect()) == errors

@@ -5,7 +5,7 @@ import pytest
 from segmentlab.operators import sizing
 from segmentlab.sources import batch_table
 from segmentlab.sources.batch_table import BatchTable
-from segmentlab.sources.storage import Folder
+from segmentlab.sources.storage import Folder, Manifests
 
 SCHEMA = "key int, note string"
 
@@ -19,7 +19,7 @@ def stored(spark, tmp_path):
     "limits",
     [
         [],
-        [(batch_table, "MAX_CHANGE_SETS", 2)],
+        [(batch_table, "FOLDED_AT_ONCE", 2)],
         [(sizing, "SMALL_BYTES", 0), (sizing, "FEW_ROWS", 0)],
     ],
     ids=["as changes", "folded", "too large to broadcast"],
@@ -37,6 +37,20 @@ def test_upserts_replace_only_earlier_rows(stored, table, monkeypatch, limits):
     assert stored.read(matching=table("key int", (3,), (4,))).collect() == [(3, None)]
 
 
+def test_appended_batches_are_folded_and_the_manifest_stays_small(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batch_table, "FOLDED_AT_ONCE", 3)
+    folder = Folder(spark, str(tmp_path))
+    appended = BatchTable(folder, SCHEMA)
+    for batch_id in range(13):
+        appended.merge(batch_id, inserts=table(SCHEMA, (batch_id, "a")))
+    assert sorted(row.key for row in appended.read().collect()) == list(range(13))
+    manifest = Manifests(folder / "manifests").read()
+    assert manifest["batches"] == [[0, 12]]
+    assert [folds for _, folds in manifest["folders"]] == [2, 1, 0]
+
+
 def test_publishing_replaces_everything(stored, table):
     stored.publish(0, table(SCHEMA, (1, "a")))
     stored.publish(1, table(SCHEMA, (2, "b")))

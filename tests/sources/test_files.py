@@ -12,7 +12,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from segmentlab.operators.groups import local_table
-from segmentlab.sources.csv_lines import file_lines, infer_types, parse_lines
+from segmentlab.sources.csv_lines import infer_types, numbered_lines, parse_lines, path_below
 from segmentlab.sources.saved import load_or_build, read_csv, write_csv
 from segmentlab.sources.storage import Folder, materialize, scratch_folder, temporary_folder
 
@@ -114,7 +114,7 @@ def test_type_inference(table):
 
 
 @pytest.mark.parametrize("task_bytes", [40, 10_000], ids=["split files", "files sharing a task"])
-def test_only_the_first_line_of_each_file_is_a_header(spark, configure, tmp_path, task_bytes):
+def test_lines_of_each_file_are_numbered_in_order(spark, configure, tmp_path, task_bytes):
     configure(
         {
             "spark.sql.files.maxPartitionBytes": task_bytes,
@@ -124,7 +124,8 @@ def test_only_the_first_line_of_each_file_is_a_header(spark, configure, tmp_path
     names = ["a b+%.csv", "é.csv"]
     for name in names:
         (tmp_path / name).write_text("".join(f"line {i}\r\n" for i in range(20)))
-    lines = file_lines(spark.read.text(str(tmp_path))).collect()
-    assert len(lines) == 40
-    headers = sorted(line for line in lines if line.is_header)
-    assert headers == [(name, True, "line 0") for name in names]
+    name = path_below(Folder(spark, str(tmp_path)))
+    lines = sorted(numbered_lines(spark.read.text(str(tmp_path)), name).collect())
+    assert len({line[:2] for line in lines}) == 40
+    assert [line.line_text for line in lines] == [f"line {i}" for i in range(20)] * 2
+    assert [line for line in lines if line.line_no == 1] == [(name, 1, "line 0") for name in names]
