@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentlab.session import configured
 from segmentlab.sources.storage import Folder, unique_name
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,13 +25,8 @@ def store(folder: Folder, df: DataFrame) -> DataFrame:
     Spark would keep those until its next garbage collection, so the steps of one operator would
     pile up on the executors' disks.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with configured(df.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
         return folder.hold(df)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def derive(
