@@ -1,4 +1,4 @@
-"""The source tables: a parcel roll, its sales, seven code lists and the lines of CSV exports.
+"""The source tables: a parcel roll, its sales, seven code lists and the lines of CSV files.
 
 Each is a Parquet file or folder named ``<table>.parquet`` in one data folder.
 """
@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentlab.operators.columns import as_number, require_columns
+from segmentlab.operators.columns import require_columns
 from segmentlab.session import concurrently
 
 PARCELS = "properties_2017"
 SALES = "predictions_2017"
 EXPORT_LINES = "export_lines"
+SAVED_EXTRACT_LINES = "saved_extract_lines"
 
 # The code list of a subject is the table <subject>type, with <subject>typeid and <subject>desc.
 CODE_SUBJECTS = (
@@ -80,6 +81,7 @@ SCHEMAS = {
     },
     SALES: {"id": "bigint", "parcelid": "bigint", "logerror": "double", "transactiondate": "date"},
     EXPORT_LINES: {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    SAVED_EXTRACT_LINES: {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     **{
         f"{subject}type": {f"{subject}typeid": "bigint", f"{subject}desc": "string"}
         for subject in CODE_SUBJECTS
@@ -106,11 +108,13 @@ def conform(
 ) -> DataFrame:
     """The declared columns with their types, and NaN as null. An absent column is an error."""
     require_columns(df, schema, table)
-    values = {
-        name: as_number(name) if kind == "double" and not keep_nan else f"CAST({name} AS {kind})"
-        for name, kind in schema.items()
-    }
-    return df.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+    def value(name: str, kind: str) -> str:
+        typed = f"CAST({name} AS {kind})"
+        # Unlike nanvl, a product lets a later IS NOT NULL reach the file scan.
+        return typed if keep_nan or kind != "double" else f"{typed} * if(isnan({typed}), NULL, 1D)"
+
+    return df.selectExpr(*(f"{value(name, kind)} AS {name}" for name, kind in schema.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, keep_nan: bool = False) -> DataFrame:

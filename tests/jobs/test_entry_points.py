@@ -5,7 +5,8 @@ import pytest
 
 from segmentlab.__main__ import main
 from segmentlab.plans import extract_sql, roll_sql
-from segmentlab.plans.extract import acquire_extract, import_extract
+from segmentlab.plans.extract import acquire_extract
+from segmentlab.plans.imports import import_extract_files
 
 
 def test_command_line_writes_the_result(spark, data_dir, truth, tmp_path):
@@ -35,6 +36,6 @@ def test_extract_written_by_pandas_is_imported(spark, data_dir, truth, tmp_path,
     gappy_ids = frame.select_dtypes(pd.Int64Dtype()).columns
     reordered = frame.astype(dict.fromkeys(gappy_ids, float)).assign(extra=1).iloc[:, ::-1]
     reordered.to_csv(tmp_path / "homes.csv", index=False, lineterminator=line_end)
-    import_extract(spark, f"{tmp_path}/homes.csv", tmp_path / "cache")
+    import_extract_files(spark, f"{tmp_path}/homes.csv", cache_dir=tmp_path / "cache")
     acquired = acquire_extract(spark, f"{tmp_path}/no_tables", tmp_path / "cache")
     truth.check(acquired, extract_sql.EXTRACT_READ_FROM_CSV)

@@ -8,7 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from segmentlab.sources.tables import CODE_SUBJECTS, EXPORT_LINES, PARCELS, SALES, SCHEMAS
+from segmentlab.sources.tables import (
+    CODE_SUBJECTS,
+    EXPORT_LINES,
+    PARCELS,
+    SALES,
+    SAVED_EXTRACT_LINES,
+    SCHEMAS,
+)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -89,7 +96,7 @@ def build_town() -> dict[str, list[dict]]:
         for name, lines in files.items()
         for number, line in enumerate(lines, start=1)
     ][::-1]
-    return {**tables, PARCELS: parcels, SALES: sales + sales[:12]}
+    return {**tables, SAVED_EXTRACT_LINES: [], PARCELS: parcels, SALES: sales + sales[:12]}
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
