@@ -4,7 +4,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, quoted
 from segmentlab.operators.columns import (
@@ -57,9 +58,25 @@ class Gaps:
     @classmethod
     def count(cls, df: DataFrame, columns: Sequence[str]) -> "Gaps":
         """Count the rows and the gaps in one scan."""
-        values = value_expressions(df)
-        counts = [f"count({values[name]})" for name in columns]
-        [(n_rows, *present)] = df.selectExpr("count(*)", *counts).collect()
+        return cls._of(columns, df.agg(*cls._counts(df, columns)).first())
+
+    @classmethod
+    def count_while_holding(
+        cls, df: DataFrame, columns: Sequence[str], hold: Hold
+    ) -> tuple["Gaps", DataFrame]:
+        """Store ``df`` and count as its rows pass, which takes no scan of its own."""
+        seen = Observation()
+        held = hold(df.observe(seen, *cls._counts(df, columns)))
+        return cls._of(columns, [seen.get[f"n{i}"] for i in range(len(columns) + 1)]), held
+
+    @staticmethod
+    def _counts(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+        counted = ["1", *map(value_expressions(df).get, columns)]
+        return [F.expr(f"count({value}) AS n{i}") for i, value in enumerate(counted)]
+
+    @classmethod
+    def _of(cls, columns: Sequence[str], counts: Sequence[int]) -> "Gaps":
+        n_rows, *present = counts
         return cls(n_rows, {name: n_rows - n for name, n in zip(columns, present)})
 
     def share(self, column: str) -> float | None:
@@ -91,17 +108,20 @@ def clean_columns(
 ) -> DataFrame:
     """Drop id and listed columns, fill gaps that mean zero, then drop what is still sparse.
 
-    Sparseness is measured in a pass of its own, so ``hold`` stores the narrowed table first.
-    Pass None if ``df`` is a stored table already.
+    Sparseness must be known before the rows go on, so it is measured while ``hold`` stores the
+    narrowed table. Pass None if ``df`` is a stored table already.
     """
     filled = fill_zero(drop_columns(df, [*rules.id_columns(df), *rules.drop]), rules.fill_zero)
-    held = hold(filled) if hold else filled
     exempt = {rules.key, *rules.fill_zero, *rules.protected}
-    gaps = Gaps.count(held, [name for name in held.columns if name not in exempt])
+    judged = [name for name in filled.columns if name not in exempt]
+    if hold:
+        gaps, filled = Gaps.count_while_holding(filled, judged, hold)
+    else:
+        gaps = Gaps.count(filled, judged)
     sparse = gaps.sparse_columns(rules.max_null_share)
     log.info("before cleaning: %d rows, %d columns", gaps.n_rows, len(df.columns))
     log.info("dropped as sparse: %s", ", ".join(sparse))
-    return drop_columns(held, sparse)
+    return drop_columns(filled, sparse)
 
 
 def clean_table(df: DataFrame, rules: CleaningRules, hold: Hold | None = materialize) -> DataFrame:

@@ -77,13 +77,14 @@ class Clustering:
         """
         if not self.centres:
             return "int(NULL)"
-        inputs = inputs or [as_number(name) for name in self.features]
-        distances = array(
-            " + ".join(f"pow({x} - {number(c)}, 2)" for x, c in zip(inputs, centre))
-            for centre in self.centres
-        )
+        distances = array(self.distance_to(centre, inputs) for centre in self.centres)
         return f"int(array_position({distances}, array_min({distances})) - 1)"
 
+    def distance_to(self, point: Sequence[float], inputs: Sequence[str] | None = None) -> str:
+        """SQL for a row's squared distance to a point."""
+        inputs = inputs or [as_number(name) for name in self.features]
+        return " + ".join(f"pow({x} - {number(c)}, 2)" for x, c in zip(inputs, point))
+
 
 def fit_kmeans(
     df: DataFrame, specs: Mapping[Name, Spec], seed: int = SEED, scaled: bool = False

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType
 
-from segmentlab.functions.sql import aggregate, array, quoted, text
-from segmentlab.operators.columns import columns_of_type, stack_numbers, value_expressions
-from segmentlab.operators.groups import with_every
+from segmentlab.functions.sql import aggregate, array, extend, quoted, text
+from segmentlab.operators.columns import as_number, columns_of_type, value_expressions
+from segmentlab.operators.groups import GroupFigures, local_table, with_every
 from segmentlab.operators.quantiles import summarise_columns
 from segmentlab.operators.skew import aggregate_in_lanes
 
@@ -74,13 +74,17 @@ def describe_numbers(
 ) -> DataFrame:
     """``column_quartiles`` with the mean and the sample standard deviation."""
     columns = columns or columns_of_type(df)
-    spreads = aggregate(
-        stack_numbers(df, columns),
-        ["column_name"],
-        mean="avg(value)",
-        std="if(count(*) > 1 AND min(value) = max(value), 0, stddev_samp(value))",
-    )
-    described = column_quartiles(df, columns, approximate).join(spreads, "column_name", "left")
+    quartiles = GroupFigures(column_quartiles(df, columns, approximate), ["column_name"]).table
+
+    def spread(name: str, median: float | None) -> str:
+        # Measured from the median, a narrow spread far from zero keeps its digits.
+        value = as_number(name)
+        return f"struct({text(name)}, avg({value}), stddev_samp({value} - {number(median)}))"
+
+    # An aggregate per column spares this scan the row per value that the quartiles need.
+    entries = array(spread(row.column_name, row.median) for row in quartiles.collect())
+    spreads = aggregate(df, [], all=entries).selectExpr("inline(all) AS (column_name, mean, std)")
+    described = quartiles.join(spreads, "column_name")
     return described.select("column_name", "n", "mean", "std", *_FIVE_NUMBERS)
 
 
@@ -99,6 +103,22 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return with_every(summary, "column_name", columns, zero=["n", "n_unique"])
 
 
+def describe_all(df: DataFrame) -> DataFrame:
+    """``describe_numbers`` and ``describe_text`` in one table. What is no number counts as text."""
+    spark, numbers = df.sparkSession, columns_of_type(df)
+    texts = {name: f"string({quoted(name)})" for name in df.columns if name not in numbers}
+    spread = ", ".join(f"{name} double" for name in ("mean", "std", *_FIVE_NUMBERS))
+    schema = f"column_name string, n bigint, n_unique bigint, top string, freq bigint, {spread}"
+    figures = local_table(spark, [], schema)
+    if numbers:
+        figures = figures.unionByName(describe_numbers(df), allowMissingColumns=True)
+    if texts:
+        figures = figures.unionByName(describe_text(extend(df, **texts)), allowMissingColumns=True)
+    places = [(position, *column) for position, column in enumerate(df.dtypes)]
+    layout = local_table(spark, places, "position int, column_name string, data_type string")
+    return layout.join(figures, "column_name").select(*layout.columns, *figures.columns[1:])
+
+
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of its distinct ones."""
     values, whole_numbers = value_expressions(df), columns_of_type(df, LongType)

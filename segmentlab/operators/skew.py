@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, quoted
 from segmentlab.operators.sizing import is_small
+from segmentlab.session import configured
 
 SALT = "_salt"
 LANE = "_lane"
@@ -97,7 +98,9 @@ def standing_join(
         yield lambda facts: facts.join(F.broadcast(dimension), keys)
         return
     partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = dimension.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    # An adaptive plan would hide the partitioning of the cached rows from the joins.
+    with configured(dimension.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        held = dimension.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def join(facts: DataFrame) -> DataFrame:
         hot = F.expr(HotKeys.find(facts, keys).condition or "false")

@@ -5,10 +5,10 @@ seeded hash, so it survives repartitioning and retried tasks, which ``randomSpli
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, number, quoted
@@ -39,6 +39,21 @@ def sample_sizes(df: DataFrame) -> dict[str, int]:
     return dict.fromkeys(SAMPLES, 0) | dict(df.groupBy("split").count().collect())
 
 
+def sizes_while_storing(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[dict[str, int], DataFrame]:
+    """Store ``df`` and take its ``sample_sizes`` as the rows pass."""
+    seen = Observation()
+    counts = [F.count_if(rule).alias(name) for name, rule in sample_conditions(SAMPLES).items()]
+    stored = store(df.observe(seen, *counts))
+    return {name: seen.get[name] for name in SAMPLES}, stored
+
+
+def key_draw(key: str, seed: int = SEED) -> str:
+    """SQL for a number below 2**32, the first eight digits of the MD5 of '<seed>:<key>'."""
+    return f"bigint(conv(substr(md5(concat('{seed}:', string({quoted(key)}))), 1, 8), 16, 10))"
+
+
 def split_by_key(
     df: DataFrame,
     key: str,
@@ -46,13 +61,12 @@ def split_by_key(
     test_share: float = TEST_SHARE,
     validate_share: float = VALIDATE_SHARE,
 ) -> DataFrame:
-    """Add ``split`` from the MD5 digest of '<seed>:<key>'.
+    """Add ``split`` from the ``key_draw`` of each row.
 
     Sizes are approximate. In return, rows with one key share a sample, no row ever changes its
     sample when others are added, and any engine with MD5 can reproduce the division.
     """
-    digits = f"substr(md5(concat('{seed}:', string({quoted(key)}))), 1, 8)"
-    drawn = extend(df, _draw=f"bigint(conv({digits}, 16, 10)) / {1 << 32}")
+    drawn = extend(df, _draw=f"{key_draw(key, seed)} / {1 << 32}")
     held_out = test_share + validate_share * (1 - test_share)
     split = f"""CASE WHEN _draw < {number(test_share)} THEN 'test'
                      WHEN _draw < {number(held_out)} THEN 'validate' ELSE 'train' END"""

@@ -14,6 +14,7 @@ from segmentlab.plans.preparation import HOME_KEY, TARGET
 from segmentlab.plans.samples import load_homes, read_homes
 from segmentlab.plans.segmenter import ENCODER, INDICATORS, LABEL_COLUMNS, PREDICTORS
 from segmentlab.plans.segments import label_homes, model_inputs
+from segmentlab.sources.storage import small_result
 
 POLYNOMIAL_DEGREE = 3
 LASSO_ALPHA = 1.0
@@ -75,6 +76,7 @@ def add_predictions(inputs: DataFrame) -> DataFrame:
     )
 
 
+@small_result
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of always predicting a mean, each sample's own or the train sample's."""
     homes = read_homes(spark, data_dir)
@@ -90,6 +92,7 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@small_result
 def ols_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cluster adds to the error by least squares, and how many train homes it has."""
     [train] = cluster_designs(model_inputs(spark, data_dir), ["train"])
@@ -98,6 +101,7 @@ def ols_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "term string, weight double, n_active bigint")
 
 
+@small_result
 def lasso_cluster_model(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +120,7 @@ def normalized_lasso_cluster_model(spark: SparkSession, data_dir: str) -> DataFr
     return lasso_cluster_model(spark, data_dir, normalize=True)
 
 
+@small_result
 def polynomial_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree-3 model's prediction for each combination of clusters that has homes."""
     inputs = model_inputs(spark, data_dir)
@@ -136,6 +141,7 @@ def score_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*HOME_KEY, "split", *LABEL_COLUMNS, *PREDICTIONS.values())
 
 
+@small_result
 def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the regression that does best on validate, and set it against the baseline on test."""
     inputs = model_inputs(spark, data_dir)

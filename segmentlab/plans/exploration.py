@@ -11,6 +11,7 @@ from segmentlab.operators.splitting import sample_rows
 from segmentlab.plans.preparation import MEASURES, TARGET
 from segmentlab.plans.samples import load_train, read_homes, trim
 from segmentlab.plans.segmenter import PREDICTORS, ROOMS
+from segmentlab.sources.storage import small_result
 
 NUMERIC_COLUMNS = (*MEASURES, TARGET)
 
@@ -37,16 +38,19 @@ def room_intervals(train: DataFrame) -> DataFrame:
     return intervals.withColumnRenamed("mean", "mean_logerror")
 
 
+@small_result
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all measures and the error with each other."""
     return correlate_all(_read_train(spark, data_dir), NUMERIC_COLUMNS)
 
 
+@small_result
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures, ranked by the strength of their correlation with the error."""
     return rank_by_correlation(_read_train(spark, data_dir), NUMERIC_COLUMNS, TARGET)
 
 
+@small_result
 def pearson_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bathrooms go with bedrooms, and size and value per square foot with the error."""
     return pearson_test(_read_train(spark, data_dir), TESTED_PAIRS).drop("slope", "intercept")
@@ -57,16 +61,37 @@ def room_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_intervals(load_train(spark, data_dir, ROOMS))
 
 
+@small_result
 def scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots of size, value, place and error, as grids shaded by the mean error."""
     train = load_train(spark, data_dir, PREDICTORS)
     return grid_counts(train, SCATTER_PANELS, SCATTER_BINS, shade=TARGET)
 
 
+@small_result
 def pairwise_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every two numeric columns, without outliers."""
     return pair_plot(trim(load_train(spark, data_dir, MEASURES)), NUMERIC_COLUMNS)
 
 
+def trimmed_error_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three charts without outliers: the ranked correlations, and the error by each room count."""
+    train = trim(load_train(spark, data_dir, MEASURES))
+    bars = room_intervals(train).selectExpr(
+        "replace(feature, 'cnt', 's') AS chart",
+        "row_number() OVER (PARTITION BY feature ORDER BY rooms) AS position",
+        "feature",
+        "rooms",
+        "n",
+        "mean_logerror AS value",
+        "ci_low",
+        "ci_high",
+    )
+    ranking = rank_by_correlation(train, NUMERIC_COLUMNS, TARGET).selectExpr(
+        "'correlation' AS chart", "position", "feature", "n", "abs_r AS value"
+    )
+    return bars.unionByName(ranking, allowMissingColumns=True)
+
+
 def _read_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rows(read_homes(spark, data_dir), "train")

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, text
-from segmentlab.operators.profiling import column_info
+from segmentlab.operators.profiling import column_info, describe_all
 from segmentlab.operators.skew import skew_join
 from segmentlab.operators.snapshot import join_latest, join_lookups, latest_per_key
-from segmentlab.sources.saved import load_or_build, read_csv
-from segmentlab.sources.storage import output_folder
+from segmentlab.sources.saved import load_or_build
+from segmentlab.sources.storage import materialize, output_folder, small_result
 from segmentlab.sources.tables import (
     CODE_SUBJECTS,
     PARCELS,
     SALES,
     SCHEMAS,
     Sources,
-    conform,
     read_sources,
     read_table,
     read_tables,
@@ -27,6 +26,11 @@ from segmentlab.sources.tables import (
 SINGLE_FAMILY = "Single Family Residential"
 CUTOFF = datetime.date(2017, 12, 31)
 
+LAND_USE = "propertylandusetypeid"
+
+# Up to so many codes become a filter that the scan applies. More are joined.
+MAX_PUSHED_CODES = 1_000
+
 IS_SINGLE_FAMILY = f"propertylandusedesc = {text(SINGLE_FAMILY)}"
 IS_LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
 IS_IN_PERIOD = f"transactiondate <= DATE '{CUTOFF}'"
@@ -41,8 +45,12 @@ EXTRACT_SCHEMA = {
 
 def single_family_parcels(parcels: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
     """The parcels that have both coordinates and exactly the single-family land use."""
-    land_uses = code_lists["propertylandusetypeid"].where(IS_SINGLE_FAMILY)
-    return skew_join(parcels.where(IS_LOCATED), land_uses, ["propertylandusetypeid"], "left_semi")
+    land_uses = code_lists[LAND_USE].where(IS_SINGLE_FAMILY).select(LAND_USE)
+    located = parcels.where(IS_LOCATED)
+    codes = [code for [code] in land_uses.take(MAX_PUSHED_CODES + 1)]
+    if len(codes) > MAX_PUSHED_CODES:
+        return skew_join(located, land_uses, [LAND_USE], "left_semi")
+    return located.where(F.col(LAND_USE).isin(codes))
 
 
 def build_extract(sources: Sources) -> DataFrame:
@@ -53,8 +61,12 @@ def build_extract(sources: Sources) -> DataFrame:
     """
     parcels = single_family_parcels(sources.parcels, sources.code_lists)
     sales = sources.sales.select("parcelid", "logerror", "transactiondate")
-    sold = join_latest(parcels, sales, "parcelid", "transactiondate").where(IS_IN_PERIOD)
-    return join_lookups(sold, sources.code_lists).selectExpr(*EXTRACT_SCHEMA)
+    return finish_extract(join_latest(parcels, sales, "parcelid", "transactiondate"), sources)
+
+
+def finish_extract(sold: DataFrame, sources: Sources) -> DataFrame:
+    """The extract, from single-family parcels that are paired with their last sales."""
+    return join_lookups(sold.where(IS_IN_PERIOD), sources.code_lists).selectExpr(*EXTRACT_SCHEMA)
 
 
 def acquire_extract(
@@ -65,22 +77,6 @@ def acquire_extract(
     return load_or_build(cache, lambda: home_extract(spark, data_dir), file_format)
 
 
-def import_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Save an extract that another tool wrote as CSV at ``data_dir``, for the reports to start at.
-
-    Columns are matched by name. Whole numbers may be written as '410.0', as pandas does. In a file
-    with Windows line endings, those inside a field become plain line feeds.
-    """
-
-    def build() -> DataFrame:
-        raw = read_csv(spark, data_dir, inferSchema=False)
-        whole = [name for name in raw.columns if EXTRACT_SCHEMA.get(name) == "bigint"]
-        plain = raw.withColumns({name: F.regexp_replace(name, r"\.0$", "") for name in whole})
-        return conform(plain, EXTRACT_SCHEMA, data_dir)
-
-    return load_or_build(output_folder(spark, cache_dir), build)
-
-
 def home_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-family homes last sold by the end of 2017, with that sale and code descriptions."""
     return build_extract(read_sources(spark, data_dir))
@@ -100,6 +96,12 @@ def extract_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_info(home_extract(spark, data_dir))
 
 
+@small_result
+def describe_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the extract: numbers by their spread, text and dates by their values."""
+    return describe_all(materialize(home_extract(spark, data_dir)))
+
+
 def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale on its parcel's latest date, whether or not the parcel is on the roll."""
     return latest_per_key(read_table(spark, data_dir, SALES), "parcelid", "transactiondate")

@@ -12,6 +12,7 @@ from segmentlab.operators.splitting import sample_conditions
 from segmentlab.plans.preparation import MEASURES, TARGET
 from segmentlab.plans.samples import load_homes, scale, train_fences
 from segmentlab.plans.segmenter import PREDICTORS
+from segmentlab.sources.storage import small_result
 
 LASSO_PATH = (1.0, 0.001, 0.0001, 0.00001)
 
@@ -24,6 +25,7 @@ def _scaled_designs(
     return list(condense_measures(scaled, PREDICTORS, TARGET, conditions, degree).values())
 
 
+@small_result
 def ols_measure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares weights of the six scaled measures, with the fit's size and error."""
     [train] = _scaled_designs(spark, data_dir, ["train"])
@@ -32,6 +34,7 @@ def ols_measure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "term string, weight double, n bigint, rmse_train double")
 
 
+@small_result
 def lasso_measure_path(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = LASSO_PATH
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def lasso_measure_path(
     return local_table(spark, rows, "alpha double, term string, weight double, objective double")
 
 
+@small_result
 def polynomial_degree_comparison(
     spark: SparkSession, data_dir: str, max_degree: int = 3
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def polynomial_degree_comparison(
     return local_table(spark, rows, schema)
 
 
+@small_result
 def outlier_effect_on_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training without outliers helps, judged on the whole validate sample."""
     homes = load_homes(spark, data_dir, MEASURES)

@@ -17,18 +17,20 @@ from segmentlab.operators.cleaning import (
 )
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.profiling import count_missing
+from segmentlab.operators.skew import skew_join
 from segmentlab.operators.snapshot import join_lookups, latest_per_key
 from segmentlab.operators.splitting import SAMPLES, split_by_key
 from segmentlab.plans.extract import (
     IS_IN_PERIOD,
     IS_LOCATED,
     IS_SINGLE_FAMILY,
-    build_extract,
+    finish_extract,
     home_extract,
+    single_family_parcels,
 )
 from segmentlab.session import concurrently
 from segmentlab.sources.saved import save_table
-from segmentlab.sources.storage import materialize, output_folder, temporary_folder
+from segmentlab.sources.storage import materialize, output_folder, small_result, temporary_folder
 from segmentlab.sources.tables import Sources, read_sources
 
 log = logging.getLogger(__name__)
@@ -154,6 +156,7 @@ def prepare_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return homes
 
 
+@small_result
 def first_homes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the prepared homes that is the same on every run: the first few by key."""
     return prepare(home_extract(spark, data_dir)).orderBy(*HOME_KEY).limit(count)
@@ -167,23 +170,21 @@ def column_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows left after each step from the raw sales to the three samples."""
     sources = read_sources(spark, data_dir)
-    steps = (_count_sales, _count_extract_steps, _count_cleaning_steps)
-    counts = concurrently(spark, lambda step: step(sources), steps)
-    stages = [stage for part in counts for stage in part.items()]
+    with temporary_folder(spark) as scratch:
+        sales = sources.sales.drop("id")
+        latest = scratch.hold(latest_per_key(sales, "parcelid", "transactiondate"))
+        steps = (_count_extract_steps, _count_cleaning_steps)
+        counts = concurrently(spark, lambda step: step(sources, latest), steps)
+    stages = [("sales", sales.count()), *(stage for part in counts for stage in part.items())]
     rows = [(position, *stage) for position, stage in enumerate(stages, start=1)]
     return local_table(spark, rows, "position int, stage string, n_rows bigint")
 
 
-def _count_sales(sources: Sources) -> dict[str, int]:
-    return {"sales": sources.sales.count()}
-
-
-def _count_extract_steps(sources: Sources) -> dict[str, int]:
+def _count_extract_steps(sources: Sources, latest: DataFrame) -> dict[str, int]:
     land_use = {"propertylandusetypeid": sources.code_lists["propertylandusetypeid"]}
     roll = join_lookups(sources.parcels, land_use).selectExpr(
         "parcelid", f"{IS_LOCATED} AS is_located", f"{IS_SINGLE_FAMILY} AS is_single_family"
     )
-    latest = latest_per_key(sources.sales, "parcelid", "transactiondate")
     per_parcel = aggregate(latest, ["parcelid"], n="count(*)", kept=f"count_if({IS_IN_PERIOD})")
     counts = aggregate(
         per_parcel.join(roll, "parcelid", "left"),
@@ -197,9 +198,11 @@ def _count_extract_steps(sources: Sources) -> dict[str, int]:
     return counts.fillna(0).first().asDict()
 
 
-def _count_cleaning_steps(sources: Sources) -> dict[str, int]:
+def _count_cleaning_steps(sources: Sources, latest: DataFrame) -> dict[str, int]:
+    parcels = single_family_parcels(sources.parcels, sources.code_lists)
+    extract = finish_extract(skew_join(latest, parcels, ["parcelid"]), sources)
     with temporary_folder(sources.sales.sparkSession) as scratch:
-        narrowed = clean_columns(build_extract(sources), CLEANING, scratch.hold)
+        narrowed = clean_columns(extract, CLEANING, scratch.hold)
         merged = merge_duplicates(narrowed, CLEANING.key)
         rows = split_by_key(extend(merged, whole=f"{count_missing(merged)} = 0"), "parcelid")
         sizes = {name: f"count_if(whole AND split = '{name}')" for name in SAMPLES}

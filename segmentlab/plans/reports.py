@@ -18,31 +18,32 @@ from segmentlab.operators.distributions import (
 )
 from segmentlab.operators.groups import local_table, with_every
 from segmentlab.operators.significance import anova_of_moments, pearson_test
-from segmentlab.operators.splitting import sample_rows
+from segmentlab.operators.splitting import sample_rows, sample_sizes
 from segmentlab.plans.cluster_models import leaderboard
 from segmentlab.plans.exploration import NUMERIC_COLUMNS, TESTED_PAIRS, room_intervals
 from segmentlab.plans.extract import acquire_extract
 from segmentlab.plans.preparation import TARGET
-from segmentlab.plans.samples import prepare_and_split, report_sizes, trim
+from segmentlab.plans.samples import prepare_and_split, report_sizes, store_and_report, trim
 from segmentlab.plans.segmenter import ENCODER, Segmenter
 from segmentlab.plans.segments import cluster_grids, error_by_cluster, label_homes
 from segmentlab.plans.sweeps import LocationSweep, elbow_table
 from segmentlab.session import concurrently
 from segmentlab.sources.saved import Edition
-from segmentlab.sources.storage import materialize, output_folder
+from segmentlab.sources.storage import output_folder, small_result
 
 TESTED_SEGMENTATIONS = ("bedbath", "bedbathsqft", "latlong")
 
 _ANOVA_COLUMNS = ("n", "f_stat AS statistic", "p_value", "reject")
 
 
+@small_result
 def model_report(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Prepare, split and cluster the homes, and return the leaderboard of the error models."""
     homes = _acquire_homes(spark, data_dir, cache_dir)
-    report_sizes(homes, "prepared")
     return leaderboard(ENCODER.transform(label_homes(homes)))
 
 
+@small_result
 def exploration_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +62,7 @@ def exploration_report(
     return _finish(spark, Edition(output_folder(spark, out_dir)), tables)
 
 
+@small_result
 def trimmed_exploration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
@@ -87,7 +89,7 @@ def trimmed_exploration(
 
 def _acquire_homes(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
     extract = acquire_extract(spark, data_dir, cache_dir)
-    return materialize(prepare_and_split(extract, hold=None))
+    return store_and_report(prepare_and_split(extract, hold=None), "prepared")
 
 
 def _pearson_verdicts(train: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -113,7 +115,7 @@ def _location_verdicts(train: DataFrame) -> DataFrame:
 
 
 def _size_changes(homes: DataFrame, trimmed: DataFrame) -> DataFrame:
-    before, after = report_sizes(homes, "prepared"), report_sizes(trimmed, "without outliers")
+    before, after = sample_sizes(homes), report_sizes(trimmed, "without outliers")
     rows = [(name, before[name], after[name]) for name in before]
     return local_table(homes.sparkSession, rows, "split string, n_before bigint, n_after bigint")
 

@@ -5,10 +5,12 @@ Bounds and fences are always learned on the train sample and then applied to all
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentlab.operators.cleaning import Hold
+from segmentlab.operators.groups import with_every
 from segmentlab.operators.outliers import EXTREME_FACTOR, STANDARD_FACTOR, Fences, count_outside
 from segmentlab.operators.profiling import table_shape
 from segmentlab.operators.scaling import MinMaxScaler
@@ -16,6 +18,7 @@ from segmentlab.operators.splitting import (
     SAMPLES,
     sample_rows,
     sample_sizes,
+    sizes_while_storing,
     split_by_key,
     split_exactly,
 )
@@ -23,7 +26,7 @@ from segmentlab.plans.extract import home_extract
 from segmentlab.plans.preparation import FEATURES, HOME_KEY, MEASURES, prepare
 from segmentlab.plans.segmenter import LOCATION
 from segmentlab.sources.saved import save_table
-from segmentlab.sources.storage import materialize, output_folder, temporary_folder
+from segmentlab.sources.storage import materialize, output_folder, small_result, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +65,21 @@ def load_train(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEAT
 def report_sizes(homes: DataFrame, stage: str) -> dict[str, int]:
     """Log and return the size of each sample."""
     sizes = sample_sizes(homes)
-    log.info("%s: %d homes, %s", stage, sum(sizes.values()), sizes)
+    _log_sizes(sizes, stage)
     return sizes
 
 
+def store_and_report(homes: DataFrame, stage: str, hold: Hold = materialize) -> DataFrame:
+    """Store the homes, and log the size of each sample without a pass of its own."""
+    sizes, stored = sizes_while_storing(homes, hold)
+    _log_sizes(sizes, stage)
+    return stored
+
+
+def _log_sizes(sizes: dict[str, int], stage: str) -> None:
+    log.info("%s: %d homes, %s", stage, sum(sizes.values()), sizes)
+
+
 def scale(homes: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Min-max scale the measures by their train bounds."""
     return MinMaxScaler.fit(sample_rows(homes, "train"), measures).transform(homes)
@@ -83,10 +97,9 @@ def trim(homes: DataFrame) -> DataFrame:
 
 def split_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write samples of about 56, 24 and 20 percent of the homes, and return each home's sample."""
+    save = partial(save_table, output_folder(spark, out_dir) / "samples", partition_by=["split"])
     with temporary_folder(spark) as scratch:
-        homes = read_homes(spark, data_dir, scratch.hold)
-        stored = save_table(output_folder(spark, out_dir) / "samples", homes, partition_by=["split"])
-    report_sizes(stored, "split")
+        stored = store_and_report(read_homes(spark, data_dir, scratch.hold), "split", save)
     return stored.select(*HOME_KEY, "split")
 
 
@@ -99,9 +112,12 @@ def split_exact_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes
 
 
+@small_result
 def sample_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and columns of each sample that has homes."""
-    return table_shape(read_homes(spark, data_dir), by=["split"])
+    """The rows and columns of each of the three samples, even of an empty one."""
+    homes = read_homes(spark, data_dir)
+    shapes = with_every(table_shape(homes, by=["split"]), "split", SAMPLES, zero=["n_rows"])
+    return shapes.fillna(len(homes.columns) - 1, "n_columns")
 
 
 def scale_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +125,7 @@ def scale_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale(load_homes(spark, data_dir))
 
 
+@small_result
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's fences at the standard and the extreme factor, and the homes they cost."""
     homes = load_homes(spark, data_dir, FENCED_MEASURES)

@@ -36,7 +36,9 @@ fences AS (
 SPLIT_HOMES = f"{WITH_HOMES} SELECT parcelid, logerror, split FROM homes"
 
 SAMPLE_SHAPES = f"""{WITH_HOMES}
-SELECT split, count(*) AS n_rows, 18 AS n_columns FROM homes GROUP BY split
+SELECT split, count(parcelid) AS n_rows, 18 AS n_columns
+FROM (VALUES ('train'), ('validate'), ('test')) samples(split) LEFT JOIN homes USING (split)
+GROUP BY split
 """
 
 _SCALED = ", ".join(

@@ -4,17 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentlab.functions.sql import extend
 from segmentlab.operators.distributions import BoxPlot, Panel, count_histogram, grid_counts
 from segmentlab.operators.groups import GroupFigures, local_table
 from segmentlab.operators.kmeans import CLUSTER_SCHEMA, Clustering, assign_each
 from segmentlab.operators.significance import anova_of_moments, group_moments
+from segmentlab.operators.silhouette import silhouettes
 from segmentlab.operators.splitting import sample_rows
 from segmentlab.plans.exploration import SCATTER_BINS
 from segmentlab.plans.preparation import HOME_KEY, TARGET
 from segmentlab.plans.samples import load_homes, load_train
 from segmentlab.plans.segmenter import ENCODER, LABEL_COLUMNS, PREDICTORS, Segmenter
 from segmentlab.sources.saved import save_fitted, save_table
-from segmentlab.sources.storage import output_folder
+from segmentlab.sources.storage import output_folder, small_result
 
 CLUSTER_PANELS = (
     Panel("bedroomcnt", "bathroomcnt", "cluster_bedbath"),
@@ -50,6 +52,7 @@ def cluster_grids(labelled: DataFrame) -> DataFrame:
     )
 
 
+@small_result
 def cluster_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the segmentations on the scaled train sample, save them, and return their centres."""
     segmenter = Segmenter.fit(load_train(spark, data_dir, PREDICTORS))
@@ -68,6 +71,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ENCODER.transform(cluster_features(spark, data_dir))
 
 
+@small_result
 def cluster_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each cluster, and whether its mean differs within each segmentation."""
     train = load_train(spark, data_dir, PREDICTORS)
@@ -78,6 +82,21 @@ def cluster_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.join(errors, ["segmentation", "cluster"]).join(tests, "segmentation")
 
 
+@small_result
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How distinct each cluster and each segmentation is, from -1 to 1, on the train sample."""
+    train = load_train(spark, data_dir, PREDICTORS)
+    segmenter = Segmenter.fit(train)
+    scores = silhouettes(segmenter.scaler.transform(train), segmenter.clusterings, "segmentation")
+    centres = centre_table(spark, segmenter.clusterings).drop("n", "inertia")
+    overall = "OVER (PARTITION BY segmentation)"
+    return extend(
+        centres.join(scores, ["segmentation", "cluster"]),
+        overall_silhouette=f"sum(n * silhouette) {overall} / sum(n) {overall}",
+    )
+
+
+@small_result
 def cluster_scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots of the train sample's clusters over pairs of their inputs, as grids."""
     return cluster_grids(label_homes(load_train(spark, data_dir, PREDICTORS)))
@@ -90,6 +109,7 @@ def cluster_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_histogram(labelled, TARGET, ["cluster_bedbath"])
 
 
+@small_result
 def cluster_box_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

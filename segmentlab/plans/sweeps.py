@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import aggregate
+from segmentlab.functions.sql import aggregate, extend
+from segmentlab.operators.distributions import Panel, grid_counts
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.kmeans import (
     CLUSTER_SCHEMA,
@@ -16,14 +17,16 @@ from segmentlab.operators.kmeans import (
     fit_kmeans,
 )
 from segmentlab.operators.lloyd import first_distinct_points, iterate_from
+from segmentlab.operators.scaling import MinMaxScaler
 from segmentlab.operators.significance import one_way_anova
 from segmentlab.operators.splitting import SEED
+from segmentlab.plans.exploration import SCATTER_BINS
 from segmentlab.plans.preparation import HOME_KEY, TARGET, derive_size_and_place
 from segmentlab.plans.samples import FENCED_MEASURES, load_train, scale, trim
-from segmentlab.plans.segmenter import LOCATION
+from segmentlab.plans.segmenter import LOCATION, ROOMS, SEGMENTATIONS
 from segmentlab.plans.segments import centre_table
 from segmentlab.sources.saved import save_table
-from segmentlab.sources.storage import output_folder
+from segmentlab.sources.storage import output_folder, small_result
 from segmentlab.sources.tables import PARCELS, read_table
 
 SWEEP_SIZES = range(3, 9)
@@ -96,16 +99,19 @@ def location_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return LocationSweep(load_train(spark, data_dir, LOCATION)).assignments()
 
 
+@small_result
 def location_anova_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clearly each number of location clusters from 3 to 8 separates the error."""
     return LocationSweep(load_train(spark, data_dir, LOCATION)).tests()
 
 
+@small_result
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the within-cluster sum of squares falls from 2 to 10 clusters, without outliers."""
     return elbow_table(trim(load_train(spark, data_dir, FENCED_MEASURES)))
 
 
+@small_result
 def unscaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clusters of the trimmed train homes in natural units, with their mean error.
 
@@ -119,6 +125,28 @@ def unscaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     return centre_table(spark, fits).join(errors, keys)
 
 
+@small_result
+def trimmed_cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the size and the room clusters of the trimmed train homes lie, shaded by the error.
+
+    Size is clustered in natural units and rooms scaled, and a centre is in the units of its fit.
+    """
+    train = trim(load_train(spark, data_dir, FENCED_MEASURES))
+    scaler, by_size = MinMaxScaler.fit(train, ROOMS), UNSCALED_SEGMENTATIONS["bathsqft"]
+    scaled = {f"scaled_{name}": scaler.expression(name) for name in ROOMS}
+    inputs = extend(train, **scaled)
+    by_rooms = SEGMENTATIONS["bedbath"]._replace(features=tuple(scaled))
+    fits = fit_kmeans(inputs, {"bathsqft": by_size, "bedbath": by_rooms})
+
+    panels = Panel(*by_size.features, "bathsqft"), Panel(*ROOMS, "bedbath")
+    cells = grid_counts(assign_all(inputs, fits), panels, SCATTER_BINS, shade=TARGET)
+    named = extend(cells, segmentation="hue", cluster="int(label)")
+    return named.join(centre_table(spark, fits).drop("n"), ["segmentation", "cluster"]).select(
+        "segmentation", "x", "y", "x_bin", "y_bin", "cluster", "centre", "n", "mean_logerror"
+    )
+
+
+@small_result
 def target_cluster_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which is slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Beyond the default 128 groups, a task sorts its rows instead of keeping a sketch per group.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every Column slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,5 +60,8 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that short stages fill the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]

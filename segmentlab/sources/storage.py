@@ -8,14 +8,18 @@ import logging
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_JOB_SCRATCH: ContextVar["Folder | None"] = ContextVar("job_scratch", default=None)
+
 
 def unique_name() -> str:
     """A file name that no other attempt, run or application will use."""
@@ -163,7 +167,28 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors. Unlike ``checkpoint()``, it is compressed
     and columnar, so each later pass reads only the columns it needs.
     """
-    return scratch_folder(df.sparkSession).hold(df)
+    return (_JOB_SCRATCH.get() or scratch_folder(df.sparkSession)).hold(df)
+
+
+def small_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose number of result rows does not grow with the data.
+
+    Its result is computed at once, and what it passed to ``materialize`` is removed right then.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_folder(spark) as scratch:
+            outer = _JOB_SCRATCH.set(scratch)
+            try:
+                result = job(spark, *arguments, **options)
+            finally:
+                _JOB_SCRATCH.reset(outer)
+            if result.isLocal():
+                return result
+            return spark.createDataFrame(result.toArrow(), result.schema)
+
+    return run
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -77,7 +77,9 @@ def stream_distinct_sales(
     out = output_folder(spark, out_dir)
     schema = "parcelid bigint, logerror double, transactiondate date"
     table = BatchTable(out / "distinct_sales", schema)
-    first_seen = stream_table(spark, data_dir, SALES).drop("id").dropna().dropDuplicates()
+    complete = stream_table(spark, data_dir, SALES).drop("id").dropna()
+    # The state compares bytes. Adding zero makes -0.0 the same as 0.0.
+    first_seen = extend(complete, logerror="logerror + 0D").dropDuplicates()
     _follow_state(first_seen, out, table, lambda new, batch_id: table.merge(batch_id, inserts=new))
     return table.read()
 

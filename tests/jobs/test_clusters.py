@@ -123,3 +123,39 @@ def test_repeatable_location_centres(spark, data_dir, truth):
     expected = [(i, *centres[int(i)], len(own), own.sum(), iterations) for i, own in members]
     rows = sorted(sweeps.repeatable_location_centres(spark, data_dir).collect())
     assert list(map(tuple, rows)) == list(map(close, expected))
+
+
+def test_cluster_silhouettes(spark, data_dir, truth, centres):
+    rows = sorted(segments.cluster_silhouettes(spark, data_dir).collect())
+    expected = []
+    for name, (features, _) in SEGMENTATIONS.items():
+        points = scaled_train(truth, features).dropna().to_numpy()
+        owner, scores = brute.nearest(points, centres[name]).astype(int), []
+        for point, own in zip(points, owner):
+            others = np.bincount(owner) - (np.arange(owner.max() + 1) == own)
+            means = np.bincount(owner, np.square(points - point).sum(axis=1)) / others.clip(1)
+            within, beside = means[own], np.delete(means, own).min()
+            scores.append((beside - within) / max(within, beside) if others[own] else 0)
+        expected += [
+            (name, i, centres[name][i], len(own), close(own.mean()), close(np.mean(scores)))
+            for i, own in pd.Series(scores).groupby(owner)
+        ]
+    assert rows == expected
+
+
+def test_trimmed_cluster_scatter(spark, data_dir, truth):
+    rows, train = sweeps.trimmed_cluster_scatter(spark, data_dir).collect(), truth.trimmed_train
+    inputs = {
+        "bathsqft": (train[["bathroomcnt", "sq_ft"]], 4),
+        "bedbath": (brute.scaled(train, train, ["bedroomcnt", "bathroomcnt"]), 3),
+    }
+    expected = []
+    for name, (points, k) in inputs.items():
+        centres = np.unique([it.centre for it in rows if it.segmentation == name], axis=0).tolist()
+        brute.check_clustering(points, centres, k)
+        keys = [*(charts.bins(train[axis], 50) for axis in points), brute.nearest(points, centres)]
+        expected += [
+            (name, *points, *cell, centres[int(cell[2])], len(errors), close(errors.mean()))
+            for cell, errors in train.logerror.groupby(keys)
+        ]
+    assert sorted(rows) == expected

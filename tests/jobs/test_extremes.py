@@ -8,6 +8,7 @@ from segmentlab.plans import (
     exports,
     extract,
     extract_sql,
+    imports,
     measure_models,
     preparation,
     reports,
@@ -15,6 +16,9 @@ from segmentlab.plans import (
     sales,
     sales_sql,
     samples,
+    segments,
+    sweeps,
+    validation,
 )
 from segmentlab.sources.tables import SCHEMAS
 from segmentlab.streaming import sales as streams
@@ -23,6 +27,14 @@ from tests.support.town import write_tables
 
 ROWS_WITHOUT_DATA = {
     extract.source_checks: 13,
+    extract.describe_extract: 56,
+    imports.import_extract: 0,
+    samples.sample_shapes: 3,
+    exploration.trimmed_error_charts: 14,
+    segments.cluster_silhouettes: 0,
+    sweeps.trimmed_cluster_scatter: 0,
+    validation.cross_validate_lasso: 0,
+    validation.monthly_backtest: 0,
     exports.csv_type_inference: 13,
     roll.describe_numeric_columns: 44,
     roll.approx_distinct_values: 47,

@@ -1,10 +1,19 @@
 """The regression jobs, compared with NumPy fits on all rows."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from segmentlab.plans import cluster_models, measure_models, reports, samples_sql, scoring
+from segmentlab.plans import (
+    cluster_models,
+    measure_models,
+    reports,
+    samples_sql,
+    scoring,
+    validation,
+)
 from segmentlab.plans.segmenter import INDICATORS, LABEL_COLUMNS
 from segmentlab.streaming.sales import stream_score_sales
 from tests.support import brute
@@ -225,3 +234,42 @@ def test_stream_score_sales(spark, data_dir, truth, scorable):
     result = result.astype({"transactiondate": expected.transactiondate.dtype})
     ordered = (frame.sort_values("id", ignore_index=True) for frame in (result, expected))
     pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=0, atol=1e-10)
+
+
+def test_cross_validate_lasso(spark, data_dir, labelled, labelled_train, tmp_path, saved):
+    rows = validation.cross_validate_lasso(spark, data_dir, tmp_path).toPandas()
+    assert sorted(set(rows.alpha)) == [0.00001, 0.0001, 0.001, 0.01, 1] and len(rows) == 25
+    digests = (hashlib.md5(b"77:%d" % parcel).hexdigest() for parcel in labelled_train.parcelid)
+    folds = np.array([int(digest[:8], 16) % 5 for digest in digests])
+    for row in rows.itertuples():
+        own, rest = labelled_train[folds == row.fold], labelled_train[folds != row.fold]
+        baseline = brute.rmse(own.logerror, rest.logerror.mean())
+        assert (row.n, row.rmse_baseline) == (len(own), close(baseline))
+        weights = brute.lasso(rest[NINE], rest.logerror, row.alpha)
+        assert row.rmse == close(brute.rmse(own.logerror, brute.design(own[NINE]) @ weights), 1e-8)
+    np.testing.assert_allclose(rows.cv_rmse, rows.groupby("alpha").rmse.transform("mean"))
+
+    best = rows.alpha[rows.cv_rmse.round(9) == rows.cv_rmse.round(9).min()].max()
+    assert list(rows.chosen) == list(rows.alpha == best) == list(rows.rmse_test.notna())
+    weights = weights_of(saved("lasso_weights").collect(), NINE)
+    brute.check_lasso(labelled_train[NINE], labelled_train.logerror, weights, best)
+    test = labelled.query("split == 'test'")
+    error = brute.rmse(test.logerror, brute.design(test[NINE]) @ weights)
+    np.testing.assert_allclose(rows.rmse_test.dropna(), error)
+
+
+def test_monthly_backtest(spark, data_dir, truth, scorable):
+    distinct = truth.sales.drop(columns="id").dropna().drop_duplicates()
+    sold = distinct.merge(scorable[scorable.sq_ft != 0], on="parcelid")
+    months, expected = sold.transactiondate.dt.to_period("M"), []
+    for month in sorted(set(months))[1:]:
+        earlier, own = sold[months < month], sold[months == month]
+        weights = brute.least_squares(earlier[SIX] - sold[SIX].mean(), earlier.logerror)
+        train_error, test_error = (
+            close(brute.rmse(it.logerror, brute.design(it[SIX] - sold[SIX].mean()) @ weights))
+            for it in (earlier, own)
+        )
+        baseline = close(brute.rmse(own.logerror, earlier.logerror.mean()))
+        first_day = month.start_time.date()
+        expected.append((first_day, len(earlier), train_error, len(own), test_error, baseline))
+    assert validation.monthly_backtest(spark, data_dir).collect() == expected

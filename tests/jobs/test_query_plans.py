@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from segmentlab.operators import sizing, skew
 from segmentlab.plans import exports, extract, roll, sales
+from segmentlab.sources.storage import scratch_folder
+from segmentlab.sources.tables import PARCELS, SALES, read_tables
 from tests.support.plans import physical_plan
 
 
@@ -15,10 +18,34 @@ def shuffles(plan: str) -> int:
 
 def test_extract_shuffles_each_large_table_once(spark, town_dir):
     plan = physical_plan(extract.home_extract(spark, town_dir))
-    assert (shuffles(plan), plan.count("BroadcastHashJoin")) == (2, 8)
+    assert (shuffles(plan), plan.count("BroadcastHashJoin")) == (2, 7)
     assert "PushedFilters: [IsNotNull(parcelid), IsNotNull(transactiondate)]" in plan
 
 
+def test_coordinate_and_land_use_filters_reach_the_scan_of_the_roll(spark, town_dir):
+    plan = physical_plan(extract.home_extract(spark, town_dir), "formatted")
+    [pushed] = re.findall("PushedFilters: (.*latitude.*)", plan)
+    wanted = "IsNotNull(latitude)", "IsNotNull(longitude)", "EqualTo(propertylandusetypeid,1)"
+    assert all(condition in pushed for condition in wanted)
+
+
+def test_a_standing_join_shuffles_only_the_batch(spark, town_dir, monkeypatch, configure):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parcels, sold = read_tables(spark, town_dir, PARCELS, SALES)
+    with skew.standing_join(parcels.select("parcelid", "fips"), ["parcelid"]) as join:
+        assert physical_plan(join(sold)).count("ENSURE_REQUIREMENTS") == 1
+        assert join(sold).count() == sold.join(parcels, "parcelid").count()
+
+
+def test_a_job_with_a_small_result_leaves_no_table_behind(spark, town_dir):
+    root = Path(scratch_folder(spark).path.removeprefix("file:")).parent
+    before = set(root.iterdir())
+    assert len(extract.describe_extract(spark, town_dir).collect()) == 56
+    assert set(root.iterdir()) == before
+
+
 def test_scans_under_a_salted_join_read_only_the_columns_used(spark, town_dir, monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)

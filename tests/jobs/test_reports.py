@@ -5,13 +5,13 @@ import math
 
 import pytest
 
-from segmentlab.plans import exports, extract, preparation, reports, roll, samples
+from segmentlab.plans import exports, extract, extract_sql, preparation, reports, roll, samples
 from segmentlab.plans.segmenter import LABEL_COLUMNS
 from segmentlab.sources.storage import Folder, Manifests
 from segmentlab.sources.tables import SALES, read_table
 from tests.support import brute, charts, town
 from tests.support.study import LOCATION, TESTED_PAIRS
-from tests.support.truth import by_home
+from tests.support.truth import by_home, close
 
 
 def test_exploration_report(spark, data_dir, labelled_train, tmp_path, saved):
@@ -79,7 +79,24 @@ def test_stopped_report_resumes_and_finished_one_is_made_anew(
 
 def test_unnamed_output_folder_is_logged(spark, town_dir, caplog):
     [file, *_] = exports.csv_typed_load(spark, town_dir).inputFiles()
-    assert caplog.records[-1].args[0].removeprefix("file:") in file
+    [warning] = [record for record in caplog.records if "no folder was named" in record.message]
+    assert warning.args[0].removeprefix("file:") in file
+
+
+def test_describe_extract(spark, data_dir, truth):
+    homes = truth.frame(extract_sql.HOME_EXTRACT)
+    rows = sorted(extract.describe_extract(spark, data_dir).collect())
+    assert [row[:2] for row in rows] == list(enumerate(homes.columns))
+    for row in rows:
+        values = homes[row.column_name].dropna()
+        if row.data_type in ("string", "date"):
+            counts = values.astype(str).value_counts().sort_index()
+            assert row[3:] == (len(values), len(counts), counts.idxmax(), max(counts), *[None] * 7)
+        elif values.empty:
+            assert row[3:] == (0, *[None] * 10)
+        else:
+            n, *spread = values.astype(float).describe()
+            assert row[3:] == (n, None, None, None, *map(close, spread))
 
 
 def test_split_exact_sizes(spark, data_dir, truth):

@@ -3,6 +3,7 @@
 import numpy as np
 
 from segmentlab.plans import exploration, sales
+from segmentlab.sources.storage import materialize
 from tests.support import brute, charts, study
 from tests.support.truth import close
 
@@ -42,3 +43,16 @@ def test_category_anova(spark, data_dir, truth):
 
 def test_room_bootstrap_intervals(spark, data_dir, truth):
     charts.check_room_intervals(exploration.room_bootstrap_intervals(spark, data_dir), truth.train)
+
+
+def test_trimmed_error_charts(spark, data_dir, truth):
+    result = materialize(exploration.trimmed_error_charts(spark, data_dir))
+    ranking, bars = result.where("chart = 'correlation'"), result.where("chart != 'correlation'")
+    train = truth.trimmed_train
+    charts.check_ranked_correlations(ranking.withColumnRenamed("value", "abs_r"), train)
+    charts.check_room_intervals(bars.withColumnRenamed("value", "mean_logerror"), train)
+    assert sorted(row[:4] for row in bars.collect()) == [
+        (chart, position, feature, rooms)
+        for chart, feature in (("bathrooms", "bathroomcnt"), ("bedrooms", "bedroomcnt"))
+        for position, rooms in enumerate(sorted(set(train[feature])), start=1)
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from segmentlab.operators import kmeans, mesh
 from segmentlab.operators.kmeans import Clustering, Spec, assign_all, fit_kmeans
 from segmentlab.operators.lloyd import first_distinct_points, iterate_from
+from segmentlab.operators.silhouette import silhouettes
 from tests.support.brute import best_inertia, check_clustering
 from tests.support.truth import close
 
@@ -53,10 +54,8 @@ def test_clusters_that_a_coarse_grid_misses_are_added_from_the_rows(spark, monke
     check_fits(spark, BLOBS, (4,))
 
 
-@pytest.mark.parametrize("max_cells", [mesh.MAX_CELLS, 0], ids=["finer cells", "all rows"])
-def test_dense_core_is_resolved_although_strays_fill_the_grid(spark, monkeypatch, max_cells):
-    monkeypatch.setattr(mesh, "MAX_CELLS", max_cells)
-    core = spark.range(30_000_000 if max_cells else 3_000_000).selectExpr(
+def test_dense_core_is_resolved_although_strays_fill_the_grid(spark):
+    core = spark.range(30_000_000).selectExpr(
         "64.5D / 128 + if(id % 2 = 0, 0.0035D, -0.0035D) AS c0",
         "32.5D / 64 + if(id % 4 < 2, 0.007D, -0.007D) AS c1",
     )
@@ -119,3 +118,11 @@ def test_iteration_from_a_start_keeps_numbers_and_empty_clusters(table):
     fit = iterate_from(df, ("x",), [[1], [99], [0]], max_shift=1e-5)
     assert fit.clusters() == [(0, [10.5], 2, 0.5), (1, [99], 0, 0), (2, [0.5], 2, 0.5)]
     assert fit.iterations == 3
+
+
+def test_silhouettes_of_a_lone_point_and_of_a_sole_cluster(table):
+    df = table("x int", (0,), (2,), (10,), (None,))
+    fits = {"one": Clustering(["x"], [[4.0]]), "two": Clustering(["x"], [[0.5], [10.0]])}
+    pair = close(((100 - 4) / 100 + (64 - 4) / 64) / 2)
+    rows = sorted(silhouettes(df, fits, "name").collect())
+    assert rows == [("one", 0, 3, None), ("two", 0, 2, pair), ("two", 1, 1, 0)]

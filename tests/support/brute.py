@@ -130,6 +130,18 @@ def least_squares(inputs, target, degree: int = 1) -> np.ndarray:
     return np.linalg.lstsq(design(inputs, degree), np.asarray(target), rcond=1e-13)[0]
 
 
+def lasso(inputs, target, alpha: float) -> np.ndarray:
+    """The intercept and the weights, by plain coordinate descent."""
+    inputs, target = np.asarray(inputs, float), np.asarray(target)
+    moments = np.cov(inputs.T, target, ddof=0)
+    gram, reach, weights = moments[:-1, :-1], moments[-1, :-1], np.zeros(inputs.shape[1])
+    for _ in range(3_000):
+        for i in np.flatnonzero(gram.diagonal()):
+            pull = reach[i] - gram[i] @ weights + gram[i, i] * weights[i]
+            weights[i] = math.copysign(max(abs(pull) - alpha, 0), pull) / gram[i, i]
+    return np.append(target.mean() - inputs.mean(axis=0) @ weights, weights)
+
+
 def rmse(target, prediction) -> float:
     return float(np.sqrt(np.mean((np.asarray(target) - np.asarray(prediction)) ** 2)))
 
