@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend
 from segmentlab.llm.frames import store
-from segmentlab.llm.tasks import ship_package
+from segmentlab.llm.tasks import prepare_workers
 from segmentlab.sources.storage import Folder
 
 # So many links take one task about 100 MB and a second.
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, work: Folder, seed: int = 0) -> DataF
     """
     links = store(work, links.select("node", "other").where("node != other"))
     if links.count() <= TASK_LINKS:
-        ship_package(links.sparkSession)
+        prepare_workers(links.sparkSession)
         return store(work, links.coalesce(1).mapInArrow(_finish, "node long, component long"))
 
     both_ways = links.union(links.select("other", "node"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from segmentlab.llm.frames import with_fields
 from segmentlab.llm.ragged import Ragged, ranges, structs
-from segmentlab.llm.tasks import SLICE_VALUES, map_slices, ship_package
+from segmentlab.llm.tasks import SLICE_VALUES, map_slices, prepare_workers
 from segmentlab.sources.storage import unique_name
 
 UNDETERMINED = "und"
@@ -65,7 +65,7 @@ class LanguageModel:
 
         More than ``max_languages`` labels are an error, which bounds the size of the model.
         """
-        ship_package(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         rows = labelled.select("lang", "text").where("lang IS NOT NULL")
         if rows.select("lang").distinct().count() > max_languages:
             raise ValueError(f"there are more than {max_languages} languages")

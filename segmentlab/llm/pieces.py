@@ -1,16 +1,18 @@
 """Tokenising each distinct word once instead of at every occurrence."""
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from segmentlab.llm.ragged import Ragged
+from segmentlab.llm.shingles import scramble
 
-# A worker remembers up to twice so many short pieces, which takes about 100 MB.
-REMEMBERED_PIECES = 340_000
-REMEMBERED_BYTES = 64
+# A worker remembers short pieces in a table of so many rows, which takes 64 MB. A row is 32-bit
+# numbers: first the piece's bytes and length, then its ids.
+TABLE_ROWS = 1 << 20
+_KEY_NUMBERS = 6
+_ID_NUMBERS = 10
 
 _PUNCTUATION = b".,;:!?*#$%&"
 
@@ -57,30 +59,37 @@ class PieceEncoder:
         if len(split_pieces(specials)) != len(specials):
             raise ValueError("a special token holds a blank or punctuation that would part it")
         self._encode = encode
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._table = np.zeros((TABLE_ROWS, _KEY_NUMBERS + _ID_NUMBERS), np.int32)
 
     def __call__(self, texts: Ragged) -> Ragged:
         """The token ids of each text."""
         pieces = split_pieces(texts)
         coded = pieces.to_binary().dictionary_encode()
-        distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = Ragged.from_arrow(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        per_piece = self._look_up(Ragged.from_arrow(coded.dictionary)).to_binary()
+        packed = Ragged.from_arrow(per_piece.take(coded.indices))
         bounds = packed.bounds[np.searchsorted(pieces.bounds, texts.bounds)]
         return Ragged(packed.values.view(np.int32), bounds // 4)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids, packed as 32-bit integers."""
-        if len(self._recent) > REMEMBERED_PIECES:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        missed = [place for place, ids in enumerate(found) if ids is None]
-        for place in missed:
-            found[place] = self._older.pop(pieces[place], None)
-        new = [place for place in missed if found[place] is None]
-        encoded = self._encode([pieces[place].decode(errors="replace") for place in new])
-        for place, ids in zip(new, encoded, strict=True):
-            found[place] = array("i", ids).tobytes()
-        short = (place for place in missed if len(pieces[place]) <= REMEMBERED_BYTES)
-        self._recent.update((pieces[place], found[place]) for place in short)
-        return found
+    def _look_up(self, pieces: Ragged) -> Ragged:
+        """The ids of distinct pieces. Each has its row of the table, until another takes it."""
+        key_bytes = pieces.padded(4 * _KEY_NUMBERS, 0)
+        key_bytes[:, -1] = np.minimum(pieces.sizes, 255)
+        keys, hashes = key_bytes.view(np.int32), 0
+        for part in key_bytes.view(np.uint64).T:
+            hashes = scramble(hashes + part)
+        places = hashes % len(self._table)
+        rows = self._table[places]
+        known = (rows[:, :_KEY_NUMBERS] == keys).all(axis=1)
+
+        new = np.flatnonzero(~known)
+        encoded = pa.array(self._encode(pieces.take(new).to_strings()), pa.list_(pa.int32()))
+        fresh, remembered = Ragged.from_arrow(encoded), rows[known, _KEY_NUMBERS:]
+        fits = (pieces.sizes[new] < 4 * _KEY_NUMBERS) & (fresh.sizes <= _ID_NUMBERS)
+        taken, winners = np.unique(places[new[fits]], return_index=True)
+        self._table[taken] = np.hstack([keys[new], fresh.padded(_ID_NUMBERS, -1)])[fits][winners]
+
+        both = Ragged.from_sizes(
+            np.append(fresh.values, remembered[remembered >= 0]),
+            np.append(fresh.sizes, (remembered >= 0).sum(axis=1)),
+        )
+        return both.take(np.where(known, len(new) + known.cumsum(), (~known).cumsum()) - 1)

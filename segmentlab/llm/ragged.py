@@ -67,6 +67,13 @@ class Ragged:
         sizes = self.bounds[rows + 1] - starts
         return Ragged.from_sizes(self.values[ranges(starts, sizes)], sizes)
 
+    def padded(self, width: int, filler: int) -> np.ndarray:
+        """The rows as a matrix, cut or filled to one width."""
+        sizes = np.minimum(self.sizes, width)
+        matrix = np.full((len(self), width), filler, self.values.dtype)
+        matrix[np.arange(width) < sizes[:, None]] = self.values[ranges(self.bounds[:-1], sizes)]
+        return matrix
+
     def slices(self, limit: int) -> Iterator["Ragged"]:
         """Runs of whole rows with at most ``limit`` values. A longer row comes alone."""
         first = 0

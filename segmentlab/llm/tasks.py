@@ -14,15 +14,24 @@ from segmentlab.llm.ragged import Ragged
 from segmentlab.sources.storage import scratch_folder, unique_name
 
 # Work on a slice takes some tens of times its size, whatever batch size the session has.
-SLICE_VALUES = 1 << 20
+SLICE_VALUES = 1 << 19
+
+# At Spark's default of 64 MB, the copies of a batch take several hundred MB outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Send the library to the executors, unless it came to them in an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and limit Arrow batches unless the session does."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
+    if package.is_dir():
+        _ship(spark, package)
+
+
+def _ship(spark: SparkSession, package: Path) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
@@ -36,7 +45,7 @@ def map_slices(
     spark: SparkSession, column: str | Column, function: Callable[[Ragged], pa.Array], kind: str
 ) -> Column:
     """Apply a function with one result per row to slices of a column of texts or lists."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(kind)
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -30,7 +30,7 @@ from segmentlab.llm.frames import store
 from segmentlab.llm.pieces import PieceEncoder
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.simple8b import Packed, pack
-from segmentlab.llm.tasks import ship_package
+from segmentlab.llm.tasks import prepare_workers
 from segmentlab.operators.ordering import total_before
 from segmentlab.sources.storage import Folder, temporary_folder, unique_name
 
@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: Folder, encode: Encoder) -> None:
     """
     if folder.holds("index"):
         raise FileExistsError((folder / "index").path)
-    ship_package(folder.spark)
+    prepare_workers(folder.spark)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS content")
     order = [F.asc_nulls_last("doc_id"), "content"]
     spread = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
@@ -120,7 +120,7 @@ def read_token_files(folder: Folder, raw: bool = False) -> DataFrame:
     With ``raw``, ``ids`` is the bytes of little-endian 32-bit integers instead of an array.
     """
     spark = folder.spark
-    ship_package(spark)
+    prepare_workers(spark)
     index = spark.read.parquet((folder / "index").path)
     dealt = index.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "offset")
     fields = f"doc_id long, start long, n_tokens long, ids {'binary' if raw else 'array<int>'}"

@@ -21,8 +21,8 @@ def both_tokenizers():
     return bpe.BytePairCodec(Path(PATH).read_text()), Tokenizer.from_file(PATH)
 
 
-def check_against_library(texts):
-    codec, library = both_tokenizers()
+def check_against_library(texts, codec=None):
+    codec, library = codec or both_tokenizers()[0], both_tokenizers()[1]
     ids = codec.encode(Ragged.from_arrow(pa.array(texts, pa.string())))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [row.tolist() for row in ids] == expected
@@ -46,9 +46,10 @@ def test_runs_of_one_character_merge_from_the_left():
 
 
 def test_forgetting_pieces_changes_no_id(monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_PIECES", 20)
+    monkeypatch.setattr(pieces, "TABLE_ROWS", 20)
+    forgetful = bpe.BytePairCodec(Path(PATH).read_text())
     for seed in range(6):
-        check_against_library([prose(seed % 3, 50, "cc")])
+        check_against_library([prose(seed % 3, 50, "cc")], forgetful)
 
 
 @given(st.lists(st.integers(0, 300) | st.integers(0, 60_000)))
