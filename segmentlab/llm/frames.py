@@ -19,6 +19,14 @@ def document_key() -> Column:
     )
 
 
+def typed_as_key(key: Column, stored: DataFrame) -> Column:
+    """``key`` with the type of a stored table's first column, whose fields all allow null.
+
+    A join would otherwise add this cast, and then not share its shuffle with an aggregate.
+    """
+    return key.cast(stored.schema[0].dataType)
+
+
 def store(folder: Folder, df: DataFrame) -> DataFrame:
     """Write an intermediate table to shared storage, and free the shuffle files behind it.
 

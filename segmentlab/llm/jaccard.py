@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentlab.llm.frames import attach, document_key, store
+from segmentlab.llm.frames import attach, document_key, store, typed_as_key
 from segmentlab.llm.neighbourhoods import cluster_units
 from segmentlab.llm.ragged import Ragged, lists, structs
 from segmentlab.llm.shingles import as_ratio, scramble
@@ -101,7 +101,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     """Keep one row of each component of ``jaccard_components``: its first document."""
     key = unique_name()
     copies = _clusters(docs, threshold, width).where("document != leader")
-    keyed = docs.withColumn(key, document_key())
+    keyed = docs.withColumn(key, typed_as_key(document_key(), copies))
     firsts = keyed.join(copies.select(F.col("document").alias(key)), key, "left_anti")
     return firsts.dropDuplicates([key]).drop(key)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, number
-from segmentlab.llm.frames import constant, document_key, store
+from segmentlab.llm.frames import constant, document_key, store, typed_as_key
 from segmentlab.operators.ordering import total_before
 from segmentlab.sources.storage import Folder, scratch_folder, temporary_folder, unique_name
 
@@ -50,7 +50,7 @@ class Mix:
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The planned documents with their own columns, once per draw and in training order."""
         key, position = unique_name(), unique_name()
-        distinct = docs.withColumn(key, _key()).dropDuplicates([key])
+        distinct = docs.withColumn(key, typed_as_key(_key(), self.draws)).dropDuplicates([key])
         drawn = distinct.join(self.draws.select("key", "position").toDF(key, position), key)
         return drawn.orderBy(position).drop(key, position)
 
