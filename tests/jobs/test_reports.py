@@ -91,7 +91,8 @@ def test_describe_extract(spark, data_dir, truth):
         values = homes[row.column_name].dropna()
         if row.data_type in ("string", "date"):
             counts = values.astype(str).value_counts().sort_index()
-            assert row[3:] == (len(values), len(counts), counts.idxmax(), max(counts), *[None] * 7)
+            top = (counts.idxmax(), counts.max()) if len(counts) else (None, None)
+            assert row[3:] == (len(values), len(counts), *top, *[None] * 7)
         elif values.empty:
             assert row[3:] == (0, *[None] * 10)
         else:
