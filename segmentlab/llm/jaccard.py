@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.llm.frames import attach, document_key, store, typed_as_key
-from segmentlab.llm.neighbourhoods import cluster_units
+from segmentlab.llm.neighbourhoods import (
+    cluster_units,
+    find_neighbourhoods,
+    in_all_tiles,
+    map_tiles,
+)
 from segmentlab.llm.ragged import Ragged, lists, structs
 from segmentlab.llm.shingles import as_ratio, scramble
 from segmentlab.llm.signature_tree import SignatureTree
@@ -106,6 +112,36 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     return firsts.dropDuplicates([key]).drop(key)
 
 
+def jaccard_links(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The links behind ``jaccard_components``: ``doc_id``, a later ``other_id`` and ``jaccard``.
+
+    Documents with equal sets are each linked to the first of them, which stands for them in all
+    other links. Of those none is left out, so n near copies can give n squared rows.
+    """
+    spark, matcher = docs.sparkSession, TreeMatcher(as_ratio(threshold), width)
+    with temporary_folder(spark) as work:
+        units, nodes, members = find_neighbourhoods(docs, matcher, work)
+        firsts = nodes.selectExpr("node", "digest", "first.document AS first")
+        tiles = in_all_tiles(members, work).select("group", "tile", "chunk", "node", "text")
+        join = partial(_tile_links, matcher.threshold)
+        found = map_tiles(tiles, width, join, "node long, other long, jaccard double")
+        partners = firsts.selectExpr("node AS other", "first AS document")
+        near = found.join(firsts, "node").join(partners, "other")
+        equal = units.join(firsts, "digest").where("document != first").distinct()
+        ends = "least(first, document).doc_id", "greatest(first, document).doc_id"
+        links = near.selectExpr(*ends, "jaccard").union(equal.selectExpr(*ends, "1D"))
+        return store(scratch_folder(spark), links.toDF("doc_id", "other_id", "jaccard"))
+
+
+def _tile_links(threshold: Fraction, columns: dict, sets: Ragged) -> pa.RecordBatch:
+    """The links between a tile's two chunks, or within its only one."""
+    nodes, (low, high) = np.array(columns["node"]), columns["tile"][0]
+    sides = nodes if low == high else np.array(columns["chunk"])
+    a, b, overlap = np.hstack([np.empty((3, 0), int), *SignatureTree(sets).pairs(threshold, sides)])
+    jaccard = overlap / (sets.sizes[a] + sets.sizes[b] - overlap)
+    return pa.record_batch({"node": nodes[a], "other": nodes[b], "jaccard": jaccard})
+
+
 def _clusters(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     spark = docs.sparkSession
     with temporary_folder(spark) as work:

@@ -10,11 +10,11 @@
    linear work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from segmentlab.sources.storage import Folder, temporary_folder
 # The shingles in a chunk, with each text counted as TEXT_WEIGHT more. A task holds two chunks.
 CHUNK_WEIGHT = 2_000_000
 TEXT_WEIGHT = 256
+_WEIGHT = f"sum(size + {TEXT_WEIGHT})"
 
 # The scouts of a neighbourhood amount to a chunk divided by this.
 SCOUT_DIVISOR = 8
@@ -59,24 +60,62 @@ class Matcher(Protocol):
         """Unite the labels of similar sets."""
 
 
-def cluster_units(docs: DataFrame, matcher: Matcher, work: Folder) -> DataFrame:
-    """One row per unit of text, to be read while ``work`` exists.
+class Neighbourhoods(NamedTuple):
+    """Stored tables of the units of a corpus and of where they have been routed.
 
-    It has its ``document``, its ``start`` and ``stop`` in bytes, the ``size`` of its set, and as
-    ``leader`` the first document with a unit in its component.
+    ``units`` have their ``document``, their ``start`` and ``stop`` in bytes, and the ``size`` and
+    ``digest`` of their set. ``nodes`` are the distinct sets, each with its ``first`` unit.
+    ``members`` are the nodes that may have a link, with their ``group`` and ``text``.
     """
+
+    units: DataFrame
+    nodes: DataFrame
+    members: DataFrame
+
+
+def find_neighbourhoods(docs: DataFrame, matcher: Matcher, work: Folder) -> Neighbourhoods:
+    """Route the units of all documents. The tables are stored in ``work``."""
     texts = docs.select(document_key().alias("document"), "text")
     units, nodes = _distinct_sets(texts, matcher, work)
     groups = connected_components(_collisions(nodes, work), work).toDF("node", "group")
     wanted = nodes.select("node", "size", "first.*").join(groups, "node")
     own_text = "substring(binary(text), int(start + 1), int(stop - start)) AS text"
     members = wanted.join(texts, "document").selectExpr("node", "group", "size", own_text)
-    components = _link_groups(store(work, members), matcher, work)
+    return Neighbourhoods(units, nodes, store(work, members))
+
+
+def cluster_units(docs: DataFrame, matcher: Matcher, work: Folder) -> DataFrame:
+    """Every unit, with the first document of its component as ``leader``. Reads from ``work``."""
+    units, nodes, members = find_neighbourhoods(docs, matcher, work)
     named = nodes.select("node", "digest", "first.document")
-    led = with_leader(named, components, "document", work)
+    led = with_leader(named, _link_groups(members, matcher, work), "document", work)
     return units.join(led.select("digest", "leader"), "digest").drop("digest")
 
 
+def in_all_tiles(members: DataFrame, work: Folder) -> DataFrame:
+    """Each member with its ``chunk``, once for every ``tile`` that pairs it with a chunk."""
+    chunked = _with_chunk(members, _crowded(members, work))
+    return extend(chunked, tile=_tiles_with("sequence(0, chunks - 1)"))
+
+
+def map_tiles(
+    members: DataFrame, width: int, join: Callable[[dict, Ragged], pa.RecordBatch], fields: str
+) -> DataFrame:
+    """Call ``join`` with the columns and the shingle sets of each ``tile`` of a ``group``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (row for batch in batches for row in batch.to_pylist())
+        for _, tile in groupby(stream, itemgetter("group", "tile")):
+            rows = list(tile)
+            columns = {name: [row[name] for row in rows] for name in rows[0]}
+            parts = Ragged.from_arrow(pa.array(columns["text"])).slices(SLICE_VALUES)
+            sets = [row for part in parts for row in shingle_sets(part, width)]
+            yield join(columns, Ragged.from_rows(sets, np.uint64))
+
+    gathered = members.repartition("group", "tile").sortWithinPartitions("group", "tile")
+    return gathered.mapInArrow(run, fields)
+
+
 def _distinct_sets(texts: DataFrame, matcher: Matcher, work: Folder) -> tuple[DataFrame, DataFrame]:
     """All units, and a numbered node with its routes for every distinct set among them."""
     described = map_slices(texts.sparkSession, "text", partial(_describe, matcher), _UNITS)
@@ -130,15 +169,28 @@ def _collisions(nodes: DataFrame, work: Folder) -> DataFrame:
     return hits.selectExpr("node", f"explode(array_distinct({rarest})) AS other")
 
 
+def _crowded(members: DataFrame, work: Folder) -> DataFrame:
+    """The groups that are too large for a task, with their number of ``chunks``."""
+    chunked = aggregate(members, ["group"], chunks=f"ceil({_WEIGHT} / {CHUNK_WEIGHT})")
+    return store(work, chunked.where("chunks > 1"))
+
+
+def _with_chunk(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    counted = members.join(crowded, "group", "left").fillna(1, "chunks")
+    return extend(counted, chunk="pmod(xxhash64(node), chunks)")
+
+
+def _tiles_with(partners: str) -> str:
+    return f"explode(transform({partners}, it -> sort_array(array(chunk, it))))"
+
+
 def _link_groups(members: DataFrame, matcher: Matcher, work: Folder) -> DataFrame:
     """The components that verified links form among the members of each group."""
-    weight = f"sum(size + {TEXT_WEIGHT})"
-    chunked = aggregate(members, ["group"], chunks=f"ceil({weight} / {CHUNK_WEIGHT})")
-    crowded = store(work, chunked.where("chunks > 1"))
+    crowded = _crowded(members, work)
     scout = f"pmod(xxhash64(node, 'scout'), chunks * {SCOUT_DIVISOR}) = 0"
     within_chunks = extend(
-        members.join(crowded, "group", "left").fillna(1, "chunks"),
-        tile=f"explode(if({scout}, sequence(0, chunks - 1), array(pmod(xxhash64(node), chunks))))",
+        _with_chunk(members, crowded),
+        tile=f"explode(if({scout}, sequence(0, chunks - 1), array(chunk)))",
         component="node",
     )
     components = connected_components(_link_tiles(within_chunks, matcher), work)
@@ -147,7 +199,7 @@ def _link_groups(members: DataFrame, matcher: Matcher, work: Folder) -> DataFram
 
     crowd = with_component(members.join(crowded, "group", "left_semi"), components)
     layout = aggregate(
-        aggregate(crowd, ["group", "component"], weight=weight),
+        aggregate(crowd, ["group", "component"], weight=_WEIGHT),
         ["group"],
         core="max_by(component, weight)",
         core_chunks=f"ceil(max(weight) / {CHUNK_WEIGHT})",
@@ -159,25 +211,18 @@ def _link_groups(members: DataFrame, matcher: Matcher, work: Folder) -> DataFram
                     pmod(xxhash64(node), loose_chunks))""",
         partners="sequence(0, loose_chunks + if(component = core, 0, core_chunks) - 1)",
     )
-    tiles = "transform(array_remove(partners, chunk), it -> sort_array(array(chunk, it)))"
-    across = _link_tiles(extend(placed, tile=f"explode({tiles})"), matcher)
-    return connected_components(across.union(components), work)
+    across = extend(placed, tile=_tiles_with("array_remove(partners, chunk)"))
+    return connected_components(_link_tiles(across, matcher).union(components), work)
 
 
 def _link_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Run the matcher on each ``tile`` of a ``group``. It gives at most one link per member."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, tile in groupby(rows, itemgetter("group", "tile")):
-            nodes, known, texts = zip(*map(itemgetter("node", "component", "text"), tile))
-            parts = Ragged.from_arrow(pa.array(texts)).slices(SLICE_VALUES)
-            sets = [row for part in parts for row in shingle_sets(part, matcher.width)]
-            _, firsts, inverse = np.unique(known, return_index=True, return_inverse=True)
-            labels, nodes = firsts[inverse], np.array(nodes)
-            matcher.link(Ragged.from_rows(sets, np.uint64), labels)
-            yield pa.record_batch({"node": nodes, "other": nodes[labels]})
+    """Run the matcher on each tile, from the components known. It gives one link per member."""
+
+    def link(columns: dict, sets: Ragged) -> pa.RecordBatch:
+        _, firsts, known = np.unique(columns["component"], return_index=True, return_inverse=True)
+        labels, nodes = firsts[known], np.array(columns["node"])
+        matcher.link(sets, labels)
+        return pa.record_batch({"node": nodes, "other": nodes[labels]})
 
     tiles = members.select("group", "tile", "node", "component", "text")
-    gathered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile")
-    return gathered.mapInArrow(link, "node long, other long")
+    return map_tiles(tiles, matcher.width, link, "node long, other long")

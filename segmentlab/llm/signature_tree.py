@@ -1,5 +1,6 @@
 """An exact Jaccard self-join of the sets in one task, by dual traversal of a signature tree."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,6 +15,9 @@ LEAF_SETS = 32
 # The room for all bitmaps of a tree. Beyond it tokens share bits, which only loosens the bounds.
 TREE_BITS = 1 << 27
 
+# The numbers of some sets, of their partners, and of the tokens that each two share.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Node:
@@ -47,6 +51,11 @@ class SignatureTree:
 
     def link(self, threshold: Fraction, labels: np.ndarray) -> None:
         """Unite the labels of all similar sets. Nodes that are united already are not opened."""
+        for ones, others, _ in self.pairs(threshold, labels):
+            unite(labels, ones, others)
+
+    def pairs(self, threshold: Fraction, labels: np.ndarray) -> Iterator[Pairs]:
+        """The similar sets that have different labels when they meet, leaf by leaf."""
         pending = [(self.root, self.root)]
         while pending:
             one, other = pending.pop()
@@ -57,7 +66,7 @@ class SignatureTree:
             if len(one.members) < len(other.members):
                 one, other = other, one
             if not one.children:
-                unite(labels, *self._match_leaves(one, other, threshold, labels))
+                yield self._match_leaves(one, other, threshold, labels)
             elif one is other:
                 left, right = one.children
                 pending += [(left, right), (right, right), (left, left)]
@@ -75,7 +84,7 @@ class SignatureTree:
 
     def _match_leaves(
         self, one: Node, other: Node, threshold: Fraction, labels: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Pairs:
         apart = labels[one.members, None] != labels[other.members]
         rows, columns = np.nonzero(np.triu(apart) if one is other else apart)
         a, b = one.members[rows], other.members[columns]
@@ -90,7 +99,7 @@ class SignatureTree:
             common = np.intersect1d(self.sets[a[pair]], self.sets[b[pair]], assume_unique=True)
             overlap[pair] = len(common)
         linked = similar(overlap, *sizes, threshold)
-        return a[linked], b[linked]
+        return a[linked], b[linked], overlap[linked]
 
 
 def _bitmaps(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from segmentlab.llm import neighbourhoods, signature_tree
-from segmentlab.llm.jaccard import TreeMatcher, drop_near_copies, jaccard_components
+from segmentlab.llm.jaccard import TreeMatcher, drop_near_copies, jaccard_components, jaccard_links
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.shingles import scramble
 from segmentlab.llm.signature_tree import SignatureTree
@@ -80,6 +80,16 @@ def test_a_crowd_of_near_copies_is_split_without_losing_a_link(documents, monkey
     check_against_all_pairs(documents, [*crowd, *twins, *[crowd[0]] * 100], 0.9, 3)
 
 
+def test_every_link_is_listed_once_and_copies_only_with_their_first(documents, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "CHUNK_WEIGHT", 6000)
+    texts = sorted({edited(prose(seed % 2, 120), seed, 1 + seed % 3) for seed in range(90)})
+    sets = [shingles_of(text, 5) for text in texts]
+    pairs = similar_pairs(sets, 0.8)
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    links = jaccard_links(documents(*texts, texts[3].upper(), None, None)).collect()
+    assert len(pairs) > 100 and sorted(links) == sorted([*expected, (3, len(texts), 1)])
+
+
 def test_a_tie_with_the_threshold_links(documents):
     words = prose(5, 12).split()
     texts = [" ".join(words[:count]) for count in (12, 11, 9)]
