@@ -35,7 +35,7 @@ def test_approx_distinct_values(spark, data_dir, truth):
         assert row.n_unique <= row.n
 
 
-def test_approx_outlier_fences(spark, data_dir, truth, tmp_path):
+def test_approx_outlier_fences(spark, data_dir, truth, tmp_path, saved):
     rows = roll.approx_outlier_fences(spark, data_dir, tmp_path).collect()
     assert sorted(row.column_name for row in rows) == sorted(roll.FENCED_COLUMNS)
     removed = np.zeros(len(truth.roll), bool)
@@ -49,7 +49,7 @@ def test_approx_outlier_fences(spark, data_dir, truth, tmp_path):
         outside = (values < row.lower_fence) | (values > row.upper_fence)
         assert (row.n, row.n_outside) == (len(train), outside.sum())
         removed |= outside
-    written = spark.read.parquet(f"{tmp_path}/parcels_within_fences").toArrow()
+    written = saved("parcels_within_fences").toArrow()
     assert sorted(written["parcelid"].to_pylist()) == sorted(truth.roll.parcelid[~removed])
 
 
