@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from segmentlab.llm import bpe
 from segmentlab.llm.embeddings import cosine_components
+from segmentlab.llm.encoders import library_encoder
 from segmentlab.llm.jaccard import jaccard_components
 from segmentlab.llm.language import LanguageModel
 from segmentlab.llm.licenses import LicenseClassifier
 from segmentlab.llm.mixing import Mix, plan_mix, rotating_schedules
 from segmentlab.llm.substrings import remove_repeats
-from segmentlab.llm.token_files import library_encoder, read_token_files, write_token_files
+from segmentlab.llm.token_files import read_token_files, write_token_files
 from segmentlab.sources.storage import output_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"

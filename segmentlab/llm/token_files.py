@@ -12,11 +12,10 @@ the attempts that Spark accepted. So a lost executor leaves at most a file that
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,9 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from segmentlab.llm.encoders import Encoder
 from segmentlab.llm.frames import store
-from segmentlab.llm.pieces import PieceEncoder
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.simple8b import Packed, pack
 from segmentlab.llm.tasks import prepare_workers
@@ -42,8 +40,6 @@ SEGMENT_BYTES = 2 << 20
 _ARRAYS = 7
 _INDEX = "part long, file string, offset long, length long, n_docs long, n_tokens long"
 
-Encoder = Callable[[Ragged], Ragged]
-
 
 @dataclass(frozen=True)
 class Segment:
@@ -78,21 +74,6 @@ class Segment:
         return Ragged(ids.astype("<i4"), bounds - bounds[0])
 
 
-def library_encoder(tokenizer_path: str, end_id: int, by_word: bool = False) -> Encoder:
-    """Encode with a file of the tokenizers library, and end each document with ``end_id``.
-
-    ``by_word`` encodes each distinct word once, which is many times faster. The ids are the same
-    if the tokenizer splits before blanks and between letters and punctuation.
-    """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-
-    def encode(texts: Ragged) -> Ragged:
-        ids = _load_encoder(definition, by_word)(texts)
-        return Ragged.from_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
-
-    return encode
-
-
 def write_token_files(docs: DataFrame, folder: Folder, encode: Encoder) -> None:
     """Write the 32-bit ids that ``encode`` gives each text, in ascending order of ``doc_id``.
 
@@ -127,22 +108,6 @@ def read_token_files(folder: Folder, raw: bool = False) -> DataFrame:
     return dealt.mapInArrow(partial(_read_segments, (folder / "shards").uri(), raw), fields)
 
 
-@lru_cache(maxsize=1)
-def _load_encoder(definition: str, by_word: bool) -> Encoder:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-
-    if by_word:
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        return PieceEncoder(encode, specials)
-    kind = pa.list_(pa.int32())
-    return lambda texts: Ragged.from_arrow(pa.array(encode(texts.to_strings()), kind))
-
-
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     if uri.startswith("file:"):
         return LocalFileSystem(), uri.removeprefix("file:")

@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from segmentlab.llm.jobs import WORD_VOCABULARY, vocabulary_path
+from segmentlab.llm.encoders import library_encoder
+from segmentlab.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.simple8b import ESCAPE, pack
-from segmentlab.llm.token_files import Segment, library_encoder, read_token_files, write_token_files
+from segmentlab.llm.token_files import Segment, read_token_files, write_token_files
 from segmentlab.sources.storage import Folder
 from tests.llm.corpus import TRICKY_TEXTS, odd_documents, prose
 
@@ -67,6 +68,16 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
     assert [row.tolist() for row in ids] == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
+def test_plain_words_skip_the_normaliser_and_keep_their_ids(name):
+    letters = [chr(code) for code in range(0x140) if chr(code).isalpha()]
+    texts = [f"{a}{b} {b}{a}\n{a}{b}{a}" for a in letters for b in letters[::3]]
+    path = vocabulary_path(name)
+    ids = library_encoder(path, end_id=2, by_word=True)(Ragged.from_arrow(pa.array(texts)))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [row[:-1].tolist() for row in ids] == [encoding.ids for encoding in expected]
+
+
 def test_shards_hold_the_documents_in_order(documents, folder, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [prose(seed, seed % 40, "bb") for seed in range(300)]
