@@ -88,21 +88,21 @@ def _resample(values: DataFrame, groups: GroupFigures, resamples: int, seed: int
     """One row per block, with the ``totals`` and numbers of its ``draws`` in every resample."""
     by = groups.by
     counted = groups.attach(aggregate(values, [*by, "value"], copies="count(*)"))
-    numbered = extend(counted, block=f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))")
+    numbered = extend(counted, _block=f"pmod(xxhash64(value), ceil(n / {BLOCK_ROWS}))")
     gathered = aggregate(
-        extend(numbered, shelf=f"block div {SHELF_BLOCKS}"),
-        [*by, "n", "shelf", "block"],
-        size="sum(copies)",
-        entries="sort_array(collect_list(struct(value, copies)))",
+        extend(numbered, _shelf=f"_block div {SHELF_BLOCKS}"),
+        [*by, "n", "_shelf", "_block"],
+        _size="sum(copies)",
+        _values="sort_array(collect_list(struct(value, copies)))",
     )
     blocks = extend(
-        total_before(gathered, "size", "shelf", ["block"], "start", by),
-        group=f"shiftrightunsigned(xxhash64({', '.join([*map(quoted, by), 'n'])}), 1)",
+        total_before(gathered, "_size", "_shelf", ["_block"], "_first", by),
+        _group=f"shiftrightunsigned(xxhash64({', '.join([*map(quoted, by), 'n'])}), 1)",
     )
 
     def resample_block(rows: pa.Table) -> pa.Table:
-        group, n, start, size = (rows[name][0].as_py() for name in ("group", "n", "start", "size"))
-        own, copies = map(np.asarray, rows["entries"][0].values.flatten())
+        group, n, start, size = (rows[it][0].as_py() for it in ("_group", "n", "_first", "_size"))
+        own, copies = map(np.asarray, rows["_values"][0].values.flatten())
         before = partial(draws_before, n=n, resamples=resamples, seed=(seed, group))
         draws = before(start + size) - before(start)
         random = np.random.default_rng([seed, group, start, start + size, 1])
@@ -114,7 +114,7 @@ def _resample(values: DataFrame, groups: GroupFigures, resamples: int, seed: int
     schema = StructType([*(values.schema[name] for name in by), *sums])
     # A block is small but costly, so the partitions must not be coalesced by their size.
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = blocks.repartition(tasks, *by, "block").groupBy(*by, "block")
+    grouped = blocks.repartition(tasks, *by, "_block").groupBy(*by, "_block")
     return grouped.applyInArrow(resample_block, schema)
 
 

@@ -90,23 +90,26 @@ class Edition:
     """
 
     def __init__(self, folder: Folder):
-        self._folder, self._finished = folder, Manifests(folder / "_editions")
-        self._previous = self._finished.read() if self._finished.count() else {}
-        self._versions = {}
+        self._folder, self._log = folder, Manifests(folder / "_editions")
+        if not self._log.count() or self._log.read()["finished"]:
+            self._record(finished=False)
+        self._at_start = self._log.read()["versions"]
 
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """This edition's version of a table, built and saved unless an earlier attempt did that."""
-        versions = Manifests(self._folder / name)
-        if versions.count() <= self._previous.get(name, 0):
-            save_table(versions.folder, build(), partition_by)
-        self._versions[name] = versions.count()
-        return load_table(versions.folder)
+        if Manifests(self._folder / name).count() > self._at_start.get(name, 0):
+            return load_table(self._folder / name)
+        return save_table(self._folder / name, build(), partition_by)
 
     def finish(self) -> None:
         """Record which versions make up the edition. The next run starts a new one."""
-        self._finished.commit(self._previous | self._versions)
+        self._record(finished=True)
+
+    def _record(self, finished: bool) -> None:
+        versions = {name: Manifests(self._folder / name).count() for name in self._folder.names()}
+        self._log.commit({"finished": finished, "versions": versions})
 
 
 def save_fitted(folder: Folder, name: str, fitted: object) -> None:
