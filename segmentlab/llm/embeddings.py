@@ -108,7 +108,9 @@ def _pivots(nodes: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     """A repeatable sample of the vectors, as unit vectors by number of dimensions."""
     count, longest = nodes.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
     wanted = min(math.ceil(count / cell_rows), PIVOT_VALUES // longest)
-    sample = [row[0] for row in nodes.orderBy("digest").limit(wanted).select("embedding").collect()]
+    # Thinned to a few times as many first, as every task would otherwise send its own ``wanted``.
+    some = nodes.where(f"pmod(digest.high, {1 + count // (4 * wanted + 16)}) = 0")
+    sample = [row.embedding for row in some.orderBy("digest").take(wanted)]
     return {
         length: _unit(np.array([vector for vector in sample if len(vector) == length]))
         for length in set(map(len, sample))
