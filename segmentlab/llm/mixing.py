@@ -103,6 +103,23 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
     return total_before(stored, "one", "block", [order], "rank").select("source", schedule)
 
 
+def stored_order() -> Column:
+    """A key that sorts rows read from a written ``Mix.arrange`` back into training order.
+
+    The files are numbered in that order, but Spark reads them in an order of its own.
+    """
+
+    def in_file_name(pattern: str) -> Column:
+        return F.regexp_extract(F.input_file_name(), f"{pattern}[^/]*$", 1).try_cast("long")
+
+    return F.struct(
+        in_file_name(r"part-(\d+)").alias("part"),
+        in_file_name(r"-c(\d+)\.").alias("file"),
+        F.input_file_block_start().alias("start"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
 def _key() -> Column:
     return F.struct(document_key().alias("document"), "source")
 

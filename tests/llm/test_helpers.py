@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from segmentlab.llm import components
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.shingles import shingle_sets
+from segmentlab.llm.tasks import map_slices
 from segmentlab.sources.storage import Folder
 from tests.llm.corpus import shingles_of, smallest_reachable
 
@@ -23,6 +24,12 @@ def test_hashed_shingles_overlap_like_real_ones(texts, width):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
+@pytest.mark.parametrize("text", ["", None])
+def test_a_batch_without_any_byte(spark, documents, text):
+    sizes = map_slices(spark, "text", lambda texts: pa.array(shingle_sets(texts, 3).sizes), "long")
+    assert documents(text).select(sizes).collect() == [(0,)]
+
+
 def test_slices_keep_rows_whole():
     rows = Ragged.from_arrow(pa.array(["ab", "", "cdefgh", "i", "j"]))
     assert [it.to_strings() for it in rows.slices(3)] == [["ab", ""], ["cdefgh"], ["i", "j"]]
