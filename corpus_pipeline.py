@@ -12,6 +12,7 @@ from segmentlab.llm.frames import store
 from segmentlab.llm.jaccard import drop_near_copies
 from segmentlab.llm.jobs import BYTE_VOCABULARY, plan_curriculum, read_corpus, vocabulary_path
 from segmentlab.llm.language import LanguageModel
+from segmentlab.llm.mixing import stored_order
 from segmentlab.llm.substrings import without_repeats
 from segmentlab.sources.storage import scratch_folder, temporary_folder
 
@@ -19,7 +20,8 @@ from segmentlab.sources.storage import scratch_folder, temporary_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the languages labelled in ``lang``.
 
-    A text that is null or has no letter goes. A row without a label is judged like any other.
+    A text that is null or has no letter goes. A row without a label is judged like any other,
+    but if no row has one, no language is known and all go.
     """
     return LanguageModel.fit(docs).keep_recognised(docs)
 
@@ -49,12 +51,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``source``, token ``ids`` and ``n_tokens``.
+    """Each row's ``doc_id``, ``lang``, ``source``, ``training_order``, ``ids`` and ``n_tokens``.
 
-    A null text has no tokens.
+    A null text has no tokens, and a repeated row is encoded each time.
     """
-    encoded = bpe.encode(docs, vocabulary_path(BYTE_VOCABULARY))
-    return encoded.selectExpr("doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens")
+    rows = docs.select("doc_id", "lang", "source", stored_order().alias("training_order"), "text")
+    encoded = bpe.encode(rows, vocabulary_path(BYTE_VOCABULARY)).drop("text")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
