@@ -31,6 +31,14 @@ def test_every_stage_takes_effect(spark, table, tmp_path):
     assert {copies[doc_id] for doc_id in range(0, 20, 2)} == {2} and min(copies.values()) == 1
 
 
+def test_tokens_can_be_put_back_into_training_order(spark, table, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "7"})
+    rows = [(place, prose(place, 1 + place), "aa", "web", 0) for place in range(100)]
+    mixed = table(DOCUMENTS, *rows).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    tokens = materialize(corpus_pipeline.encode_tokens(spark, materialize(mixed), ""))
+    assert [row.doc_id for row in tokens.orderBy("training_order").collect()] == list(range(100))
+
+
 def test_odd_rows(spark, odd_docs):
     *middle, tokens = stage_results(spark, odd_docs)
     assert all(docs.dtypes == odd_docs.dtypes for docs in middle)
