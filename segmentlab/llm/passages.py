@@ -10,15 +10,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from segmentlab.functions.sql import aggregate
 from segmentlab.llm.frames import document_key, store
 from segmentlab.llm.ragged import Ragged, lists, ranges, structs
 from segmentlab.llm.shingles import Words
-from segmentlab.llm.tasks import map_slices
+from segmentlab.llm.tasks import SLICE_VALUES, map_slices
 from segmentlab.sources.storage import Folder
 
+# Whether ``it`` starts within one of the ascending spans ``gone``, by binary search.
+_IS_GONE = """aggregate(
+    sequence(length(bin(size(gone))) - 1, 0, -1),
+    0,
+    (i, bit) -> if(get(gone, i + shiftleft(1, bit)).start <= it.start, i + shiftleft(1, bit), i),
+    i -> it.start >= gone[i].start AND it.start < gone[i].stop
+)"""
+
 
 def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Folder) -> DataFrame:
     """The ``document``, ``start`` and ``stop`` of each run of ``length`` words seen before.
@@ -31,9 +40,8 @@ def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Fol
     gone = store(work, aggregate(removed, ["document"], gone=spans))
 
     kind = "array<struct<hash: long, start: long>>"
-    minima = map_slices(docs.sparkSession, "text", partial(_window_minima, length), kind)
-    is_gone = "exists(gone, span -> it.start >= span.start AND it.start < span.stop)"
-    left = f"array_distinct(filter(minima, it -> gone IS NULL OR NOT {is_gone}).hash)"
+    minima = map_slices(docs.sparkSession, "text", lambda it: _Windows(it, length).minima(), kind)
+    left = f"array_distinct(filter(minima, it -> gone IS NULL OR NOT {_IS_GONE}).hash)"
     per_text = texts.select("document", minima.alias("minima")).join(gone, "document", "left")
     stored = store(work, per_text.selectExpr("document", f"{left} AS minima"))
     entries = stored.selectExpr("document", "explode(minima) AS hash")
@@ -50,11 +58,6 @@ def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Fol
     return repeats.where("document != first").select("document", "start", "stop")
 
 
-def _shingle_width(length: int) -> int:
-    """Half a window: long enough to be rare, and short enough to serve many windows."""
-    return (length + 1) // 2
-
-
 def _sliding(pick: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
     """The minimum or maximum of every ``count`` values in a row."""
     covered = 1
@@ -64,35 +67,49 @@ def _sliding(pick: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
     return values
 
 
-def _window_minima(length: int, texts: Ragged) -> pa.Array:
-    """Per text, the shingles that are the least of some window, and the bytes they start at."""
-    words, count = Words.of(texts), length - _shingle_width(length) + 1
-    shingles, first_words = words.runs(_shingle_width(length), min_words=length)
-    windows = ranges(shingles.bounds[:-1], np.maximum(shingles.sizes - count + 1, 0))
-    least = np.zeros(len(shingles.values) + count - 1, np.uint64)
-    least[windows + count - 1] = _sliding(np.minimum, shingles.values, count)[windows]
-    chosen = np.flatnonzero(_sliding(np.maximum, least, count) == shingles.values)
-    bounds = np.searchsorted(chosen, shingles.bounds)
-    starts = words.starts[first_words[chosen]] - np.repeat(texts.bounds[:-1], np.diff(bounds))
-    return lists(bounds, structs(hash=shingles.values[chosen].view(np.int64), start=starts))
+class _Windows:
+    """Every run of ``length`` words of some texts: its ``least`` shingle and its range of bytes."""
+
+    def __init__(self, texts: Ragged, length: int):
+        # Half a window is long enough to be rare, and short enough to serve many windows.
+        width = (length + 1) // 2
+        self.texts, self.length, self.words = texts, length, Words.of(texts)
+        self.shingles, self.first_words = self.words.runs(width, min_words=length)
+        self.per_window = length - width + 1
+        counts = np.maximum(self.shingles.sizes - self.per_window + 1, 0)
+        self.places = ranges(self.shingles.bounds[:-1], counts)
+        self.least = _sliding(np.minimum, self.shingles.values, self.per_window)[self.places]
+
+    def minima(self) -> pa.Array:
+        """Per text, the shingles that are the least of some window, and the bytes they start at."""
+        hashes = self.shingles.values
+        least = np.zeros(len(hashes) + self.per_window - 1, np.uint64)
+        least[self.places + self.per_window - 1] = self.least
+        chosen = _sliding(np.maximum, least, self.per_window) == hashes
+        return self._by_text(hashes[chosen], start=self.words.starts[self.first_words[chosen]])
+
+    def suspects(self, shared: np.ndarray, gone: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+        """Per text, the windows that have a ``shared`` minimum and touch no span that is gone."""
+        first_words, (gone_starts, gone_stops) = self.first_words[self.places], gone
+        starts = self.words.starts[first_words]
+        stops = self.words.stops[first_words + self.length - 1]
+        clear = gone_stops.searchsorted(starts, "right") == gone_starts.searchsorted(stops)
+        chosen = clear & np.asarray(pc.is_in(self.least.view(np.int64), pa.array(shared)))
+        hashes = self.words.runs(self.length, min_words=self.length)[0].values
+        return self._by_text(hashes[chosen], start=starts[chosen], stop=stops[chosen])
+
+    def _by_text(self, hashes: np.ndarray, **places: np.ndarray) -> pa.Array:
+        bounds = np.searchsorted(places["start"], self.texts.bounds)
+        origins = np.repeat(self.texts.bounds[:-1], np.diff(bounds))
+        within = {name: place - origins for name, place in places.items()}
+        return lists(bounds, structs(hash=hashes.view(np.int64), **within))
 
 
 def _suspect_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the windows that have a ``shared`` MinHash and touch no span that is gone."""
-    width = _shingle_width(length)
     for batch in batches:
-        texts, shared = Ragged.from_arrow(batch["text"]), Ragged.from_arrow(batch["shared"])
-        for row, gone in enumerate(batch["gone"].to_pylist()):
-            words = Words.of(Ragged.from_rows([texts[row]], np.uint8))
-            least = _sliding(np.minimum, words.runs(width)[0].values, length - width + 1)
-            first = np.flatnonzero(np.isin(least.view(np.int64), shared[row]))
-            for span in gone or ():
-                before = words.stops[first + length - 1] <= span["start"]
-                first = first[before | (words.starts[first] >= span["stop"])]
-            windows = structs(
-                hash=words.runs(length)[0].values[first].view(np.int64),
-                start=words.starts[first],
-                stop=words.stops[first + length - 1],
-            )
-            columns = [batch["document"].take([row]), lists([0, len(first)], windows)]
-            yield pa.record_batch(columns, ["document", "windows"])
+        for texts in Ragged.from_arrow(batch["text"]).slices(SLICE_VALUES):
+            rows, batch = batch[: len(texts)], batch[len(texts) :]
+            origins = np.repeat(texts.bounds[:-1], rows["gone"].value_lengths().fill_null(0))
+            gone = tuple(origins + ends.to_numpy() for ends in rows["gone"].flatten().flatten())
+            found = _Windows(texts, length).suspects(rows["shared"].flatten().to_numpy(), gone)
+            yield pa.record_batch({"document": rows["document"], "windows": found})
