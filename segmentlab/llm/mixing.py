@@ -17,9 +17,6 @@ from segmentlab.llm.frames import constant, document_key, store, typed_as_key
 from segmentlab.operators.ordering import total_before
 from segmentlab.sources.storage import Folder, scratch_folder, temporary_folder, unique_name
 
-# Running totals are taken in so many blocks, of each source and of the whole training.
-BLOCKS = 16_384
-
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # The integral of a schedule up to each of its moments, with a distance of 1 between them.
@@ -77,13 +74,13 @@ def plan_mix(
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     with temporary_folder(spark) as work:
         sized = docs.select(_key().alias("key"), size.alias("size")).distinct()
-        block = f"pmod(xxhash64({seed}, key), {BLOCKS})"
-        sizes = store(work, extend(sized, origin="struct(key.source)", block=block))
+        lot = f"xxhash64({seed}, key) / {1 << 64}D + 0.5D"
+        sizes = store(work, extend(sized, origin="struct(key.source)", lot=lot))
         sources = _source_targets(sizes, schedules, budget, max_epochs, work)
-        queued = total_before(sizes, "size", "block", ["key"], "offset", by=["origin"])
+        queued = _words_before(sizes, ["lot", "key"], "offset", by=["origin"])
         planned = store(work, queued.join(sources, "origin"))
-        timed = store(work, extend(_draws(planned, max_epochs), block=f"floor(moment * {BLOCKS})"))
-        placed = total_before(timed, "size", "block", ["moment", "key", "epoch"], "position")
+        timed = store(work, _draws(planned, max_epochs))
+        placed = _words_before(timed, ["moment", "key", "epoch"], "position")
 
         kept, named = scratch_folder(spark), ["key", "key.document.doc_id", "key.source", "size"]
         return Mix(
@@ -124,6 +121,13 @@ def _key() -> Column:
     return F.struct(document_key().alias("document"), "source")
 
 
+def _words_before(df: DataFrame, order: list[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the running ``size``, with a block per task. The order starts with a value in 0 to 1."""
+    blocks = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    blocked = extend(df, block=f"floor({order[0]} * {blocks})")
+    return total_before(blocked, "size", "block", order, name, by)
+
+
 def _source_targets(
     sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int, work: Folder
 ) -> DataFrame:
