@@ -231,7 +231,9 @@ def _background(
     docs: DataFrame, templates: Mapping, vocabulary: Sequence[str], limit: int
 ) -> DataFrame:
     """Ordinary paragraphs of the corpus, as examples of UNKNOWN."""
-    paragraphs = docs.selectExpr(f"explode({_PARAGRAPHS}) AS paragraph", "doc_id")
+    # Thinned first, as every task would otherwise send its own best ``limit`` to a single one.
+    some = docs.where(f"pmod(xxhash64(doc_id), {1 + docs.count() // limit}) = 0")
+    paragraphs = some.selectExpr(f"explode({_PARAGRAPHS}) AS paragraph", "doc_id")
     sample = extend(paragraphs, draw="xxhash64(doc_id, paragraph)").orderBy("draw").limit(limit)
     examples = sample.selectExpr("draw", f"{_features('paragraph', vocabulary)} AS grams")
     known = constant(sum(templates.values(), []), "array<array<string>>")
