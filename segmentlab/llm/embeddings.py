@@ -2,8 +2,9 @@
 
 Each vector lives in the cell of its nearest pivot. If a neighbour within the radius lives in
 another cell, then by the triangle inequality that cell's pivot is at most two radii further away
-than its own. It visits just those cells, and each cell joins its residents with each other and
-with its visitors. Large cells are cut into blocks, so a task's memory is bounded.
+than its own, and the border between the two cells at most one radius away. It visits just those
+cells, and each cell joins its residents with each other and with its visitors. Large cells are cut
+into blocks, so a task's memory is bounded.
 
 The saving depends on the data. Where vectors fill many dimensions evenly, all pivots are about
 equally far, every cell is visited, and the work grows with the square of the rows.
@@ -89,21 +90,32 @@ def cells_to_join(pivots: dict[int, np.ndarray], threshold: float, vectors: Ragg
 
     Of two cells, only one visits the other. Which one alternates, so that all get a like share.
     """
-    reach = 2 * math.acos(threshold) + _ANGLE_MARGIN
+    radius = math.acos(threshold) + _ANGLE_MARGIN
     cells = [np.zeros(1, np.int64)] * len(vectors)
     for length, centres in pivots.items():
         rows, numbers = np.flatnonzero(vectors.sizes == length), np.arange(len(centres))
         for some in np.array_split(rows, 1 + len(rows) * len(centres) // PRODUCT_VALUES):
             points = _unit(vectors.take(some).values.reshape(-1, length))
-            angles = np.arccos(np.clip(points @ centres.T, -1, 1))
-            homes = angles.argmin(axis=1, keepdims=True)
-            near = angles <= angles.min(axis=1, keepdims=True) + reach
+            cosines = np.clip(points @ centres.T, -1, 1)
+            angles, homes = np.arccos(cosines), cosines.argmax(axis=1, keepdims=True)
+            near = angles <= angles.min(axis=1, keepdims=True) + 2 * radius
+            near &= _angles_to_borders(cosines, centres[homes.ravel()] @ centres.T) <= radius
             visits = near & (((homes + numbers) % 2 == 0) == (homes < numbers))
             for row, home, visited in zip(some, homes, visits):
                 cells[row] = np.concatenate([home, numbers[visited]])
     return Ragged.from_rows(cells, np.int64).to_lists()
 
 
+def _angles_to_borders(cosines: np.ndarray, home_cosines: np.ndarray) -> np.ndarray:
+    """At least how far each vector is from the plane midway between its own pivot and each other.
+
+    The arguments are the cosines of the vectors, and of their own pivots, with all pivots.
+    """
+    leads = cosines.max(axis=1, keepdims=True) - cosines
+    chords = np.sqrt(np.maximum(2 - 2 * home_cosines, 0)) + _ANGLE_MARGIN
+    return np.arcsin(np.minimum(leads / chords, 1))
+
+
 def _pivots(nodes: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     """A repeatable sample of the vectors, as unit vectors by number of dimensions."""
     count, longest = nodes.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
