@@ -17,6 +17,9 @@ from segmentlab.operators.skew import aggregate_in_lanes
 # 2**15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
+# For a stored table of some dozens of columns, this leaves a handful to each task.
+WIDE_TABLE_BANDS = 8
+
 _FIVE_NUMBERS = ("min", "q1", "median", "q3", "max")
 
 
@@ -62,19 +65,22 @@ def missing_by_row(df: DataFrame) -> DataFrame:
     return counts.selectExpr("n_missing", share, "n_rows").orderBy("n_missing")
 
 
-def column_quartiles(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
-    """Count, extremes and quartiles of numeric columns."""
-    summary = summarise_columns(df, columns, approximate=approximate)
+def column_quartiles(
+    df: DataFrame, columns: Sequence[str], approximate: bool = False, bands: int = 1
+) -> DataFrame:
+    """Count, extremes and quartiles of numeric columns, found as in ``summarise_columns``."""
+    summary = summarise_columns(df, columns, approximate=approximate, bands=bands)
     ordered = summary.select("column_name", "n", *_FIVE_NUMBERS)
     return with_every(ordered, "column_name", columns, zero=["n"])
 
 
 def describe_numbers(
-    df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False
+    df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, bands: int = 1
 ) -> DataFrame:
     """``column_quartiles`` with the mean and the sample standard deviation."""
     columns = columns or columns_of_type(df)
-    quartiles = GroupFigures(column_quartiles(df, columns, approximate), ["column_name"]).table
+    summary = column_quartiles(df, columns, approximate, bands)
+    quartiles = GroupFigures(summary, ["column_name"]).table
 
     def spread(name: str, median: float | None) -> str:
         # Measured from the median, a narrow spread far from zero keeps its digits.
@@ -103,7 +109,7 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return with_every(summary, "column_name", columns, zero=["n", "n_unique"])
 
 
-def describe_all(df: DataFrame) -> DataFrame:
+def describe_all(df: DataFrame, bands: int = 1) -> DataFrame:
     """``describe_numbers`` and ``describe_text`` in one table. What is no number counts as text."""
     spark, numbers = df.sparkSession, columns_of_type(df)
     texts = {name: f"string({quoted(name)})" for name in df.columns if name not in numbers}
@@ -111,7 +117,7 @@ def describe_all(df: DataFrame) -> DataFrame:
     schema = f"column_name string, n bigint, n_unique bigint, top string, freq bigint, {spread}"
     figures = local_table(spark, [], schema)
     if numbers:
-        figures = figures.unionByName(describe_numbers(df), allowMissingColumns=True)
+        figures = figures.unionByName(describe_numbers(df, bands=bands), allowMissingColumns=True)
     if texts:
         figures = figures.unionByName(describe_text(extend(df, **texts)), allowMissingColumns=True)
     places = [(position, *column) for position, column in enumerate(df.dtypes)]

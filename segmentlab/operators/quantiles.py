@@ -7,6 +7,7 @@ answer from a small fraction of the distinct values. The rows are scanned but ne
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -55,9 +56,21 @@ def summarise_columns(
     columns: Sequence[str],
     quantiles: Mapping[str, float] = QUARTILES,
     approximate: bool = False,
+    bands: int = 1,
 ) -> DataFrame:
-    """``summarise_values`` for several columns in the same scans, each named in ``column_name``."""
-    values = df.selectExpr(f"posexplode({array(map(as_number, columns))}) AS (pos, value)")
+    """``summarise_values`` for several columns in the same passes, each named in ``column_name``.
+
+    The columns are dealt into ``bands`` that are scanned side by side. A stored columnar table is
+    then read by more tasks, each with fewer sketches, and no column more often. Any other ``df``
+    would be computed anew for each band.
+    """
+
+    def band(first: int) -> DataFrame:
+        numbers = array(map(as_number, columns[first::bands]))
+        stacked = df.selectExpr(f"posexplode({numbers}) AS (turn, value)")
+        return stacked.selectExpr(f"{first} + turn * {bands} AS pos", "value")
+
+    values = reduce(DataFrame.union, map(band, range(1, min(bands, len(columns)))), band(0))
     summary = summarise_values(values, "value", ["pos"], quantiles, approximate)
     return summary.selectExpr(f"{array(map(text, columns))}[pos] AS column_name", "*").drop("pos")
 

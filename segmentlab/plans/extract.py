@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate, extend, text
-from segmentlab.operators.profiling import column_info, describe_all
+from segmentlab.operators.profiling import WIDE_TABLE_BANDS, column_info, describe_all
 from segmentlab.operators.skew import skew_join
 from segmentlab.operators.snapshot import join_latest, join_lookups, latest_per_key
 from segmentlab.sources.saved import load_or_build
@@ -99,7 +99,7 @@ def extract_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 @small_result
 def describe_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the extract: numbers by their spread, text and dates by their values."""
-    return describe_all(materialize(home_extract(spark, data_dir)))
+    return describe_all(materialize(home_extract(spark, data_dir)), WIDE_TABLE_BANDS)
 
 
 def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:

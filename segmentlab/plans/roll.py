@@ -12,6 +12,7 @@ from segmentlab.operators.encoding import OneHotEncoder, polynomial_vector
 from segmentlab.operators.groups import local_table
 from segmentlab.operators.outliers import STANDARD_FACTOR, Fences, count_outside
 from segmentlab.operators.profiling import (
+    WIDE_TABLE_BANDS,
     column_quartiles,
     describe_numbers,
     describe_text,
@@ -34,13 +35,14 @@ CLIMATE_SUBJECTS = ("airconditioning", "heatingorsystem")
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
-    return describe_numbers(_raw_roll(spark, data_dir))
+    return describe_numbers(_raw_roll(spark, data_dir), bands=WIDE_TABLE_BANDS)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, extremes and sketched quartiles of every measured column, from a single scan."""
+    """Count, extremes and sketched quartiles of every measured column, from a single pass."""
     parcels = _raw_roll(spark, data_dir)
-    return column_quartiles(parcels, columns_of_type(parcels, DoubleType), approximate=True)
+    measured = columns_of_type(parcels, DoubleType)
+    return column_quartiles(parcels, measured, approximate=True, bands=WIDE_TABLE_BANDS)
 
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_encodings_need_no_shuffle(spark, town_dir, job):
     assert shuffles(physical_plan(job(spark, town_dir))) == 0
 
 
+def test_bands_of_a_wide_table_read_each_column_once(spark, town_dir):
+    plan = physical_plan(roll.approx_quartiles(spark, town_dir), "formatted")
+    scans = re.findall("ReadSchema: struct<(.*)>", plan)
+    read = ",".join(scans).split(",")
+    assert (len(scans), len(read), len(set(read))) == (8, 33, 33)
+
+
 def test_each_export_line_is_matched_once(spark, town_dir):
     assert physical_plan(exports.append_exports_by_name(spark, town_dir)).count("RLIKE") == 1
 

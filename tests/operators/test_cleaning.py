@@ -77,10 +77,11 @@ def test_missing_values_by_row_and_column(gappy):
     assert profiling.table_shape(gappy).collect() == [(5, 4)]
 
 
-def test_describe_numbers(table):
+@pytest.mark.parametrize("bands", [1, 2, 8])
+def test_describe_numbers(table, bands):
     rows = [(1, 0.1, 5, None), (2, 0.1, None, nan), (3, 0.1, None, None), (10, nan, None, None)]
     df = table("`x.y` int, constant double, single int, void double", *rows)
-    assert sorted(profiling.describe_numbers(df).collect()) == [
+    assert sorted(profiling.describe_numbers(df, bands=bands).collect()) == [
         ("constant", 3, pytest.approx(0.1), 0, 0.1, 0.1, 0.1, 0.1, 0.1),
         ("single", 1, 5, None, 5, 5, 5, 5, 5),
         ("void", 0, *[None] * 7),
