@@ -20,26 +20,34 @@ from segmentlab.llm.shingles import Words
 from segmentlab.llm.tasks import SLICE_VALUES, map_slices
 from segmentlab.sources.storage import Folder
 
-# Whether ``it`` starts within one of the ascending spans ``gone``, by binary search.
+# No span lies within another, so a merged span begins and ends where neighbours leave a gap.
+MERGED_SPANS = """zip_with(
+    filter(spans, (it, i) -> i = 0 OR spans[i - 1].stop < it.start).start,
+    filter(spans, (it, i) -> i = size(spans) - 1 OR it.stop < spans[i + 1].start).stop,
+    (start, stop) -> named_struct('start', start, 'stop', stop)
+)"""
+
+# Whether ``it`` lies wholly within one of the ascending spans ``gone``, by binary search.
 _IS_GONE = """aggregate(
     sequence(length(bin(size(gone))) - 1, 0, -1),
     0,
     (i, bit) -> if(get(gone, i + shiftleft(1, bit)).start <= it.start, i + shiftleft(1, bit), i),
-    i -> it.start >= gone[i].start AND it.start < gone[i].stop
+    i -> it.start >= gone[i].start AND it.stop <= gone[i].stop
 )"""
 
 
 def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Folder) -> DataFrame:
     """The ``document``, ``start`` and ``stop`` of each run of ``length`` words seen before.
 
-    ``removed`` has the same columns. Runs that touch its spans count on neither side, so the first
-    occurrence of what is reported always survives. Read the result while ``work`` exists.
+    ``removed`` has the same columns. Runs wholly within its spans are gone already and count on
+    neither side. Runs partly within them are reported like any other, but are no whole copy, so the
+    first document that has a run clear of them keeps it. Read the result while ``work`` exists.
     """
     texts = docs.select(document_key().alias("document"), "text")
-    spans = "sort_array(collect_set(struct(start, stop)))"
-    gone = store(work, aggregate(removed, ["document"], gone=spans))
+    spans = aggregate(removed, ["document"], spans="sort_array(collect_set(struct(start, stop)))")
+    gone = store(work, spans.selectExpr("document", f"{MERGED_SPANS} AS gone"))
 
-    kind = "array<struct<hash: long, start: long>>"
+    kind = "array<struct<hash: long, start: long, stop: long>>"
     minima = map_slices(docs.sparkSession, "text", lambda it: _Windows(it, length).minima(), kind)
     left = f"array_distinct(filter(minima, it -> gone IS NULL OR NOT {_IS_GONE}).hash)"
     per_text = texts.select("document", minima.alias("minima")).join(gone, "document", "left")
@@ -50,12 +58,20 @@ def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Fol
 
     suspect_texts = store(work, suspects.join(gone, "document", "left")).join(texts, "document")
     key_kind = texts.schema["document"].dataType.simpleString()
-    fields = f"document {key_kind}, windows array<struct<hash: long, start: long, stop: long>>"
+    window_kind = "struct<hash: long, start: long, stop: long, clear: boolean>"
+    fields = f"document {key_kind}, windows array<{window_kind}>"
     found = store(work, suspect_texts.mapInArrow(partial(_suspect_windows, length), fields))
     windows = found.selectExpr("document", "inline(windows)")
-    firsts = aggregate(windows, ["hash"], first="min(document)", holders="count(*)")
+    firsts = aggregate(
+        windows,
+        ["hash"],
+        first="min(document)",
+        first_clear="min(if(clear, document, NULL))",
+        holders="count(*)",
+    )
     repeats = windows.join(store(work, firsts.where("holders > 1")), "hash")
-    return repeats.where("document != first").select("document", "start", "stop")
+    later = repeats.where("document != if(clear, first_clear, first)")
+    return later.select("document", "start", "stop")
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
@@ -81,28 +97,35 @@ class _Windows:
         self.least = _sliding(np.minimum, self.shingles.values, self.per_window)[self.places]
 
     def minima(self) -> pa.Array:
-        """Per text, the shingles that are the least of some window, and the bytes they start at."""
+        """Per text, the shingles that are the least of some window, and the bytes it may cover."""
         hashes = self.shingles.values
         least = np.zeros(len(hashes) + self.per_window - 1, np.uint64)
         least[self.places + self.per_window - 1] = self.least
         chosen = _sliding(np.maximum, least, self.per_window) == hashes
-        return self._by_text(hashes[chosen], start=self.words.starts[self.first_words[chosen]])
+        words, bounds = self.first_words[chosen], self.words.hashes.bounds
+        following = bounds.searchsorted(words, "right")
+        first = np.maximum(words - self.per_window + 1, bounds[following - 1])
+        last = np.minimum(words + self.length, bounds[following]) - 1
+        return self._by_text(hashes[chosen], self.words.starts[first], self.words.stops[last])
 
     def suspects(self, shared: np.ndarray, gone: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-        """Per text, the windows that have a ``shared`` minimum and touch no span that is gone."""
+        """Per text, the windows that have a ``shared`` minimum and are not wholly gone."""
         first_words, (gone_starts, gone_stops) = self.first_words[self.places], gone
         starts = self.words.starts[first_words]
         stops = self.words.stops[first_words + self.length - 1]
         clear = gone_stops.searchsorted(starts, "right") == gone_starts.searchsorted(stops)
-        chosen = clear & np.asarray(pc.is_in(self.least.view(np.int64), pa.array(shared)))
+        within = gone_starts.searchsorted(starts, "right") > gone_stops.searchsorted(stops)
+        chosen = ~within & np.asarray(pc.is_in(self.least.view(np.int64), pa.array(shared)))
         hashes = self.words.runs(self.length, min_words=self.length)[0].values
-        return self._by_text(hashes[chosen], start=starts[chosen], stop=stops[chosen])
+        return self._by_text(hashes[chosen], starts[chosen], stops[chosen], clear=clear[chosen])
 
-    def _by_text(self, hashes: np.ndarray, **places: np.ndarray) -> pa.Array:
-        bounds = np.searchsorted(places["start"], self.texts.bounds)
+    def _by_text(
+        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, **further: np.ndarray
+    ) -> pa.Array:
+        bounds = np.searchsorted(starts, self.texts.bounds)
         origins = np.repeat(self.texts.bounds[:-1], np.diff(bounds))
-        within = {name: place - origins for name, place in places.items()}
-        return lists(bounds, structs(hash=hashes.view(np.int64), **within))
+        places = {"start": starts - origins, "stop": stops - origins}
+        return lists(bounds, structs(hash=hashes.view(np.int64), **places, **further))
 
 
 def _suspect_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,19 +7,12 @@ from segmentlab.functions.sql import aggregate
 from segmentlab.llm.frames import attach, document_key, let, store
 from segmentlab.llm.minhash import BandMatcher, tune_bands
 from segmentlab.llm.neighbourhoods import cluster_units
-from segmentlab.llm.passages import repeated_windows
+from segmentlab.llm.passages import MERGED_SPANS, repeated_windows
 from segmentlab.llm.shingles import as_ratio
 from segmentlab.sources.storage import scratch_folder, temporary_folder
 
 _SPANS = "array<struct<start: long, stop: long>>"
 
-# No span lies within another, so a merged span begins and ends where neighbours leave a gap.
-_MERGED_SPANS = """zip_with(
-    filter(spans, (it, i) -> i = 0 OR spans[i - 1].stop < it.start).start,
-    filter(spans, (it, i) -> i = size(spans) - 1 OR it.stop < spans[i + 1].start).stop,
-    (start, stop) -> named_struct('start', start, 'stop', stop)
-)"""
-
 
 def remove_repeats(docs: DataFrame, **settings) -> DataFrame:
     """Cut ``repeated_spans`` out of ``text``, and add ``removed_paragraphs`` and ``removed_spans``.
@@ -58,8 +51,9 @@ def repeated_spans(
     bands are tuned so that a pair just at the threshold collides with probability ``recall``. Each
     component of paragraphs stays in its first document and goes from all others.
 
-    A passage quoted within different paragraphs does not make them similar. So of what is left,
-    every run of ``min_words`` words that an earlier document has verbatim goes as well.
+    A passage quoted within different paragraphs does not make them similar. So every run of
+    ``min_words`` words that an earlier document has verbatim goes as well, also where it reaches
+    into a removed paragraph. Only the first occurrence that those paragraphs leave whole is spared.
 
     What repeats only within one document, or within rows equal in id and text, is left alone, as
     are null and empty texts. Documents with a null id come last. Texts may be of any length, other
@@ -80,7 +74,7 @@ def repeated_spans(
             paragraphs="size(collect_set(paragraph))",
             spans="sort_array(collect_set(struct(start, stop)))",
         )
-        return store(scratch_folder(spark), per_document.withColumn("spans", F.expr(_MERGED_SPANS)))
+        return store(scratch_folder(spark), per_document.withColumn("spans", F.expr(MERGED_SPANS)))
 
 
 def _text_without(spans: Column) -> Column:

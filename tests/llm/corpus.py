@@ -103,12 +103,17 @@ def without_repeats(texts: list[str], min_words: int) -> list[str]:
         if lines[first][0] != doc:
             cut[doc].update(range(start, stop))
 
-    first_seen, shortened = {}, []
+    first_seen, first_whole, shortened = {}, {}, []
     for doc, text in enumerate(texts):
         words, gone = list(re.finditer(rb"\S+", text.encode().lower())), set(cut[doc])
         for window in zip(*(words[skip:] for skip in range(min_words))):
             span, content = range(window[0].start(), window[-1].end()), [it[0] for it in window]
-            if cut[doc].isdisjoint(span) and first_seen.setdefault(tuple(content), doc) != doc:
+            if cut[doc].issuperset(span):
+                continue
+            first = first_seen.setdefault(tuple(content), doc)
+            if cut[doc].isdisjoint(span):
+                first = first_whole.setdefault(tuple(content), doc)
+            if first != doc:
                 gone.update(span)
         left = bytes(byte for place, byte in enumerate(text.encode()) if place not in gone)
         shortened.append(left.decode())

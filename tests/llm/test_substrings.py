@@ -36,6 +36,24 @@ def test_which_passages_go(documents):
     assert rows[1].removed_spans == [(9, 9 + len(passage.encode()) + 3)]
 
 
+def test_a_copied_passage_goes_whole_whatever_its_lines(documents):
+    layouts = [(33, 54, 37), (1, 200, 1), (50, 3, 60, 70, 0, 50)]
+    texts = ["\n".join(prose(f"{it} {i}", size) for i, size in enumerate(it)) for it in layouts]
+    rows = remove_repeats(documents(*texts, *texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [*texts, "", "", ""]
+    assert [row.removed_spans for row in rows[3:]] == [[(0, len(text))] for text in texts]
+    assert [row.removed_paragraphs for row in rows] == [0, 0, 0, 1, 1, 4]
+
+
+def test_copies_of_a_passage_that_itself_loses_a_paragraph(documents):
+    before, middle, after = prose(1, 33), prose(2, 54), prose(3, 37)
+    passage, quote = f"{before}\n{middle}\n{after}", " ".join([before, *middle.split()[:20]])
+    texts = [middle, passage, passage, quote, f"{prose(4, 40)} {quote}"]
+    rows = remove_repeats(documents(*texts)).orderBy("doc_id").collect()
+    expected = [middle, f"{before}\n{after}", "", quote, f"{prose(4, 40)} "]
+    assert [row.text for row in rows] == expected
+
+
 @pytest.mark.parametrize("chunk_weight", [neighbourhoods.CHUNK_WEIGHT, 3000])
 def test_texts_equal_those_of_brute_force(documents, monkeypatch, chunk_weight):
     monkeypatch.setattr(neighbourhoods, "CHUNK_WEIGHT", chunk_weight)
