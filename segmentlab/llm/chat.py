@@ -176,7 +176,7 @@ def _assemble(events: DataFrame, logged: DataFrame, part_turns: int) -> DataFram
     def section(turn: str) -> str:
         return f"struct(conversation.conv_id, {turn} DIV {part_turns} AS part)"
 
-    pieces = f"ceil(count(*) / {part_turns * MESSAGES_PER_TURN})"
+    pieces = f"ceil(count(DISTINCT place) / {part_turns * MESSAGES_PER_TURN})"
     sizes = aggregate(extend(logged, section=section("turn")), ["section"], pieces=pieces)
     crowded = store(scratch_folder(events.sparkSession), sizes.where("pieces > 1"))
     placed = extend(events, section=section("event.place.turn")).join(crowded, "section", "left")
