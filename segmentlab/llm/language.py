@@ -49,13 +49,12 @@ _VERDICT = "lang_pred string, score double, languages map<string, double>"
 class LanguageModel:
     """The log-probability of each n-gram bucket in each language.
 
-    A document is explained by up to ``max_mixed`` components. Each must add to its log-likelihood
+    A document is explained by any number of components. Each must add to its log-likelihood
     at least ``penalty``, plus ``penalty_per_word`` for every word.
     """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
-    max_mixed: int = 3
     penalty: float = 5.0
     penalty_per_word: float = 0.05
 
@@ -138,7 +137,11 @@ class LanguageModel:
         full = words.estimate(np.ones_like(alone), FIRST_ROUNDS)
         rank = np.argsort(np.argsort(-full, axis=0, kind="stable"), axis=0)
         cost = self.penalty + self.penalty_per_word * words.counts
-        for size in range(2, min(self.max_mixed, len(alone)) + 1):
+        present = np.count_nonzero(full, axis=0)
+        for size in range(2, len(alone) + 1):
+            # No log-likelihood is above 0, and a component without a share adds nothing to it.
+            if not np.any((size <= present) & (merit < -(size - 1) * cost)):
+                break
             shares = words.estimate(np.where(rank < size, full, 0), REFIT_ROUNDS)
             penalised = words.log_likelihood(shares) - (size - 1) * cost
             chosen = np.where(penalised > merit, shares, chosen)

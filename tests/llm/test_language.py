@@ -33,6 +33,21 @@ def test_proportions_of_a_mixture_are_recovered(model):
     assert shares == pytest.approx({"aa": 0.2, "bb": 0.7, "cc": 0.1}, abs=0.02)
 
 
+def test_three_languages_keep_their_shares_beside_an_unknown_script(model):
+    known = " ".join(prose("mixed", *part) for part in [(96, "aa"), (40, "bb"), (24, "cc")])
+    [(_, score, shares)] = infer(model, f"{known} {'язык ' * 40}")
+    assert shares == pytest.approx({"aa": 0.48, "bb": 0.2, "cc": 0.12}, abs=0.01)
+    assert score < 0.5
+
+
+def test_only_the_penalty_limits_the_number_of_languages(table):
+    # Six languages made up for the test, of one word each.
+    words = ["abc", "def", "ghi", "jkl", "mno", "pqr"]
+    model = LanguageModel.fit(table("text string, lang string", *zip(words, words)))
+    [(_, _, shares)] = infer(model, " ".join(words * 20))
+    assert shares == pytest.approx(dict.fromkeys(words, 1 / 6), abs=0.01)
+
+
 def test_a_stray_word_does_not_pay_for_a_further_language(model):
     [(_, _, shares)] = infer(model, f"{prose(1, 300)} {prose(2, 1, 'bb')}")
     assert shares == {"aa": 1}
