@@ -2,7 +2,8 @@
 
 A multinomial logistic regression on word 1- and 2-grams names a paragraph's licence family, or
 calls it unknown. Its probabilities are calibrated on held-out examples. A prediction counts once
-the paragraph also holds most of one of that family's templates.
+the paragraph also holds most of one of that family's templates. As a notice may be wrapped, lines
+are also read together: up to the end of their sentence, and up to the end of their block.
 """
 
 import zlib
@@ -37,6 +38,9 @@ _WEIGHT_MAPS = 64
 # Numbers are no words, since a version does not change the family.
 _WORD = r"\p{L}+\d*"
 _PARAGRAPHS = r"split(coalesce(text, ''), '\n')"
+# A line that is blank but for comment marks ends a block, and one with a full stop a sentence.
+_BLOCK_END = r"^[^\p{L}\d]*$"
+_SENTENCE_END = r"[.!?][^\p{L}\d.!?]*$"
 _NGRAMS = "concat(words, transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
 
 
@@ -95,6 +99,10 @@ class LicenseClassifier:
         family. ``licenses`` lists the confirmed families. ``license`` is the likeliest of them, on
         a tie the first in the text, or else UNKNOWN.
 
+        Lines that break in mid-sentence are also classified as one text, and so is each block
+        between blank lines. Their containment counts for their lines' findings of the same family.
+        A confirmed sentence without such a finding is one itself, at its first line with a feature.
+
         Every paragraph of a text of any length is classified. A null or empty text has no findings.
         Other nulls, repeated rows and empty tables pass through, and columns with the three names
         are replaced.
@@ -117,9 +125,18 @@ class LicenseClassifier:
             )
             return F.when((family != UNKNOWN) & (probability >= min_probability), described)
 
-        def classify(grams: Column, number: Column) -> Column:
-            chances = _softmax(self._scores(grams))
-            return F.when(F.size(grams) > 0, let(chances, lambda it: finding(number, grams, it)))
+        def classify(passage: Column) -> Column:
+            number, grams = passage["number"], passage["grams"]
+            return let(_softmax(self._scores(grams)), lambda it: finding(number, grams, it))
+
+        def in_sentence(sentence: Column) -> Column:
+            found = F.array_compact(F.transform(sentence["parts"], classify))
+            whole = F.when(sentence["joined"], classify(sentence))
+            return let(whole, lambda it: let(_backed(found, it), lambda own: _completed(own, it)))
+
+        def in_block(block: Column) -> Column:
+            found = F.flatten(F.transform(block["parts"], in_sentence))
+            return let(F.when(block["joined"], classify(block)), lambda it: _backed(found, it))
 
         def columns(findings: Column) -> dict[str, Column]:
             confirmed = F.filter(findings, lambda it: it["confirmed"])
@@ -131,8 +148,8 @@ class LicenseClassifier:
                 "findings": findings,
             }
 
-        features = f"transform({_PARAGRAPHS}, paragraph -> {_features('paragraph', self.weights)})"
-        return derive(docs, F.array_compact(F.transform(F.expr(features), classify)), columns)
+        blocks = F.expr(_blocks(self.weights))
+        return derive(docs, F.flatten(F.transform(blocks, in_block)), columns)
 
     def _scores(self, grams: Column) -> Column:
         maps = [{} for _ in range(_WEIGHT_MAPS)]
@@ -161,6 +178,65 @@ class LicenseClassifier:
         return replace(self, intercepts=[unknown + bias, *others], weights=weights)
 
 
+def _backed(findings: Column, whole: Column) -> Column:
+    """The findings of some lines, with the containment of the ``whole`` where the family agrees.
+
+    Related families share most of their wording, so containment alone would confirm a wrong one.
+    """
+
+    def backed(own: Column) -> Column:
+        better = (own["family"] == whole["family"]) & (own["containment"] < whole["containment"])
+        raised = own.withField("containment", whole["containment"])
+        return F.when(better, raised.withField("confirmed", whole["confirmed"])).otherwise(own)
+
+    return F.transform(findings, backed)
+
+
+def _completed(findings: Column, whole: Column) -> Column:
+    """The findings of some lines, and that of the ``whole`` if it confirms a further family."""
+    further = whole["confirmed"] & ~F.array_contains(findings["family"], whole["family"])
+    return F.when(further, F.array_prepend(findings, whole)).otherwise(findings)
+
+
+def _blocks(vocabulary: Collection[str]) -> str:
+    """SQL for a text's blocks, whose ``parts`` are sentences, whose ``parts`` are lines.
+
+    Each has ``grams`` and the ``number`` of its first line with any. Those without are left out.
+    """
+    line = "named_struct('number', sentence.start + i, 'grams', grams)"
+    features = "slice(features, sentence.start + 1, sentence.size)"
+    lines = f"filter(transform({features}, (grams, i) -> {line}), it -> size(it.grams) > 0)"
+    sentences = _passages("sentence", "block.start", "block.size", _SENTENCE_END, lines, vocabulary)
+    blocks = _passages("block", "0", "size(lines)", _BLOCK_END, sentences, vocabulary)
+    needed = f"if(exists(features, it -> size(it) > 0), {blocks}, array())"
+    per_line = f"transform(lines, line -> {_features('line', vocabulary)})"
+    return _bound("lines", _PARAGRAPHS, _bound("features", per_line, needed))
+
+
+def _passages(
+    name: str, start: str, size: str, end: str, parts: str, vocabulary: Collection[str]
+) -> str:
+    """SQL that divides a range of ``lines`` after each match of ``end``.
+
+    ``parts`` sees the ``start`` and ``size`` of each such passage under ``name``.
+    """
+    stop = f"{start} + {size}"
+    last = f"n = {stop} OR lines[n - 1] RLIKE {text(end)}"
+    bounds = f"array_prepend(filter(sequence({start} + 1, {stop}), n -> {last}), {start})"
+    span = "named_struct('start', bounds[i], 'size', n - bounds[i])"
+    spans = _bound("bounds", bounds, f"transform(slice(bounds, 2, size(bounds)), (n, i) -> {span})")
+    unwrapped = f"array_join(slice(lines, {name}.start + 1, {name}.size), ' ')"
+    grams = f"if({name}.size > 1, {_features(unwrapped, vocabulary)}, parts[0].grams)"
+    fields = f"'number', parts[0].number, 'joined', {name}.size > 1, 'grams', {grams}"
+    passage = f"if(size(parts) > 0, named_struct({fields}, 'parts', parts), NULL)"
+    return f"array_compact(transform({spans}, {name} -> {_bound('parts', parts, passage)}))"
+
+
+def _bound(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` is ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _features(paragraph: str, vocabulary: Collection[str]) -> str:
     """SQL for the distinct n-grams of a paragraph that are in the vocabulary.
 
