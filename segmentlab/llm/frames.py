@@ -11,6 +11,10 @@ from segmentlab.sources.storage import Folder, unique_name
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A filter of keys has 64 bits a row. It lets 6% of other keys pass, and more once it is this large.
+FILTER_ROWS = 1_000_000
+_KEYS_PER_ROW = 4
+
 
 def document_key() -> Column:
     """What identifies and orders a document. It is never null, so it can be joined on."""
@@ -67,6 +71,27 @@ def attach(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own, found)
 
 
+def sift(df: DataFrame, key: Column, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in a stored table's first column, and all the other rows.
+
+    Only the former need a shuffle to be joined to that table. They are told apart by a Bloom filter
+    of bounded size, which never misses a key. Both keys must be of the same type.
+    """
+    rows = min(stored.count() // _KEYS_PER_ROW + 1, FILTER_ROWS)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), rows), bit
+
+    number, bits = unique_name(), unique_name()
+    row, bit = place(stored[0])
+    marks = F.broadcast(stored.groupBy(row.alias(number)).agg(F.bit_or(bit).alias(bits)))
+    row, bit = place(key)
+    marked = (row == F.col(number)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return df.join(marks, marked, "left_semi"), df.join(marks, marked, "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Named within an array function, it would be redone per element."""
     return F.transform(F.array(value), body)[0]

@@ -2,7 +2,8 @@
 
 Every window of words gets a MinHash of one value. Neighbouring windows mostly have the same one,
 so all of them cost a row per dozen words. Only windows whose MinHash collides with one of another
-document are then compared whole.
+document are then compared whole. Neighbours with the same MinHash travel together as a stretch, and
+meet the first stretch that has it. Only the windows which that one lacks are shuffled one by one.
 """
 
 from collections.abc import Iterator
@@ -12,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from segmentlab.functions.sql import aggregate
-from segmentlab.llm.frames import document_key, store
+from segmentlab.functions.sql import aggregate, extend
+from segmentlab.llm.frames import document_key, sift, store
 from segmentlab.llm.ragged import Ragged, lists, ranges, structs
 from segmentlab.llm.shingles import Words
 from segmentlab.llm.tasks import SLICE_VALUES, map_slices
-from segmentlab.sources.storage import Folder
+from segmentlab.sources.storage import Folder, temporary_folder
 
 # No span lies within another, so a merged span begins and ends where neighbours leave a gap.
 MERGED_SPANS = """zip_with(
@@ -35,6 +37,12 @@ _IS_GONE = """aggregate(
     i -> it.start >= gone[i].start AND it.stop <= gone[i].stop
 )"""
 
+# A stretch has its minimum as ``hash``, and lists its windows with bytes counted from ``start``.
+_STRETCHES = """array<struct<
+    hash: long, start: long, stop: long,
+    hashes: array<long>, starts: array<int>, stops: array<int>, clear: array<boolean>
+>>"""
+
 
 def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Folder) -> DataFrame:
     """The ``document``, ``start`` and ``stop`` of each run of ``length`` words seen before.
@@ -44,34 +52,76 @@ def repeated_windows(docs: DataFrame, removed: DataFrame, length: int, work: Fol
     first document that has a run clear of them keeps it. Read the result while ``work`` exists.
     """
     texts = docs.select(document_key().alias("document"), "text")
+    with temporary_folder(docs.sparkSession) as draft:
+        suspects = store(work, _suspect_documents(texts, removed, length, draft))
+    with temporary_folder(docs.sparkSession) as draft:
+        stretches = store(draft, _suspect_stretches(texts, suspects, length))
+        compared = store(work, _against_first_stretch(stretches, draft))
+
+    windows = compared.where("NOT known")
+    firsts = aggregate(
+        windows,
+        ["hash"],
+        first="min(document)",
+        first_clear="min(if(clear, document, NULL))",
+        holders="count(*)",
+    )
+    repeats = windows.join(store(work, firsts.where("holders > 1")), "hash")
+    later = repeats.where("document != if(clear, first_clear, first)")
+    span = ["document", "start", "stop"]
+    return later.select(span).union(compared.where("known").select(span))
+
+
+def _suspect_documents(
+    texts: DataFrame, removed: DataFrame, length: int, work: Folder
+) -> DataFrame:
+    """Each ``document`` that has minima ``shared`` with another, and its spans ``gone``."""
     spans = aggregate(removed, ["document"], spans="sort_array(collect_set(struct(start, stop)))")
     gone = store(work, spans.selectExpr("document", f"{MERGED_SPANS} AS gone"))
 
     kind = "array<struct<hash: long, start: long, stop: long>>"
-    minima = map_slices(docs.sparkSession, "text", lambda it: _Windows(it, length).minima(), kind)
+    minima = map_slices(texts.sparkSession, "text", lambda it: _Windows(it, length).minima(), kind)
+    affected, others = (
+        part.select("document", minima.alias("minima"))
+        for part in sift(texts, F.col("document"), gone)
+    )
+    per_text = affected.join(gone, "document", "left").unionByName(others, allowMissingColumns=True)
     left = f"array_distinct(filter(minima, it -> gone IS NULL OR NOT {_IS_GONE}).hash)"
-    per_text = texts.select("document", minima.alias("minima")).join(gone, "document", "left")
     stored = store(work, per_text.selectExpr("document", f"{left} AS minima"))
     entries = stored.selectExpr("document", "explode(minima) AS hash")
     shared = store(work, entries.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = aggregate(entries.join(shared, "hash"), ["document"], shared="collect_set(hash)")
+    return suspects.join(gone, "document", "left")
 
-    suspect_texts = store(work, suspects.join(gone, "document", "left")).join(texts, "document")
-    key_kind = texts.schema["document"].dataType.simpleString()
-    window_kind = "struct<hash: long, start: long, stop: long, clear: boolean>"
-    fields = f"document {key_kind}, windows array<{window_kind}>"
-    found = store(work, suspect_texts.mapInArrow(partial(_suspect_windows, length), fields))
-    windows = found.selectExpr("document", "inline(windows)")
-    firsts = aggregate(
-        windows,
-        ["hash"],
-        first="min(document)",
-        first_clear="min(if(clear, document, NULL))",
-        holders="count(*)",
+
+def _suspect_stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    likely, _ = sift(texts, F.col("document"), suspects)
+    fields = f"document {texts.schema['document'].dataType.simpleString()}, found {_STRETCHES}"
+    found = suspects.join(likely, "document").mapInArrow(partial(_suspect_windows, length), fields)
+    return found.selectExpr("document", "inline(found)").drop("stop")
+
+
+def _against_first_stretch(stretches: DataFrame, work: Folder) -> DataFrame:
+    """The windows ``known`` to repeat the first stretch with their minimum, and the undecided ones.
+
+    Equal windows have the same minimum, so no document has a window earlier than that stretch. It
+    decides all occurrences of its clear windows, and of its others those that are not clear either.
+    """
+    firsts = aggregate(stretches, ["hash"], first="min(struct(document, hashes, clear))")
+    paired = stretches.join(store(work, firsts), "hash")
+    listed = "inline(arrays_zip(hashes, starts, stops, clear)) AS (hash, start, stop, clear)"
+    windows = extend(
+        paired.selectExpr("document", "first", "start AS origin", listed),
+        known="(get(first.clear, int(array_position(first.hashes, hash)) - 1) >= clear) IS TRUE",
+    )
+    return windows.where("NOT known OR document != first.document").selectExpr(
+        "document",
+        "if(known, NULL, hash) AS hash",
+        "origin + start AS start",
+        "origin + stop AS stop",
+        "clear",
+        "known",
     )
-    repeats = windows.join(store(work, firsts.where("holders > 1")), "hash")
-    later = repeats.where("document != if(clear, first_clear, first)")
-    return later.select("document", "start", "stop")
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
@@ -109,7 +159,7 @@ class _Windows:
         return self._by_text(hashes[chosen], self.words.starts[first], self.words.stops[last])
 
     def suspects(self, shared: np.ndarray, gone: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-        """Per text, the windows that have a ``shared`` minimum and are not wholly gone."""
+        """Per text, the stretches of windows that have a ``shared`` minimum and are not gone."""
         first_words, (gone_starts, gone_stops) = self.first_words[self.places], gone
         starts = self.words.starts[first_words]
         stops = self.words.stops[first_words + self.length - 1]
@@ -117,10 +167,29 @@ class _Windows:
         within = gone_starts.searchsorted(starts, "right") > gone_stops.searchsorted(stops)
         chosen = ~within & np.asarray(pc.is_in(self.least.view(np.int64), pa.array(shared)))
         hashes = self.words.runs(self.length, min_words=self.length)[0].values
-        return self._by_text(hashes[chosen], starts[chosen], stops[chosen], clear=clear[chosen])
+        hashes, least, starts, stops, clear = (
+            it[chosen] for it in (hashes, self.least, starts, stops, clear)
+        )
+
+        edge = np.ones(len(hashes) + 1, bool)
+        edge[1:-1] = (least[1:] != least[:-1]) | (starts[1:] >= stops[:-1])
+        edges = np.flatnonzero(edge)
+        # A text that repeats itself can keep one minimum throughout, so stretches are cut to size.
+        first = ranges(edges[:-1], (np.diff(edges) - 1) // self.per_window + 1, self.per_window)
+        bounds = np.append(first, len(hashes))
+        origins = np.repeat(starts[first], np.diff(bounds))
+        return self._by_text(
+            least[first],
+            starts[first],
+            stops[bounds[1:] - 1],
+            hashes=lists(bounds, hashes.view(np.int64)),
+            starts=lists(bounds, (starts - origins).astype(np.int32)),
+            stops=lists(bounds, (stops - origins).astype(np.int32)),
+            clear=lists(bounds, clear),
+        )
 
     def _by_text(
-        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, **further: np.ndarray
+        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, /, **further
     ) -> pa.Array:
         bounds = np.searchsorted(starts, self.texts.bounds)
         origins = np.repeat(self.texts.bounds[:-1], np.diff(bounds))
@@ -135,4 +204,4 @@ def _suspect_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             origins = np.repeat(texts.bounds[:-1], rows["gone"].value_lengths().fill_null(0))
             gone = tuple(origins + ends.to_numpy() for ends in rows["gone"].flatten().flatten())
             found = _Windows(texts, length).suspects(rows["shared"].flatten().to_numpy(), gone)
-            yield pa.record_batch({"document": rows["document"], "windows": found})
+            yield pa.record_batch({"document": rows["document"], "found": found})

@@ -1,10 +1,12 @@
 """Removing from each document the long passages that an earlier document has already."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentlab.functions.sql import aggregate
-from segmentlab.llm.frames import attach, document_key, let, store
+from segmentlab.llm.frames import attach, document_key, let, sift, store
 from segmentlab.llm.minhash import BandMatcher, tune_bands
 from segmentlab.llm.neighbourhoods import cluster_units
 from segmentlab.llm.passages import MERGED_SPANS, repeated_windows
@@ -28,13 +30,13 @@ def remove_repeats(docs: DataFrame, **settings) -> DataFrame:
             "removed_spans": F.coalesce(cut["spans"], F.array().cast(_SPANS)),
         }
 
-    return attach(docs, document_key(), repeated_spans(docs, **settings), columns)
+    return _with_cuts(docs, repeated_spans(docs, **settings), columns)
 
 
 def without_repeats(docs: DataFrame, **settings) -> DataFrame:
     """``remove_repeats`` that changes nothing but ``text``."""
     cuts = repeated_spans(docs, **settings)
-    return attach(docs, document_key(), cuts, lambda cut: {"text": _text_without(cut["spans"])})
+    return _with_cuts(docs, cuts, lambda cut: {"text": _text_without(cut["spans"])})
 
 
 def repeated_spans(
@@ -62,8 +64,9 @@ def repeated_spans(
     spark = docs.sparkSession
     matcher = BandMatcher(as_ratio(threshold), width, min_words, *tune_bands(threshold, recall))
     with temporary_folder(spark) as work:
-        later = cluster_units(docs, matcher, work).where("document != leader")
-        paragraphs = store(work, later.select("document", "start", "stop"))
+        with temporary_folder(spark) as draft:
+            later = cluster_units(docs, matcher, draft).where("document != leader")
+            paragraphs = store(work, later.select("document", "start", "stop"))
         windows = repeated_windows(docs, paragraphs, min_words, work)
         spans = paragraphs.withColumn("paragraph", F.col("start")).unionByName(
             windows, allowMissingColumns=True
@@ -77,6 +80,15 @@ def repeated_spans(
         return store(scratch_folder(spark), per_document.withColumn("spans", F.expr(MERGED_SPANS)))
 
 
+def _with_cuts(
+    docs: DataFrame, cuts: DataFrame, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """``attach`` the cuts, sparing most documents that have none the shuffle."""
+    affected, others = sift(docs, document_key(), cuts)
+    uncut = others.withColumns(columns(F.lit(None).cast(cuts.schema)))
+    return attach(affected, document_key(), cuts, columns).union(uncut)
+
+
 def _text_without(spans: Column) -> Column:
     starts = F.array_prepend(spans["stop"].cast("array<int>"), 0)
     stops = F.array_append(spans["start"].cast("array<int>"), F.octet_length("text"))

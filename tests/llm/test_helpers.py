@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from segmentlab.llm import components
+from segmentlab.llm import components, frames
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.shingles import shingle_sets
 from segmentlab.llm.tasks import map_slices
@@ -30,6 +31,16 @@ def test_a_batch_without_any_byte(spark, documents, text):
     assert documents(text).select(sizes).collect() == [(0,)]
 
 
+@pytest.mark.parametrize("filter_rows, most", [(frames.FILTER_ROWS, 400), (2, 2001)])
+def test_sifting_misses_no_key_and_no_row(table, monkeypatch, filter_rows, most):
+    monkeypatch.setattr(frames, "FILTER_ROWS", filter_rows)
+    rows = [(None,), (-1000,), *zip(range(-1000, 1000))]
+    df, wanted = table("key long", *rows), rows[2::10]
+    likely, others = (it.collect() for it in frames.sift(df, df.key, table("key long", *wanted)))
+    assert Counter(likely + others) == Counter(rows)
+    assert set(others).isdisjoint(wanted) and len(likely) <= most
+
+
 def test_slices_keep_rows_whole():
     rows = Ragged.from_arrow(pa.array(["ab", "", "cdefgh", "i", "j"]))
     assert [it.to_strings() for it in rows.slices(3)] == [["ab", ""], ["cdefgh"], ["i", "j"]]

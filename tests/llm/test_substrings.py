@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 
 import numpy as np
@@ -7,6 +8,7 @@ from segmentlab.llm import neighbourhoods
 from segmentlab.llm.minhash import BandMatcher, tune_bands
 from segmentlab.llm.ragged import Ragged
 from segmentlab.llm.substrings import remove_repeats
+from segmentlab.sources.storage import Folder
 from tests.llm.corpus import CLASHING, edited, prose, without_repeats
 
 
@@ -75,6 +77,39 @@ def test_texts_equal_those_of_brute_force(documents, monkeypatch, chunk_weight):
     assert sum(row.removed_paragraphs for row in rows) > 20
 
 
+@pytest.mark.parametrize("min_words", [1, 12])
+def test_overlapping_excerpts_equal_those_of_brute_force(documents, min_words):
+    draw, words = random.Random(0), f"{prose(1, 60)} {'la ' * 40}{prose(2, 60)}".split()
+
+    def excerpt():
+        some = words[draw.randrange(len(words)) :][: draw.randint(5, 45)]
+        return "".join(word + draw.choice("\n" + " " * 14) for word in some)
+
+    texts = [f"{excerpt()}{prose(f'own {seed}', 3)} {excerpt()}" for seed in range(60)]
+    cut = remove_repeats(documents(*texts), min_words=min_words, recall=0.99999)
+    rows = cut.orderBy("doc_id").collect()
+    assert [row.text for row in rows] == without_repeats(texts, min_words)
+
+
+def test_scratch_tables_go_as_soon_as_their_step_ends(documents, monkeypatch):
+    written, held, write_table = [], [], Folder.write_table
+
+    def recorded(folder, name, df):
+        written.append((folder, name, df.columns))
+        stored = write_table(folder, name, df)
+        held.append({it for place, table, names in written if place.holds(table) for it in names})
+        return stored
+
+    monkeypatch.setattr(Folder, "write_table", recorded)
+    quote = prose("quote", 60)
+    texts = [f"{prose(seed, 40)} {quote}" for seed in range(3)]
+    rows = remove_repeats(documents(*texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == without_repeats(texts, 50) != texts
+    of_each_step = {"routes", "minima", "clear"}
+    assert of_each_step <= set().union(*held)
+    assert max(len(columns & of_each_step) for columns in held) == 1
+
+
 def test_odd_rows(odd_docs):
     marked = odd_docs.withColumns({"before": odd_docs.text, "removed_spans": odd_docs.lang})
     rows = remove_repeats(marked).collect()
